@@ -1,0 +1,96 @@
+"""Early warnings for staff: helpers who may withdraw, and commutes that will take long."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from doorstep.functions.times import hours_between, minutes_between, timestamp
+from doorstep.operators.timeline import Timeline, last_known, running_count
+from doorstep.plans.history.changes import replay
+from doorstep.plans.history.staffing import ACCEPTED, WITHDREW, with_outcomes
+from doorstep.plans.learning.fitting import TRAINING_CUTOFF, features, log_amount, with_probability
+from doorstep.plans.rules import latest_records
+from doorstep.scratch import materialize, reusable
+from doorstep.sources.tables import read_table, read_tables
+
+# A new helper's record starts as if they had withdrawn from one visit in five.
+_PRIOR_WITHDRAWALS, _PRIOR_ACCEPTANCES = 1, 5
+
+# Commute times outside this range are clocking errors.
+_SHORTEST_COMMUTE, _LONGEST_COMMUTE = 1.0, 180.0
+
+
+def helper_cancel_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """The risk that a helper withdraws, from what was known when they accepted.
+
+    It rests on how far ahead the visit then was and on the helper's own record up to that moment.
+    """
+    events = read_table(spark, data_dir, "visit_events")
+    history, events = replay(events, "helper_id", "action", "scheduled_for_after")
+    events = history.scan(events, scheduled_for=last_known("scheduled_for_after"))
+    events = reusable(with_outcomes(history, events).where(F.col("action").isin(ACCEPTED, WITHDREW)))
+
+    accepts, known_helper = F.col("action") == ACCEPTED, F.isnotnull("helper_id")
+    records = Timeline(events, ["helper_id"], ["inserted_at", "event_id"]).scan(
+        events,
+        acceptances=running_count(known_helper & accepts),
+        withdrawals=running_count(known_helper & ~accepts),
+    )
+    rate = (F.col("withdrawals") + _PRIOR_WITHDRAWALS) / (F.col("acceptances") + _PRIOR_ACCEPTANCES)
+    notice = log_amount(hours_between("inserted_at", "scheduled_for"))
+    examples = materialize(records.where(accepts)).withColumns(
+        {
+            "features": features(notice, notice**2, F.isnull("scheduled_for"), F.log(rate)),
+            "withdrew": F.col("outcome") == WITHDREW,
+        }
+    )
+    settled = examples.where(F.col("ended_at") < timestamp(cutoff))
+    recent = examples.where(F.col("inserted_at") >= timestamp(cutoff))
+    return with_probability(settled, recent, "withdrew", "risk").select(
+        "event_id", "visit_id", "withdrew", "risk"
+    )
+
+
+def commute_time_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """The expected minutes of each commute, from its length and the hour of the visit.
+
+    The logarithm is fitted: rush hours then act as a factor, and the estimate is a typical time that
+    a few very long commutes do not drag up.
+    """
+    visits, records = read_tables(spark, data_dir, "visits", "visit_records")
+    minutes = minutes_between("commute_started_at", "started_at")
+    actual = F.when(minutes.between(_SHORTEST_COMMUTE, _LONGEST_COMMUTE), minutes)
+    length, hour = log_amount(F.col("commute_miles")), F.hour("scheduled_for")
+    commutes = materialize(
+        visits.select(F.col("id").alias("visit_id"), "scheduled_for", actual.alias("actual_minutes"))
+        .join(latest_records(records, "map_distance"), "visit_id")
+        .dropna(subset=["scheduled_for", "commute_miles"])
+    ).withColumns(
+        {
+            "features": features(length, length**2, *[hour == each for each in range(24)]),
+            "label": F.log("actual_minutes"),
+        }
+    )
+
+    is_past = F.col("scheduled_for") < timestamp(cutoff)
+    training, scored = commutes.where(is_past & F.isnotnull("label")), commutes.where(~is_past)
+    least, greatest = training.agg(F.min("label"), F.max("label")).first()
+    if least == greatest:
+        scored = scored.withColumn("prediction", F.lit(least).cast("double"))
+    else:
+        scored = LinearRegression(regParam=0.005, solver="normal").fit(training).transform(scored)
+    estimate = F.exp("prediction")
+    plausible = (
+        F.when(estimate < _SHORTEST_COMMUTE, _SHORTEST_COMMUTE)
+        .when(estimate > _LONGEST_COMMUTE, _LONGEST_COMMUTE)
+        .otherwise(estimate)
+    )
+    return scored.select("visit_id", "actual_minutes", plausible.alias("predicted_minutes"))

@@ -1,0 +1,106 @@
+"""What a phone's motion says about its owner's activity and about rides given."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from doorstep.functions.aggregates import share
+from doorstep.functions.geo import great_circle_meters
+from doorstep.functions.times import seconds_between, timestamp
+from doorstep.plans.learning.fitting import TRAINING_CUTOFF, features, log_amount, with_probability
+from doorstep.plans.rules import done_in_person, latest_records, ride_answer
+from doorstep.plans.tracking.tracks import previous_node, tracks_of
+from doorstep.scratch import materialize
+from doorstep.sources.tables import read_table, read_tables
+
+# The activities that phones report when they can tell.
+ACTIVITIES = ("still", "walking", "running", "on_bicycle", "in_vehicle")
+
+_SPEED_CLASSES = 30
+# Metres per second that nobody reaches on foot.
+_DRIVING_SPEED = 5.0
+
+
+def _speed_class(speed: Column) -> Column:
+    """A speed in m/s as a class that widens with it; -1 if the speed is unknown."""
+    known = F.least(F.floor(8 * F.log1p(speed)), F.lit(_SPEED_CLASSES - 1))
+    return F.when(speed >= 0, known).otherwise(-1)
+
+
+def activity_type_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Each recent node's activity, told from its motion alone, for where the phone reports none.
+
+    Motion is reduced to a few thousand classes. Training nodes are counted per class and label, and
+    a decision tree learns from the counts: that uses every node, and gives the same tree each time.
+    """
+    nodes = read_table(spark, data_dir, "visit_path_nodes")
+    step_speed = F.try_divide(
+        great_circle_meters("previous_lon", "previous_lat", "lon", "lat"),
+        seconds_between("previous_at", "inserted_at"),
+    )
+    moving = F.coalesce(F.col("is_moving").cast("int"), F.lit(-1))
+    motion = materialize(
+        tracks_of(nodes)
+        .scan(nodes, **previous_node())
+        .select(
+            F.col("id").alias("node_id"),
+            "visit_id",
+            (F.col("inserted_at") < timestamp(cutoff)).alias("is_past"),
+            (F.array_position(F.lit(list(ACTIVITIES)), F.col("activity_type")) - 1).alias("label"),
+            _speed_class(F.col("speed")).alias("reported"),
+            _speed_class(step_speed).alias("measured"),
+            moving.alias("moving"),
+        )
+    )
+    inputs = [F.col(name) for name in ("reported", "measured", "moving")]
+    counts = motion.where("is_past and label >= 0").groupBy("label", *inputs).count()
+    counts = materialize(counts.repartition(1).sortWithinPartitions("label", *inputs))
+
+    scored = motion.where("not is_past").withColumn("features", features(*inputs))
+    if counts.isEmpty():
+        scored = scored.withColumn("prediction", F.lit(None))
+    else:
+        tree = DecisionTreeClassifier(weightCol="count", maxDepth=6, seed=1)
+        scored = tree.fit(counts.withColumn("features", features(*inputs))).transform(scored)
+    activity = F.get(F.lit(list(ACTIVITIES)), F.col("prediction").cast("int"))
+    return scored.select("node_id", "visit_id", activity.alias("predicted_activity"))
+
+
+def transport_answer_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """The probability that a visit included a ride or errand, beside what its survey says."""
+    visits, nodes, records = read_tables(
+        spark, data_dir, "visits", "visit_path_nodes", "visit_records"
+    )
+    visits = done_in_person(visits).where(F.isnotnull("scheduled_for"))
+    in_vehicle, fast = F.col("activity_type") == "in_vehicle", F.col("speed") > _DRIVING_SPEED
+    signs = {
+        "tracked": F.lit(1),
+        "driving_share": F.sqrt(share(in_vehicle)),
+        "fast_nodes": log_amount(F.count_if(fast)),
+        "top_speed": log_amount(F.max("speed")),
+        "odometer_range": log_amount(F.max("odometer") - F.min("odometer")),
+    }
+    stays = (
+        tracks_of(nodes)
+        .join(nodes, visits.select("visit_id", "started_at", "completed_at"))
+        .where(F.col("inserted_at").between(F.col("started_at"), F.col("completed_at")))
+        .groupBy("visit_id")
+        .agg(*[sign.alias(name) for name, sign in signs.items()])
+    )
+    examples = materialize(
+        visits.join(stays, "visit_id", "left")
+        .join(latest_records(records, "rating"), "visit_id", "left")
+        .select("visit_id", "scheduled_for", ride_answer("survey").alias("transpo_response"), *signs)
+    ).withColumn("features", features(*map(F.col, signs)))
+    is_past = F.col("scheduled_for") < timestamp(cutoff)
+    return with_probability(
+        examples.where(is_past), examples.where(~is_past), "transpo_response", "ride_probability"
+    ).select("visit_id", "transpo_response", "ride_probability")

@@ -1,0 +1,200 @@
+"""Streams of GPS nodes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from doorstep.functions.aggregates import is_true
+from doorstep.functions.times import day_of, epoch_seconds, seconds_between, without_zone
+from doorstep.operators.joins import rows_with_keys
+from doorstep.operators.timeline import Timeline, previous
+from doorstep.plans.tracking.phase_summary import total_meters
+from doorstep.plans.tracking.tracks import step_meters
+from doorstep.scratch import reusable
+from doorstep.sinks.stored_table import Progress, StoredTable
+from doorstep.streaming.runner import FILES_PER_BATCH, has_applied, read_arrivals, run_batches
+
+SESSION_GAP = timedelta(minutes=30)
+UPLOAD_ALLOWANCE = timedelta(hours=2)
+
+
+def _single_node_stretches(nodes: DataFrame) -> DataFrame:
+    fix, nothing = F.struct("inserted_at", "id", "lon", "lat"), F.lit(None).cast("double")
+    return nodes.select(
+        "visit_id",
+        "day",
+        fix.alias("first"),
+        fix.alias("last"),
+        F.lit(1).alias("nodes_count"),
+        nothing.alias("max_seconds_between_nodes"),
+        nothing.alias("total_nodes_distance_meters"),
+        is_true(F.col("type") == "complete").alias("is_complete"),
+    )
+
+
+def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join consecutive stretches of track into one per key, adding the steps between them."""
+    seconds = seconds_between("before.inserted_at", "first.inserted_at")
+    meters = step_meters("before.lon", "before.lat", "first.lon", "first.lat")
+    longest, total = "max_seconds_between_nodes", "total_nodes_distance_meters"
+    return (
+        Timeline(stretches, keys, ["first"])
+        .scan(stretches, before=previous("last"))
+        .withColumn("meters", meters)
+        .groupBy(*keys)
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("nodes_count").alias("nodes_count"),
+            F.max(F.greatest(longest, seconds)).alias(longest),
+            total_meters(F.coalesce(F.col(total) + F.col("meters"), total, "meters")).alias(total),
+            F.max("is_complete").alias("is_complete"),
+        )
+    )
+
+
+def keep_track_metrics(
+    spark: SparkSession, landing: str, target: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Keep each visit's track metrics current, revising them when nodes arrive late.
+
+    A late node splits a step, so nodes are stored too. Each day of a visit has its own summary, and
+    a batch only redoes the days that it touches: a tracker that never stops is not read anew.
+    """
+    metrics = StoredTable(spark, target)
+    nodes, days = StoredTable(spark, f"{target}/nodes"), StoredTable(spark, f"{target}/days")
+    arrivals = read_arrivals(spark, landing, "visit_path_nodes", files_per_batch).select(
+        "visit_id", day_of("inserted_at").alias("day"), "inserted_at", "id", "lon", "lat", "type"
+    )
+
+    def rebuild(table: StoredTable, parts: DataFrame, keys: DataFrame, progress: Progress) -> None:
+        keys = reusable(keys.distinct())
+        parts = reusable(rows_with_keys(parts, keys, keys.columns))
+        table.replace_keys(keys, _join_stretches(parts, keys.columns), progress)
+
+    def revise(batch: DataFrame, progress: Progress) -> None:
+        if not has_applied(nodes, progress):
+            nodes.append(batch.sortWithinPartitions("day"), progress)
+        same_days = nodes.read().where(F.col("day").isin(batch.agg(F.collect_set("day")).first()[0]))
+        rebuild(days, _single_node_stretches(same_days), batch.select("visit_id", "day"), progress)
+        rebuild(metrics, days.read(), batch.select("visit_id"), progress)
+
+    run_batches(arrivals, metrics, revise)
+    return metrics.read().select(
+        "visit_id",
+        "nodes_count",
+        F.col("first.inserted_at").alias("first_node_at"),
+        F.col("last.inserted_at").alias("last_node_at"),
+        "max_seconds_between_nodes",
+        "total_nodes_distance_meters",
+        "is_complete",
+    )
+
+
+def _pool_sessions(pieces: DataFrame, group: Column) -> DataFrame:
+    pooled = pieces.withColumn("group", group).groupBy("account_id", "group")
+    return pooled.agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("node_count").alias("node_count"),
+        F.sum("marker_nodes").alias("marker_nodes"),
+    ).drop("group")
+
+
+def _pool_by_slot(pieces: DataFrame) -> DataFrame:
+    """Nodes in one half hour share a session, so even a flood of them shrinks to 48 rows a day."""
+    slot = F.floor(epoch_seconds("session_start") / SESSION_GAP.total_seconds())
+    return _pool_sessions(pieces, slot)
+
+
+def _join_sessions(pieces: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("account_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("is_break", F.col("session_start") > reached + SESSION_GAP)
+    return _pool_sessions(marked, F.count_if("is_break").over(in_order))
+
+
+def keep_tracking_sessions(
+    spark: SparkSession, landing: str, target: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Keep a table of the periods for which each account's phone stayed on.
+
+    A silence of more than 30 minutes ends a session. A late node may join two sessions into one.
+    """
+    table = StoredTable(spark, target)
+    pieces = (
+        read_arrivals(spark, landing, "visit_path_nodes", files_per_batch)
+        .where(F.isnotnull("account_id"))
+        .select(
+            "account_id",
+            F.col("inserted_at").alias("session_start"),
+            F.col("inserted_at").alias("session_end"),
+            F.lit(1).alias("node_count"),
+            F.isnotnull("type").cast("int").alias("marker_nodes"),
+        )
+    )
+
+    def merge(batch: DataFrame, progress: Progress) -> None:
+        spans = batch.groupBy(F.col("account_id").alias("account")).agg(
+            (F.min("session_start") - SESSION_GAP).alias("earliest"),
+            (F.max("session_end") + SESSION_GAP).alias("latest"),
+        )
+        in_reach = F.expr("account_id = account and session_end >= earliest and session_start <= latest")
+        stored = table.read() if table.exists() else batch.limit(0)
+        nearby = reusable(stored.join(spans, in_reach, "left_semi"))
+        keys = nearby.select("account_id", "session_start")
+        table.replace_keys(keys, _join_sessions(nearby.unionByName(batch)), progress)
+
+    run_batches(pieces, table, merge, reduce=_pool_by_slot)
+    return table.read()
+
+
+def keep_track_windows(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    off_time_folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Count each visit's nodes per five minutes, setting aside those uploaded too late to matter.
+
+    Files must land in upload order. A node that is on time is then never more than the allowance
+    behind the newest one seen, so the watermark frees old windows without dropping a node.
+    """
+    table = StoredTable(spark, target)
+    nodes = read_arrivals(spark, landing, "visit_path_nodes", files_per_batch)
+    recorded = F.col("inserted_at")
+    on_time = F.col("updated_at").between(recorded, recorded + UPLOAD_ALLOWANCE)
+    windows = (
+        nodes.where(on_time)
+        .withColumn("instant", F.timestamp_seconds(epoch_seconds(recorded)))
+        .withWatermark("instant", f"{UPLOAD_ALLOWANCE.total_seconds():.0f} seconds")
+        .groupBy("visit_id", F.window("instant", "5 minutes").alias("window_start"))
+        .agg(
+            F.count("*").alias("node_count"),
+            F.count_if("is_moving").alias("moving_nodes"),
+            F.avg("accuracy").alias("mean_accuracy"),
+        )
+        .withColumn("window_start", without_zone("window_start.start"))
+    )
+
+    def update(batch: DataFrame, progress: Progress) -> None:
+        table.replace_keys(batch.select("visit_id", "window_start"), batch, progress)
+
+    setting_aside = (
+        nodes.where(~on_time)
+        .writeStream.trigger(availableNow=True)
+        .start(off_time_folder, "parquet", checkpointLocation=f"{table.path}/off_time_checkpoint")
+    )
+    try:
+        counting = run_batches(windows, table, update, output_mode="update")
+    finally:
+        setting_aside.awaitTermination()
+    operators = [state for batch in counting.recentProgress for state in batch.stateOperators]
+    if any(state.numRowsDroppedByWatermark for state in operators):
+        raise RuntimeError(f"files landed out of upload order, so {target} must be rebuilt")
+    return table.read()
