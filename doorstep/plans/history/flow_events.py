@@ -30,6 +30,9 @@ HISTORY_SOURCES = (
 )
 HISTORY_ORDER = ("visit_id", "event_inserted_at", "event_id")
 
+# Taps without a time go last, and deliveries of one tap that differ still get a stable order.
+_EVENT_ORDER = ("untimed", "inserted_at", "event_id", "action", "account_id", "helper_id")
+
 
 def visit_history(
     visits: DataFrame,
@@ -46,14 +49,9 @@ def visit_history(
     booked_after: datetime = event_log.BOOKED_AFTER,
 ) -> DataFrame:
     """The 29 history columns for each event, once per matching vehicle version and bonus."""
-    # Taps without a time go last, and deliveries of a tap that differ still get a stable order.
-    log = event_log.all_events(events, contacts, app_events, tap_names).withColumns(
-        {
-            "untimed": F.col("inserted_at").isNull(),
-            "variant": F.hash("event_source", "action", "account_id", "helper_id"),
-        }
-    )
-    history = Timeline(log, ["visit_id"], ["untimed", "inserted_at", "event_id", "variant"])
+    log = event_log.all_events(events, contacts, app_events, tap_names)
+    log = log.withColumn("untimed", F.isnull("inserted_at"))
+    history = Timeline(log, ["visit_id"], _EVENT_ORDER)
     rows = extract_fields(history.label(log).distinct(), CHANGE_FIELDS)
     rows = flows.with_account_roles(rows, accounts, lookups)
     rows = history.join(rows, event_log.visits_booked_after(visits, booked_after), "left_semi")

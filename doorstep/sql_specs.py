@@ -1,17 +1,18 @@
 """Plain SQL statements of what the jobs return.
 
 A job's statement is ``sql/<job>.sql`` in its package. The statements are in DuckDB's dialect and
-written for clarity rather than for scale; the tests hold each job to its statement. A first line
+written for clarity rather than for scale; the tests hold each job to its statement. A comment
 such as ``-- uses: steps, done_visits`` brings in other files as common table expressions.
 """
 
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _SHARED = Path(__file__).parent / "plans" / "sql"
 
 
@@ -30,12 +31,11 @@ def _path(job: Callable) -> Path:
 
 def _compose(path: Path) -> str:
     text = path.read_text(encoding="utf-8")
-    first_line, _, body = text.partition("\n")
-    if not first_line.startswith(_USES):
+    names = [name for line in _USES.findall(text) for name in line.split(", ")]
+    if not names:
         return text
-    names = [name.strip() for name in first_line.removeprefix(_USES).split(",")]
     parts = [f"{name} AS MATERIALIZED (\n{_compose(_find(name, path))})" for name in names]
-    return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{body})\n"
+    return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{text})\n"
 
 
 def _find(name: str, user: Path) -> Path:
