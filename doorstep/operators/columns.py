@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions import quoted
@@ -31,10 +33,16 @@ def extract_fields(rows: DataFrame, fields: Sequence[PayloadField]) -> DataFrame
     values = {
         field.column: convert(F.col(field.payload)[field.key], field.data_type) for field in fields
     }
-    parsed = rows.withColumns({payload: json_object(payload) for payload in payloads})
+    parsed = rows.withColumns({payload: _parse_if_relevant(payload, fields) for payload in payloads})
     return parsed.withColumns(values).drop(*payloads)
 
 
+def _parse_if_relevant(payload: str, fields: Sequence[PayloadField]) -> Column:
+    """Parsing is the costly step. Text with no wanted key, and no escape to hide one, skips it."""
+    signs = [f'"{field.key}"' for field in fields if field.payload == payload] + ["\\"]
+    return F.when(reduce(or_, map(F.col(payload).contains, signs)), json_object(payload))
+
+
 def lower_case_except(rows: DataFrame, exceptions: Collection[str] = ()) -> DataFrame:
     """All columns under lower-case names, in their order, without those listed in any case."""
     excluded = {name.lower() for name in exceptions}

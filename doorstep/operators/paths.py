@@ -64,7 +64,7 @@ def _inherited_anchors(
     step, so a few passes are usual; each pass settles at least one more slice per key.
     """
     last_anchor = last_present(F.when(F.col("is_anchor"), F.col("anchor")), timeline.position)
-    before = Frames(timeline.keys, [timeline.column]).up_to(-1)
+    before = Frames(timeline.keys, [timeline.column]).before
 
     def outcomes(rows: DataFrame) -> DataFrame:
         return walk(rows).groupBy(*timeline.groups, "inherited").agg(last_anchor.alias("last"))

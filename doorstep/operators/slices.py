@@ -18,11 +18,11 @@ from doorstep.scratch import is_small, materialize, slice_rows
 
 _SAMPLES_PER_SLICE = 32
 _SAMPLE_SEED = 1
-# A row finds its slice by up to three lookups, each among at most this many ranges.
-_FANOUT = 40
-_STRIDES = (_FANOUT**2, _FANOUT, 1)
+# A row finds its slice by up to four lookups, each among at most this many ranges.
+_FANOUT = 16
+_STRIDES = (_FANOUT**3, _FANOUT**2, _FANOUT, 1)
 # The bound on everything that is broadcast per slice. Beyond it, slices grow instead.
-MAX_SLICES = _FANOUT**3
+MAX_SLICES = _FANOUT**4
 _UNSPLIT = -1
 
 _serial = itertools.count()
@@ -121,22 +121,31 @@ class KeySlices:
     def _narrow(self, rows: DataFrame, stride: int) -> DataFrame:
         """Move rows from a range of ``stride * _FANOUT`` slices to a range of ``stride``."""
         number = F.col("_number")
+        start = {f"_from_{name}": F.col("_from")[name] for name in self.order}
+        end = {f"_until_{name}": F.col(f"_until_{stride}")[name] for name in self.order}
         ranges = self._bounds.where(number % stride == 0).select(
             *self.keys,
             (number - number % (stride * _FANOUT)).alias(self.column),
-            "_number",
-            "_from",
-            F.col(f"_until_{stride}").alias("_until"),
+            number,
+            F.isnull(f"_until_{stride}").alias("_endless"),
+            *[bound.alias(name) for name, bound in (start | end).items()],
         )
-        started = (number == 0) | (F.col("_from") <= self.position)
-        not_ended = F.col("_until").isNull() | (self.position < F.col("_until"))
+        started = (number == 0) | ~_precedes(self.order, list(start))
+        not_ended = F.col("_endless") | _precedes(self.order, list(end))
         return (
             _lookup(rows, ranges, self.groups, started & not_ended)
             .withColumn(self.column, F.coalesce(number, F.lit(_UNSPLIT)))
-            .drop("_number", "_from", "_until")
+            .drop("_number", "_endless", *start, *end)
         )
 
 
+def _precedes(left: list[str], right: list[str]) -> Column:
+    """Compare positions column by column, nulls first. Structs would be built anew for each test."""
+    a, b = F.col(left[0]), F.col(right[0])
+    rest = _precedes(left[1:], right[1:]) if len(left) > 1 else F.lit(False)
+    return F.when(a.eqNullSafe(b), rest).otherwise(F.coalesce(a < b, a.isNull()))
+
+
 def _lookup(rows: DataFrame, per_slice: DataFrame, on: list[str], *also: Column) -> DataFrame:
     """Left join, nulls equal, to a frame of at most ``MAX_SLICES`` rows."""
     theirs = {name: f"_their_{name}" for name in on}

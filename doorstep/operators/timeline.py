@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions import ColumnOrName, as_column
@@ -26,23 +26,10 @@ class Frames:
     """The window frames of one partitioning and order."""
 
     def __init__(self, keys: list[str], order: list[str]):
-        self._partition = Window.partitionBy(*keys)
-        self._order = order
-        self.ordered = self._partition.orderBy(*order)
-
-    def up_to(self, offset: int) -> WindowSpec:
-        """From the key's first row to ``offset`` rows after the current one."""
-        return self.ordered.rowsBetween(Window.unboundedPreceding, offset)
-
-    def back_to(self, offset: int) -> WindowSpec:
-        """From the key's last row backwards to ``offset`` rows after the current one."""
-        # Spark recomputes a frame that ends at the last row for every row. Reversed, it is linear.
-        backwards = self._partition.orderBy(*map(F.desc, self._order))
-        return backwards.rowsBetween(Window.unboundedPreceding, -offset)
-
-    @property
-    def whole(self) -> WindowSpec:
-        return self.up_to(Window.unboundedFollowing)
+        self.ordered = Window.partitionBy(*keys).orderBy(*order)
+        self.so_far = self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        self.before = self.ordered.rowsBetween(Window.unboundedPreceding, -1)
+        self.whole = self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -62,20 +49,19 @@ class Scan:
 class Timeline(KeySlices):
     """The rows of each key in order. Results may hold a helper column, named by ``column``."""
 
-    def scan(self, rows: DataFrame, /, **scans: Scan) -> DataFrame:
-        """Add one column per scan. Successive scans of a frame share one shuffle and sort."""
-        frames = Frames(self.groups, self.order)
-        if not self.is_split:
-            return rows.withColumns({name: scan.local(frames) for name, scan in scans.items()})
+    def scan(self, rows: DataFrame, /, **columns: Scan | Column) -> DataFrame:
+        """Add the scans as columns, and then any plain expressions, which may refer to the scans.
 
-        rows = self.label(rows)
-        carried = {f"_carry_{name}": scan for name, scan in scans.items()}
-        results = {
-            name: scan.combine(scan.local(frames), F.col(f"_carry_{name}"), frames)
-            for name, scan in scans.items()
-        }
-        with_carries = self.attach(self.spread(rows), self._carries(rows, carried))
-        return with_carries.withColumns(results).drop(*carried)
+        Successive scans of a frame share one shuffle and one sort.
+        """
+        scans = {name: each for name, each in columns.items() if isinstance(each, Scan)}
+        derived = {name: each for name, each in columns.items() if name not in scans}
+        frames = Frames(self.groups, self.order)
+        if self.is_split:
+            rows = self._scan_slices(self.label(rows), scans, frames)
+        else:
+            rows = rows.withColumns({name: scan.local(frames) for name, scan in scans.items()})
+        return rows.withColumns(derived) if derived else rows
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop repeated deliveries, given that rows of equal key and order are copies."""
@@ -85,6 +71,15 @@ class Timeline(KeySlices):
         marked = self.scan(rows, _previous=previous(self.position))
         return marked.where(~F.col("_previous").eqNullSafe(self.position)).drop("_previous")
 
+    def _scan_slices(self, rows: DataFrame, scans: dict[str, Scan], frames: Frames) -> DataFrame:
+        carried = {f"_carry_{name}": scan for name, scan in scans.items()}
+        results = {
+            name: scan.combine(scan.local(frames), F.col(f"_carry_{name}"), frames)
+            for name, scan in scans.items()
+        }
+        with_carries = self.attach(self.spread(rows), self._carries(rows, carried))
+        return with_carries.withColumns(results).drop(*carried)
+
     def _carries(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         summaries = (
             rows.where(self.is_hot)
@@ -99,9 +94,9 @@ class Timeline(KeySlices):
 def running_sum(value: ColumnOrName) -> Scan:
     """The sum up to and including each row, nulls counting as zero."""
     return Scan(
-        local=lambda frames: F.sum(F.zeroifnull(value)).over(frames.up_to(0)),
+        local=lambda frames: F.sum(F.zeroifnull(value)).over(frames.so_far),
         summary=lambda position: F.sum(value),
-        carry=lambda total, slices: F.sum(total).over(slices.up_to(-1)),
+        carry=lambda total, slices: F.sum(total).over(slices.before),
         combine=lambda local, carry, frames: local + F.zeroifnull(carry),
     )
 
@@ -142,20 +137,29 @@ def following(value: ColumnOrName) -> Scan:
 
 def last_known(value: ColumnOrName, *, inclusive: bool = True) -> Scan:
     """Forward fill: the last non-null value up to each row, or strictly before it."""
+    last = F.last(value, ignorenulls=True)
     return Scan(
-        local=lambda frames: F.last(value, True).over(frames.up_to(0 if inclusive else -1)),
+        local=lambda frames: last.over(frames.so_far if inclusive else frames.before),
         summary=lambda position: last_present(value, position),
-        carry=lambda last, slices: F.last(last, True).over(slices.up_to(-1)),
+        carry=lambda ends, slices: F.last(ends, ignorenulls=True).over(slices.before),
         combine=lambda local, carry, frames: F.coalesce(local, carry),
     )
 
 
 def next_known(value: ColumnOrName, *, inclusive: bool = True) -> Scan:
     """Backward fill: the first non-null value from each row on, or strictly after it."""
+
+    def ahead(values: Column, frames: Frames) -> Column:
+        # lead(...) ignore nulls is linear; first() over the rest of a partition is quadratic.
+        lead = F.call_function("lead", values, F.lit(1), F.lit(None), F.lit(True))
+        return lead.over(frames.ordered)
+
+    value = as_column(value)
+    own = [value] if inclusive else []
     return Scan(
-        local=lambda frames: F.last(value, True).over(frames.back_to(0 if inclusive else 1)),
+        local=lambda frames: F.coalesce(*own, ahead(value, frames)),
         summary=lambda position: first_present(value, position),
-        carry=lambda first, slices: F.last(first, True).over(slices.back_to(1)),
+        carry=ahead,
         combine=lambda local, carry, frames: F.coalesce(local, carry),
     )
 

@@ -41,7 +41,7 @@ def actor_columns() -> dict[str, Column]:
     return {"actor_id": F.col("account_id"), "actor": F.coalesce("bot_name", person)}
 
 
-def owner_scans() -> dict[str, Scan]:
+def owner_scans() -> dict[str, Scan | Column]:
     def owner(column: str, is_partner: bool) -> Column:
         named = F.struct(F.col(column).alias("id"), F.lit(is_partner).alias("is_partner"))
         return F.when(F.col(column).isNotNull(), named)

@@ -27,12 +27,13 @@ def around_event(*names: str) -> list[str]:
     return [f"{name}_{moment}_event" for name in names for moment in ("at", "after")]
 
 
-def carried(name: str, value: ColumnOrName) -> dict[str, Scan]:
+def carried(name: str, value: ColumnOrName) -> dict[str, Scan | Column]:
     """Scans for ``<name>_at_event`` and ``<name>_after_event``."""
-    return dict(zip(around_event(name), [last_known(value, inclusive=False), last_known(value)]))
+    at_event, after_event = around_event(name)
+    return {at_event: last_known(value, inclusive=False), after_event: F.coalesce(value, at_event)}
 
 
-def state_scans() -> dict[str, Scan]:
+def state_scans() -> dict[str, Scan | Column]:
     return {
         **carried("visit_status", "state_after"),
         **carried("is_virtual", "is_virtual_after"),
@@ -50,7 +51,7 @@ def validity_columns(run_time: datetime) -> dict[str, Column]:
     }
 
 
-def transport_scans() -> dict[str, Scan]:
+def transport_scans() -> dict[str, Scan | Column]:
     """Clearing the vehicle type leaves no value to carry, so the change itself is carried."""
     after, before = F.col("required_vehicle_type_after"), F.col("required_vehicle_type_before")
     needs_vehicle = F.when(~after.eqNullSafe(before), after.isNotNull())
@@ -67,7 +68,7 @@ def transport_columns() -> dict[str, Column]:
     }
 
 
-def schedule_scans() -> dict[str, Scan]:
+def schedule_scans() -> dict[str, Scan | Column]:
     return carried("scheduled_for", "scheduled_for_after")
 
 

@@ -7,6 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from doorstep import files
+
 SCHEMAS = {
     "visits": """
         id string, helper_id string, member_id string, scheduled_for timestamp_ntz,
@@ -84,3 +86,12 @@ def check_schema(spark: SparkSession, data_dir: str, name: str, needed: Collecti
             problems.append(f"{column} should be {expected} but is {stored.get(column, 'missing')}")
     if problems:
         raise SchemaError(f"table {name}: " + "; ".join(problems))
+
+
+def query_sources(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """Run a Spark SQL query in which the source tables go by their names."""
+    for entry in files.list_names(spark, data_dir):
+        name = entry.removesuffix(".parquet")
+        if name in SCHEMAS:
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -90,3 +90,14 @@ def _agree(column: str, a: object, b: object) -> bool:
         tolerance = _METER_TOLERANCE if "meters" in column else 1e-9
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=tolerance)
     return type(a) is type(b) and a == b
+
+
+def groups_linked_by(links: Iterable[tuple]) -> list[set]:
+    """Connected components, by merging sets."""
+    group_of: dict = {}
+    for a, b in links:
+        first, second = group_of.setdefault(a, {a}), group_of.setdefault(b, {b})
+        if first is not second:
+            first |= second
+            group_of.update(dict.fromkeys(second, first))
+    return list({id(group): group for group in group_of.values()}.values())
