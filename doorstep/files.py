@@ -61,10 +61,11 @@ def make_session_folder(spark: SparkSession, parent: str) -> str:
 
 def reads_at_most(frame: DataFrame, limit_bytes: int) -> bool:
     """Whether a frame reads files, and no more than ``limit_bytes`` of them. Starts no job."""
-    uris = frame.inputFiles()
+    # The JVM's array is walked lazily: a large table is ruled out after its first files.
+    uris = frame._jdf.inputFiles()
     for uri in uris:
         file_system, location = _locate(frame.sparkSession, unquote(uri))
         limit_bytes -= file_system.getFileStatus(location).getLen()
         if limit_bytes < 0:
             return False
-    return bool(uris)
+    return len(uris) > 0

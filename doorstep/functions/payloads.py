@@ -16,9 +16,10 @@ def json_object(text: ColumnOrName) -> Column:
 
     Nested values stay JSON text and JSON nulls become nulls.
     """
-    # The parser stops after the first value. Brackets make it read on and reject trailing junk.
-    bracketed = F.concat(F.lit("["), as_column(text), F.lit("]"))
-    return F.get(F.from_json(bracketed, "array<map<string,string>>", _STRICT_JSON), 0)
+    # The parser stops after the first value. Nesting makes it read on and reject trailing junk.
+    nested = F.concat(F.lit('[{"value":'), as_column(text), F.lit("}]"))
+    parsed = F.from_json(nested, "array<struct<value map<string,string>>>", _STRICT_JSON)
+    return F.get(parsed, 0)["value"]
 
 
 def json_elements(text: ColumnOrName) -> Column:

@@ -1,21 +1,22 @@
-"""Filtering one frame by the keys of another, with null key parts equal to each other."""
+"""Filtering one frame by the rows of another, with nulls equal to each other."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def rows_with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _filter(rows, others, keys, "left_semi")
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in all of its columns."""
+    return _filter(rows, keys, "left_semi")
 
 
-def rows_without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _filter(rows, others, keys, "left_anti")
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``keys`` in all of its columns."""
+    return _filter(rows, keys, "left_anti")
 
 
-def _filter(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+def _filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    theirs = {name: f"_key_{name}" for name in keys.columns}
+    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    return rows.join(keys.withColumnsRenamed(theirs), equal, how)

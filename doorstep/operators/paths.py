@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from doorstep.functions.aggregates import is_true, last_present
 from doorstep.functions.geo import chord_meters, position_in_space
 from doorstep.operators import kernels
-from doorstep.operators.joins import rows_with_keys, rows_without_keys
+from doorstep.operators.joins import rows_without_keys
 from doorstep.operators.timeline import Frames, Timeline
 from doorstep.scratch import materialize
 
@@ -34,53 +34,45 @@ def anchored_runs(timeline: Timeline, points: DataFrame, radius_meters: float) -
     """Cut paths into runs, each lasting until a point leaves the circle around its first point.
 
     Returns those first points, the anchors, each with its run's number of ``points`` and ``until``,
-    the first order column of its last point. Every anchor depends on the one before, so the slices
-    of a hot key first settle which anchor each inherits, and are then all walked in parallel.
+    the first order column of its last point.
     """
-    anchor = F.struct(*points.columns).alias("anchor")
-    no_anchor = F.lit(None).cast(points.select(anchor).schema["anchor"].dataType)
+    anchor = F.struct(*points.columns)
+    no_anchor = F.when(F.lit(False), anchor)
     walk = partial(_walk, timeline, reach=chord_meters(radius_meters), anchor=anchor)
-    if not timeline.is_split:
-        return walk(points.withColumn("inherited", no_anchor)).select("anchor.*", "points", "until")
-
-    points = timeline.label(points)
-    hot = materialize(points.where(timeline.is_hot))
-    inherited = _inherited_anchors(timeline, hot, walk, no_anchor)
-    return (
-        walk(timeline.attach(points, inherited))
-        .groupBy("anchor")
-        .agg(F.sum("points").alias("points"), F.max("until").alias("until"))
-        .select("anchor.*", "points", "until")
-    )
+    points = timeline.label(points).withColumn("inherited", no_anchor)
+
+    runs = walk(points.where(~timeline.is_hot)).select("anchor", "points", "until")
+    if timeline.is_split:
+        parts = _walk_slices(timeline, materialize(points.where(timeline.is_hot)), walk)
+        runs = runs.union(parts.groupBy("anchor").agg(F.sum("points"), F.max("until")))
+    return runs.select("anchor.*", "points", "until")
 
 
-def _inherited_anchors(
-    timeline: Timeline, hot: DataFrame, walk: Callable[[DataFrame], DataFrame], no_anchor: Column
+def _walk_slices(
+    timeline: Timeline, hot: DataFrame, walk: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The anchor in force at the start of each hot slice.
+    """Walk all slices of hot keys in parallel, each from the anchor in force at its start.
 
     Every slice is first walked as if it began its path. Then the slices that would have inherited
-    something else are walked again, until none is left. Walks from different anchors soon fall into
+    another anchor are walked again, until none is left. Walks from different anchors soon fall into
     step, so a few passes are usual; each pass settles at least one more slice per key.
     """
     last_anchor = last_present(F.when(F.col("is_anchor"), F.col("anchor")), timeline.position)
-    before = Frames(timeline.keys, [timeline.column]).before
-
-    def outcomes(rows: DataFrame) -> DataFrame:
-        return walk(rows).groupBy(*timeline.groups, "inherited").agg(last_anchor.alias("last"))
-
-    walks = materialize(outcomes(hot.withColumn("inherited", no_anchor)))
+    earlier_slices = Frames(timeline.keys, [timeline.column]).before
+    parts = materialize(walk(hot))
     while True:
         corrections = materialize(
-            walks.withColumn("actual", F.last("last", True).over(before))
-            .where(~F.col("actual").eqNullSafe(F.col("inherited")))
-            .select(*timeline.groups, F.col("actual").alias("inherited"))
+            parts.groupBy(*timeline.groups, F.col("inherited").alias("assumed"))
+            .agg(last_anchor.alias("last"))
+            .withColumn("inherited", F.last("last", ignorenulls=True).over(earlier_slices))
+            .where(~F.col("inherited").eqNullSafe(F.col("assumed")))
+            .select(*timeline.groups, "inherited")
         )
         if corrections.isEmpty():
-            return walks.drop("last")
-        again = timeline.attach(rows_with_keys(hot, corrections, timeline.groups), corrections)
-        settled = rows_without_keys(walks, corrections, timeline.groups)
-        walks = materialize(settled.unionByName(outcomes(again)))
+            return parts
+        again = timeline.attach(hot.drop("inherited"), corrections).dropna(subset="inherited")
+        settled = rows_without_keys(parts, corrections.select(*timeline.groups))
+        parts = materialize(settled.unionByName(walk(again)))
 
 
 def _walk(timeline: Timeline, points: DataFrame, reach: float, anchor: Column) -> DataFrame:

@@ -29,6 +29,6 @@ def advance_versions(
         .withColumn("valid_to", F.coalesce("valid_to", F.when(outdated, timestamp(run_time))))
         .drop("_now")
     )
-    unmatched = rows_without_keys(current, history.where(F.isnull("valid_to")), current.columns)
-    opened = unmatched.withColumn("valid_from", timestamp(run_time))
+    still_open = history.where(F.isnull("valid_to")).select(key, *tracked)
+    opened = rows_without_keys(current, still_open).withColumn("valid_from", timestamp(run_time))
     return continued.unionByName(opened, allowMissingColumns=True).distinct()

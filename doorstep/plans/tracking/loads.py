@@ -13,11 +13,12 @@ from doorstep.operators.columns import lower_case_except
 from doorstep.plans.rules import LAST_FULL_DAY, done_in_person
 from doorstep.plans.tracking.activity import ACTIVITY_KEY, ACTIVITY_SOURCES, activity_report
 from doorstep.plans.tracking.report import REPORT_SOURCES, tracking_report
-from doorstep.scratch import materialize, scratch_path
+from doorstep.scratch import materialize, reusable, scratch_path
 from doorstep.sinks.loads import LOAD_TIME, DayRange, stamp, upsert_latest
 from doorstep.sinks.stored_table import StoredTable
 from doorstep.sources.tables import read_tables
 
+_SHORT_RANGE_DAYS = 7
 _ALL_DAYS = DayRange(0, 10_000)
 _MARCH_CLOSE = datetime(2022, 3, 31, 23)
 _APRIL_CLOSE = datetime(2022, 4, 30, 23)
@@ -27,6 +28,18 @@ def _scheduled_in(visits: DataFrame, days: DayRange, run_time: datetime | date)
     return visits.where(days.covers("scheduled_for", as_utc(run_time).date()))
 
 
+def _sources_for(
+    spark: SparkSession, data_dir: str, names: Sequence[str], days: DayRange, run_time: datetime
+) -> list[DataFrame]:
+    """A report's source tables, with the visits limited to those scheduled on the given days."""
+    visits, nodes, *others = read_tables(spark, data_dir, *names)
+    visits = _scheduled_in(visits, days, run_time)
+    if days.end - days.start <= _SHORT_RANGE_DAYS:
+        # These nodes are a sliver of their table. Picked out first, they spare it any further scan.
+        nodes = reusable(nodes.join(visits.selectExpr("id as visit_id"), "visit_id", "left_semi"))
+    return [visits, nodes, *others]
+
+
 def _load(table: StoredTable, rows: DataFrame, keys: Sequence[str], run_time: datetime) -> None:
     batch = materialize(stamp(rows, run_time))
     upsert_latest(table, batch, [key.upper() for key in keys], LOAD_TIME)
@@ -40,8 +53,7 @@ def load_tracking_report(
     days: DayRange = DayRange(0, 1),
 ) -> DataFrame:
     """Merge the tracking report of some days into a table with one current row per visit."""
-    visits, *others = read_tables(spark, data_dir, *REPORT_SOURCES)
-    report = tracking_report(_scheduled_in(visits, days, run_time), *others)
+    report = tracking_report(*_sources_for(spark, data_dir, REPORT_SOURCES, days, run_time))
     table = StoredTable(spark, target, order=[F.desc("SCHEDULED_FOR"), "VISIT_ID"])
     _load(table, report, ["visit_id"], run_time)
     return table.read()
@@ -55,8 +67,7 @@ def load_activity_report(
     days: DayRange = DayRange(0, 2),
 ) -> DataFrame:
     """Merge the activity report of some days into its table. No licence number is written."""
-    visits, *others = read_tables(spark, data_dir, *ACTIVITY_SOURCES)
-    report = activity_report(_scheduled_in(visits, days, run_time), *others)
+    report = activity_report(*_sources_for(spark, data_dir, ACTIVITY_SOURCES, days, run_time))
     table = StoredTable(spark, target)
     _load(table, report, ACTIVITY_KEY, run_time)
     return table.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ SLICE_ROWS_SETTING = "spark.doorstep.sliceRows"
 DEFAULT_SLICE_ROWS = 200_000
 _STORED_BYTES_PER_ROW = 64
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one key a task takes before the key is spread over several tasks."""
@@ -48,9 +51,11 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     spark = spark or frame.sparkSession
     path = scratch_path(spark, "rows")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
 
 
 def reusable(frame: DataFrame) -> DataFrame:
     """Prepare a frame for being read several times: store it, unless recomputing is cheaper."""
-    return frame if is_small(frame) else materialize(frame)
+    return frame if frame in _materialized or is_small(frame) else materialize(frame)

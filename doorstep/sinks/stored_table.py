@@ -3,7 +3,8 @@
 Overwriting a Parquet folder loses the table if the job dies halfway, and Spark cannot overwrite a
 folder that it is reading. So each change is written to a new folder under ``data/``, and then a
 numbered file under ``versions/`` names the folders and files that make up the table. Readers follow
-the highest number. Nothing is ever deleted: ``unused_files`` lists what a retention job may remove.
+the highest number. A change to some rows rewrites only the files that hold them. Nothing is ever
+deleted: ``unused_files`` lists what a retention job may remove.
 """
 
 from __future__ import annotations
@@ -19,12 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep import files
+from doorstep.functions.aggregates import is_true
 from doorstep.operators.joins import rows_with_keys, rows_without_keys
-from doorstep.scratch import reusable
+from doorstep.scratch import is_small, reusable
 
 Progress = Mapping[str, str | int]
-_Filter = Callable[[DataFrame], DataFrame]
-_Revision = Callable[[DataFrame | None], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -77,18 +77,24 @@ class StoredTable:
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Replace the stored rows that meet ``condition`` by ``rows``."""
-        self._swap(
-            selected=lambda stored: stored.where(condition),
-            others=lambda stored: stored.where(~condition.eqNullSafe(True)),
-            replacement=lambda old: rows,
-            progress=None,
-        )
+        version = self._current()
+        kept, old = self._open(version, lambda stored: stored.where(condition))
+        if old is not None:
+            rows = old.where(~is_true(condition)).unionByName(rows)
+        self._commit(version, kept, rows, None)
 
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None
     ) -> None:
         """Replace the stored rows that match a row of ``keys``, nulls being equal, by ``rows``."""
-        self._swap_keys(keys, lambda old: rows, progress)
+        version = self._current()
+        if self._is_small(version):
+            kept, old = [], self._read(version, version.paths)
+        else:
+            kept, old = self._open(version, lambda stored: rows_with_keys(stored, keys))
+        if old is not None:
+            rows = rows_without_keys(old, keys).unionByName(rows)
+        self._commit(version, kept, rows, progress)
 
     def merge(
         self,
@@ -97,15 +103,22 @@ class StoredTable:
         resolve: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
     ) -> None:
-        """Hand ``rows`` and the stored rows of their keys to ``resolve``, and store its result.
+        """Add ``rows``, letting ``resolve`` reduce the old and new rows of each key to what stays.
 
-        ``rows`` is read several times, so store it first if it is costly to compute.
+        ``rows`` may be read twice, so store it first if it is costly to compute.
         """
-        self._swap_keys(
-            rows.select(*keys).distinct(),
-            lambda old: resolve(rows if old is None else old.unionByName(rows)),
-            progress,
-        )
+        version = self._current()
+        if not version.number:
+            self._commit(version, [], resolve(rows), progress)
+        elif self._is_small(version):
+            everything = self._read(version, version.paths).unionByName(rows)
+            self._commit(version, [], resolve(everything), progress)
+        else:
+            changed = reusable(rows.select(*keys).distinct())
+            kept, old = self._open(version, lambda stored: rows_with_keys(stored, changed))
+            old = rows.limit(0) if old is None else old
+            resolved = resolve(rows_with_keys(old, changed).unionByName(rows))
+            self._commit(version, kept, rows_without_keys(old, changed).unionByName(resolved), progress)
 
     def unused_files(self) -> list[str]:
         """Data files of earlier versions and of failed runs. Ask only while no run is writing."""
@@ -114,35 +127,23 @@ class StoredTable:
         unused = set(self._files(version, folders)) - set(self._files(version, version.paths))
         return [f"{self.path}/data/{name}" for name in sorted(unused)]
 
-    def _swap_keys(self, keys: DataFrame, replacement: _Revision, progress: Progress | None) -> None:
-        if self.exists():
-            keys = reusable(keys)
-        self._swap(
-            selected=lambda stored: rows_with_keys(stored, keys, keys.columns),
-            others=lambda stored: rows_without_keys(stored, keys, keys.columns),
-            replacement=replacement,
-            progress=progress,
-        )
+    def _is_small(self, version: _Version) -> bool:
+        """Whether rewriting the whole table is cheaper than finding the files to rewrite."""
+        return version.number > 0 and is_small(self._read(version, version.paths))
 
-    def _swap(
-        self, selected: _Filter, others: _Filter, replacement: _Revision, progress: Progress | None
-    ) -> None:
-        """Exchange the ``selected`` rows, rewriting only the files that hold one of them."""
-        version = self._current()
-        touched: set[str] = set()
-        if version.paths:
-            stored = self._read(version, version.paths).select("*", "_metadata.file_path")
-            uris = selected(stored).select("file_path").distinct().collect()
-            touched = {_relative(row.file_path) for row in uris}
+    def _open(
+        self, version: _Version, select: Callable[[DataFrame], DataFrame]
+    ) -> tuple[list[str], DataFrame | None]:
+        """The paths that hold no selected row, and all rows of the files that do, if there are any."""
+        if not version.number:
+            return [], None
+        stored = self._read(version, version.paths).withColumn("_file", F.col("_metadata.file_path"))
+        touched = {_relative(uri) for (uri,) in select(stored).select("_file").distinct().collect()}
         if not touched:
-            self._commit(version, version.paths, replacement(None), progress)
-            return
-
+            return version.paths, None
         opened = sorted({name.partition("/")[0] for name in touched} & set(version.paths))
         kept = {*version.paths, *self._files(version, opened)} - touched - set(opened)
-        old = self._read(version, sorted(touched))
-        rows = others(old).unionByName(replacement(selected(old)))
-        self._commit(version, sorted(kept), rows, progress)
+        return sorted(kept), self._read(version, sorted(touched))
 
     def _commit(
         self, base: _Version, kept: list[str], rows: DataFrame, progress: Progress | None

@@ -12,6 +12,7 @@ from doorstep.plans.history.event_log import change_events, push_events, tap_eve
 from doorstep.plans.history.point_in_time import with_bonus
 from doorstep.plans.history.staffing import ACCEPTED
 from doorstep.plans.rules import bonus_offers
+from doorstep.scratch import reusable
 from doorstep.sinks.loads import upsert_latest
 from doorstep.sinks.stored_table import Progress, StoredTable
 from doorstep.streaming.runner import FILES_PER_BATCH, has_applied, read_arrivals, run_batches
@@ -100,7 +101,7 @@ def keep_event_feed(
             # A repeat has the date of its original, so only these days of the feed are read.
             days = batch.agg(F.collect_set("event_date")).first()[0]
             same_days = table.read().where(F.col("event_date").isin(days) | F.isnull("event_date"))
-            batch = rows_without_keys(batch, same_days, batch.columns)
+            batch = rows_without_keys(batch, same_days)
         table.append(batch, progress)
 
     run_batches(arrivals, table, append_unseen, reduce=lambda batch: batch.distinct())
@@ -133,8 +134,9 @@ def keep_earned_bonuses(
         )
 
     def match(batch: DataFrame, progress: Progress) -> None:
-        known = rows_with_keys(seen.read(), batch, ["visit_id"]) if seen.exists() else batch.limit(0)
-        fresh = rows_without_keys(batch, known, ["event_id", "bonus_id"])
+        stored = seen.read() if seen.exists() else batch.limit(0)
+        known = rows_with_keys(stored, reusable(batch.select("visit_id").distinct()))
+        fresh = reusable(rows_without_keys(batch, known.select("event_id", "bonus_id")))
         if not has_applied(earned, progress):
             rows = fresh.withColumn("is_new", F.lit(True)).unionByName(known, True)
             earned.append(new_matches(rows), progress)

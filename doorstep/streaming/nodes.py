@@ -73,7 +73,7 @@ def keep_track_metrics(
 
     def rebuild(table: StoredTable, parts: DataFrame, keys: DataFrame, progress: Progress) -> None:
         keys = reusable(keys.distinct())
-        parts = reusable(rows_with_keys(parts, keys, keys.columns))
+        parts = reusable(rows_with_keys(parts, keys))
         table.replace_keys(keys, _join_stretches(parts, keys.columns), progress)
 
     def revise(batch: DataFrame, progress: Progress) -> None:

@@ -28,7 +28,7 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Treat any key with more than a few rows as hot."""
+    """Treat every table as large, and any key with more than a few rows as hot."""
     with setting(spark, SLICE_ROWS_SETTING, 12):
         yield
 

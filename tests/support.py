@@ -60,7 +60,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(table_path(data_dir, name))
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

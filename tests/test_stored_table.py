@@ -68,7 +68,7 @@ def test_a_version_is_never_overwritten(spark, tmp_path):
     assert files.read_text(spark, path) == "first"
 
 
-def test_upserts_do_not_depend_on_order_or_repetition(spark, tmp_path):
+def test_upserts_do_not_depend_on_order_or_repetition(spark, tmp_path, either_slicing):
     batches = [
         [("a", 1, "old"), ("b", None, "only"), (None, 1, "x"), ("tie", 1, None)],
         [("a", 2, None), ("a", None, "undated"), (None, 2, "y"), ("tie", 1, "z")],
@@ -80,7 +80,7 @@ def test_upserts_do_not_depend_on_order_or_repetition(spark, tmp_path):
         assert contents(table) == [("a", 2, None), ("b", None, "only"), ("tie", 1, "z"), (None, 2, "y")]
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table):
+def test_a_large_table_rewrites_only_the_files_that_hold_changed_keys(table, tiny_slices):
     upsert(table, [("settled", 1, "x")])
     settled = set(table.read().inputFiles())
     upsert(table, [("live", 1, "x"), ("beside", 1, "x")])

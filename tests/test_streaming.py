@@ -45,6 +45,7 @@ def stop_after_first_commit(monkeypatch, run):
 
 
 @pytest.mark.parametrize("job", SOURCES)
+@pytest.mark.usefixtures("either_slicing")
 def test_late_rows_and_a_stop_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
     run = partial(job, spark, str(tmp_path), str(tmp_path / "target"), files_per_batch=1)
     tables = {table: read_rows(awkward_dir, table) for table in SOURCES[job]}
