@@ -75,6 +75,7 @@ REPORTS = (
     staffing.cancel_click_funnel,
     staffing.push_response_times,
     staffing.bonus_fill_times,
+    trends.visits_by_calendar_day,
     trends.rolling_visit_means,
     trends.rolling_means_without_zeros,
     consistency.mileage_correlation,

@@ -33,7 +33,7 @@ def extract_fields(rows: DataFrame, fields: Sequence[PayloadField]) -> DataFrame
     values = {
         field.column: convert(F.col(field.payload)[field.key], field.data_type) for field in fields
     }
-    parsed = rows.withColumns({payload: _parse_if_relevant(payload, fields) for payload in payloads})
+    parsed = rows.withColumns({name: _parse_if_relevant(name, fields) for name in payloads})
     return parsed.withColumns(values).drop(*payloads)
 
 

@@ -38,7 +38,8 @@ def density_clusters(
     neighbours, or null.
     """
     reach = chord_meters(radius_meters)
-    cube = F.struct(*[F.floor(F.col(axis) * _CUBES_PER_REACH / reach).alias(axis) for axis in _AXES])
+    side = reach / _CUBES_PER_REACH
+    cube = F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in _AXES])
     points = materialize(
         points.withColumns(position_in_space("lon", "lat")).select(
             F.col(point_id).alias("id"), F.struct(*_AXES).alias("site"), cube.alias("cube")
@@ -97,7 +98,7 @@ def _are_neighbours(site: str, other: str, reach: float) -> Column:
 
 
 def _near_sparse_sites(sites: DataFrame, reach: float) -> DataFrame:
-    """The neighbours of each site in a sparse cube. A block holds only a bounded number of those."""
+    """The neighbours of each site in a sparse cube. A block has a bounded number of such sites."""
     probes = sites.where(~F.col("is_full")).select("site", _blocks_in_reach().alias("block"))
     others = sites.select(
         _block().alias("block"),
@@ -126,14 +127,14 @@ def _links_between(sites: DataFrame, reach: float) -> DataFrame:
         F.expr(f"greatest(low.{axis} - other_high.{axis}, other_low.{axis} - high.{axis}, 0d)")
         for axis in _AXES
     ]
-    links = []
+    cubes, links = ["cube", "other_cube"], []
     while True:
         linked = _are_neighbours("sample", "other_sample", reach).alias("linked")
         judged = materialize(
-            pairs.where(_within(reach, gaps)).select("cube", "other_cube", "box", "other_box", linked)
+            pairs.where(_within(reach, gaps)).select(*cubes, "box", "other_box", linked)
         )
-        links.append(judged.where("linked").select("cube", "other_cube"))
-        doubtful = judged.join(links[-1], ["cube", "other_cube"], "left_anti").select(
+        links.append(judged.where("linked").select(*cubes))
+        doubtful = judged.join(links[-1], cubes, "left_anti").select(
             F.col("box").alias("parent"), F.col("other_box").alias("other_parent")
         )
         if doubtful.isEmpty():

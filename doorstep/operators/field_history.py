@@ -69,7 +69,9 @@ def fields_to_columns(
     """One row per entity with a cleaned, typed column per field; null where it lacks the field."""
     # Entries of other fields only show that their entity exists, so they collapse before a shuffle.
     listed = F.col("field_id").isin([field.field_id for field in fields])
-    wanted = entries.withColumns({name: F.when(listed, F.col(name)) for name in ("field_id", "value")})
+    wanted = entries.withColumns(
+        {name: F.when(listed, F.col(name)) for name in ("field_id", "value")}
+    )
 
     def column(field: Field) -> Column:
         document = {"value": "field_values", "name": "field_names"}[field.shows]

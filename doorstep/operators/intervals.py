@@ -122,7 +122,7 @@ def period_overlaps(
 
 
 def expand_days(rows: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str) -> DataFrame:
-    """Repeat each row for every date from ``first`` through ``last``; never if they are reversed."""
+    """Repeat each row for every date from ``first`` through ``last``, if there is any."""
     first, last = as_column(first), as_column(last)
     return rows.withColumn(name, F.explode(F.when(first <= last, F.sequence(first, last))))
 

@@ -63,7 +63,8 @@ def cut_into_runs(points: pa.Table, reach: float, time: str) -> pa.Table:
     starts = points["starts"].to_numpy()
     inherited = zip(*(points[axis].to_numpy()[starts].tolist() for axis in ("x0", "y0", "z0")))
     limit, marks = reach * reach, []
-    for first, x, y, z in zip(starts.tolist(), *(points[axis].to_numpy().tolist() for axis in "xyz")):
+    coordinates = [points[axis].to_numpy().tolist() for axis in "xyz"]
+    for first, x, y, z in zip(starts.tolist(), *coordinates):
         if first:
             x0, y0, z0 = next(inherited)
         within = (x - x0) ** 2 + (y - y0) ** 2 + (z - z0) ** 2 <= limit

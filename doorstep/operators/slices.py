@@ -70,10 +70,9 @@ class KeySlices:
         return F.col(self.column) != _UNSPLIT if self.is_split else F.lit(False)
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number. This shuffles nothing."""
+        """Add each row's slice id, which rises along its key's order. This shuffles nothing."""
         if not self.is_split or self.column in rows.columns:
             return rows
-        rows = rows.withColumn(self.column, F.lit(0))
         for stride in _STRIDES:
             if stride <= self._last_slice:
                 rows = self._narrow(rows, stride)
@@ -87,13 +86,13 @@ class KeySlices:
         """Equi-join on the keys, giving each slice of a hot key its own copy of the other side."""
         if not self.is_split:
             return rows.join(per_key, self.keys, how)
-        slices = self._bounds.select(*self.keys, F.col("_number").alias(self.column))
-        copies = _lookup(per_key, slices, self.keys).fillna(_UNSPLIT, [self.column])
+        copies = self._look_up(per_key, self._bounds.select(*self.groups))
+        copies = copies.withColumn(self.column, F.coalesce(self.column, F.lit(_UNSPLIT)))
         return self.label(rows).join(copies, self.groups, how)
 
     def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Give labelled rows the columns of a frame that has at most one row per hot slice."""
-        return _lookup(rows, per_slice, self.groups)
+        return self._look_up(rows, per_slice)
 
     def _plan(self, source: DataFrame, rows_per_slice: int) -> None:
         samples = min(_SAMPLES_PER_SLICE, rows_per_slice)
@@ -115,40 +114,48 @@ class KeySlices:
             .where((F.col("_index") % samples == 0) & (F.col("_number") <= self._last_slice))
             .withColumns(ends)
             .where((F.col("_number") > 0) | F.col("_until_1").isNotNull())
+            .sortWithinPartitions(*self.keys, "_number")
+            .withColumn(self.column, F.monotonically_increasing_id())
         )
         self._bounds = materialize(bounds.drop("_index"))
 
     def _narrow(self, rows: DataFrame, stride: int) -> DataFrame:
-        """Move rows from a range of ``stride * _FANOUT`` slices to a range of ``stride``."""
-        number = F.col("_number")
+        """Label rows with the first slice of their range of ``stride`` slices.
+
+        Rows that already have the label of a wider range only search within it.
+        """
+        number, first_slice = F.col("_number"), F.col(self.column)
         start = {f"_from_{name}": F.col("_from")[name] for name in self.order}
         end = {f"_until_{name}": F.col(f"_until_{stride}")[name] for name in self.order}
+        facts = {"_number": number, "_found": first_slice, "_last": F.isnull(f"_until_{stride}")}
+        columns = start | end | facts
+        if self.column in rows.columns:
+            columns[self.column] = first_slice - number % (stride * _FANOUT)
         ranges = self._bounds.where(number % stride == 0).select(
-            *self.keys,
-            (number - number % (stride * _FANOUT)).alias(self.column),
-            number,
-            F.isnull(f"_until_{stride}").alias("_endless"),
-            *[bound.alias(name) for name, bound in (start | end).items()],
+            *self.keys, *[value.alias(name) for name, value in columns.items()]
         )
         started = (number == 0) | ~_precedes(self.order, list(start))
-        not_ended = F.col("_endless") | _precedes(self.order, list(end))
+        not_ended = F.col("_last") | _precedes(self.order, list(end))
         return (
-            _lookup(rows, ranges, self.groups, started & not_ended)
-            .withColumn(self.column, F.coalesce(number, F.lit(_UNSPLIT)))
-            .drop("_number", "_endless", *start, *end)
+            self._look_up(rows, ranges, started & not_ended)
+            .withColumn(self.column, F.coalesce("_found", F.lit(_UNSPLIT)))
+            .drop(*start, *end, *facts)
         )
 
+    def _look_up(self, rows: DataFrame, per_slice: DataFrame, *also: Column) -> DataFrame:
+        """Left join to at most ``MAX_SLICES`` rows: by slice if rows are labelled, else by key."""
+        if self.column in rows.columns:
+            per_slice, theirs = per_slice.drop(*self.keys), {self.column: "_their_slice"}
+            equal = [F.col(self.column) == F.col("_their_slice")]
+        else:
+            theirs = {key: f"_their_{key}" for key in self.keys}
+            equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+        bounded = F.broadcast(per_slice.withColumnsRenamed(theirs))
+        return rows.join(bounded, [*equal, *also], "left").drop(*theirs.values())
+
 
 def _precedes(left: list[str], right: list[str]) -> Column:
-    """Compare positions column by column, nulls first. Structs would be built anew for each test."""
+    """Compare positions column by column, nulls first, without building a struct per test."""
     a, b = F.col(left[0]), F.col(right[0])
     rest = _precedes(left[1:], right[1:]) if len(left) > 1 else F.lit(False)
     return F.when(a.eqNullSafe(b), rest).otherwise(F.coalesce(a < b, a.isNull()))
-
-
-def _lookup(rows: DataFrame, per_slice: DataFrame, on: list[str], *also: Column) -> DataFrame:
-    """Left join, nulls equal, to a frame of at most ``MAX_SLICES`` rows."""
-    theirs = {name: f"_their_{name}" for name in on}
-    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
-    bounded = F.broadcast(per_slice.withColumnsRenamed(theirs))
-    return rows.join(bounded, [*equal, *also], "left").drop(*theirs.values())

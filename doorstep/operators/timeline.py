@@ -67,7 +67,7 @@ class Timeline(KeySlices):
         """Drop repeated deliveries, given that rows of equal key and order are copies."""
         if self.is_split:
             # Copies share a slice, so a flood of them must be collapsed before it is shuffled.
-            return self.label(rows).distinct()
+            return materialize(self.label(rows.distinct()))
         marked = self.scan(rows, _previous=previous(self.position))
         return marked.where(~F.col("_previous").eqNullSafe(self.position)).drop("_previous")
 

@@ -1,4 +1,4 @@
-"""Slowly changing dimensions: a history in which each version has a start and, once over, an end."""
+"""Slowly changing dimensions: a history whose versions have a start and, once over, an end."""
 
 from __future__ import annotations
 

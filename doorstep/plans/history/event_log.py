@@ -108,10 +108,15 @@ def tap_events(app_events: DataFrame, names: Sequence[str] = LOGGED_TAPS) -> Dat
     )
 
 
-def all_events(
-    events: DataFrame, contacts: DataFrame, app_events: DataFrame, tap_names: Sequence[str]
+def merged_log(
+    visits: DataFrame,
+    events: DataFrame,
+    contacts: DataFrame,
+    app_events: DataFrame,
+    tap_names: Sequence[str],
+    booked_after: datetime,
 ) -> DataFrame:
-    """The five sources in the log's shape, repeated deliveries included."""
+    """The distinct events of all five sources, for the visits booked after a given time."""
     sources = [
         change_events(events),
         push_events(contacts),
@@ -119,12 +124,9 @@ def all_events(
         call_events(contacts),
         tap_events(app_events, tap_names),
     ]
-    return reduce(DataFrame.unionByName, sources)
-
-
-def visits_booked_after(visits: DataFrame, moment: datetime) -> DataFrame:
-    booked = visits.where(F.col("inserted_at") > timestamp(moment))
-    return booked.select(F.col("id").alias("visit_id"))
+    booked = visits.where(F.col("inserted_at") > timestamp(booked_after))
+    log = reduce(DataFrame.unionByName, sources).distinct()
+    return log.join(booked.selectExpr("id as visit_id"), "visit_id", "left_semi")
 
 
 def visit_event_union(
@@ -134,8 +136,5 @@ def visit_event_union(
     booked_after: datetime = BOOKED_AFTER,
 ) -> DataFrame:
     """Changes, pushes, coded comments, calls and cancel taps of recent visits, each once."""
-    visits, *sources = read_tables(
-        spark, data_dir, "visits", "visit_events", "contact_logs", "app_events"
-    )
-    log = all_events(*sources, tap_names).distinct()
-    return log.join(visits_booked_after(visits, booked_after), "visit_id", "left_semi")
+    sources = read_tables(spark, data_dir, "visits", "visit_events", "contact_logs", "app_events")
+    return merged_log(*sources, tap_names, booked_after)

@@ -14,7 +14,7 @@ from doorstep.plans.history import event_log, flows, states
 from doorstep.plans.history.changes import CHANGE_FIELDS
 from doorstep.plans.history.point_in_time import with_bonus, with_vehicle
 from doorstep.plans.rules import EXTRACT_TIME, bonus_offers
-from doorstep.scratch import scratch_path
+from doorstep.scratch import reusable, scratch_path
 from doorstep.sinks.stored_table import StoredTable
 from doorstep.sources.tables import read_tables
 
@@ -49,12 +49,10 @@ def visit_history(
     booked_after: datetime = event_log.BOOKED_AFTER,
 ) -> DataFrame:
     """The 29 history columns for each event, once per matching vehicle version and bonus."""
-    log = event_log.all_events(events, contacts, app_events, tap_names)
-    log = log.withColumn("untimed", F.isnull("inserted_at"))
-    history = Timeline(log, ["visit_id"], _EVENT_ORDER)
-    rows = extract_fields(history.label(log).distinct(), CHANGE_FIELDS)
-    rows = flows.with_account_roles(rows, accounts, lookups)
-    rows = history.join(rows, event_log.visits_booked_after(visits, booked_after), "left_semi")
+    log = event_log.merged_log(visits, events, contacts, app_events, tap_names, booked_after)
+    rows = flows.with_account_roles(extract_fields(log, CHANGE_FIELDS), accounts, lookups)
+    rows = reusable(rows.withColumn("untimed", F.isnull("inserted_at")))
+    history = Timeline(rows, ["visit_id"], _EVENT_ORDER)
 
     rows = history.scan(
         rows,
@@ -69,7 +67,9 @@ def visit_history(
         | states.schedule_columns()
         | flows.actor_columns()
     )
-    rows = history.scan(rows, scheduled_rank=states.schedule_rank(), flows_begun=flows.flows_begun())
+    rows = history.scan(
+        rows, scheduled_rank=states.schedule_rank(), flows_begun=flows.flows_begun()
+    )
     rows = with_bonus(flows.with_flow_owners(history, rows), bonus_offers(records))
     return with_vehicle(rows, snapshots, "helper_id_of_flow", run_time).select(
         "visit_id",

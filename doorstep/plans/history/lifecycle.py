@@ -95,7 +95,8 @@ def visit_state_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("visit_id")
         .agg(
             F.lit(True).alias("in_log"),
-            *[last_present(f"{key}_after", event_position()).alias(f"log_{key}") for key in compared],
+            last_present("state_after", event_position()).alias("log_state"),
+            last_present("scheduled_for_after", event_position()).alias("log_scheduled_for"),
         )
     )
 

@@ -20,7 +20,7 @@ from doorstep.sources.tables import read_tables
 def with_vehicle(
     events: DataFrame, snapshots: DataFrame, helper: str, run_time: datetime
 ) -> DataFrame:
-    """Add ``vehicle_at_event`` for the helper in column ``helper``. Open versions end at the run."""
+    """Add ``vehicle_at_event`` for the given helper column. Open versions end at the run."""
     versions = snapshots.select(
         F.col("helper_id").alias(helper),
         F.col("vehicle").alias("vehicle_at_event"),

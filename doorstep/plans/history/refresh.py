@@ -20,7 +20,7 @@ _CUTOFFS = (datetime(2022, 4, 1), datetime(2022, 4, 16))
 
 
 def status_timeline(events: DataFrame, visits: DataFrame | None = None) -> DataFrame:
-    """Each distinct event's number, surrounding status and end, for all visits or the given ones."""
+    """Each distinct event's number, surrounding status and end, for all or the given visits."""
     history = history_of(events)
     if visits is not None:
         events = events.join(visits, "visit_id", "left_semi")
@@ -43,9 +43,9 @@ def refresh_timeline(
     table = StoredTable(spark, target)
     events = read_table(spark, data_dir, "visit_events")
     since = datetime.fromisoformat(table.progress().get("read_until", datetime.min.isoformat()))
+    is_new = F.col("updated_at") >= timestamp(since)
     if until is None:
-        newest = events.where(F.col("updated_at") >= timestamp(since)).agg(F.max("updated_at"))
-        last_write = newest.first()[0]
+        last_write = events.where(is_new).agg(F.max("updated_at")).first()[0]
         until = last_write + timedelta(microseconds=1) if last_write else since
 
     events = events.where(F.col("updated_at") < timestamp(until))
@@ -53,8 +53,7 @@ def refresh_timeline(
     if not table.exists():
         table.replace(status_timeline(events), progress)
     elif as_utc(until) > since:
-        changed = events.where(F.col("updated_at") >= timestamp(since)).select("visit_id").distinct()
-        changed = reusable(changed)
+        changed = reusable(events.where(is_new).select("visit_id").distinct())
         table.replace_keys(changed, status_timeline(events, changed), progress)
     return table.read()
 

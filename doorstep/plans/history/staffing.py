@@ -22,18 +22,20 @@ from doorstep.sources.tables import read_tables
 
 ACCEPTED, WITHDREW = "accepted", "helper_cancelled"
 _ENGAGEMENT_ACTIONS = (ACCEPTED, WITHDREW, *FINAL_ACTIONS)
+# Who did something, on which visit and when.
 _ACT = ["visit_id", "account_id", "inserted_at"]
 
 
 def with_outcomes(history: Timeline, events: DataFrame) -> DataFrame:
-    """The events that begin or end an engagement, each with the next as ``outcome``, ``ended_at``."""
+    """Events that begin or end an engagement, with the next one as ``outcome``, ``ended_at``."""
     turns = events.where(F.col("action").isin(*_ENGAGEMENT_ACTIONS))
     return history.scan(turns, outcome=following("action"), ended_at=following("inserted_at"))
 
 
 def _with_reply(acts: DataFrame, replies: DataFrame, within: timedelta) -> DataFrame:
     """Add ``replied_at``: the same account's first reply on the same visit, if it came in time."""
-    matched = as_of_join(reusable(acts), replies.select(*_ACT), _ACT[:2], _ACT[2], same_time="after")
+    *keys, time = _ACT
+    matched = as_of_join(reusable(acts), replies.select(*_ACT), keys, time, same_time="after")
     reply = F.col("after.inserted_at")
     in_time = reply <= F.col("inserted_at") + within
     return matched.select(*acts.columns, F.when(in_time, reply).alias("replied_at"))
@@ -62,7 +64,9 @@ def helper_flow_outcomes(
     )
 
 
-def cancel_click_funnel(spark: SparkSession, data_dir: str, step_minutes: float = 10.0) -> DataFrame:
+def cancel_click_funnel(
+    spark: SparkSession, data_dir: str, step_minutes: float = 10.0
+) -> DataFrame:
     """Per week, the taps on the cancel button that were confirmed and led to a withdrawal."""
     app_events, events = read_tables(spark, data_dir, "app_events", "visit_events")
     step = timedelta(minutes=step_minutes)
@@ -83,7 +87,9 @@ def cancel_click_funnel(spark: SparkSession, data_dir: str, step_minutes: float
     )
 
 
-def push_response_times(spark: SparkSession, data_dir: str, within_hours: float = 24.0) -> DataFrame:
+def push_response_times(
+    spark: SparkSession, data_dir: str, within_hours: float = 24.0
+) -> DataFrame:
     """How often and how fast each kind of push is followed by its recipient accepting the visit."""
     contacts, events = read_tables(spark, data_dir, "contact_logs", "visit_events")
     pushes = (
@@ -106,7 +112,9 @@ def push_response_times(spark: SparkSession, data_dir: str, within_hours: float
 
 def bonus_fill_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long visits wait for their first helper, by the best bonus on offer when one came."""
-    visits, events, records = read_tables(spark, data_dir, "visits", "visit_events", "visit_records")
+    visits, events, records = read_tables(
+        spark, data_dir, "visits", "visit_events", "visit_records"
+    )
     fills = reusable(
         events.where(F.col("action") == ACCEPTED)
         .groupBy("visit_id")
@@ -127,7 +135,8 @@ def bonus_fill_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("hours", hours_between("inserted_at", "filled_at"))
     )
     done = {"done": is_true(is_done()).cast("int")}
-    return describe_groups(waits, ["bonus_cents"], "hours", {"median_wait_hours": 0.5}, done).select(
+    levels = describe_groups(waits, ["bonus_cents"], "hours", {"median_wait_hours": 0.5}, done)
+    return levels.select(
         "bonus_cents",
         F.col("row_count").alias("visit_count"),
         F.col("mean").alias("mean_wait_hours"),

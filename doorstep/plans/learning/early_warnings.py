@@ -34,7 +34,8 @@ def helper_cancel_risk_model(
     events = read_table(spark, data_dir, "visit_events")
     history, events = replay(events, "helper_id", "action", "scheduled_for_after")
     events = history.scan(events, scheduled_for=last_known("scheduled_for_after"))
-    events = reusable(with_outcomes(history, events).where(F.col("action").isin(ACCEPTED, WITHDREW)))
+    events = with_outcomes(history, events)
+    events = reusable(events.where(F.col("action").isin(ACCEPTED, WITHDREW)))
 
     accepts, known_helper = F.col("action") == ACCEPTED, F.isnotnull("helper_id")
     records = Timeline(events, ["helper_id"], ["inserted_at", "event_id"]).scan(
@@ -62,7 +63,7 @@ def commute_time_model(
 ) -> DataFrame:
     """The expected minutes of each commute, from its length and the hour of the visit.
 
-    The logarithm is fitted: rush hours then act as a factor, and the estimate is a typical time that
+    The logarithm is fitted: rush hours then act as a factor, and the result is a typical time that
     a few very long commutes do not drag up.
     """
     visits, records = read_tables(spark, data_dir, "visits", "visit_records")
@@ -70,7 +71,8 @@ def commute_time_model(
     actual = F.when(minutes.between(_SHORTEST_COMMUTE, _LONGEST_COMMUTE), minutes)
     length, hour = log_amount(F.col("commute_miles")), F.hour("scheduled_for")
     commutes = materialize(
-        visits.select(F.col("id").alias("visit_id"), "scheduled_for", actual.alias("actual_minutes"))
+        visits.withColumnRenamed("id", "visit_id")
+        .select("visit_id", "scheduled_for", actual.alias("actual_minutes"))
         .join(latest_records(records, "map_distance"), "visit_id")
         .dropna(subset=["scheduled_for", "commute_miles"])
     ).withColumns(

@@ -98,7 +98,8 @@ def transport_answer_model(
     examples = materialize(
         visits.join(stays, "visit_id", "left")
         .join(latest_records(records, "rating"), "visit_id", "left")
-        .select("visit_id", "scheduled_for", ride_answer("survey").alias("transpo_response"), *signs)
+        .withColumn("transpo_response", ride_answer("survey"))
+        .select("visit_id", "scheduled_for", "transpo_response", *signs)
     ).withColumn("features", features(*map(F.col, signs)))
     is_past = F.col("scheduled_for") < timestamp(cutoff)
     return with_probability(

@@ -30,7 +30,7 @@ def connections_of(members: DataFrame) -> DataFrame:
 
 
 def _visit_spans(visits: DataFrame) -> DataFrame:
-    """The time for which each visit was its member's latest, with its place in its pair's visits."""
+    """The time for which each visit was its member's latest, and its place among its pair's."""
     visits = visits.dropna(subset=["member_id", "completed_at"])
     order = ["completed_at", "visit_id"]
     spans = Timeline(visits, ["member_id"], order).scan(visits, next_at=following("completed_at"))

@@ -49,7 +49,7 @@ def member_status_census(
 def member_retention_cohorts(
     spark: SparkSession, data_dir: str, last_day: date = LAST_FULL_DAY
 ) -> DataFrame:
-    """The share of each month's newly activated members that is active at each later month's end."""
+    """The share of each month's newly activated members that is active at later month ends."""
     member = Window.partitionBy("member_id")
 
     def age(month: Column) -> Column:

@@ -43,8 +43,10 @@ def change_days(log: DataFrame) -> DataFrame:
     """
     first_logged = F.col("first_logged")
     change = F.struct(first_logged, transition_label("old_status", "new_status").alias("label"))
+    labels = F.sort_array(F.collect_list(change))["label"]
     return (
-        log.groupBy("member_id", day_of("inserted_at").alias("change_date"), "old_status", "new_status")
+        log.withColumn("change_date", day_of("inserted_at"))
+        .groupBy("member_id", "change_date", "old_status", "new_status")
         .agg(F.count("*").alias("rows"), F.min(F.struct("inserted_at", "id")).alias("first_logged"))
         .groupBy("member_id", "change_date")
         .agg(
@@ -52,7 +54,7 @@ def change_days(log: DataFrame) -> DataFrame:
             F.count("*").alias("distinct_changes"),
             F.min_by("old_status", first_logged).alias("bod_state"),
             F.max_by("new_status", first_logged).alias("eod_state"),
-            F.array_join(F.sort_array(F.collect_list(change)).label, " ::: ").alias("state_changes"),
+            F.array_join(labels, " ::: ").alias("state_changes"),
         )
     )
 

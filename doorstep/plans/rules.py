@@ -47,7 +47,7 @@ def of_kind(stacked: DataFrame, *kinds: str) -> DataFrame:
 def latest_records(records: DataFrame, *kinds: str) -> DataFrame:
     """Per visit, the value of its latest record of each kind, even if that value is null.
 
-    The columns are ``path_meters`` (path), ``commute_miles`` (map_distance) and ``survey`` (rating).
+    The columns are ``path_meters``, ``commute_miles`` and, from ratings, ``survey``.
     """
 
     def latest(kind: str) -> Column:
@@ -80,7 +80,7 @@ def ride_answer(survey: str) -> Column:
 
 
 def account_roles(accounts: DataFrame) -> DataFrame:
-    """Per ``account_id``: whether it ``is_admin``, and ``account_helper_id`` if it is a helper's."""
+    """Per ``account_id``: whether it ``is_admin``, and the ``account_helper_id`` that owns it."""
     return accounts.select(
         F.col("id").alias("account_id"),
         is_true(json_text("permissions", "admin") == "true").alias("is_admin"),

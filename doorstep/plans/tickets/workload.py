@@ -39,7 +39,10 @@ def ticket_rates_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(member_locations(members, lookups), "id", "left")
         .fillna("unknown", ["segmentation"])
         .groupBy("month_date", "segmentation")
-        .agg(F.count_if(is_ticket).alias("ticket_count"), F.count_if(~is_ticket).alias("visit_count"))
+        .agg(
+            F.count_if(is_ticket).alias("ticket_count"),
+            F.count_if(~is_ticket).alias("visit_count"),
+        )
         .withColumn(
             "tickets_per_1000_visits", F.try_divide(1000 * F.col("ticket_count"), "visit_count")
         )
@@ -49,7 +52,7 @@ def ticket_rates_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_status_durations(
     spark: SparkSession, data_dir: str, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """How long each ticket was worked on or waiting, when it first closed, how often it reopened."""
+    """How long each ticket was worked on or waiting, when it closed and how often it reopened."""
     status, since, now = F.col("value"), F.col("updated_at"), timestamp(run_time)
     entries = (
         read_table(spark, data_dir, "issue_field_history")

@@ -141,7 +141,7 @@ def driving_compliance(spark: SparkSession, data_dir: str, min_nodes: int = 3) -
         spark, data_dir, "visits", "visit_path_nodes", "accounts", "members", "lookups"
     )
     stays = done_in_person(visits).select("visit_id", "member_id", "started_at", "completed_at")
-    driving = nodes.where((F.col("activity_type") == "in_vehicle") & F.col("account_id").isNotNull())
+    driving = nodes.where((F.col("activity_type") == "in_vehicle") & F.isnotnull("account_id"))
     papers = accounts.select(
         F.col("id").alias("account_id"),
         _licence_number().isNotNull().alias("has_licence"),

@@ -94,7 +94,9 @@ def load_visit_nodes(
     return table.read()
 
 
-def location_metrics_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def location_metrics_load(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Fill the tracking table at March's close, catch up at April's, and show its key figures."""
     target = target or scratch_path(spark, "location_metrics")
     load_tracking_report(spark, data_dir, target, _MARCH_CLOSE, _ALL_DAYS)

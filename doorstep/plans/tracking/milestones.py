@@ -91,7 +91,8 @@ def visit_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     visits, nodes, records = read_tables(
         spark, data_dir, "visits", "visit_path_nodes", "visit_records"
     )
-    markers = nodes.where(F.col("type").isin(*MARKERS)).groupBy("visit_id").agg(*marker_aggregates())
+    marked = nodes.where(F.col("type").isin(*MARKERS))
+    markers = marked.groupBy("visit_id").agg(*marker_aggregates())
     return (
         done_in_person(visits)
         .select("visit_id")
@@ -109,7 +110,8 @@ def node_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     clicks = _clicks(events).groupBy("visit_id").agg(*_per_click(F.col("inserted_at"), "at"))
     clicked = done_in_person(visits).select("visit_id").join(clicks, "visit_id", "left")
-    by_click = phase_at("inserted_at", *[f"{click}_at" for click in _CLICKS], through_complete=False)
+    click_times = [f"{click}_at" for click in _CLICKS]
+    by_click = phase_at("inserted_at", *click_times, through_complete=False)
     tracks = tracks_of(nodes)
     return (
         tracks.scan(tracks.join(nodes, clicked), **marker_times())

@@ -183,7 +183,9 @@ def click_position_check(
     )
 
 
-def tracking_dead_zones(spark: SparkSession, data_dir: str, cells_per_degree: int = 50) -> DataFrame:
+def tracking_dead_zones(
+    spark: SparkSession, data_dir: str, cells_per_degree: int = 50
+) -> DataFrame:
     """The map cells in which phones fell silent while driving, with how often they did."""
     nodes = read_table(spark, data_dir, "visit_path_nodes")
     wait = seconds_between("inserted_at", "next_at")

@@ -1,4 +1,4 @@
-"""Smoothed trends in the length, distance and cancellation of visits."""
+"""Trends in the length, distance and cancellation of visits."""
 
 from __future__ import annotations
 
@@ -7,10 +7,32 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.times import day_of
 from doorstep.operators.rolling import rolling_means
-from doorstep.scratch import reusable
+from doorstep.plans.rules import is_done
+from doorstep.plans.warehouse.dates import date_dimension
+from doorstep.scratch import materialize, reusable
 from doorstep.sources.tables import read_table, read_tables
 
 
+def visits_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked, completed and cancelled visits for every day, with the day's calendar attributes.
+
+    Days without visits get a row too, so that sums by week, month or weekday need no gap filling.
+    """
+    counts = materialize(
+        read_table(spark, data_dir, "visits")
+        .where(F.col("scheduled_for").isNotNull())
+        .groupBy(day_of("scheduled_for").alias("date"))
+        .agg(
+            F.count("*").alias("booked_visits"),
+            F.count_if(is_done()).alias("completed_visits"),
+            F.count_if(F.col("state") == "cancelled").alias("cancelled_visits"),
+        )
+    )
+    first, last = counts.agg(F.min("date"), F.max("date")).first()
+    calendar = date_dimension(spark, first, (last - first).days + 1 if first else 0)
+    return calendar.join(counts, "date", "left").fillna(0)
+
+
 def rolling_visit_means(
     spark: SparkSession, data_dir: str, window: int = 20, min_count: int = 15
 ) -> DataFrame:

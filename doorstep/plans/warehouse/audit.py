@@ -95,9 +95,10 @@ def source_quality_audit(
         for name, rows in sources.items()
     ]
     check = ["table_name", "check_name"]
+    failures = set_aside.read().groupBy(*check).agg(F.count("*").alias("failed_rows"))
     return (
         reduce(DataFrame.union, sizes)
         .withColumn("check_name", F.explode(F.lit(list(CHECKS))))
-        .join(set_aside.read().groupBy(*check).agg(F.count("*").alias("failed_rows")), check, "left")
+        .join(failures, check, "left")
         .fillna(0, ["failed_rows"])
     )

@@ -121,6 +121,6 @@ def warehouse_models_build(
 
 
 def publish_source_model(source: DataFrame, name: str, exceptions: Sequence[str] = ()) -> DataFrame:
-    """Publish a staging view of any table: lower-case names, without columns such as personal data."""
+    """Publish a staging view of a table: lower-case names, and none of the excepted columns."""
     lower_case_except(source, exceptions).createOrReplaceTempView(name)
     return source.sparkSession.table(name)

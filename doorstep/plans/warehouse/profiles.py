@@ -43,7 +43,7 @@ def profile_coordinate_tables(spark: SparkSession, location: str, output: str) -
         .groupBy("table_name")
         .agg(
             F.count("latitude").alias("non_null_latlon_rows"),
-            *[F.expr(f"{end}({time}) as {end}_{time}") for time in _TIMES for end in ("min", "max")],
+            *[F.expr(f"{end}({at}) as {end}_{at}") for at in _TIMES for end in ("min", "max")],
             F.avg("latitude").alias("avg_latitude"),
             F.avg("longitude").alias("avg_longitude"),
         )

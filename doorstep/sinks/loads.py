@@ -1,4 +1,4 @@
-"""The parts of a scheduled load: which days it covers, how rows are stamped, how they are merged."""
+"""The parts of a scheduled load: which days it covers, and how its rows are stamped and merged."""
 
 from __future__ import annotations
 

@@ -118,7 +118,8 @@ class StoredTable:
             kept, old = self._open(version, lambda stored: rows_with_keys(stored, changed))
             old = rows.limit(0) if old is None else old
             resolved = resolve(rows_with_keys(old, changed).unionByName(rows))
-            self._commit(version, kept, rows_without_keys(old, changed).unionByName(resolved), progress)
+            rewritten = rows_without_keys(old, changed).unionByName(resolved)
+            self._commit(version, kept, rewritten, progress)
 
     def unused_files(self) -> list[str]:
         """Data files of earlier versions and of failed runs. Ask only while no run is writing."""
@@ -134,10 +135,10 @@ class StoredTable:
     def _open(
         self, version: _Version, select: Callable[[DataFrame], DataFrame]
     ) -> tuple[list[str], DataFrame | None]:
-        """The paths that hold no selected row, and all rows of the files that do, if there are any."""
+        """The paths without a selected row, and all rows of the other files, if there are any."""
         if not version.number:
             return [], None
-        stored = self._read(version, version.paths).withColumn("_file", F.col("_metadata.file_path"))
+        stored = self._read(version, version.paths).selectExpr("*", "_metadata.file_path as _file")
         touched = {_relative(uri) for (uri,) in select(stored).select("_file").distinct().collect()}
         if not touched:
             return version.paths, None

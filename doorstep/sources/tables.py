@@ -1,4 +1,4 @@
-"""The service's source tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
+"""The service's source tables, each a file or folder at ``<data_dir>/<name>.parquet``."""
 
 from __future__ import annotations
 

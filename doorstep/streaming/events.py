@@ -15,7 +15,13 @@ from doorstep.plans.rules import bonus_offers
 from doorstep.scratch import reusable
 from doorstep.sinks.loads import upsert_latest
 from doorstep.sinks.stored_table import Progress, StoredTable
-from doorstep.streaming.runner import FILES_PER_BATCH, has_applied, read_arrivals, run_batches
+from doorstep.streaming.runner import (
+    FILES_PER_BATCH,
+    has_applied,
+    on_days_of,
+    read_arrivals,
+    run_batches,
+)
 
 VISIT_FIELDS = ("state", "helper_id", "is_virtual", "scheduled_for")
 
@@ -59,7 +65,8 @@ def keep_visit_states(
     table = StoredTable(spark, target)
     events = read_arrivals(spark, landing, "visit_events", files_per_batch)
     changes = {field: F.col(f"{field}_after") for field in VISIT_FIELDS}
-    partial_states = read_changes(events, "action", *[f"{field}_after" for field in changes]).select(
+    events = read_changes(events, "action", *[f"{field}_after" for field in VISIT_FIELDS])
+    partial_states = events.select(
         "visit_id",
         *[value.alias(field) for field, value in changes.items()],
         *[
@@ -99,9 +106,7 @@ def keep_event_feed(
     def append_unseen(batch: DataFrame, progress: Progress) -> None:
         if table.exists():
             # A repeat has the date of its original, so only these days of the feed are read.
-            days = batch.agg(F.collect_set("event_date")).first()[0]
-            same_days = table.read().where(F.col("event_date").isin(days) | F.isnull("event_date"))
-            batch = rows_without_keys(batch, same_days)
+            batch = rows_without_keys(batch, on_days_of(batch, table.read(), "event_date"))
         table.append(batch, progress)
 
     run_batches(arrivals, table, append_unseen, reduce=lambda batch: batch.distinct())

@@ -16,7 +16,13 @@ from doorstep.plans.tracking.phase_summary import total_meters
 from doorstep.plans.tracking.tracks import step_meters
 from doorstep.scratch import reusable
 from doorstep.sinks.stored_table import Progress, StoredTable
-from doorstep.streaming.runner import FILES_PER_BATCH, has_applied, read_arrivals, run_batches
+from doorstep.streaming.runner import (
+    FILES_PER_BATCH,
+    has_applied,
+    on_days_of,
+    read_arrivals,
+    run_batches,
+)
 
 SESSION_GAP = timedelta(minutes=30)
 UPLOAD_ALLOWANCE = timedelta(hours=2)
@@ -79,7 +85,7 @@ def keep_track_metrics(
     def revise(batch: DataFrame, progress: Progress) -> None:
         if not has_applied(nodes, progress):
             nodes.append(batch.sortWithinPartitions("day"), progress)
-        same_days = nodes.read().where(F.col("day").isin(batch.agg(F.collect_set("day")).first()[0]))
+        same_days = on_days_of(batch, nodes.read(), "day")
         rebuild(days, _single_node_stretches(same_days), batch.select("visit_id", "day"), progress)
         rebuild(metrics, days.read(), batch.select("visit_id"), progress)
 
@@ -143,7 +149,9 @@ def keep_tracking_sessions(
             (F.min("session_start") - SESSION_GAP).alias("earliest"),
             (F.max("session_end") + SESSION_GAP).alias("latest"),
         )
-        in_reach = F.expr("account_id = account and session_end >= earliest and session_start <= latest")
+        in_reach = F.expr(
+            "account_id = account and session_end >= earliest and session_start <= latest"
+        )
         stored = table.read() if table.exists() else batch.limit(0)
         nearby = reusable(stored.join(spans, in_reach, "left_semi"))
         keys = nearby.select("account_id", "session_start")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.scratch import materialize
@@ -24,6 +25,12 @@ def has_applied(table: StoredTable, progress: Progress) -> bool:
     return table.progress().get("batch", -1) >= progress["batch"]
 
 
+def on_days_of(batch: DataFrame, stored: DataFrame, day: str) -> DataFrame:
+    """Stored rows that are undated or of a batch's days. Literal days let the scan skip files."""
+    days = batch.agg(F.collect_set(day)).first()[0]
+    return stored.where(F.col(day).isin(days) | F.isnull(day))
+
+
 def run_batches(
     stream: DataFrame,
     table: StoredTable,

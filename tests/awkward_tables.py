@@ -19,8 +19,10 @@ _STATES = ["pending", "pending", "accepted", "accepted", "completed", "Pending",
 _ACTIONS = """inserted accepted accepted accepted helper_cancelled helper_cancelled rescheduled
     rescheduled visit_reschedule_ivr partner_handoff updated flagged checked commute_started started
     completed cancelled expired""".split()
-_STATUSES = ["active", "active_trial", "Active", " active", "inactive", "inactive_moved", "ineligible"]
-_TEXTS = ["", " ", 'a "quoted", text', "back\\slash\\", "two\nlines", "cr\r\nlf\r", " é 😀 ", "#x", "null"]
+_STATUSES = ["active", "active_trial", "Active", " active"]
+_STATUSES += ["inactive", "inactive_moved", "ineligible"]
+_TEXTS = ["", " ", 'a "quoted", text', "back\\slash\\", "two\nlines", "cr\r\nlf\r"]
+_TEXTS += [" é 😀 ", "#x", "null"]
 _BROKEN_JSON = ["", "null", "[1]", "{'state':'x'}", '{"state":"cut', '{"state":"x"} junk', "7"]
 
 
@@ -39,7 +41,8 @@ class _Maker:
 
     def key(self, prefix: str, count: int) -> str:
         """Mostly a known id, often the hot one, and sometimes one that its table lacks."""
-        return f"{prefix}{self.pick(0, self.random.randrange(count + 2), self.random.randrange(count))}"
+        number = self.pick(0, self.random.randrange(count + 2), self.random.randrange(count))
+        return f"{prefix}{number}"
 
     def moment(self, days: Sequence[int] = (0,), slots: int = 60) -> datetime:
         offset = timedelta(
@@ -82,13 +85,15 @@ class _Maker:
             at = self.moment([0] * 12 + [1, 9, 25])
             drift = (at - _START).total_seconds() % 86400 // 1500 * 0.0011
             near = -80 + drift + self.random.gauss(0, 2e-4), 26 + self.random.gauss(0, 2e-4)
-            lon, lat = self.pick(*[near] * 40, (-80.0, 26.0), (0.0, 0.0), (-81.5, 26.0), (179.9, 70.0))
+            jumps = (-80.0, 26.0), (0.0, 0.0), (-81.5, 26.0), (179.9, 70.0)
+            lon, lat = self.pick(*[near] * 40, *jumps)
+            delays = 0, 1, 300, 7200, 7200.000001, -1, 90_000
             return {
                 "id": number,
                 "visit_id": self.key("v", 40),
                 "account_id": self.maybe(self.key("a", 4)),
                 "inserted_at": at,
-                "updated_at": at + timedelta(seconds=self.pick(0, 1, 300, 7200, 7200.000001, -1, 9e4)),
+                "updated_at": at + timedelta(seconds=self.pick(*delays)),
                 "lon": self.maybe(lon, 0.03),
                 "lat": self.maybe(lat, 0.03),
                 "type": self.maybe(self._marker_for(at), 0.7),
@@ -96,7 +101,7 @@ class _Maker:
                 "accuracy": self.any_of([5.0, 5.0, 5.0, 100.0, 100.5]),
                 "is_moving": self.any_of([True, False]),
                 "speed": self.any_of([-1.0, 0.0, 1.2, 14.0]),
-                "activity_type": self.any_of(["still", "in_vehicle", "in_vehicle", "unknown", "Still"]),
+                "activity_type": self.any_of(["still", *["in_vehicle"] * 2, "unknown", "Still"]),
             }
 
         return [node(number) for number in self.random.sample(range(10_000), 1500)]
@@ -143,6 +148,9 @@ class _Maker:
             ]
         )
 
+    def _call_parameters(self) -> str:
+        return json.dumps({"visit_id": self.key("v", 60), "reason": self.any_of(_TEXTS)})
+
     def contact_logs(self) -> list[dict]:
         codes = ["vs_no_answer", "TVS_X then (VS-A) VS_B", "ßvs_a évs_straße", "VS", "vs. VSVS"]
         return self.with_copies(
@@ -154,15 +162,12 @@ class _Maker:
                     ),
                     "visit_id": self.maybe(self.key("v", 60)),
                     "type": self.any_of(["PN", "PN", "PN", "pn", "SMS"]),
-                    "recipient": self.any_of(["Account a0", "Account a0", "Account ", "account a0"]),
+                    "recipient": self.any_of([*["Account a0"] * 2, "Account ", "account a0"]),
                     "notification_name": self.any_of(["offer", "reminder"]),
                     "creator_id": self.maybe(self.key("a", 20)),
                     "content": self.any_of([*_TEXTS, *codes, "long " * 3000 + "VS_END"]),
                     "status": self.any_of(["busy", "Done"]),
-                    "params": self.any_of(
-                        [json.dumps({"visit_id": self.key("v", 60), "reason": self.any_of(_TEXTS)})] * 20
-                        + _BROKEN_JSON
-                    ),
+                    "params": self.any_of([self._call_parameters()] * 20 + _BROKEN_JSON),
                     "inserted_at": self.moment([0, 0, 0, -1]),
                     "updated_at": self.moment(),
                 }
@@ -195,21 +200,23 @@ class _Maker:
         return self.with_copies(rows)
 
     def visit_records(self) -> list[dict]:
-        answers = ["Y", "Yes", "NO", "no", "YES; Ride or errand given: NO"]
+        question = "Ride or errand given: "
+        answers = ["Y", "Yes", "NO", "no", f"YES; {question}NO"]
+        lengths = [-5, 0, 5, 5, 10, 30, 1_000_000]
 
         def record(number: int) -> dict:
             at = self.moment()
             return {
                 "id": number,
-                "kind": self.pick("path", "map_distance", "rating", "task", "bonus", "bonus", "bonus"),
+                "kind": self.pick("path", "map_distance", "rating", "task", *["bonus"] * 3),
                 "visit_id": self.key("v", 60),
                 "inserted_at": at,
                 "visit_distance": self.any_of([0.0, 1609.0, 2500.5]),
                 "commute_miles_one_way": self.any_of([0.0, 2.5, 11.0]),
-                "additional_tasks_completed": self.maybe(f"Ride or errand given: {self.pick(*answers)}"),
+                "additional_tasks_completed": self.maybe(question + self.pick(*answers)),
                 "task_id": self.maybe(self.key("task", 3)),
                 "amount_in_cents": self.any_of([0, 250, 1099]),
-                "valid_until": self.maybe(at + timedelta(minutes=self.pick(-5, 0, 5, 5, 10, 30, 1e6))),
+                "valid_until": self.maybe(at + timedelta(minutes=self.pick(*lengths))),
             }
 
         return [record(number) for number in range(800)]

@@ -82,7 +82,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(actual_rows, expected_rows):
         wrong = {name: (a, b) for name, a, b in zip(names, got, wanted) if not _agree(name, a, b)}
         assert not wrong, f"row {got[:2]} differs as (actual, expected): {wrong}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)}"
 
 
 def _agree(column: str, a: object, b: object) -> bool:

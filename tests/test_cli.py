@@ -17,9 +17,10 @@ def test_help_lists_every_job():
 
 
 def test_options_take_the_types_of_their_parameters():
-    load = parse("load_tracking_report --data-dir d --target t --run-time 2022-04-30T23:00 --days 2:5")
+    paths = "--data-dir d --target t"
+    load = parse(f"load_tracking_report {paths} --run-time 2022-04-30T23:00 --days 2:5")
     assert (load.run_time, load.days) == (datetime(2022, 4, 30, 23), DayRange(2, 5))
-    backfill = "load_visit_nodes --data-dir d --target t --run-date 2022-04-30 --days "
+    backfill = f"load_visit_nodes {paths} --run-date 2022-04-30 --days "
     assert parse(backfill + "7").days == DayRange(0, 7)
     assert parse(backfill + "2022-01-01").days == date(2022, 1, 1)
     with pytest.raises(SystemExit):

@@ -43,7 +43,7 @@ def test_gap_percentiles_are_within_one_percent_of_rank(spark, data_dir):
         if a["visit_id"] == b["visit_id"]:
             gaps[b["activity_type"]].append((b["inserted_at"] - a["inserted_at"]).total_seconds())
     rows = approx_gap_percentiles(spark, data_dir).collect()
-    assert {row.activity_type: row.gap_count for row in rows} == {a: len(g) for a, g in gaps.items()}
+    assert dict(row[:2] for row in rows) == {activity: len(each) for activity, each in gaps.items()}
     for row in rows:
         ordered, n = sorted(gaps[row.activity_type]), row.gap_count
         for percent in (10, 25, 50, 75, 90):
@@ -59,7 +59,7 @@ def test_active_accounts_are_within_five_percent(spark, data_dir):
     assert {row.date: row.node_count for row in rows} == {d: c.total() for d, c in senders.items()}
     for row in rows:
         for days in (1, 7, 28):
-            recent = [accounts for day, accounts in senders.items() if 0 <= (row.date - day).days < days]
+            recent = [senders[day] for day in senders if 0 <= (row.date - day).days < days]
             exact = len(set().union(*recent) - {None})
             assert row[f"accounts_{days}d"] == pytest.approx(exact, rel=0.05, abs=2)
 

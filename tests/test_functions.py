@@ -36,7 +36,8 @@ def test_geodesic_matches_known_lengths(spark):
         (0.0, 90.0, 170.0, 90.0): 0.0,
         (None, 26.0, -80.0, 26.0): None,
     }
-    measured = evaluate(spark, list(lengths), LINE, geo.geodesic_meters("lon1", "lat1", "lon2", "lat2"))
+    distance = geo.geodesic_meters("lon1", "lat1", "lon2", "lat2")
+    measured = evaluate(spark, list(lengths), LINE, distance)
     assert measured == pytest.approx(list(lengths.values()), abs=0.001)
 
 
@@ -53,12 +54,14 @@ def test_short_and_long_formulas_agree_where_they_meet(spark):
 
 def test_great_circle_of_antipodes_is_half_the_circumference(spark):
     distance = geo.great_circle_meters("lon1", "lat1", "lon2", "lat2")
-    assert evaluate(spark, [(-12.0, 12.0, 168.0, -12.0)], LINE, distance) == pytest.approx([20015114.4])
+    (measured,) = evaluate(spark, [(-12.0, 12.0, 168.0, -12.0)], LINE, distance)
+    assert measured == pytest.approx(20015114.4)
 
 
 def test_angles_run_clockwise_and_need_two_rays(spark):
     angle = geo.clockwise_angle(("lon1", "lat1"), ("10", "10"), ("lon2", "lat2"))
-    corners = [(0.0, 0.0, 20.0, 0.0), (20.0, 0.0, 0.0, 0.0), (0.0, 0.0, 5.0, 5.0), (10.0, 10.0, 0.0, 0.0)]
+    corners = [(0.0, 0.0, 20.0, 0.0), (20.0, 0.0, 0.0, 0.0)]
+    corners += [(0.0, 0.0, 5.0, 5.0), (10.0, 10.0, 0.0, 0.0)]
     assert evaluate(spark, corners, LINE, angle) == [270, 90, 0, None]
 
 
@@ -72,7 +75,8 @@ def test_iso_times_become_utc_and_anything_else_null(spark):
         "2022-03-13": datetime(2022, 3, 13),
     } | dict.fromkeys(["2022-02-30", "2022", "12:30", "now", "", "2022-03-13\n", None])
     texts = [(text,) for text in expected]
-    assert evaluate(spark, texts, "text string", times.iso_timestamp("text")) == list(expected.values())
+    parsed = evaluate(spark, texts, "text string", times.iso_timestamp("text"))
+    assert parsed == list(expected.values())
 
 
 def test_minutes_round_half_away_from_zero(spark):
@@ -80,7 +84,8 @@ def test_minutes_round_half_away_from_zero(spark):
     tenths = {2.999999: 0, 3: 1, 8.999999: 1, 9: 2, -2.999999: 0, -3: -1, 7200: 1200}
     rows = [(start, start + timedelta(seconds=seconds)) for seconds in tenths]
     between = times.tenths_of_minutes_between("a", "b")
-    assert evaluate(spark, rows, "a timestamp_ntz, b timestamp_ntz", between) == list(tenths.values())
+    rounded = evaluate(spark, rows, "a timestamp_ntz, b timestamp_ntz", between)
+    assert rounded == list(tenths.values())
 
 
 def test_zoned_times_are_converted_to_utc(spark):
@@ -101,14 +106,15 @@ def test_only_valid_json_objects_have_fields(spark):
 
 
 def test_a_bad_value_spoils_only_its_own_field(spark):
-    fields = [PayloadField("doc", "n", "int", "number"), PayloadField("doc", "on", "boolean", "flag")]
+    fields = [PayloadField("doc", "n", "int", "n"), PayloadField("doc", "on", "boolean", "flag")]
     documents = ['{"n":"x","on":"true"}', '{"n":4,"on":"yes"}', '{"\\u006e":5}']
-    rows = extract_fields(spark.createDataFrame([(doc,) for doc in documents], "doc string"), fields)
+    rows = extract_fields(spark.createDataFrame(documents, "string").toDF("doc"), fields)
     assert rows.collect() == [(None, True), (4, None), (5, None)]
 
 
 def test_correlation_of_a_constant_or_a_single_pair_is_null(spark):
-    rows = [("constant", 0.1, y) for y in (1.0, 2.0, 4.0)] + [("single", 1.0, 1.0), ("single", 2.0, None)]
+    rows = [("constant", 0.1, y) for y in (1.0, 2.0, 4.0)]
+    rows += [("single", 1.0, 1.0), ("single", 2.0, None)]
     rows += [("falling", x, -3 * x) for x in (1.0, 2.0, 4.0)]
     groups = spark.createDataFrame(rows, "name string, x double, y double").groupBy("name")
     coefficients = dict(groups.agg(correlation("x", "y")).collect())

@@ -22,7 +22,8 @@ def test_networks_match_brute_force(spark, tmp_path, either_slicing):
         {"id": str(n), "member_id": member, "helper_id": helper, "state": state, **times}
         for n, (member, helper, state) in enumerate([*pairs, ("m0", "agency", "cancelled")])
     ]
-    members = [{"id": "fan", "favorite_helpers": [{"helper_id": "agency"}, None, {}]}, {"id": "none"}]
+    favorites = [{"helper_id": "agency"}, None, {}]
+    members = [{"id": "fan", "favorite_helpers": favorites}, {"id": "none"}]
 
     links = [(("member", m), ("helper", h)) for m, h in [*visited, ("fan", "agency")]]
     expected = []
@@ -51,7 +52,7 @@ def test_completion_odds_match_repeated_averaging(spark, awkward_dir, either_sli
                 odds[action] = sum(odds[to] * n for to, n in counts.items()) / counts.total()
 
     rows = visit_completion_odds(spark, awkward_dir).collect()
-    assert {row.action: row.transitions for row in rows} == {a: c.total() for a, c in onward.items()}
+    assert dict(row[:2] for row in rows) == {action: onward[action].total() for action in onward}
     assert {row.action: row.completion_probability for row in rows} == pytest.approx(odds)
 
 

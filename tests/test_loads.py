@@ -5,7 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from doorstep.plans.history.refresh import refresh_timeline
-from doorstep.plans.tracking.loads import load_activity_report, load_tracking_report, load_visit_nodes
+from doorstep.plans.tracking.loads import (
+    load_activity_report,
+    load_tracking_report,
+    load_visit_nodes,
+)
 from doorstep.plans.warehouse.snapshots import helper_snapshot_merge
 from doorstep.sinks.loads import DayRange
 from doorstep.sinks.stored_table import StoredTable
@@ -22,7 +26,8 @@ def visit(name, day, state="completed"):
 
 
 def written(number, visit_id, day, **more):
-    return {"id": number, "visit_id": visit_id, "inserted_at": noon(day), "updated_at": noon(day)} | more
+    times = dict.fromkeys(["inserted_at", "updated_at"], noon(day))
+    return {"id": number, "visit_id": visit_id, **times, **more}
 
 
 @pytest.mark.parametrize(("start", "end"), [(-1, 2), (2, 2), (3, 1), (0, 0)])
@@ -60,7 +65,8 @@ def test_overlapping_activity_runs_add_no_rows_and_store_no_licence(spark, awkwa
     second = load_activity_report(spark, awkward_dir, target, noon(21), DayRange(5, 12))
     assert_same_rows(second.drop("UPDATED_AT"), first.drop("UPDATED_AT"))
     assert {row.UPDATED_AT for row in second.collect()} == {noon(20), noon(21)}
-    licences = [pq.read_table(path)["DL_NUMBER"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    stored = [pq.read_table(path) for path in tmp_path.rglob("*.parquet")]
+    licences = [rows["DL_NUMBER"].to_pylist() for rows in stored]
     assert set().union(*licences) == {"Has DL", None}
 
 
@@ -74,8 +80,10 @@ def test_a_backfill_replaces_only_its_days_even_when_they_become_empty(spark, tm
     nodes += [written(4, "old", 1), written(5, "recent", 1)]
     after = write_tables(tmp_path / "after", visits=visits[:2], visit_path_nodes=nodes)
     stored = load_visit_nodes(spark, after, target, today, 2)
-    assert sorted((row.id, row.scheduled_date.day) for row in stored.collect()) == [(1, 5), (2, 9), (5, 9)]
-    assert {Path(uri).parent.name[-10:] for uri in stored.inputFiles()} == {"2022-03-05", "2022-03-09"}
+    days = sorted((row.id, row.scheduled_date.day) for row in stored.collect())
+    assert days == [(1, 5), (2, 9), (5, 9)]
+    folders = {Path(uri).parent.name.partition("=")[2] for uri in stored.inputFiles()}
+    assert folders == {"2022-03-05", "2022-03-09"}
 
 
 def test_a_late_event_rebuilds_only_its_visit(spark, tmp_path):

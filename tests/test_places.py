@@ -18,7 +18,8 @@ METERS_PER_DEGREE = 111_195.08
 
 def meters(a, b):
     lat1, lat2, dlon = map(math.radians, (a["lat"], b["lat"], b["lon"] - a["lon"]))
-    half = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin(dlon / 2) ** 2
+    east = math.cos(lat1) * math.cos(lat2) * math.sin(dlon / 2) ** 2
+    half = math.sin((lat2 - lat1) / 2) ** 2 + east
     return 2 * 6371008.8 * math.asin(math.sqrt(half))
 
 
@@ -31,9 +32,9 @@ def located_tracks(data_dir):
     return tracks
 
 
-def node(number, visit, lon, lat, kind=None):
+def node(number, visit, lon, lat, **more):
     at = START + timedelta(minutes=number)
-    return dict(id=number, visit_id=visit, inserted_at=at, updated_at=at, lon=lon, lat=lat, type=kind)
+    return {"id": number, "visit_id": visit, "inserted_at": at, "lon": lon, "lat": lat} | more
 
 
 def expected_stops(data_dir):
@@ -51,7 +52,8 @@ def expected_stops(data_dir):
 
 def test_stops_match_a_plain_walk(spark, awkward_dir, either_slicing):
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 17):
-        assert sorted(track_stops(spark, awkward_dir).collect()) == sorted(expected_stops(awkward_dir))
+        found = track_stops(spark, awkward_dir).collect()
+        assert sorted(found) == sorted(expected_stops(awkward_dir))
 
 
 def test_a_stop_and_a_slow_drift_carry_across_many_slices(spark, tmp_path, tiny_slices):
@@ -90,7 +92,8 @@ def test_simplified_tracks_are_close_and_small(spark, awkward_dir, tables, rows_
         for a, b in pairwise(chosen):
             assert all(off_segment(fix, track[a], track[b]) <= 0.0005 for fix in track[a + 1 : b])
         textbook_total += len(required)
-        textbook_total += sum(recursive_inner_count(track[a : b + 1]) for a, b in pairwise(required))
+        for a, b in pairwise(required):
+            textbook_total += recursive_inner_count(track[a : b + 1])
     assert len(kept) <= 1.05 * textbook_total
 
 
@@ -101,7 +104,7 @@ def expected_places(points):
     named = {visit: min(group) for group in groups for visit in group}
     places = {a: min((named[b] for b in near[a] if b in core), default=None) for a in points}
     sizes = Counter(place for place in places.values() if place)
-    return sorted((visit, visit in core, place, sizes.get(place)) for visit, place in places.items())
+    return sorted((name, name in core, place, sizes.get(place)) for name, place in places.items())
 
 
 def test_places_match_brute_force(spark, tmp_path):
@@ -119,9 +122,9 @@ def test_places_match_brute_force(spark, tmp_path):
         for side in (0, apart / math.sqrt(2)):
             steps = [draw.uniform(0, 25) for _ in range(150)]
             positions += [scatter(lon, 40, step + side, step - side) for step in steps]
-    nodes = [node(n, f"v{n}", *position, "start") for n, position in enumerate(positions)]
-    ignored = [node(-1, "v0", 1.0, 1.0, "start"), node(5000, "v1", 0.0, 0.0, "start")]
-    ignored += [node(5001, "v2", None, 1.0, "start"), node(5002, "unmarked", 5.0, 5.0)]
+    nodes = [node(n, f"v{n}", *position, type="start") for n, position in enumerate(positions)]
+    ignored = [node(-1, "v0", 1.0, 1.0, type="start"), node(5000, "v1", 0.0, 0.0, type="start")]
+    ignored += [node(5001, "v2", None, 1.0, type="start"), node(5002, "unmarked", 5.0, 5.0)]
 
     data_dir = write_tables(tmp_path, visit_path_nodes=nodes + ignored)
     found = sorted(visit_place_clusters(spark, data_dir).collect())

@@ -20,16 +20,18 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (folder / "notes.txt").write_text("id\n99\n")
 
     combined = combine_csv_files(spark, str(folder), str(tmp_path / "all"))
-    rows = [{k: v for k, v in row.asDict().items() if v} for row in combined.orderBy("id").collect()]
+    rows = [row.asDict() for row in combined.orderBy("id").collect()]
+    rows = [{name: value for name, value in row.items() if value is not None} for row in rows]
     ann = {"id": "1", "name": "Ann"}
     assert rows == [ann, ann, {"id": "2", "note, long": "x\ny"}, {"id": "3", "unit.price": "007"}]
-    assert combine_csv_files(spark, str(folder), str(tmp_path / "once"), drop_repeats=True).count() == 3
+    once = combine_csv_files(spark, str(folder), str(tmp_path / "once"), drop_repeats=True)
+    assert once.count() == 3
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = ['"', '""', 'a "b", c', "\\", '\\"', " x ", " ", "\t", "a\nb", "\n", "a\r\nb", "a\rb"]
     texts += ["#1", "null", "NaN", "é😀", "x" * 100_000, None]
-    rows = spark.createDataFrame([(text, "id", text) for text in texts], "a string, b string, c string")
+    rows = spark.createDataFrame([(text, "id", text) for text in texts], ["a", "b", "c"])
     write_csv(rows, str(tmp_path / "csv"))
     assert_same_rows(read_csv_folder(spark, str(tmp_path / "csv")), rows)
 

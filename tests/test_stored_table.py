@@ -77,7 +77,8 @@ def test_upserts_do_not_depend_on_order_or_repetition(spark, tmp_path, either_sl
         table = StoredTable(spark, str(tmp_path / str(number)))
         for batch in (first, second, first):
             upsert(table, batch)
-        assert contents(table) == [("a", 2, None), ("b", None, "only"), ("tie", 1, "z"), (None, 2, "y")]
+        winners = [("a", 2, None), ("b", None, "only"), ("tie", 1, "z"), (None, 2, "y")]
+        assert contents(table) == winners
 
 
 def test_a_large_table_rewrites_only_the_files_that_hold_changed_keys(table, tiny_slices):

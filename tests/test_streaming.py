@@ -39,7 +39,8 @@ def stop_after_first_commit(monkeypatch, run):
         publish(*arguments)
         raise OSError("stopped by the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    stopped = pytest.raises(StreamingQueryException, match="stopped by the test")
+    with monkeypatch.context() as patch, stopped:
         patch.setattr(files, "publish_text", publish_and_fail)
         run()
 

@@ -20,7 +20,11 @@ def minute(number):
 
 @pytest.mark.parametrize(
     ("options", "at_five"),
-    [({}, ("b", "c")), ({"same_time": "after"}, (None, "a")), ({"first_of_ties": True}, ("a", "c"))],
+    [
+        ({}, ("b", "c")),
+        ({"same_time": "after"}, (None, "a")),
+        ({"first_of_ties": True}, ("a", "c")),
+    ],
 )
 def test_as_of_join_settles_equal_times_as_told(spark, options, at_five):
     entries = [("k", 5, "b"), ("k", 5, "a"), ("k", 9, "c"), ("k", None, "d"), (None, 1, "e")]
@@ -28,9 +32,10 @@ def test_as_of_join_settles_equal_times_as_told(spark, options, at_five):
     probes = [("k", 1), ("k", 5), ("k", 10), ("k", None), (None, 2), ("other", 6)]
     rows = spark.createDataFrame(probes, "key string, time int")
     matched = as_of_join(rows, history, ["key"], "time", tie_break=["name"], **options)
-    found = {row[0]: row[1:] for row in matched.select("time", "before.name", "after.name").collect()}
-    nothing = (None, None)
-    assert found == {1: (None, "a"), 5: at_five, 10: ("c", None), None: nothing, 2: nothing, 6: nothing}
+    names = matched.select("time", "before.name", "after.name").collect()
+    found = {time: (before, after) for time, before, after in names}
+    unmatched = dict.fromkeys([None, 2, 6], (None, None))
+    assert found == {1: (None, "a"), 5: at_five, 10: ("c", None), **unmatched}
 
 
 @pytest.mark.parametrize("end_inclusive", [True, False])
@@ -38,7 +43,8 @@ def test_as_of_join_settles_equal_times_as_told(spark, options, at_five):
 def test_interval_join_matches_brute_force(spark, end_inclusive, period_count):
     draw = random.Random(period_count)
     keys = ["hot", "hot", "hot", "cold", None]
-    points = [(draw.choice(keys), n, minute(draw.choice([None, *range(-5, 220)]))) for n in range(300)]
+    moments = [None, *range(-5, 220)]
+    points = [(draw.choice(keys), n, minute(draw.choice(moments))) for n in range(300)]
     periods = []
     for number in range(period_count):
         start, length = draw.randrange(200), draw.choice([0, 1, 1, 3, -1] * 5 + [10**9, None])
@@ -75,7 +81,7 @@ def test_reversed_and_open_ranges_expand_to_no_days(spark):
 
 def test_null_versions_lose_and_null_keys_group(spark):
     rows = [("a", 1), ("a", None), ("a", 2), (None, 1), (None, 3), ("b", None)]
-    latest = latest_per_key(spark.createDataFrame(rows, "key string, version int"), ["key"], ["version"])
+    latest = latest_per_key(spark.createDataFrame(rows, ["key", "version"]), ["key"], ["version"])
     assert dict(latest.collect()) == {"a": 2, None: 3, "b": None}
 
 
@@ -85,7 +91,8 @@ def test_percentiles_match_numpy(spark, either_slicing):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     frame = spark.createDataFrame([*rows, ("none", None)], "key string, value double")
     fractions = {"p0": 0.0, "p33": 0.33, "p50": 0.5, "p100": 1.0}
-    described = {row.key: row for row in describe_groups(frame, ["key"], "value", fractions).collect()}
+    result = describe_groups(frame, ["key"], "value", fractions)
+    described = {row.key: row for row in result.collect()}
     assert described["none"][1:] == (1, 0, None, None, None, None, None)
     for key, values in groups.items():
         expected = [len(values) + 1, len(values), np.mean(values)]
@@ -93,12 +100,16 @@ def test_percentiles_match_numpy(spark, either_slicing):
         assert list(described[key][1:]) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("window", "min_count", "skip_zeros"), [(1, 1, False), (3, 2, False), (4, 2, True)])
+@pytest.mark.parametrize(
+    ("window", "min_count", "skip_zeros"), [(1, 1, False), (3, 2, False), (4, 2, True)]
+)
 def test_rolling_means_match_pandas_across_blocks(spark, window, min_count, skip_zeros):
     draw = random.Random(window)
     values = [draw.choice([None, 0.0, draw.random()]) for _ in range(1500)]
     frame = spark.createDataFrame(list(enumerate(values)), "day int, value double")
-    smoothed = rolling_means(frame, ["day"], {"mean": "value"}, window, min_count, skip_zeros=skip_zeros)
+    smoothed = rolling_means(
+        frame, ["day"], {"mean": "value"}, window, min_count, skip_zeros=skip_zeros
+    )
 
     series = pd.Series(values, dtype=float)
     if skip_zeros:

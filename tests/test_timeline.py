@@ -74,7 +74,8 @@ def test_scans_match_brute_force_however_keys_are_cut(spark, rows, rows_per_slic
     }
     result = timeline.scan(frame, **wanted).collect()
     assert len(result) == len(rows)
-    assert {row.id: {name: row[name] for name in wanted} for row in result} == dict(brute_force(rows))
+    found = {row.id: {name: row[name] for name in wanted} for row in result}
+    assert found == dict(brute_force(rows))
 
 
 @pytest.mark.parametrize("rows_per_slice", [7, 100_000])
@@ -88,7 +89,7 @@ def test_a_flood_of_copies_collapses(spark, rows, rows_per_slice):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_sliced_joins_equal_plain_joins(spark, rows, how):
     frame = spark.createDataFrame(rows, SCHEMA)
-    facts = spark.createDataFrame([("hot", 1), ("hot", 2), ("k3", 3), (None, 4)], "key string, n int")
+    facts = spark.createDataFrame([("hot", 1), ("hot", 2), ("k3", 3), (None, 4)], ["key", "n"])
     cuts = KeySlices(frame, ["key"], ["time", "id"], 20)
     assert_same_rows(cuts.join(frame, facts, how).drop(cuts.column), frame.join(facts, "key", how))
 

@@ -23,13 +23,14 @@ def test_the_date_dimension_matches_the_calendar(spark):
     for day, *parts in rows:
         quarter = (day.month + 2) // 3
         monday = date.fromordinal(day.toordinal() - day.weekday())
-        starts = [monday, day.replace(day=1), date(day.year, 3 * quarter - 2, 1), date(day.year, 1, 1)]
+        starts = [monday, *[date(day.year, month, 1) for month in (day.month, 3 * quarter - 2, 1)]]
         names = [day.day, f"{day:%a}", day.isocalendar().week, day.month, f"{day:%b}"]
         assert parts == [*starts, *names, quarter, day.year]
 
 
 def test_a_chosen_model_is_built_after_those_it_needs(spark, awkward_dir, tmp_path):
-    report = warehouse_models_build(spark, awkward_dir, str(tmp_path), models=["member_status_daily"])
+    chosen = ["member_status_daily"]
+    report = warehouse_models_build(spark, awkward_dir, str(tmp_path), models=chosen)
     calendar, statuses = report.collect()
     assert (calendar.model, statuses.model) == ("date_dimension", "member_status_daily")
     assert [path.name for path in tmp_path.iterdir()] == ["member_status_daily"]
@@ -40,7 +41,8 @@ def test_a_chosen_model_is_built_after_those_it_needs(spark, awkward_dir, tmp_pa
 
 def test_a_failed_build_leaves_the_previous_table(spark, awkward_dir, tmp_path, monkeypatch):
     def build():
-        return warehouse_models_build(spark, awkward_dir, str(tmp_path), models=["tickets_wide"]).first()
+        report = warehouse_models_build(spark, awkward_dir, str(tmp_path), models=["tickets_wide"])
+        return report.first()
 
     count = build().control_count
     failing = Model(lambda run: run.table("members").where(F.isnull(F.raise_error("id"))), "table")
@@ -52,7 +54,8 @@ def test_a_failed_build_leaves_the_previous_table(spark, awkward_dir, tmp_path,
 
 
 def test_a_source_model_can_be_read_by_name(spark):
-    publish_source_model(spark.createDataFrame([(1, "x")] * 2, ["ID", "PHONE"]), "src_calls", ["phone"])
+    source = spark.createDataFrame([(1, "x")] * 2, ["ID", "PHONE"])
+    publish_source_model(source, "src_calls", ["phone"])
     assert [row.asDict() for row in spark.sql("from src_calls").collect()] == [{"id": 1}] * 2
 
 
