@@ -85,7 +85,8 @@ def iso_timestamp(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     local = F.regexp_replace(text, _ISO_8601, "$1$2").try_cast("timestamp_ntz")
-    hours = F.regexp_replace(text, _ISO_8601, "$3$4").try_cast("int")
-    minutes = F.regexp_replace(text, _ISO_8601, "$3$5").try_cast("int")
-    offset = F.make_dt_interval(hours=F.zeroifnull(hours), mins=F.zeroifnull(minutes))
-    return F.when(text.rlike(_ISO_8601), local - offset)
+    # The added zero makes a missing offset a number too: a failing cast costs an exception.
+    hours = F.regexp_replace(text, _ISO_8601, r"$3\0$4").try_cast("int")
+    minutes = F.regexp_replace(text, _ISO_8601, r"$3\0$5").try_cast("int")
+    shifted = local - F.make_dt_interval(hours=hours, mins=minutes)
+    return F.when(text.rlike(_ISO_8601), F.when(text.endswith("Z"), local).otherwise(shifted))

@@ -28,7 +28,7 @@ from doorstep.plans.tracking import (
     tracks,
 )
 from doorstep.plans.visits import consistency, trends
-from doorstep.plans.warehouse import audit, models, profiles, snapshots
+from doorstep.plans.warehouse import audit, models, profiles, snapshots, staging
 from doorstep.sources import csv_files, json_extracts, tables
 from doorstep.streaming import events, nodes
 
@@ -134,6 +134,7 @@ UTILITIES = (
     csv_files.combine_csv_files,
     json_extracts.ingest_json_extract,
     profiles.profile_coordinate_tables,
+    staging.stage_source,
     tables.query_sources,
 )
 

@@ -28,6 +28,7 @@ def as_of_join(
     ordered by their ``tie_break`` columns, and with ``first_of_ties`` only the first is used.
 
     The two frames are sorted into one timeline, so no row is ever paired with a whole history.
+    Identical rows cannot be spread over tasks, so drop repeated deliveries beforehand.
     """
     located = [*keys, time]
     ties = [f"_tie_{name}" for name in tie_break]

@@ -33,10 +33,13 @@ def joined_fields(entries: DataFrame, entity: str, options: DataFrame) -> DataFr
     """
 
     def joined(part: str) -> Column:
-        repeated = F.transform("_items", lambda item: F.array_repeat(item[part], item["copies"]))
+        present = F.filter("_items", lambda item: item[part].isNotNull())
+        repeated = F.transform(
+            present, lambda item: F.array_repeat(item[part], item["count"].cast("int"))
+        )
         return F.array_join(F.flatten(repeated), SEPARATOR).alias(part)
 
-    item = F.struct("value", "name", F.col("count").cast("int").alias("copies"))
+    item = F.struct("value", "name", "count")
     return (
         entries.groupBy(entity, "field_id", "value")
         .count()

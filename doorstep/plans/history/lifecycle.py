@@ -120,14 +120,18 @@ def contacts_by_visit_state(spark: SparkSession, data_dir: str) -> DataFrame:
     contacts, events = read_tables(spark, data_dir, "contact_logs", "visit_events")
     visit = F.when(F.col("source_table") == "ivr_calls", call_visit()).otherwise(F.col("visit_id"))
     contacts = contacts.select("id", "source_table", "type", visit.alias("visit_id"), "inserted_at")
+    states = (
+        read_changes(events, "state_after")
+        .groupBy("visit_id", "inserted_at")
+        .agg(last_present("state_after", F.col("event_id")).alias("state"))
+    )
     matched = as_of_join(
         reusable(contacts.dropna(subset="visit_id").distinct()),
-        reusable(read_changes(events, "state_after")).dropna(subset="state_after"),
+        reusable(states.dropna()),
         ["visit_id"],
         "inserted_at",
-        tie_break=["event_id"],
     )
-    status = F.col("before.state_after").alias("visit_status")
+    status = F.col("before.state").alias("visit_status")
     return matched.groupBy("source_table", "type", status).agg(
         F.count("*").alias("contact_count"), F.count_distinct("visit_id").alias("visit_count")
     )

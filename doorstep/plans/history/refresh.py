@@ -21,11 +21,11 @@ _CUTOFFS = (datetime(2022, 4, 1), datetime(2022, 4, 16))
 
 def status_timeline(events: DataFrame, visits: DataFrame | None = None) -> DataFrame:
     """Each distinct event's number, surrounding status and end, for all or the given visits."""
-    history = history_of(events)
+    history, changes = history_of(events), read_changes(events, "state_after")
     if visits is not None:
-        events = events.join(visits, "visit_id", "left_semi")
+        changes = history.join(changes, visits, "left_semi")
     return history.scan(
-        history.distinct(read_changes(events, "state_after")),
+        history.distinct(changes),
         event_number=row_number(),
         **carried("status", "state_after"),
         event_valid_until=following("inserted_at"),

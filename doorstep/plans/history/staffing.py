@@ -35,7 +35,8 @@ def with_outcomes(history: Timeline, events: DataFrame) -> DataFrame:
 def _with_reply(acts: DataFrame, replies: DataFrame, within: timedelta) -> DataFrame:
     """Add ``replied_at``: the same account's first reply on the same visit, if it came in time."""
     *keys, time = _ACT
-    matched = as_of_join(reusable(acts), replies.select(*_ACT), keys, time, same_time="after")
+    replies = reusable(replies.select(*_ACT).distinct())
+    matched = as_of_join(reusable(acts), replies, keys, time, same_time="after")
     reply = F.col("after.inserted_at")
     in_time = reply <= F.col("inserted_at") + within
     return matched.select(*acts.columns, F.when(in_time, reply).alias("replied_at"))

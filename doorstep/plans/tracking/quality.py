@@ -25,8 +25,9 @@ _POOR_COVERAGE = 0.5
 def track_gap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences that are also far longer than usual for their visit: beyond Tukey's outer fence."""
     gaps = with_gaps(read_table(spark, data_dir, "visit_path_nodes"))
-    quartiles = F.percentile("seconds", [0.25, 0.75])
-    fence = quartiles[1] + 3 * (quartiles[1] - quartiles[0])
+    # Quartiles of whole microseconds are exact, so a gap that lies on the fence never crosses it.
+    quartiles = F.percentile(F.rint(F.col("seconds") * 1e6), [0.25, 0.75])
+    fence = (quartiles[1] + 3 * (quartiles[1] - quartiles[0])) / 1e6
     # A track has at most 288 silences a day, however many nodes it has.
     silence = F.struct(
         F.col("id").alias("node_id"),

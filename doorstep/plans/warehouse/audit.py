@@ -59,12 +59,13 @@ def _failing_rows(name: str, rows: DataFrame, visits: DataFrame) -> DataFrame:
         F.col("_unknown"),
         rule.is_bad(*map(F.col, rule.columns)),
     ]
-    failed = F.array_compact(F.array(*map(F.when, failures, CHECKS)))
+    failed = F.concat_ws(" ", *map(F.when, failures, CHECKS))
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return (
         placed.join(reusable(repeated), "id", "left")
         .join(reusable(unknown.withColumn("_unknown", F.lit(True))), "visit_id", "left")
-        .withColumn("check_name", F.explode(failed))
+        .withColumn("_failed", failed)
+        .withColumn("check_name", F.explode(F.split(F.nullif("_failed", F.lit("")), " ")))
         .select(
             F.lit(name).alias("table_name"),
             "check_name",

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.times import as_utc
-from doorstep.operators.columns import lower_case_except
 from doorstep.plans.history.flow_events import HISTORY_ORDER, HISTORY_SOURCES, visit_history
 from doorstep.plans.members.connections import connection_metrics
 from doorstep.plans.members.status import daily_status
@@ -118,9 +117,3 @@ def warehouse_models_build(
         for name, rows in build.built.items()
     ]
     return reduce(DataFrame.union, counts)
-
-
-def publish_source_model(source: DataFrame, name: str, exceptions: Sequence[str] = ()) -> DataFrame:
-    """Publish a staging view of a table: lower-case names, and none of the excepted columns."""
-    lower_case_except(source, exceptions).createOrReplaceTempView(name)
-    return source.sparkSession.table(name)

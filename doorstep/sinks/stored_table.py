@@ -54,6 +54,7 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._order = [F.asc_nulls_last(by) if isinstance(by, str) else by for by in order]
         self._partition_by = partition_by
+        self._known = _Version()
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -163,8 +164,9 @@ class StoredTable:
             paths=[*kept, folder],
             progress={**base.progress, **(progress or {})},
         )
-        name = f"{self.path}/versions/{version.number:010d}.json"
-        files.publish_text(self.spark, name, json.dumps(asdict(version)))
+        text = json.dumps(asdict(version))
+        files.publish_text(self.spark, self._version_file(version.number), text)
+        self._known = version
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self._partition_by:
@@ -176,11 +178,17 @@ class StoredTable:
             (rows.orderBy(*self._order) if self._order else rows).write.parquet(folder)
 
     def _current(self) -> _Version:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        if not names:
-            return _Version()
-        text = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
-        return _Version(**json.loads(text))
+        """The newest version. The folder is only listed if someone else has added one."""
+        known = self._known.number
+        if not known or files.exists(self.spark, self._version_file(known + 1)):
+            names = files.list_names(self.spark, f"{self.path}/versions")
+            if names:
+                text = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
+                self._known = _Version(**json.loads(text))
+        return self._known
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
 
     def _read(self, version: _Version, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema) if version.schema else StructType()

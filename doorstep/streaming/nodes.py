@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.aggregates import is_true
 from doorstep.functions.times import day_of, epoch_seconds, seconds_between, without_zone
-from doorstep.operators.joins import rows_with_keys
 from doorstep.operators.timeline import Timeline, previous
 from doorstep.plans.tracking.phase_summary import total_meters
 from doorstep.plans.tracking.tracks import step_meters
@@ -42,16 +40,17 @@ def _single_node_stretches(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join consecutive stretches of track into one per key, adding the steps between them."""
+def _join_stretches(stretches: DataFrame, keys: DataFrame) -> DataFrame:
+    """Join the stretches of track of each given key into one, adding the steps between them."""
+    stretches = stretches.selectExpr("*", "first.inserted_at as first_at", "first.id as first_id")
+    track = Timeline(stretches, keys.columns, ["first_at", "first_id"])
     seconds = seconds_between("before.inserted_at", "first.inserted_at")
     meters = step_meters("before.lon", "before.lat", "first.lon", "first.lat")
     longest, total = "max_seconds_between_nodes", "total_nodes_distance_meters"
     return (
-        Timeline(stretches, keys, ["first"])
-        .scan(stretches, before=previous("last"))
+        track.scan(track.join(stretches, keys, "left_semi"), before=previous("last"))
         .withColumn("meters", meters)
-        .groupBy(*keys)
+        .groupBy(*keys.columns)
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
@@ -79,8 +78,7 @@ def keep_track_metrics(
 
     def rebuild(table: StoredTable, parts: DataFrame, keys: DataFrame, progress: Progress) -> None:
         keys = reusable(keys.distinct())
-        parts = reusable(rows_with_keys(parts, keys))
-        table.replace_keys(keys, _join_stretches(parts, keys.columns), progress)
+        table.replace_keys(keys, _join_stretches(parts, keys), progress)
 
     def revise(batch: DataFrame, progress: Progress) -> None:
         if not has_applied(nodes, progress):

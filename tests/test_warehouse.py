@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from doorstep.plans.warehouse import models
 from doorstep.plans.warehouse.audit import source_quality_audit
 from doorstep.plans.warehouse.dates import date_dimension
-from doorstep.plans.warehouse.models import Model, publish_source_model, warehouse_models_build
+from doorstep.plans.warehouse.models import Model, warehouse_models_build
 from doorstep.plans.warehouse.profiles import profile_coordinate_tables
+from doorstep.plans.warehouse.staging import stage_source
 from doorstep.sinks.stored_table import StoredTable
 from doorstep.sources.csv_files import read_csv_folder
 from doorstep.sources.tables import SchemaError
@@ -53,9 +54,10 @@ def test_a_failed_build_leaves_the_previous_table(spark, awkward_dir, tmp_path,
     assert build().control_count == count
 
 
-def test_a_source_model_can_be_read_by_name(spark):
+def test_a_source_model_can_be_read_by_name(spark, tmp_path):
     source = spark.createDataFrame([(1, "x")] * 2, ["ID", "PHONE"])
-    publish_source_model(source, "src_calls", ["phone"])
+    source.write.parquet(str(tmp_path / "calls.parquet"))
+    stage_source(spark, str(tmp_path), "calls", ["phone"])
     assert [row.asDict() for row in spark.sql("from src_calls").collect()] == [{"id": 1}] * 2
 
 
