@@ -1,5 +1,6 @@
 from datetime import UTC, datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,35 @@ def test_short_and_long_formulas_agree_where_they_meet(spark):
     assert measured[0::2] == pytest.approx(measured[1::2], abs=1e-6, rel=0)
 
 
+def walk_geodesics(lat, azimuth, meters, steps=4000):
+    """Where lines from longitude 0 end, by integrating the geodesic's differential equations."""
+    e2 = geo.FLATTENING * (2 - geo.FLATTENING)
+
+    def slope(state):
+        _, lat, azimuth = state
+        w = np.sqrt(1 - e2 * np.sin(lat) ** 2)
+        east = np.sin(azimuth) * w / np.cos(lat)
+        north = np.cos(azimuth) * w**3 / (1 - e2)
+        return np.array([east, north, east * np.sin(lat)]) * meters / steps / geo.EQUATORIAL_RADIUS
+
+    state = np.radians([np.zeros_like(lat), lat, azimuth])
+    for _ in range(steps):
+        k1 = slope(state)
+        k2 = slope(state + k1 / 2)
+        k3 = slope(state + k2 / 2)
+        state += (k1 + 2 * k2 + 2 * k3 + slope(state + k3)) / 6
+    return (np.degrees(state[0]) + 180) % 360 - 180, np.degrees(state[1])
+
+
+def test_geodesics_of_any_length_match_numerical_integration(spark):
+    draw = np.random.default_rng(1)
+    meters = np.concatenate([np.geomspace(0.01, 1e6, 300), np.linspace(1e6, 19.97e6, 300)])
+    lat, azimuth = draw.uniform(-70, 70, len(meters)), draw.uniform(30, 150, len(meters))
+    lines = np.transpose([np.zeros_like(lat), lat, *walk_geodesics(lat, azimuth, meters)]).tolist()
+    measured = evaluate(spark, lines, LINE, geo.geodesic_meters("lon1", "lat1", "lon2", "lat2"))
+    np.testing.assert_allclose(measured, meters, rtol=1e-11, atol=1e-5)
+
+
 def test_great_circle_of_antipodes_is_half_the_circumference(spark):
     distance = geo.great_circle_meters("lon1", "lat1", "lon2", "lat2")
     (measured,) = evaluate(spark, [(-12.0, 12.0, 168.0, -12.0)], LINE, distance)
