@@ -108,15 +108,10 @@ def tap_events(app_events: DataFrame, names: Sequence[str] = LOGGED_TAPS) -> Dat
     )
 
 
-def merged_log(
-    visits: DataFrame,
-    events: DataFrame,
-    contacts: DataFrame,
-    app_events: DataFrame,
-    tap_names: Sequence[str],
-    booked_after: datetime,
+def all_events(
+    events: DataFrame, contacts: DataFrame, app_events: DataFrame, tap_names: Sequence[str]
 ) -> DataFrame:
-    """The distinct events of all five sources, for the visits booked after a given time."""
+    """The five sources in the log's shape, repeated deliveries included."""
     sources = [
         change_events(events),
         push_events(contacts),
@@ -124,9 +119,11 @@ def merged_log(
         call_events(contacts),
         tap_events(app_events, tap_names),
     ]
-    booked = visits.where(F.col("inserted_at") > timestamp(booked_after))
-    log = reduce(DataFrame.unionByName, sources).distinct()
-    return log.join(booked.selectExpr("id as visit_id"), "visit_id", "left_semi")
+    return reduce(DataFrame.unionByName, sources)
+
+
+def visits_booked_after(visits: DataFrame, moment: datetime) -> DataFrame:
+    return visits.where(F.col("inserted_at") > timestamp(moment)).selectExpr("id as visit_id")
 
 
 def visit_event_union(
@@ -136,5 +133,8 @@ def visit_event_union(
     booked_after: datetime = BOOKED_AFTER,
 ) -> DataFrame:
     """Changes, pushes, coded comments, calls and cancel taps of recent visits, each once."""
-    sources = read_tables(spark, data_dir, "visits", "visit_events", "contact_logs", "app_events")
-    return merged_log(*sources, tap_names, booked_after)
+    visits, *sources = read_tables(
+        spark, data_dir, "visits", "visit_events", "contact_logs", "app_events"
+    )
+    log = all_events(*sources, tap_names).distinct()
+    return log.join(visits_booked_after(visits, booked_after), "visit_id")

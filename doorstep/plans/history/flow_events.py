@@ -14,7 +14,7 @@ from doorstep.plans.history import event_log, flows, states
 from doorstep.plans.history.changes import CHANGE_FIELDS
 from doorstep.plans.history.point_in_time import with_bonus, with_vehicle
 from doorstep.plans.rules import EXTRACT_TIME, bonus_offers
-from doorstep.scratch import reusable, scratch_path
+from doorstep.scratch import scratch_path
 from doorstep.sinks.stored_table import StoredTable
 from doorstep.sources.tables import read_tables
 
@@ -30,8 +30,8 @@ HISTORY_SOURCES = (
 )
 HISTORY_ORDER = ("visit_id", "event_inserted_at", "event_id")
 
-# Taps without a time go last, and deliveries of one tap that differ still get a stable order.
-_EVENT_ORDER = ("untimed", "inserted_at", "event_id", "action", "account_id", "helper_id")
+# What can still differ between rows of one id and time: two sources, or two deliveries of a tap.
+_TIE_BREAKS = ("event_source", "action", "account_id", "helper_id")
 
 
 def visit_history(
@@ -48,11 +48,15 @@ def visit_history(
     tap_names: Sequence[str] = event_log.LOGGED_TAPS,
     booked_after: datetime = event_log.BOOKED_AFTER,
 ) -> DataFrame:
-    """The 29 history columns for each event, once per matching vehicle version and bonus."""
-    log = event_log.merged_log(visits, events, contacts, app_events, tap_names, booked_after)
+    """The 29 history columns for each event, once per matching vehicle version and bonus.
+
+    Taps without a time come last in their visit.
+    """
+    log = event_log.all_events(events, contacts, app_events, tap_names)
+    log = log.withColumn("untimed", F.isnull("inserted_at"))
+    history = Timeline(log, ["visit_id"], ["untimed", "inserted_at", "event_id", *_TIE_BREAKS])
     rows = flows.with_account_roles(extract_fields(log, CHANGE_FIELDS), accounts, lookups)
-    rows = reusable(rows.withColumn("untimed", F.isnull("inserted_at")))
-    history = Timeline(rows, ["visit_id"], _EVENT_ORDER)
+    rows = history.join(history.distinct(rows), event_log.visits_booked_after(visits, booked_after))
 
     rows = history.scan(
         rows,

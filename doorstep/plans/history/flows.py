@@ -20,12 +20,14 @@ from doorstep.sources.tables import read_tables
 
 _HANDOFF = "partner_handoff"
 _RESCHEDULES = ("rescheduled", "visit_reschedule_ivr")
+_ROLE_COLUMNS = ("bot", "is_admin", "account_helper_id")
 
 
 def with_account_roles(events: DataFrame, accounts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Add the ``_ROLE_COLUMNS`` of each event's account."""
+    bots = of_kind(lookups, "bot").selectExpr("id as account_id", "struct(name) as bot")
     roles = account_roles(accounts)
-    bots = of_kind(lookups, "bot").selectExpr("id as account_id", "name as bot_name")
-    return events.join(roles, "account_id", "left").join(bots, "account_id", "left")
+    return events.join(bots, "account_id", "left").join(roles, "account_id", "left")
 
 
 def actor_scans() -> dict[str, Scan]:
@@ -38,7 +40,7 @@ def actor_columns() -> dict[str, Column]:
         .when(F.col("account_helper_id") == F.col("current_helper_id"), "helper")
         .otherwise("other")
     )
-    return {"actor_id": F.col("account_id"), "actor": F.coalesce("bot_name", person)}
+    return {"actor_id": F.col("account_id"), "actor": F.coalesce("bot.name", person)}
 
 
 def owner_scans() -> dict[str, Scan | Column]:
@@ -66,7 +68,8 @@ def with_flow_owners(history: Timeline, events: DataFrame) -> DataFrame:
     account with no role on the visit yet, and is counted towards the flow that follows.
     """
     action = F.col("action")
-    moved_early = action.isin(*_RESCHEDULES) & _was_pending() & (F.col("actor") == "other")
+    has_no_role = F.isnull("bot") & (F.col("actor") == "other")
+    moved_early = action.isin(*_RESCHEDULES) & _was_pending() & has_no_role
     events = events.withColumn("flow_rank", F.col("flows_begun") + is_true(moved_early).cast("int"))
 
     named_helper = F.coalesce("helper_id_after", "helper_id_before")
@@ -111,13 +114,15 @@ def event_actors(spark: SparkSession, data_dir: str) -> DataFrame:
 def helper_flow_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit event with its flow and the helper or partner who owned that flow."""
     events, *roles = read_tables(spark, data_dir, "visit_events", "accounts", "lookups")
-    people = ("account_id", "helper_id_after", "helper_id_before", "visit_partner_id_after")
-    history, changes = replay(events, "action", "state_after", *people)
+    # Roles only matter on the few events that move a visit, so only those are joined to accounts.
+    is_move = is_true(F.col("action").isin(*_RESCHEDULES))
+    moves = with_account_roles(events.where(is_move), *roles)
+    events = moves.unionByName(events.where(~is_move), allowMissingColumns=True)
+
+    people = ("helper_id_after", "helper_id_before", "visit_partner_id_after", "account_id")
+    history, changes = replay(events, "action", "state_after", *people, *_ROLE_COLUMNS)
     changes = history.scan(
-        with_account_roles(changes, *roles),
-        **actor_scans(),
-        **owner_scans(),
-        **carried("visit_status", "state_after"),
+        changes, **actor_scans(), **owner_scans(), **carried("visit_status", "state_after")
     )
     changes = history.scan(changes.withColumns(actor_columns()), flows_begun=flows_begun())
     return with_flow_owners(history, changes).select(

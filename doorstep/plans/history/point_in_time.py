@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.times import timestamp
 from doorstep.operators.intervals import interval_join
-from doorstep.plans.history.changes import read_changes
+from doorstep.plans.history.changes import read_changes, replay
 from doorstep.plans.rules import EXTRACT_TIME, bonus_offers
 from doorstep.sources.tables import read_tables
 
@@ -53,6 +53,7 @@ def vehicle_at_event(
 def bonus_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priority bonuses that were on offer at the time of each visit event."""
     events, records = read_tables(spark, data_dir, "visit_events", "visit_records")
-    return with_bonus(read_changes(events).distinct(), bonus_offers(records)).select(
+    _, events = replay(events)
+    return with_bonus(events, bonus_offers(records)).select(
         "event_id", "bonus_id", "visit_id", "priority_bonus_at_event"
     )

@@ -1,6 +1,8 @@
 -- uses: changes, event_actors
 WITH named AS (
-    SELECT changes.*, actor,
+    SELECT changes.*,
+        actor = 'other' AND NOT EXISTS (FROM lookups WHERE kind = 'bot' AND id = account_id)
+            AS outsider,
         CASE WHEN helper_id_after IS NOT NULL THEN {'id': helper_id_after, 'partner': false}
             WHEN action = 'partner_handoff' AND visit_partner_id_after IS NOT NULL
             THEN {'id': visit_partner_id_after, 'partner': true} END AS party
@@ -16,8 +18,8 @@ WITH named AS (
     SELECT *,
         count(*) FILTER (holder IS DISTINCT FROM prior_holder
             OR was_pending AND state_after = 'accepted') OVER (PARTITION BY visit_id ORDER BY n)
-        + if(action IN ('rescheduled', 'visit_reschedule_ivr') AND was_pending AND actor = 'other',
-            1, 0) AS flow_rank
+        + if(action IN ('rescheduled', 'visit_reschedule_ivr') AND was_pending AND outsider, 1, 0)
+            AS flow_rank
     FROM carried
 ), owned AS (
     SELECT *, coalesce(holder, lead(holder IGNORE NULLS) OVER flow) AS flow_owner,

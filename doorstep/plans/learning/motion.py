@@ -75,7 +75,7 @@ def activity_type_model(
 def transport_answer_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The probability that a visit included a ride or errand, beside what its survey says."""
+    """The probability that a visit included a ride or errand, beside what its helper answered."""
     visits, nodes, records = read_tables(
         spark, data_dir, "visits", "visit_path_nodes", "visit_records"
     )
@@ -98,7 +98,7 @@ def transport_answer_model(
     examples = materialize(
         visits.join(stays, "visit_id", "left")
         .join(latest_records(records, "rating"), "visit_id", "left")
-        .withColumn("transpo_response", ride_answer("survey"))
+        .withColumn("transpo_response", ride_answer("answers"))
         .select("visit_id", "scheduled_for", "transpo_response", *signs)
     ).withColumn("features", features(*map(F.col, signs)))
     is_past = F.col("scheduled_for") < timestamp(cutoff)

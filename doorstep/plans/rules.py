@@ -19,14 +19,14 @@ CALENDAR_START = date(2010, 1, 1)
 
 DONE_STATES = ("completed", "reviewed")
 
-# The transport question of the helper's survey, as it appears in rating records.
+# The question on transport that helpers answer when they rate a visit.
 _RIDE_QUESTION = "Ride or errand given: "
 
 # The column of visit_records that holds the result of each kind of record.
 _RECORD_VALUES = {
     "path": ("visit_distance", "path_meters"),
     "map_distance": ("commute_miles_one_way", "commute_miles"),
-    "rating": ("additional_tasks_completed", "survey"),
+    "rating": ("additional_tasks_completed", "answers"),
 }
 
 
@@ -47,7 +47,7 @@ def of_kind(stacked: DataFrame, *kinds: str) -> DataFrame:
 def latest_records(records: DataFrame, *kinds: str) -> DataFrame:
     """Per visit, the value of its latest record of each kind, even if that value is null.
 
-    The columns are ``path_meters``, ``commute_miles`` and, from ratings, ``survey``.
+    The columns are ``path_meters``, ``commute_miles`` and, from ratings, ``answers``.
     """
 
     def latest(kind: str) -> Column:
@@ -68,15 +68,15 @@ def bonus_offers(records: DataFrame) -> DataFrame:
     )
 
 
-def reports_ride(survey: str) -> Column:
-    """Whether a survey says anywhere that a ride or errand was given; false without a survey."""
-    return is_true(F.col(survey).contains(_RIDE_QUESTION + "Y"))
+def reports_ride(answers: str) -> Column:
+    """Whether a rating says anywhere that a ride or errand was given; false without a rating."""
+    return is_true(F.col(answers).contains(_RIDE_QUESTION + "Y"))
 
 
-def ride_answer(survey: str) -> Column:
-    """A survey's answer on rides: a no outweighs a yes, and no answer is null."""
-    said_no = F.col(survey).contains(_RIDE_QUESTION + "NO")
-    return F.when(said_no, False).when(reports_ride(survey), True)
+def ride_answer(answers: str) -> Column:
+    """A rating's answer on rides: a no outweighs a yes, and no answer is null."""
+    said_no = F.col(answers).contains(_RIDE_QUESTION + "NO")
+    return F.when(said_no, False).when(reports_ride(answers), True)
 
 
 def account_roles(accounts: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def activity_report(
             "dl_number",
             "tasks_requiring_vehicle",
             "business_allows_driving",
-            reports_ride("survey").alias("transpo_provided"),
+            reports_ride("answers").alias("transpo_provided"),
         )
     )
 

@@ -19,7 +19,7 @@ SELECT visit_id, totals.helper_id, activity_type, part_of_visit, member_id, node
     meters, first_node_inserted_at, last_node_inserted_at, visit_distance, vehicle,
     insurance_approved, if(has_licence, 'Has DL', NULL) AS dl_number, tasks_requiring_vehicle,
     business_allows_driving,
-    coalesce(contains(survey, 'Ride or errand given: Y'), false) AS transpo_provided
+    coalesce(contains(answers, 'Ride or errand given: Y'), false) AS transpo_provided
 FROM totals
 JOIN done_visits USING (visit_id)
 LEFT JOIN helpers ON helpers.helper_id = totals.helper_id

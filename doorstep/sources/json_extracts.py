@@ -31,6 +31,7 @@ def read_json_extract(spark: SparkSession, folder: str, schema: str) -> DataFram
     ``problems`` names the fields whose values are not of their declared type; missing keys and
     JSON nulls are fine. Elements are judged one by one, whereas Spark's JSON reader would mark a
     whole array as corrupt. A file that is no JSON array gives a single row with its whole text.
+    An array cannot be split, so files are read in parallel but each must fit into a task's memory.
     """
     fields = T.StructType.fromDDL(schema).fields
     elements = (

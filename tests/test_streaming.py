@@ -78,6 +78,13 @@ def test_every_node_is_counted_in_a_window_or_set_aside(spark, awkward_dir, tmp_
     assert sorted(row.id for row in set_aside) == sorted(off_time)
 
 
+def test_files_out_of_upload_order_are_reported(spark, awkward_dir, tmp_path):
+    rows = sorted(read_rows(awkward_dir, "visit_path_nodes"), key=lambda node: node["updated_at"])
+    land(tmp_path, "visit_path_nodes", rows[::-1], [0, 1, 2])
+    with pytest.raises(RuntimeError, match="out of upload order"):
+        count_windows(spark, tmp_path)
+
+
 def test_a_late_node_joins_two_sessions(spark, tmp_path):
     times = [datetime(2022, 3, 1, 9), datetime(2022, 3, 1, 10), datetime(2022, 3, 1, 9, 30)]
     rows = [{"id": n, "account_id": "a", "inserted_at": at} for n, at in enumerate(times)]
