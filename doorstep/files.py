@@ -55,13 +55,18 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def make_session_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under ``parent`` that is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/doorstep-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class OwnFolder:
+    """A new, uniquely named folder under ``parent``. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/doorstep-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def reads_at_most(frame: DataFrame, limit_bytes: int) -> bool:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ DEFAULT_SLICE_ROWS = 200_000
 _STORED_BYTES_PER_ROW = 64
 
 _materialized: WeakSet[DataFrame] = WeakSet()
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -38,8 +42,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return f"{files.make_session_folder(spark, _shared_folder(spark))}/{name}"
+    """A new path under ``spark.checkpoint.dir`` that lasts at most as long as the application."""
+    folder = files.OwnFolder(spark, _shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return f"{folder.path}/{name}"
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this block makes as soon as it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorstep.scratch import materialize
+from doorstep.scratch import materialize, short_lived_scratch
 from doorstep.sinks.stored_table import Progress, StoredTable
 from doorstep.sources.tables import SCHEMAS
 
@@ -48,10 +48,11 @@ def run_batches(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         progress = {"batch": batch_id}
-        # Computed even if already applied: a stateful stream saves its state while a batch is read.
-        rows = materialize(reduce(batch) if reduce else batch, table.spark)
-        if not has_applied(table, progress):
-            apply(rows, progress)
+        with short_lived_scratch():
+            # Even a repeated batch is read, because that is when a stateful stream saves its state.
+            rows = materialize(reduce(batch) if reduce else batch, table.spark)
+            if not has_applied(table, progress):
+                apply(rows, progress)
 
     query = (
         stream.writeStream.foreachBatch(apply_once)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep import files
-from doorstep.scratch import materialize
+from doorstep.scratch import materialize, scratch_path, short_lived_scratch
 from doorstep.sinks.loads import upsert_latest
 from doorstep.sinks.stored_table import StoredTable
 
@@ -96,3 +96,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in uri for uri in stored.inputFiles())
+
+
+def test_short_lived_scratch_removes_only_its_own_folders(spark):
+    def written():
+        path = scratch_path(spark, "note")
+        files.publish_text(spark, path, "")
+        return path
+
+    before = written()
+    with short_lived_scratch():
+        inside = written()
+    after = written()
+    assert [files.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
