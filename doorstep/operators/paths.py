@@ -54,8 +54,9 @@ def _walk_slices(
     """Walk all slices of hot keys in parallel, each from the anchor in force at its start.
 
     Every slice is first walked as if it began its path. Then the slices that would have inherited
-    another anchor are walked again, until none is left. Walks from different anchors soon fall into
-    step, so a few passes are usual; each pass settles at least one more slice per key.
+    another anchor are walked again, until none is left. Walks from different anchors fall into step
+    at any move of over twice the radius, so a few passes are usual. At worst, on a path without
+    such moves, each pass settles just one more slice per key.
     """
     last_anchor = last_present(F.when(F.col("is_anchor"), F.col("anchor")), timeline.position)
     earlier_slices = Frames(timeline.keys, [timeline.column]).before

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from doorstep.functions.payloads import convert, json_elements
 from doorstep.functions.times import timestamp
-from doorstep.scratch import reusable
+from doorstep.scratch import materialize
 from doorstep.sinks.loads import stamp
 from doorstep.sinks.stored_table import StoredTable
 
@@ -74,7 +74,7 @@ def ingest_json_extract(
     Rows are stamped and get upper-case names. They are appended to the table, or replace it; it is
     created if missing. Every object ends up either in the table or in the quarantine folder.
     """
-    elements = reusable(read_json_extract(spark, folder, schema))
+    elements = materialize(read_json_extract(spark, folder, schema))
     is_valid = F.size("problems") == 0
     rejected = elements.where(~is_valid).drop("record").withColumn("run_time", timestamp(run_time))
     rejected.write.json(quarantine, mode="append")
