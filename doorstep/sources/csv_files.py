@@ -73,8 +73,11 @@ def _files_by_header(spark: SparkSession, folder: str) -> list[tuple[str, list[s
 
 
 def _column_names(header: str) -> list[str]:
+    """A header's names, with blank ones named by position and repeated ones numbered."""
     try:
         names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")], strict=True))
     except csv.Error as error:
         raise ValueError(f"a CSV header must be one well-formed line: {header!r}") from error
-    return [name or f"unnamed_{index}" for index, name in enumerate(names)]
+    names = [name or f"unnamed_{index}" for index, name in enumerate(names)]
+    repeats = [names[:index].count(name) for index, name in enumerate(names)]
+    return [f"{name}.{repeat}" if repeat else name for name, repeat in zip(names, repeats)]

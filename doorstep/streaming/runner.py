@@ -22,7 +22,7 @@ def read_arrivals(spark: SparkSession, landing: str, table: str, files_per_batch
 
 
 def has_applied(table: StoredTable, progress: Progress) -> bool:
-    return table.progress().get("batch", -1) >= progress["batch"]
+    return table.exists() and table.progress()["batch"] >= progress["batch"]
 
 
 def on_days_of(batch: DataFrame, stored: DataFrame, day: str) -> DataFrame:
@@ -62,4 +62,7 @@ def run_batches(
         .start()
     )
     query.awaitTermination()
+    if not table.exists():
+        # Nothing has arrived yet. An empty batch gives readers an empty table.
+        apply_once(table.spark.createDataFrame([], stream.schema), -1)
     return query

@@ -36,6 +36,13 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same_rows(read_csv_folder(spark, str(tmp_path / "csv")), rows)
 
 
+def test_blank_and_repeated_header_names_keep_their_columns(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(",name,name\n0,Ann,Lee\n1,Bo\n")
+    rows = read_csv_folder(spark, str(tmp_path))
+    assert rows.columns == ["unnamed_0", "name", "name.1"]
+    assert rows.collect() == [("0", "Ann", "Lee"), ("1", "Bo", None)]
+
+
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("id\n")
     with pytest.raises(FileNotFoundError):

@@ -60,6 +60,17 @@ def test_late_rows_and_a_stop_change_nothing(spark, awkward_dir, tmp_path, monke
     assert_same_rows(run(), run_sql(sql_spec(job), awkward_dir))
 
 
+@pytest.mark.parametrize("job", [events.keep_earned_bonuses, nodes.keep_track_metrics])
+def test_a_stream_may_start_before_anything_has_arrived(spark, awkward_dir, tmp_path, job):
+    run = partial(job, spark, str(tmp_path), str(tmp_path / "target"))
+    for table in SOURCES[job]:
+        (tmp_path / table).mkdir()
+    assert run().isEmpty()
+    for table in SOURCES[job]:
+        land(tmp_path, table, read_rows(awkward_dir, table), [0, 1, 2])
+    assert_same_rows(run(), run_sql(sql_spec(job), awkward_dir))
+
+
 def count_windows(spark, folder):
     paths = str(folder), str(folder / "target"), str(folder / "off_time")
     return nodes.keep_track_windows(spark, *paths, files_per_batch=1)
