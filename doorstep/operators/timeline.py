@@ -63,12 +63,18 @@ class Timeline(KeySlices):
             rows = rows.withColumns({name: scan.local(frames) for name, scan in scans.items()})
         return rows.withColumns(derived) if derived else rows
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated deliveries, given that rows of equal key and order are copies."""
+    def distinct(
+        self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Drop repeated deliveries, given that rows of equal key and order are copies.
+
+        ``enrich`` may add columns by joins on other keys. It is placed so that later scans neither
+        repeat those joins nor need another shuffle because of them.
+        """
         if self.is_split:
             # Copies share a slice, so a flood of them must be collapsed before it is shuffled.
-            return materialize(self.label(rows.distinct()))
-        marked = self.scan(rows, _previous=previous(self.position))
+            return materialize(self.label(enrich(rows.distinct())))
+        marked = self.scan(enrich(rows), _previous=previous(self.position))
         return marked.where(~F.col("_previous").eqNullSafe(self.position)).drop("_previous")
 
     def _scan_slices(self, rows: DataFrame, scans: dict[str, Scan], frames: Frames) -> DataFrame:

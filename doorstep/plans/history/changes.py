@@ -45,14 +45,11 @@ def read_changes(events: DataFrame, *columns: str) -> DataFrame:
     return changes.select("event_id", "visit_id", "inserted_at", *columns)
 
 
-def history_of(events: DataFrame) -> Timeline:
-    return Timeline(read_changes(events), ["visit_id"], ["inserted_at", "event_id"])
-
-
 def replay(events: DataFrame, *columns: str) -> tuple[Timeline, DataFrame]:
     """The visits' timeline, and ``read_changes`` without repeated deliveries."""
-    history = history_of(events)
-    return history, history.distinct(read_changes(events, *columns))
+    changes = read_changes(events, *columns)
+    history = Timeline(changes, ["visit_id"], ["inserted_at", "event_id"])
+    return history, history.distinct(changes)
 
 
 def event_payload_fields(

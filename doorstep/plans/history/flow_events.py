@@ -55,8 +55,11 @@ def visit_history(
     log = event_log.all_events(events, contacts, app_events, tap_names)
     log = log.withColumn("untimed", F.isnull("inserted_at"))
     history = Timeline(log, ["visit_id"], ["untimed", "inserted_at", "event_id", *_TIE_BREAKS])
-    rows = flows.with_account_roles(extract_fields(log, CHANGE_FIELDS), accounts, lookups)
-    rows = history.join(history.distinct(rows), event_log.visits_booked_after(visits, booked_after))
+    rows = history.distinct(
+        extract_fields(log, CHANGE_FIELDS),
+        enrich=lambda changes: flows.with_account_roles(changes, accounts, lookups),
+    )
+    rows = history.join(rows, event_log.visits_booked_after(visits, booked_after))
 
     rows = history.scan(
         rows,

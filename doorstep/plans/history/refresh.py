@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.times import as_utc, timestamp
 from doorstep.operators.timeline import following, row_number
-from doorstep.plans.history.changes import history_of, read_changes
+from doorstep.plans.history.changes import replay
 from doorstep.plans.history.states import around_event, carried
 from doorstep.scratch import reusable, scratch_path
 from doorstep.sinks.stored_table import StoredTable
@@ -19,13 +19,11 @@ from doorstep.sources.tables import read_table
 _CUTOFFS = (datetime(2022, 4, 1), datetime(2022, 4, 16))
 
 
-def status_timeline(events: DataFrame, visits: DataFrame | None = None) -> DataFrame:
-    """Each distinct event's number, surrounding status and end, for all or the given visits."""
-    history, changes = history_of(events), read_changes(events, "state_after")
-    if visits is not None:
-        changes = history.join(changes, visits, "left_semi")
+def status_timeline(events: DataFrame) -> DataFrame:
+    """Each distinct event with its number, the status around it and the time of the next."""
+    history, changes = replay(events, "state_after")
     return history.scan(
-        history.distinct(changes),
+        changes,
         event_number=row_number(),
         **carried("status", "state_after"),
         event_valid_until=following("inserted_at"),
@@ -54,7 +52,8 @@ def refresh_timeline(
         table.replace(status_timeline(events), progress)
     elif as_utc(until) > since:
         changed = reusable(events.where(is_new).select("visit_id").distinct())
-        table.replace_keys(changed, status_timeline(events, changed), progress)
+        their_events = reusable(events.join(changed, "visit_id", "left_semi"))
+        table.replace_keys(changed, status_timeline(their_events), progress)
     return table.read()
 
 
