@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep import files
+from doorstep.session import setting
 
 SLICE_ROWS_SETTING = "spark.doorstep.sliceRows"
 DEFAULT_SLICE_ROWS = 200_000
 _STORED_BYTES_PER_ROW = 64
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
@@ -41,12 +43,16 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path under ``spark.checkpoint.dir`` that lasts at most as long as the application."""
+def _new_folder(spark: SparkSession) -> files.OwnFolder:
     folder = files.OwnFolder(spark, _shared_folder(spark))
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
-    return f"{folder.path}/{name}"
+    return folder
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path under ``spark.checkpoint.dir`` that lasts at most as long as the application."""
+    return f"{_new_folder(spark).path}/{name}"
 
 
 @contextmanager
@@ -57,20 +63,39 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute a frame once and read it back, in its own session or another, cutting its lineage.
 
     Parquet is used instead of ``checkpoint()`` because later steps can prune its columns and the
-    planner knows its size when it chooses a join.
+    planner knows its size when it chooses a join. ``options`` go to the Parquet writer.
     """
     spark = spark or frame.sparkSession
-    path = scratch_path(spark, "rows")
-    frame.write.parquet(path)
-    stored = spark.read.schema(frame.schema).parquet(path)
-    _materialized.add(stored)
-    return stored
+    return _store(frame, spark, _new_folder(spark), **options)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the outcome of several jobs, and free their scratch tables and shuffle files."""
+    folder = _new_folder(spark)
+    with short_lived_scratch(), setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        return _store(steps(), spark, folder)
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the scratch space of materialized frames that nothing will read again."""
+    for frame in frames:
+        _materialized.pop(frame).remove()
 
 
 def reusable(frame: DataFrame) -> DataFrame:
     """Prepare a frame for being read several times: store it, unless recomputing is cheaper."""
     return frame if frame in _materialized or is_small(frame) else materialize(frame)
+
+
+def _store(
+    frame: DataFrame, spark: SparkSession, folder: files.OwnFolder, **options: str
+) -> DataFrame:
+    path = f"{folder.path}/rows"
+    frame.write.options(**options).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _materialized[stored] = folder
+    return stored

@@ -3,9 +3,9 @@ from __future__ import annotations
 import pytest
 
 from doorstep.scratch import SLICE_ROWS_SETTING
-from doorstep.session import build_session
+from doorstep.session import build_session, setting
 from tests.awkward_tables import awkward_tables
-from tests.support import setting, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

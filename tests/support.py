@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,17 +21,10 @@ _METER_TOLERANCE = 0.0011
 
 
 def sample_dir(name: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{name}"
-
-
-@contextmanager
-def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{folder}/{name}"
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:

@@ -14,7 +14,8 @@ from doorstep.plans.learning.early_warnings import commute_time_model, helper_ca
 from doorstep.plans.learning.motion import ACTIVITIES, activity_type_model, transport_answer_model
 from doorstep.plans.learning.recommendations import helper_recommendations
 from doorstep.plans.tracking.fleet import approx_active_accounts, approx_gap_percentiles
-from tests.support import read_rows, sample_dir, setting, write_tables
+from doorstep.session import setting
+from tests.support import read_rows, sample_dir, write_tables
 
 CUTOFF = datetime(2022, 4, 1)
 

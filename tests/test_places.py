@@ -10,7 +10,8 @@ import pytest
 
 from doorstep.plans.tracking.places import track_simplification, track_stops, visit_place_clusters
 from doorstep.scratch import SLICE_ROWS_SETTING
-from tests.support import groups_linked_by, read_rows, sample_dir, setting, write_tables
+from doorstep.session import setting
+from tests.support import groups_linked_by, read_rows, sample_dir, write_tables
 
 START = datetime(2022, 3, 1)
 METERS_PER_DEGREE = 111_195.08

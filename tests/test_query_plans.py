@@ -9,9 +9,10 @@ from doorstep.jobs import REPORTS
 from doorstep.plans.history.states import visit_schedule_ranks, visit_state_timeline
 from doorstep.plans.tracking.report import REPORT_SOURCES, tracking_report
 from doorstep.plans.tracking.tracks import track_steps
+from doorstep.session import setting
 from doorstep.sinks.loads import DayRange
 from doorstep.sources.tables import read_tables
-from tests.support import sample_dir, setting
+from tests.support import sample_dir
 
 
 @pytest.fixture

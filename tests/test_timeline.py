@@ -8,7 +8,8 @@ from doorstep.operators import slices
 from doorstep.operators import timeline as scans
 from doorstep.operators.slices import KeySlices
 from doorstep.operators.timeline import Timeline
-from tests.support import assert_same_rows, setting
+from doorstep.session import setting
+from tests.support import assert_same_rows
 
 SCHEMA = "key string, time int, id int, value int"
 
