@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators import kernels
-from doorstep.scratch import materialize, slice_rows
+from doorstep.scratch import materialize, materialize_steps, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,25 +15,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the least hash, which removes a fixed share of the nodes per pass whatever the
-    graph's diameter. Passes are aggregations and joins, so hubs need no special care. Once the
-    edges left are no more than one slice, a single task finishes them.
+    graph's diameter, until no edge is left. Passes are aggregations and many-to-one joins, so hubs
+    need no special care.
     """
-    limit = slice_rows(edges.sparkSession)
-    node_type = edges.schema["a"].dataType.simpleString()
+    return materialize_steps(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     merges = []
-    for seed in itertools.count():
-        edges = materialize(_simple(edges))
-        if edges.count() <= limit:
-            break
-        merges.append(materialize(_least_neighbours(edges, seed)))
-        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
-
-    labels = edges.coalesce(1).mapInPandas(
-        kernels.label_components, f"node {node_type}, component {node_type}"
-    )
+    edges = materialize(_simple(edges))
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_least_neighbours(edges, seed=len(merges))))
+        merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+        edges, superseded = materialize(_simple(merged)), edges
+        release(superseded)
+
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = _relabel(merge, "component", labels)
-    return materialize(labels)
+    return labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -17,23 +16,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_UNEVEN_SPLITS = 200
 
 
-def label_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find over the edges (``a``, ``b``) of one task."""
-    parent: dict = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for edges in batches:
-        for a, b in zip(edges["a"].tolist(), edges["b"].tolist()):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-
 def on_whole_groups(step: Callable[[pa.Table], pa.Table]) -> Callable:
     """Adapt ``step`` for ``mapInArrow`` so that it sees many groups at once, but no part of one.
 
