@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doorstep.functions import ColumnOrName, as_column
+from doorstep.functions import ColumnOrName, as_column, let, quoted
 from doorstep.functions.times import iso_timestamp
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object(text: ColumnOrName) -> Column:
-    """The top-level entries of a JSON object as a map of texts; null unless it is a valid object.
+def json_object(text: ColumnOrName, *path: str) -> Column:
+    """The entries of the object at a path of keys, as a map of texts.
 
-    Nested values stay JSON text and JSON nulls become nulls.
+    The result is null unless the text is exactly one valid JSON object and every key of the path
+    leads to another object. Nested values stay JSON text and JSON nulls become nulls.
     """
-    # The parser stops after the first value. Nesting makes it read on and reject trailing junk.
-    nested = F.concat(F.lit('[{"value":'), as_column(text), F.lit("}]"))
-    parsed = F.from_json(nested, "array<struct<value map<string,string>>>", _STRICT_JSON)
-    return F.get(parsed, 0)["value"]
+    # The parser ignores whatever follows the first value. So the text goes into an array, followed
+    # by a seal that is too long for the text to imitate. If the parser returns that seal as the
+    # second element, it has read all of the text as the first.
+    text = as_column(text)
+    seal = F.repeat(F.lit("x"), F.octet_length(text))
+    schema, opening = "map<string,string>", '{"seal":"'
+    for key in reversed(path):
+        schema, opening = f"struct<{quoted(key)}:{schema}>", f"{{{json.dumps(key)}:{opening}"
+    closing = '"' + "}" * (len(path) + 1)
+    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+
+    def first_if_sealed(elements: Column) -> Column:
+        first, second = (reduce(getitem, path, F.get(elements, index)) for index in (0, 1))
+        return F.when(second["seal"] == seal, first)
+
+    return let(F.from_json(sealed, f"array<{schema}>", _STRICT_JSON), first_if_sealed)
 
 
 def json_elements(text: ColumnOrName) -> Column:
@@ -29,10 +46,7 @@ def json_elements(text: ColumnOrName) -> Column:
 
 def json_text(text: ColumnOrName, *path: str) -> Column:
     """The text at a path of keys; null if it is absent or the document is invalid."""
-    value = as_column(text)
-    for key in path:
-        value = json_object(value)[key]
-    return value
+    return json_object(text, *path[:-1])[path[-1]]
 
 
 def convert(text: Column, data_type: str) -> Column:

@@ -128,13 +128,22 @@ def test_zoned_times_are_converted_to_utc(spark):
 def test_only_valid_json_objects_have_fields(spark):
     # Deliberately corrupted documents, made up for the test.
     broken = ['{"a":"x"', '{"a":"x"}}', '{"a":"x"} x', "{'a':'x'}", '[{"a":"x"}]', '{"a":"x",}', ""]
-    broken += ['{"a":"x"},{"a":"y"}', '{"a":"x"}]']
+    broken += ['{"a":"x"},{"a":"y"}', '{"a":"x"}]', '{"a":"x"},"b":1', '{"a":"x"}}] junk']
+    broken += ['{"a":"x"},{"seal":"xxxxxxxxxxxxxxxx"}]', '{"a":"x"},[', '{"a":"x"},', "null", "7"]
     expected = dict.fromkeys([*broken, '{"a":null}', '{"A":"x"}', '{"b":{"a":"x"}}', None])
     expected |= {' { "b": [1], "a" : "x" } ': "x", '{"a":true}': "true", '{"a":""}': ""}
     texts = [(text,) for text in expected]
     assert evaluate(spark, texts, "text string", json_text("text", "a")) == list(expected.values())
 
 
+def test_paths_lead_through_objects_only(spark):
+    # Made-up documents in which the path crosses a string, a list and trailing junk.
+    expected = dict.fromkeys(['{"a":"{\\"b\\":1}"}', '{"a":[{"b":1}]}', '{"a":{"b":1}} x', "{}"])
+    expected |= {'{"a":{"b":1},"c":"x"}': "1", '{"a":{"b":{"c":2}}}': '{"c":2}'}
+    texts = [(text,) for text in expected]
+    assert evaluate(spark, texts, "text string", json_text("text", "a", "b")) == [*expected.values()]
+
+
 def test_a_bad_value_spoils_only_its_own_field(spark):
     fields = [PayloadField("doc", "n", "int", "n"), PayloadField("doc", "on", "boolean", "flag")]
     documents = ['{"n":"x","on":"true"}', '{"n":4,"on":"yes"}', '{"\\u006e":5}']
