@@ -1,0 +1,47 @@
+"""Binary files that tasks write and read in shared storage, through Arrow's file systems."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from doorstep import files
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """The full path of a folder for tasks to fill. One that holds files already is an error."""
+    if files.list_names(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    return files.qualified(spark, path)
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file, given with its scheme and unescaped, for reading at any position."""
+    file_system, location = _locate(path)
+    return file_system.open_input_file(location)
+
+
+@contextmanager
+def create_file(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all.
+
+    A task that dies leaves only a draft whose name Spark's readers skip. Its retry takes its place.
+    """
+    file_system, location = _locate(path)
+    folder = location.rpartition("/")[0]
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    file_system.move(draft, location)
