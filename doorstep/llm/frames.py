@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.functions import let
+from doorstep.functions import let, quoted
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -58,7 +58,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     fields = F.inline(F.array(record))
     added = rows.select(fields).columns
     replaced = {name.lower() for name in added}
-    kept = [rows[index] for index, name in enumerate(rows.columns) if name.lower() not in replaced]
+    kept = [quoted(name) for name in rows.columns if name.lower() not in replaced]
     return rows.select(*kept, fields)
 
 

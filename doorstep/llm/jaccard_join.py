@@ -84,7 +84,7 @@ def similar_pairs(
     """
 
     def find() -> DataFrame:
-        texts = _distinct_texts(docs)
+        texts = distinct_texts(docs)
         links = SizeAwareJoin(texts, width, threshold, **tuning).all_links()
         for end in "ab":
             ids = texts.select(F.col("set_id").alias(end), F.col("first_id").alias(f"doc_{end}"))
@@ -98,7 +98,8 @@ def _digest() -> Column:
     return F.unhex(F.sha2(or_empty("text"), 256))
 
 
-def _distinct_texts(docs: DataFrame) -> DataFrame:
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Store each text once, numbered by ``set_id``, with the ``first_id`` of its documents."""
     texts = docs.groupBy(or_empty("text").alias("text")).agg(F.min("doc_id").alias("first_id"))
     facts = {
         "set_id": F.monotonically_increasing_id(),
@@ -112,7 +113,7 @@ def _text_groups(docs: DataFrame, width: int, threshold: float, tuning: dict) ->
     """Per distinct text: ``digest``, ``size``, ``component_id``, and whether it ``names_group``."""
 
     def find() -> DataFrame:
-        texts = _distinct_texts(docs)
+        texts = distinct_texts(docs)
         join = SizeAwareJoin(texts, width, threshold, **tuning)
         sized = texts.select("set_id", "digest", "first_id").join(join.sizes(), "set_id")
         members = materialize(_with_component(sized, join.components()))

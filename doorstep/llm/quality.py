@@ -15,8 +15,7 @@ from doorstep.llm.frames import or_empty, total, with_fields
 
 _SPACE = r"[\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
-_SENTENCE_MARK = "[.!?…。！？؟।]"
-_SENTENCE_END = rf"(?:{_SENTENCE_MARK}|[:;])[\"'”’»)\]]*\s*$"
+_SENTENCE_END = r"[.!?…。！？؟।]|[:;]\s*$"
 _NOISE = r"[#*$%&<>=~^!?]{2,}"
 _SEPARATOR = r"[|•·]| [>»›/] "
 _REPEAT_WINDOW = 3
@@ -107,10 +106,9 @@ def _judge_line(line: Column, rules: QualityRules) -> Column:
         is_button = is_short & phrase.isin(*rules.navigation_phrases)
         footers = F.lit(list(rules.boilerplate_phrases)).cast("array<string>")
         is_footer = is_short & let(phrase, lambda p: F.exists(footers, lambda f: p.contains(f)))
-        second_half = F.right(line, F.ceil(F.length(line) / 2))
-        is_unfinished = ~(F.right(line, F.lit(8)).rlike(_SENTENCE_END))
-        is_unfinished &= ~second_half.rlike(_SENTENCE_MARK)
-        is_noisy = count(_NOISE) > F.greatest(rules.max_noise_per_word * n_words, F.lit(0.5))
+        second_half = F.substr(line, F.floor(F.length(F.rtrim(line)) / 2) + 1)
+        is_unfinished = ~second_half.rlike(_SENTENCE_END)
+        is_noisy = count(_NOISE) > F.greatest(rules.max_noise_per_word * n_words, F.lit(1))
         fails = (
             F.when(n_words == 0, None)
             .when(is_menu | is_button, "navigation")
