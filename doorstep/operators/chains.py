@@ -2,67 +2,68 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from itertools import count
 
-from doorstep.scratch import materialize
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Up to this many distinct transitions, the equations are small enough to solve directly.
-MAX_DIRECT_TRANSITIONS = 2000
-_TOLERANCE = 1e-12
+from doorstep.scratch import materialize, materialize_steps, release
 
 
-def reach_probabilities(
-    transitions: DataFrame, goal: str, max_direct: int = MAX_DIRECT_TRANSITIONS
-) -> DataFrame:
+def reach_probabilities(transitions: DataFrame, goal: str) -> DataFrame:
     """The ``probability`` of ever getting to ``goal`` from each ``state`` that can.
 
     ``transitions`` has one row per ``state`` and ``next_state``, with its ``count``.
+
+    States are eliminated: every move into one is replaced by the moves out of it, until all moves
+    lead straight to an end. Nothing is cut short and nothing is subtracted, so the result is exact
+    but for rounding, however slowly the chain settles (Grassmann, Taksar and Heyman, 1985). A pass
+    eliminates many states at once, those with the fewest moves first.
     """
-    # Staying put delays the outcome but does not change it.
-    moves = transitions.where((F.col("state") != F.col("next_state")) & (F.col("state") != goal))
-    few = moves.limit(max_direct + 1).collect()
-    if len(few) > max_direct:
-        return _iterate(moves, goal)
-    return _as_frame(moves, _solve(few, goal))
+    return materialize_steps(transitions.sparkSession, lambda: _eliminate(transitions, goal))
 
 
-def _as_frame(like: DataFrame, probabilities: dict[str, float]) -> DataFrame:
-    entries = F.map_from_arrays(F.lit(list(probabilities)), F.lit(list(probabilities.values())))
-    return like.sparkSession.tvf.explode(entries).toDF("state", "probability")
+def _eliminate(transitions: DataFrame, goal: str) -> DataFrame:
+    weighted = transitions.withColumn("weight", F.col("count").cast("double"))
+    moves = _combine(weighted.where(F.col("state") != goal))
+    for seed in count():
+        exits = materialize(_exits_of_least_connected(moves, seed))
+        if exits.isEmpty():
+            break
+        bypassed = moves.join(exits, "next_state", "left").select(
+            "state",
+            F.coalesce("exit", "next_state").alias("next_state"),
+            (F.col("weight") * F.coalesce("chance", F.lit(1))).alias("weight"),
+        )
+        moves, superseded = _combine(bypassed), moves
+        release(superseded, exits)
 
+    to_goal = F.sum(F.when(F.col("next_state") == goal, F.col("weight")))
+    reaching = moves.groupBy("state").agg((to_goal / F.sum("weight")).alias("probability")).dropna()
+    return reaching.union(moves.sparkSession.range(1).select(F.lit(goal), F.lit(1.0)))
 
-def _solve(moves: list[Row], goal: str) -> dict[str, float]:
-    states, frontier = [], {goal}
-    while frontier:
-        states += sorted(frontier)
-        frontier = {move.state for move in moves if move.next_state in frontier} - set(states)
-    index = {state: number for number, state in enumerate(states)}
 
-    equations, outcomes = np.zeros((len(states), len(states))), np.zeros(len(states))
-    equations[0, 0] = outcomes[0] = 1
-    for move in moves:
-        if move.state in index:
-            equations[index[move.state], index[move.state]] += move["count"]
-        if move.next_state in index:
-            equations[index[move.state], index[move.next_state]] -= move["count"]
-    return dict(zip(states, np.linalg.solve(equations, outcomes).clip(0, 1).tolist()))
+def _combine(moves: DataFrame) -> DataFrame:
+    # Staying put delays the outcome but does not change it.
+    leaving = moves.where(F.col("state") != F.col("next_state"))
+    return materialize(leaving.groupBy("state", "next_state").agg(F.sum("weight").alias("weight")))
 
 
-def _iterate(moves: DataFrame, goal: str) -> DataFrame:
-    totals = materialize(moves.groupBy("state").agg(F.sum("count").alias("total")))
-    chance = (F.col("count") / F.col("total")).alias("chance")
-    moves = materialize(moves.join(totals, "state").select("state", "next_state", chance))
-    known = at_goal = _as_frame(moves, {goal: 1.0})
-    while True:
-        stepped = (
-            moves.join(known.withColumnRenamed("state", "next_state"), "next_state")
-            .groupBy("state")
-            .agg(F.sum(F.col("chance") * F.col("probability")).alias("probability"))
-        )
-        earlier = known.withColumnRenamed("probability", "earlier")
-        known = materialize(stepped.union(at_goal))
-        gain = F.col("probability") - F.zeroifnull("earlier")
-        if known.join(earlier, "state", "left").where(gain > _TOLERANCE).isEmpty():
-            return known
+def _exits_of_least_connected(moves: DataFrame, seed: int) -> DataFrame:
+    """The moves out of states that are passed through, no two of which are neighbours."""
+    ends = moves.select("state", "weight").union(moves.select("next_state", F.lit(None)))
+    new_moves = F.count("weight") * F.count_if(F.isnull("weight"))
+    cost = F.struct(new_moves.alias("new_moves"), F.xxhash64(F.lit(seed), "state"), "state")
+    passed = (
+        ends.groupBy("state")
+        .agg(cost.alias("cost"), F.sum("weight").alias("total"))
+        .where(F.col("cost.new_moves") > 0)
+    )
+    leaving = moves.join(passed, "state")
+    between = leaving.join(passed.toDF("next_state", "next_cost", "next_total"), "next_state")
+    dearer = between.select(F.greatest("cost", "next_cost")["state"].alias("state"))
+    return leaving.join(dearer, "state", "left_anti").select(
+        F.col("state").alias("next_state"),
+        F.col("next_state").alias("exit"),
+        (F.col("weight") / F.col("total")).alias("chance"),
+    )

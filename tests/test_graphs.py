@@ -56,11 +56,18 @@ def test_completion_odds_match_repeated_averaging(spark, awkward_dir, either_sli
     assert {row.action: row.completion_probability for row in rows} == pytest.approx(odds)
 
 
-@pytest.mark.parametrize("max_direct", [0, 100])
-def test_chains_with_loops_and_traps_are_solved_either_way(spark, max_direct):
+def test_chains_with_loops_and_traps_are_solved(spark):
     moves = [("a", "a", 1000), ("a", "b", 3), ("a", "x", 1), ("b", "goal", 999), ("b", "a", 1)]
     moves += [("x", "y", 5), ("y", "x", 5), ("goal", "x", 2)]
     transitions = spark.createDataFrame(moves, "state string, next_state string, count long")
     from_b = 0.999 / (1 - 0.001 * 0.75)
-    found = dict(reach_probabilities(transitions, "goal", max_direct).collect())
+    found = dict(reach_probabilities(transitions, "goal").collect())
     assert found == pytest.approx({"goal": 1, "b": from_b, "a": 0.75 * from_b}, abs=1e-11)
+
+
+def test_a_chain_that_hardly_ever_leaves_a_cycle_is_solved_exactly(spark):
+    cycle = [(f"s{n}", f"s{(n + 1) % 20}", 10**15) for n in range(20)]
+    moves = [*cycle, ("s0", "goal", 1), ("s0", "lost", 3)]
+    transitions = spark.createDataFrame(moves, "state string, next_state string, count long")
+    found = dict(reach_probabilities(transitions, "goal").collect())
+    assert found == pytest.approx({"goal": 1} | {state: 0.25 for state, *_ in cycle}, abs=1e-12)
