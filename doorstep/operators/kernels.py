@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These functions travel with their tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Deeper than this, lines are halved instead of split at their farthest point, to bound the work.
-_MAX_UNEVEN_SPLITS = 200
+# Exits are first sought for all points at once, in this many strides.
+_SHARED_STRIDES = 6
+_OUTLINE_CORNERS = 16
+# More than rounding can put into a position or a path's length.
+_SLACK_METERS = 1e-3
 
 
 def on_whole_groups(step: Callable[[pa.Table], pa.Table]) -> Callable:
@@ -37,24 +42,23 @@ def on_whole_groups(step: Callable[[pa.Table], pa.Table]) -> Callable:
 
 
 def cut_into_runs(points: pa.Table, reach: float, time: str) -> pa.Table:
-    """Reduce points (x, y, z) to the first of each run, with its ``points`` count and ``until``.
+    """Reduce points to the first of each run, with its ``points`` count and ``until``.
 
-    A point beyond ``reach`` of the current anchor ``is_anchor`` of a new run. A group begins under
-    the anchor (``x0``, ``y0``, ``z0``) of its first row, or under none.
+    A point whose ``place`` is out of ``reach`` of the anchor ``is_anchor`` of a new run. A
+    group begins under the anchor at the ``inherited_place`` of its first row, or under none.
     """
     starts = points["starts"].to_numpy()
-    inherited = zip(*(points[axis].to_numpy()[starts].tolist() for axis in ("x0", "y0", "z0")))
-    limit, marks = reach * reach, []
-    coordinates = [points[axis].to_numpy().tolist() for axis in "xyz"]
-    for first, x, y, z in zip(starts.tolist(), *coordinates):
-        if first:
-            x0, y0, z0 = next(inherited)
-        within = (x - x0) ** 2 + (y - y0) ** 2 + (z - z0) ** 2 <= limit
-        if not within:
-            x0, y0, z0 = x, y, z
-        marks.append(not within)
-
-    is_anchor = np.array(marks, dtype=bool)
+    walk = _Walk(_places(points["place"]), starts, reach)
+    inherited = _places(points["inherited_place"].filter(starts))
+    anchors = []
+    for (first, end), origin in zip(pairwise(walk.borders), inherited):
+        at = first if np.isnan(origin[0]) else walk.first_beyond(origin, first, end)
+        while at < end:
+            anchors.append(at)
+            at = walk.exit_of(at, end)
+
+    is_anchor = np.zeros(len(points), bool)
+    is_anchor[anchors] = True
     firsts = np.flatnonzero(is_anchor | starts)
     lengths = np.diff(firsts, append=len(points))
     return (
@@ -65,38 +69,164 @@ def cut_into_runs(points: pa.Table, reach: float, time: str) -> pa.Table:
     )
 
 
+def map_entrances(points: pa.Table, reach: float) -> pa.Table:
+    """Reduce each group to the points at which a run from before it could end, in order.
+
+    A row's ``anchor`` and ``anchor_place`` become those in force at the group's end, if one does.
+    """
+    walk = _Walk(_places(points["place"]), points["starts"].to_numpy(), reach)
+    entrances, outcomes, last_anchor = [], [], {}
+    for first, end in pairwise(walk.borders):
+        for entrance in (first + _entrances(walk.places[first:end], reach)).tolist():
+            chain = [entrance]
+            while chain[-1] not in last_anchor and (at := walk.exit_of(chain[-1], end)) < end:
+                chain.append(at)
+            last_anchor |= dict.fromkeys(chain, last_anchor.get(chain[-1], chain[-1]))
+            entrances.append(entrance)
+            outcomes.append(last_anchor[entrance])
+    return _with_anchors(points, entrances, outcomes)
+
+
+def compose_entrances(maps: pa.Table, reach: float) -> pa.Table:
+    """Make one map of each group's two: of a stretch that ``is_earlier``, and of the next."""
+    walk = _Walk(_places(maps["place"]), maps["starts"].to_numpy(), reach)
+    anchors, is_earlier = _places(maps["anchor_place"]), maps["is_earlier"].to_numpy()
+    entrances, outcomes = [], np.arange(len(maps))
+    for first, end in pairwise(walk.borders):
+        middle = first + is_earlier[first:end].sum()
+        later, ends = np.full(middle - first, middle), np.full(middle - first, end)
+        exits, _ = walk.advance(anchors[first:middle], later, ends, strides=end - middle)
+        outcomes[first:middle][exits < end] = exits[exits < end]
+        entrances.append(first + _entrances(walk.places[first:end], reach))
+    kept = np.concatenate(entrances)
+    return _with_anchors(maps, kept, outcomes[kept])
+
+
+class _Walk:
+    """Finds where groups of consecutive places first leave the ball around an anchor."""
+
+    def __init__(self, places: np.ndarray, starts: np.ndarray, reach: float):
+        self.places, self._reach = places, reach
+        self.borders = [*np.flatnonzero(starts).tolist(), len(places)]
+        # A step across the whole ball ends any run, so its full length would only cost precision.
+        steps = _distance(places, np.roll(places, 1, axis=0)).clip(max=3 * reach)
+        self._travelled = np.cumsum(steps)
+        ends = np.repeat(self.borders[1:], np.diff(self.borders))
+        following = np.arange(1, len(places) + 1)
+        self._exits, self._is_open = self.advance(places, following, ends, _SHARED_STRIDES)
+
+    def exit_of(self, anchor: int, end: int) -> int:
+        at = int(self._exits[anchor])
+        return self.first_beyond(self.places[anchor], at, end) if self._is_open[anchor] else at
+
+    def first_beyond(self, origin: np.ndarray, at: int, end: int) -> int:
+        """Search for one anchor, in blocks of doubling size. Gives ``end`` if it stays in reach."""
+        size = 64
+        while at < end:
+            is_beyond = _distance(self.places[at : min(at + size, end)], origin) > self._reach
+            if is_beyond.any():
+                return at + int(is_beyond.argmax())
+            at, size = at + size, 2 * size
+        return end
+
+    def advance(
+        self, origins: np.ndarray, at: np.ndarray, ends: np.ndarray, strides: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Search for many anchors at once. Gives how far each came, and whether it is still open.
+
+        A stride skips all places that the path is too short to take out of reach.
+        """
+        is_open = at < ends
+        for _ in range(strides):
+            if not len(searching := np.flatnonzero(is_open)):
+                break
+            here = at[searching]
+            spare = self._reach - _distance(self.places[here], origins[searching])
+            safe = np.searchsorted(self._travelled, self._travelled[here] + spare - _SLACK_METERS)
+            at[searching] = np.where(spare < 0, here, safe.clip(here + 1, ends[searching]))
+            is_open[searching] = (spare >= 0) & (at[searching] < ends[searching])
+        return at, is_open
+
+
+def _entrances(places: np.ndarray, reach: float) -> np.ndarray:
+    """The places that could be the first out of some ball: few, unless the path creeps.
+
+    No ball holds two places that are over twice its radius apart. One that holds some places also
+    holds their repeats, and all of the earth's surface that they enclose.
+    """
+    is_far = _distance(places, places[0]) > 2 * reach + _SLACK_METERS
+    near = places[: is_far.argmax()] if is_far.any() else places
+    is_entrance = np.zeros(len(near), bool)
+    is_entrance[np.unique(near, axis=0, return_index=True)[1]] = True
+
+    # Seen from the earth's centre on the plane that touches the first place, arcs are straight.
+    plane = np.linalg.svd(near[:1])[2][1:].T
+    flat = (near @ plane @ [1, 1j]) * (near[0] @ near[0]) / (near @ near[0])
+    directions = np.exp(-2j * np.pi * np.arange(_OUTLINE_CORNERS) / _OUTLINE_CORNERS)
+    for seen in (1 << power for power in range(2, len(near).bit_length())):
+        corners = flat[np.outer(flat[:seen], directions).real.argmax(axis=0)]
+        sides = np.roll(corners, -1) - corners
+        corners, sides = corners[sides != 0], sides[sides != 0]
+        if len(sides) > 2:
+            depth = ((flat[seen : 2 * seen, None] - corners) * abs(sides) / sides).imag.min(axis=1)
+            is_entrance[seen : 2 * seen] &= depth < _SLACK_METERS
+    return np.flatnonzero(np.append(is_entrance, is_far.any()))
+
+
+def _with_anchors(rows: pa.Table, kept: Sequence[int], anchors: Sequence[int]) -> pa.Table:
+    sources = {"anchor": anchors, "anchor_place": anchors}
+    columns = [rows[name].take(sources.get(name, kept)) for name in rows.column_names]
+    return pa.table(columns, schema=rows.schema)
+
+
+def _places(column: pa.ChunkedArray) -> np.ndarray:
+    """Structs of x, y and z as the rows of a matrix. Null ones are not a number."""
+    return np.column_stack([pc.struct_field(column, axis).to_numpy() for axis in "xyz"])
+
+
+def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    x, y, z = (a - b).T
+    return np.sqrt(x * x + y * y + z * z)
+
+
 def douglas_peucker(points: pa.Table, tolerance: float) -> pa.Table:
     """Thin the lines (``lon``, ``lat``) between each group's ends and ``required`` points.
 
     All lines of the batch are split together, one level of the usual recursion per pass.
     """
-    position = points["lon"].to_numpy() + 1j * points["lat"].to_numpy()
+    position = np.stack([points["lon"].to_numpy(), points["lat"].to_numpy()])
     starts = points["starts"].to_numpy()
     keep = points["required"].to_numpy() | starts | np.roll(starts, -1)
-    open_points = np.flatnonzero(~keep)
-    depth = 0
-    while len(open_points):
-        kept = np.flatnonzero(keep)
-        after = np.searchsorted(kept, open_points)
-        left, right = kept[after - 1], kept[after]
-        distance = _distance_to_segment(position[open_points], position[left], position[right])
-
+    kept, inner = np.flatnonzero(keep), np.flatnonzero(~keep)
+    after = np.searchsorted(kept, inner)
+    left, right = kept[after - 1], kept[after]
+    while len(inner):
+        distance = squared_offset(*(position.take(each, axis=1) for each in (inner, left, right)))
         opens_line = np.diff(left, prepend=-1) != 0
         firsts, line = np.flatnonzero(opens_line), np.cumsum(opens_line) - 1
         farthest = np.maximum.reduceat(distance, firsts)[line]
-        eligible = (distance == farthest) | (depth > _MAX_UNEVEN_SPLITS)
-        # Of equally far points the most central is taken; the odd offset leaves no tie.
-        off_centre = np.where(eligible, np.abs(4 * open_points - 2 * (left + right) + 1), np.inf)
-        chosen = off_centre == np.minimum.reduceat(off_centre, firsts)[line]
-
-        too_far = farthest > tolerance
-        keep[open_points[too_far & chosen]] = True
-        open_points = open_points[too_far & ~chosen]
-        depth += 1
+        rank = np.where(distance == farthest, np.abs(off_centre(inner, left, right)), np.inf)
+        split = inner[rank == np.minimum.reduceat(rank, firsts)[line]][line]
+
+        too_far = farthest > tolerance * tolerance
+        keep[split[too_far]] = True
+        left, right = np.where(inner > split, split, left), np.where(inner < split, split, right)
+        inner, left, right = (each[too_far & (inner != split)] for each in (inner, left, right))
     return points.filter(keep)
 
 
-def _distance_to_segment(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    direction, offset = end - start, point - start
-    along = (offset / np.where(direction == 0, 1, direction)).real
-    return np.abs(offset - np.clip(along, 0, 1) * direction)
+def squared_offset(point, start, end, greatest=np.maximum, least=np.minimum):
+    """The squared distance of a point from a segment. Each is an (x, y) of arrays or of columns.
+
+    Only basic arithmetic is used, so that NumPy and Spark agree to the last bit.
+    """
+    dx, dy, px, py = end[0] - start[0], end[1] - start[1], point[0] - start[0], point[1] - start[1]
+    length = dx * dx + dy * dy
+    along = least(greatest(px * dx + py * dy, length * 0), length) / (length + sys.float_info.min)
+    x, y = px - along * dx, py - along * dy
+    return x * x + y * y
+
+
+def off_centre(number, left, right):
+    """Of equally far points the most central is taken. The odd offset leaves no tie."""
+    return 4 * number - 2 * (left + right) + 1

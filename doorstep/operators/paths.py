@@ -1,33 +1,76 @@
-"""Algorithms that walk along ordered (``lon``, ``lat``) points, run slice by slice."""
+"""Algorithms that walk along ordered (``lon``, ``lat``) points.
+
+An ordinary key is walked by one task. A hot one is spread over many, with exactly the same result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorstep.functions.aggregates import is_true, last_present
+from doorstep.functions.aggregates import is_true
 from doorstep.functions.geo import chord_meters, position_in_space
 from doorstep.operators import kernels
-from doorstep.operators.joins import rows_without_keys
-from doorstep.operators.timeline import Frames, Timeline
-from doorstep.scratch import materialize
+from doorstep.operators.timeline import Timeline, following, key_sum, row_number
+from doorstep.scratch import materialize, materialize_steps, release, slice_rows
 
 
 def simplify_paths(
     timeline: Timeline, points: DataFrame, tolerance: float, required: Column
 ) -> DataFrame:
-    """Keep the points needed to draw each key's path to within ``tolerance`` planar degrees.
+    """Keep the points that Douglas-Peucker needs to draw each key's path within ``tolerance``.
 
-    Paths keep their ends and their ``required`` points. A hot path also keeps the ends of its
-    slices, which lets every slice be thinned on its own.
+    Degrees count as planar. Paths keep their ends and their ``required`` points.
     """
-    rows = _in_order(timeline, points.withColumn("required", is_true(required)))
-    thin = kernels.on_whole_groups(partial(kernels.douglas_peucker, tolerance=tolerance))
-    return rows.mapInArrow(thin, rows.schema).select(*points.columns)
+    rows = timeline.label(points).withColumn("required", is_true(required))
+    thin = partial(kernels.douglas_peucker, tolerance=tolerance)
+    kept = _by_group(rows.where(~timeline.is_hot), timeline.keys, timeline.order, thin)
+    if timeline.is_split:
+        steps = partial(_simplify_hot, timeline, rows.where(timeline.is_hot), tolerance)
+        kept = kept.unionByName(materialize_steps(points.sparkSession, steps), True)
+    return kept.select(*points.columns)
+
+
+def _simplify_hot(timeline: Timeline, points: DataFrame, tolerance: float) -> DataFrame:
+    """Split lines at their farthest points, one aggregation per level, until each fits a task."""
+    limit = slice_rows(points.sparkSession)
+    number, first, last = F.col("number"), F.col("left.number"), F.col("right.number")
+    vertex = F.struct("number", "lon", "lat")
+    numbered = timeline.scan(points, number=row_number(), total=key_sum(F.lit(1)))
+    points = materialize(numbered.withColumn("path", F.struct(*timeline.keys)))
+
+    def points_on(lines: DataFrame) -> DataFrame:
+        blocks = F.explode(F.sequence(F.floor(first / limit), F.floor(last / limit)))
+        return (
+            points.withColumn("block", F.floor(number / limit))
+            .join(lines.withColumn("block", blocks), ["path", "block"])
+            .where(number.between(first, last))
+        )
+
+    ends = [(F.col(f"{end}lon"), F.col(f"{end}lat")) for end in ("", "left.", "right.")]
+    offset = kernels.squared_offset(*ends, F.greatest, F.least).alias("offset")
+    rank = F.struct(offset, -F.abs(kernels.off_centre(number, first, last)), vertex.alias("at"))
+    halves = F.stack(F.lit(2), "left", "farthest.at", "farthest.at", "right").alias("left", "right")
+
+    fixed = points.where(F.col("required") | (number == 1) | (number == F.col("total")))
+    lines = timeline.scan(fixed, right=following(vertex), left=vertex)
+    levels = [materialize(lines.select("path", "left", "right"))]
+    while not (long := levels[-1].where(last - first > limit)).isEmpty():
+        farthest = points_on(long).groupBy(*long.columns).agg(F.max(rank).alias("farthest"))
+        crooked = farthest.where(F.col("farthest.offset") > tolerance * tolerance)
+        levels.append(materialize(crooked.select("path", halves)))
+
+    lines = reduce(DataFrame.union, levels)
+    thin = partial(kernels.douglas_peucker, tolerance=tolerance)
+    inner = _by_group(
+        points_on(lines.where(last - first <= limit)), ["path", "left"], ["number"], thin
+    )
+    kept = lines.select("path", first.alias("number")).union(inner.select("path", "number"))
+    return points.join(kept, ["path", "number"], "left_semi")
 
 
 def anchored_runs(timeline: Timeline, points: DataFrame, radius_meters: float) -> DataFrame:
@@ -36,61 +79,65 @@ def anchored_runs(timeline: Timeline, points: DataFrame, radius_meters: float) -
     Returns those first points, the anchors, each with its run's number of ``points`` and ``until``,
     the first order column of its last point.
     """
+    reach, time = chord_meters(radius_meters), timeline.order[0]
     anchor = F.struct(*points.columns)
-    no_anchor = F.when(F.lit(False), anchor)
-    walk = partial(_walk, timeline, reach=chord_meters(radius_meters), anchor=anchor)
-    points = timeline.label(points).withColumn("inherited", no_anchor)
+    rows = timeline.label(points).withColumn("place", _place("lon", "lat"))
+
+    def walk(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("inherited_place", _place("inherited.lon", "inherited.lat"))
+        added = f"is_anchor boolean, points long, until {rows.schema[time].dataType.simpleString()}"
+        cut = partial(kernels.cut_into_runs, reach=reach, time=time)
+        parts = _by_group(rows, timeline.groups, timeline.order, cut, added)
+        in_force = F.when(F.col("is_anchor"), anchor).otherwise(F.col("inherited"))
+        return parts.select(in_force.alias("anchor"), "points", "until")
 
-    runs = walk(points.where(~timeline.is_hot)).select("anchor", "points", "until")
+    runs = walk(rows.where(~timeline.is_hot).withColumn("inherited", F.when(F.lit(False), anchor)))
     if timeline.is_split:
-        parts = _walk_slices(timeline, materialize(points.where(timeline.is_hot)), walk)
+        hot = rows.where(timeline.is_hot)
+        steps = partial(_inherited_anchors, timeline, hot.withColumn("anchor", anchor), reach)
+        parts = walk(timeline.attach(hot, materialize_steps(points.sparkSession, steps)))
         runs = runs.union(parts.groupBy("anchor").agg(F.sum("points"), F.max("until")))
     return runs.select("anchor.*", "points", "until")
 
 
-def _walk_slices(
-    timeline: Timeline, hot: DataFrame, walk: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Walk all slices of hot keys in parallel, each from the anchor in force at its start.
+def _inherited_anchors(timeline: Timeline, hot: DataFrame, reach: float) -> DataFrame:
+    """The anchor in force at the start of each slice, in a logarithmic number of passes.
 
-    Every slice is first walked as if it began its path. Then the slices that would have inherited
-    another anchor are walked again, until none is left. Walks from different anchors fall into step
-    at any move of over twice the radius, so a few passes are usual. At worst, on a path without
-    such moves, each pass settles just one more slice per key.
+    A slice is reduced to a map from the few points at which an earlier run could end to the anchor
+    with which the slice would then close. Each pass composes every map with the one before it,
+    which doubles the slices that it covers, until all reach back to their path's first point.
     """
-    last_anchor = last_present(F.when(F.col("is_anchor"), F.col("anchor")), timeline.position)
-    earlier_slices = Frames(timeline.keys, [timeline.column]).before
-    parts = materialize(walk(hot))
-    while True:
-        corrections = materialize(
-            parts.groupBy(*timeline.groups, F.col("inherited").alias("assumed"))
-            .agg(last_anchor.alias("last"))
-            .withColumn("inherited", F.last("last", ignorenulls=True).over(earlier_slices))
-            .where(~F.col("inherited").eqNullSafe(F.col("assumed")))
-            .select(*timeline.groups, "inherited")
-        )
-        if corrections.isEmpty():
-            return parts
-        again = timeline.attach(hot.drop("inherited"), corrections).dropna(subset="inherited")
-        settled = rows_without_keys(parts, corrections.select(*timeline.groups))
-        parts = materialize(settled.unionByName(walk(again)))
-
-
-def _walk(timeline: Timeline, points: DataFrame, reach: float, anchor: Column) -> DataFrame:
-    """One row for each part of a run that lies in one slice, with the run's ``anchor``."""
-    origin = position_in_space("inherited.lon", "inherited.lat")
-    rows = _in_order(timeline, points).withColumns(
-        position_in_space("lon", "lat") | {f"{axis}0": value for axis, value in origin.items()}
+    column, order = timeline.column, timeline.order
+    rows = hot.select(
+        *timeline.groups, *order, "place", "anchor", F.col("place").alias("anchor_place")
+    )
+    entrances = partial(kernels.map_entrances, reach=reach)
+    maps = materialize(_by_group(rows, timeline.groups, order, entrances))
+
+    compose = partial(kernels.compose_entrances, reach=reach)
+    for power in range(timeline.most_cuts.bit_length()):
+        handed_on = maps.withColumns({column: F.col(column) + 2**power, "is_earlier": F.lit(True)})
+        pairs = maps.withColumn("is_earlier", F.lit(False)).union(timeline.in_slices(handed_on))
+        composed = _by_group(pairs, timeline.groups, order, compose).drop("is_earlier")
+        maps, superseded = materialize(composed), maps
+        release(superseded)
+
+    closing = maps.groupBy(*timeline.groups).agg(
+        F.min_by("anchor", timeline.position).alias("inherited")
     )
-    time = timeline.order[0]
-    schema = StructType(list(rows.schema)).add("is_anchor", "boolean").add("points", "long")
-    cut = kernels.on_whole_groups(partial(kernels.cut_into_runs, reach=reach, time=time))
-    parts = rows.mapInArrow(cut, schema.add("until", rows.schema[time].dataType))
-    return parts.withColumn("anchor", F.when(F.col("is_anchor"), anchor).otherwise(parts.inherited))
-
-
-def _in_order(timeline: Timeline, points: DataFrame) -> DataFrame:
-    """Rows sorted slice after slice, with ``starts`` true on the first of each."""
-    ordered = Window.partitionBy(*timeline.groups).orderBy(*timeline.order)
-    marked = timeline.spread(points).withColumn("starts", F.row_number().over(ordered) == 1)
-    return marked.sortWithinPartitions(*timeline.groups, *timeline.order)
+    return timeline.in_slices(closing.withColumn(column, F.col(column) + 1))
+
+
+def _place(lon: str, lat: str) -> Column:
+    return F.struct(*[value.alias(axis) for axis, value in position_in_space(lon, lat).items()])
+
+
+def _by_group(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], step: Callable, added: str = ""
+) -> DataFrame:
+    """Apply a kernel to whole, sorted groups. ``added`` declares the columns that it appends."""
+    is_first = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) == 1
+    marked = rows.repartition(*groups).withColumn("starts", is_first)
+    schema = StructType([*marked.schema, *StructType.fromDDL(f"struct<{added}>")])
+    ordered = marked.sortWithinPartitions(*groups, *order)
+    return ordered.mapInArrow(kernels.on_whole_groups(step), schema).drop("starts")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorstep.operators.joins import rows_with_keys
 from doorstep.scratch import is_small, materialize, slice_rows
 
 _SAMPLES_PER_SLICE = 32
@@ -55,6 +56,11 @@ class KeySlices:
     def is_split(self) -> bool:
         return self._bounds is not None
 
+    @property
+    def most_cuts(self) -> int:
+        """No key is cut more often than this. The ids of a key's slices are consecutive."""
+        return self._last_slice
+
     @property
     def groups(self) -> list[str]:
         """The columns of labelled rows that identify what one task handles together."""
@@ -94,6 +100,10 @@ class KeySlices:
         """Give labelled rows the columns of a frame that has at most one row per hot slice."""
         return self._look_up(rows, per_slice)
 
+    def in_slices(self, rows: DataFrame) -> DataFrame:
+        """The labelled rows whose label is that of a slice of their key."""
+        return rows_with_keys(rows, F.broadcast(self._bounds.select(*self.groups)))
+
     def _plan(self, source: DataFrame, rows_per_slice: int) -> None:
         samples = min(_SAMPLES_PER_SLICE, rows_per_slice)
         positions = source.select(*self.keys, self.position.alias("_from"))

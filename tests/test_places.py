@@ -8,8 +8,9 @@ from itertools import pairwise
 
 import pytest
 
+from doorstep.operators import paths
 from doorstep.plans.tracking.places import track_simplification, track_stops, visit_place_clusters
-from doorstep.scratch import SLICE_ROWS_SETTING
+from doorstep.scratch import SLICE_ROWS_SETTING, materialize
 from doorstep.session import setting
 from tests.support import groups_linked_by, read_rows, sample_dir, write_tables
 
@@ -64,6 +65,45 @@ def test_a_stop_and_a_slow_drift_carry_across_many_slices(spark, tmp_path, tiny_
     assert sorted(track_stops(spark, data_dir).collect()) == sorted(expected_stops(data_dir))
 
 
+def wandering_tracks(count):
+    """Trackers that creep, jitter, circle and jump, as (east, north) in metres at each step."""
+    draw = random.Random(8)
+    shapes = {
+        "still": lambda n: (0, 0),
+        "creeping": lambda n: (0, 0.31 * n),
+        "drifting": lambda n: (7.1 * n, 0),
+        "jittering": lambda n: (draw.gauss(0, 30), draw.gauss(0, 30)),
+        "unsteady": lambda n: (0.4 * n + draw.gauss(0, 10), draw.gauss(0, 10)),
+        "spiralling": lambda n: (0.05 * n * math.cos(n / 150), 0.05 * n * math.sin(n / 150)),
+        "jumping": lambda n: (draw.gauss(0, 5), 4000 * (draw.random() < 0.004)),
+    }
+    steps = [(name, *shape(n)) for name, shape in shapes.items() for n in range(count)]
+    return [
+        node(number, name, 10 + east / METERS_PER_DEGREE, north / METERS_PER_DEGREE)
+        for number, (name, east, north) in enumerate(steps)
+    ]
+
+
+def test_stops_of_hot_tracks_take_a_logarithmic_number_of_passes(spark, tmp_path, monkeypatch):
+    passes = []
+    monkeypatch.setattr(paths, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    data_dir = write_tables(tmp_path, visit_path_nodes=wandering_tracks(3000))
+    with setting(spark, SLICE_ROWS_SETTING, 60):
+        assert sorted(track_stops(spark, data_dir).collect()) == sorted(expected_stops(data_dir))
+    assert len(passes) == 1 + math.ceil(math.log2(3000 / 60))
+
+
+def test_slicing_does_not_change_a_simplified_track(spark, tmp_path):
+    nodes = wandering_tracks(2000)
+    nodes[7000]["type"] = "start"
+    data_dir = write_tables(tmp_path, visit_path_nodes=nodes)
+    whole = sorted(track_simplification(spark, data_dir).collect())
+    with setting(spark, SLICE_ROWS_SETTING, 300):
+        assert sorted(track_simplification(spark, data_dir).collect()) == whole
+    sizes = Counter(row.visit_id for row in whole)
+    assert (sizes["still"], sizes["drifting"]) == (2, 2)
+
+
 def off_segment(point, start, end):
     dx, dy = end["lon"] - start["lon"], end["lat"] - start["lat"]
     px, py = point["lon"] - start["lon"], point["lat"] - start["lat"]
