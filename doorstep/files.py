@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.functions import quoted
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -19,17 +22,45 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def parquet_relation(path: str, parts: Sequence[str] = ()) -> str:
+    """SQL that reads a Parquet file or folder, or only some parts of the folder."""
+    choice = f"/{{{','.join(parts)}}}" if parts else ""
+    return f"parquet.{quoted(without_wildcards(path) + choice)}"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path made absolute, with the scheme of its file system."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def vacant(spark: SparkSession, folder: str) -> str:
+    """The qualified path of a folder for tasks to fill. One that holds files is an error."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    return qualified(spark, folder)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder, which is created if missing. Nothing is ever overwritten."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, f"{folder}/{location.getName()}")
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"cannot move {path} into {folder}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's visible entries; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -64,8 +95,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 class OwnFolder:
     """A new, uniquely named folder under ``parent``. It is removed when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/doorstep-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "doorstep"):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.times import as_utc, timestamp
+from doorstep.operators.slices import KeySlices
 from doorstep.operators.timeline import following, row_number
 from doorstep.plans.history.changes import replay
 from doorstep.plans.history.states import around_event, carried
+from doorstep.plans.rules import EXTRACT_TIME
 from doorstep.scratch import reusable, scratch_path
+from doorstep.sinks.loads import upsert_latest
 from doorstep.sinks.stored_table import StoredTable
 from doorstep.sources.tables import read_table
 
-_CUTOFFS = (datetime(2022, 4, 1), datetime(2022, 4, 16))
-
 
 def status_timeline(events: DataFrame) -> DataFrame:
     """Each distinct event with its number, the status around it and the time of the next."""
@@ -46,25 +46,31 @@ def refresh_timeline(
         last_write = events.where(is_new).agg(F.max("updated_at")).first()[0]
         until = last_write + timedelta(microseconds=1) if last_write else since
 
-    events = events.where(F.col("updated_at") < timestamp(until))
-    progress = {"read_until": as_utc(until).isoformat()}
-    if not table.exists():
-        table.replace(status_timeline(events), progress)
-    elif as_utc(until) > since:
-        changed = reusable(events.where(is_new).select("visit_id").distinct())
-        their_events = reusable(events.join(changed, "visit_id", "left_semi"))
-        table.replace_keys(changed, status_timeline(their_events), progress)
-    return table.read()
+    if not table.exists() or as_utc(until) > since:
+        events = events.where(F.col("updated_at") < timestamp(until))
+        if table.exists():
+            changed = reusable(events.where(is_new).select("visit_id").distinct())
+            visits = KeySlices(events, ["visit_id"], ["inserted_at", "id"])
+            events = reusable(visits.join(events, changed, "left_semi").drop(visits.column))
+        rebuilt = status_timeline(events).withColumn("read_until", timestamp(until))
+        progress = {"read_until": as_utc(until).isoformat()}
+        upsert_latest(table, rebuilt, ["visit_id", "event_id"], "read_until", progress)
+    return table.read().drop("read_until")
 
 
 def visit_timeline_refresh(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    cutoffs: Sequence[datetime] = _CUTOFFS,
+    run_time: datetime = EXTRACT_TIME,
+    instalments: int = 3,
+    days_apart: int = 15,
 ) -> DataFrame:
-    """Catch the stored timeline up in instalments: to each cut-off in turn, then to the end."""
+    """Catch a stored timeline up in instalments, so that a failure loses only one of them.
+
+    Their cut-offs lie ``days_apart``, counted back from the run. The last takes all that is left.
+    """
     target = target or scratch_path(spark, "visit_timeline")
-    for until in cutoffs:
-        refresh_timeline(spark, data_dir, target, until)
+    for remaining in range(instalments - 1, 0, -1):
+        refresh_timeline(spark, data_dir, target, run_time - timedelta(remaining * days_apart))
     return refresh_timeline(spark, data_dir, target)

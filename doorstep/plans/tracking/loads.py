@@ -1,33 +1,41 @@
-"""Scheduled loads of the tracking tables. Any run can be repeated, or stopped and run again."""
+"""Scheduled loads of the tracking tables. Any run can be repeated, or stopped and run again.
+
+Given a name to ``publish_as``, a load ends by pointing that name in the catalog at the new rows.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.times import as_utc, day_of
 from doorstep.operators.columns import lower_case_except
-from doorstep.plans.rules import LAST_FULL_DAY, done_in_person
+from doorstep.operators.slices import KeySlices
+from doorstep.plans.rules import EXTRACT_TIME, LAST_FULL_DAY, done_in_person
 from doorstep.plans.tracking.activity import ACTIVITY_KEY, ACTIVITY_SOURCES, activity_report
 from doorstep.plans.tracking.report import REPORT_SOURCES, tracking_report
-from doorstep.scratch import materialize, reusable, scratch_path
+from doorstep.scratch import materialize, release, reusable, scratch_path
 from doorstep.sinks.loads import LOAD_TIME, DayRange, stamp, upsert_latest
 from doorstep.sinks.stored_table import StoredTable
 from doorstep.sources.tables import read_tables
 
 _SHORT_RANGE_DAYS = 7
-_ALL_DAYS = DayRange(0, 10_000)
-_MARCH_CLOSE = datetime(2022, 3, 31, 23)
-_APRIL_CLOSE = datetime(2022, 4, 30, 23)
+_LAST_RUN = EXTRACT_TIME - timedelta(hours=1)
 
 
 def _scheduled_in(visits: DataFrame, days: DayRange, run_time: datetime | date) -> DataFrame:
     return visits.where(days.covers("scheduled_for", as_utc(run_time).date()))
 
 
+def _nodes_of(visits: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Join nodes to some visits, a stuck tracker's slice by slice."""
+    tracks = KeySlices(nodes, ["visit_id"], ["id"])
+    return tracks.join(nodes, visits).drop(tracks.column)
+
+
 def _sources_for(
     spark: SparkSession, data_dir: str, names: Sequence[str], days: DayRange, run_time: datetime
 ) -> list[DataFrame]:
@@ -36,13 +44,24 @@ def _sources_for(
     visits = _scheduled_in(visits, days, run_time)
     if days.end - days.start <= _SHORT_RANGE_DAYS:
         # These nodes are a sliver of their table. Picked out first, they spare it any further scan.
-        nodes = reusable(nodes.join(visits.selectExpr("id as visit_id"), "visit_id", "left_semi"))
+        nodes = reusable(_nodes_of(visits.selectExpr("id as visit_id"), nodes))
     return [visits, nodes, *others]
 
 
-def _load(table: StoredTable, rows: DataFrame, keys: Sequence[str], run_time: datetime) -> None:
-    batch = materialize(stamp(rows, run_time))
-    upsert_latest(table, batch, [key.upper() for key in keys], LOAD_TIME)
+def _merge(table: StoredTable, rows: DataFrame, keys: Sequence[str], run_time: datetime) -> None:
+    """Merge a report that has one row per key. Only a table with rows needs to read it twice."""
+    if table.exists():
+        batch = materialize(stamp(rows, run_time))
+        upsert_latest(table, batch, [key.upper() for key in keys], LOAD_TIME)
+        release(batch)
+    else:
+        table.replace(stamp(rows, run_time))
+
+
+def _published(table: StoredTable, name: str | None) -> DataFrame:
+    if name:
+        table.publish(name)
+    return table.read()
 
 
 def load_tracking_report(
@@ -51,12 +70,13 @@ def load_tracking_report(
     target: str,
     run_time: datetime,
     days: DayRange = DayRange(0, 1),
+    publish_as: str | None = None,
 ) -> DataFrame:
     """Merge the tracking report of some days into a table with one current row per visit."""
     report = tracking_report(*_sources_for(spark, data_dir, REPORT_SOURCES, days, run_time))
     table = StoredTable(spark, target, order=[F.desc("SCHEDULED_FOR"), "VISIT_ID"])
-    _load(table, report, ["visit_id"], run_time)
-    return table.read()
+    _merge(table, report, ["visit_id"], run_time)
+    return _published(table, publish_as)
 
 
 def load_activity_report(
@@ -65,16 +85,22 @@ def load_activity_report(
     target: str,
     run_time: datetime,
     days: DayRange = DayRange(0, 2),
+    publish_as: str | None = None,
 ) -> DataFrame:
     """Merge the activity report of some days into its table. No licence number is written."""
     report = activity_report(*_sources_for(spark, data_dir, ACTIVITY_SOURCES, days, run_time))
-    table = StoredTable(spark, target)
-    _load(table, report, ACTIVITY_KEY, run_time)
-    return table.read()
+    table = StoredTable(spark, target, order=[F.desc("FIRST_NODE_INSERTED_AT")])
+    _merge(table, report, ACTIVITY_KEY, run_time)
+    return _published(table, publish_as)
 
 
 def load_visit_nodes(
-    spark: SparkSession, data_dir: str, target: str, run_date: date, days: DayRange | int | date
+    spark: SparkSession,
+    data_dir: str,
+    target: str,
+    run_date: date,
+    days: DayRange | int | date,
+    publish_as: str | None = None,
 ) -> DataFrame:
     """Replace some days of a table of completed visits' nodes, partitioned by the visit's day.
 
@@ -89,18 +115,30 @@ def load_visit_nodes(
         "visit_id", day_of("scheduled_for").alias("scheduled_date")
     )
     table = StoredTable(spark, target, partition_by="scheduled_date")
-    in_range = F.col("scheduled_date").between(*days.dates(run_date))
-    table.replace_where(in_range, nodes.join(visit_days, "visit_id"))
-    return table.read()
+    first, last = days.dates(run_date)
+    table.replace_days(lambda day: first <= day <= last, _nodes_of(visit_days, nodes))
+    return _published(table, publish_as)
 
 
 def location_metrics_load(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_time: datetime = _LAST_RUN,
+    history_days: int = 10_000,
+    unsettled_days: int = 30,
+    overlap_days: int = 15,
 ) -> DataFrame:
-    """Fill the tracking table at March's close, catch up at April's, and show its key figures."""
+    """Fill the tracking table in two loads, and show its key figures.
+
+    The first loads the history as of ``unsettled_days`` ago. The second loads the days since then,
+    and the last ``overlap_days`` of the first again.
+    """
     target = target or scratch_path(spark, "location_metrics")
-    load_tracking_report(spark, data_dir, target, _MARCH_CLOSE, _ALL_DAYS)
-    stored = load_tracking_report(spark, data_dir, target, _APRIL_CLOSE, DayRange.last(45))
+    settled = run_time - timedelta(unsettled_days)
+    load_tracking_report(spark, data_dir, target, settled, DayRange.last(history_days))
+    recent = DayRange.last(unsettled_days + overlap_days)
+    stored = load_tracking_report(spark, data_dir, target, run_time, recent)
     return lower_case_except(stored).select(
         "visit_id",
         "helper_id",
@@ -113,11 +151,13 @@ def location_metrics_load(
     )
 
 
-def node_activity_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Fill the activity table with every day up to April's close, and show it."""
+def node_activity_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_time: datetime = _LAST_RUN
+) -> DataFrame:
+    """Fill the activity table with every day up to the run's, and show it."""
     target = target or scratch_path(spark, "node_activity")
-    every_day = DayRange.since(date.min, _APRIL_CLOSE.date())
-    stored = load_activity_report(spark, data_dir, target, _APRIL_CLOSE, every_day)
+    every_day = DayRange.since(date.min, as_utc(run_time).date())
+    stored = load_activity_report(spark, data_dir, target, run_time, every_day)
     return lower_case_except(stored, [LOAD_TIME])
 
 

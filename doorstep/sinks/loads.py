@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from doorstep.functions import quoted
 from doorstep.functions.times import timestamp, without_zone
-from doorstep.operators.latest import latest_per_key
 from doorstep.sinks.stored_table import Progress, StoredTable
 
 LOAD_TIME = "UPDATED_AT"
@@ -73,5 +72,7 @@ def upsert_latest(
     therefore does not depend on how rows were batched, ordered or repeated.
     """
     others = [name for name in batch.columns if name not in (*keys, version)]
-    order = [version, *others]
-    target.merge(batch, keys, lambda rows: latest_per_key(rows, keys, order), progress)
+    order = ", ".join(f"{quoted(name)} DESC NULLS LAST" for name in (version, *others))
+    rank = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {order})"
+    latest = f"SELECT * EXCEPT (_rank) FROM (SELECT *, {rank} _rank FROM {{rows}}) WHERE _rank = 1"
+    target.merge(batch, keys, latest, progress)

@@ -3,8 +3,7 @@
 Overwriting a Parquet folder loses the table if the job dies halfway, and Spark cannot overwrite a
 folder that it is reading. So each change is written to a new folder under ``data/``, and then a
 numbered file under ``versions/`` names the folders and files that make up the table. Readers follow
-the highest number. A change to some rows rewrites only the files that hold them. Nothing is ever
-deleted: ``unused_files`` lists what a retention job may remove.
+the highest number. Nothing is ever deleted: ``unused_files`` lists what a retention job may remove.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep import files
-from doorstep.functions.aggregates import is_true
+from doorstep.functions import quoted
 from doorstep.operators.joins import rows_with_keys, rows_without_keys
 from doorstep.scratch import is_small, reusable
+from doorstep.sinks.publishing import publish_folder, publish_view
 
 Progress = Mapping[str, str | int]
+DayFilter = Callable[[date | None], bool]
+
+# Merged batches are compacted once that makes a folder this many times as large as the oldest.
+_GROWTH = 4
+_DAY_FOLDER = "stored_day"
 
 
 @dataclass(frozen=True)
@@ -33,14 +39,16 @@ class _Version:
     schema: dict | None = None
     paths: list[str] = field(default_factory=list)
     progress: Progress = field(default_factory=dict)
+    resolution: str | None = None
+    """The query that readers must apply, while several paths may hold rows of one key."""
 
 
 class StoredTable:
     """A table at ``path``, created by its first change. It expects one writer at a time.
 
     With ``order``, written rows are range-partitioned and sorted, so that readers can skip files.
-    With ``partition_by``, each value of that column gets a folder. Every change may record
-    ``progress``, such as how far a source was read, in the same step as its rows.
+    With ``partition_by`` instead, each value of that date column gets a folder. Every change may
+    record ``progress``, such as how far a source was read, in the same step as its rows.
     """
 
     def __init__(
@@ -57,147 +65,193 @@ class StoredTable:
         self._known = _Version()
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._current().number
 
     def progress(self) -> Progress:
         return self._current().progress
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned frame."""
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._read(version, version.paths)
+    def read(self, days: DayFilter | None = None) -> DataFrame:
+        """The table as it is now, or some of its days. Later changes do not affect the frame."""
+        version = self._existing()
+        paths = [path for path in version.paths if days is None or days(_day_of(path))]
+        return self._resolve(self._read(version, paths), version.resolution)
+
+    def publish(self, name: str) -> None:
+        """Make the table, as it is now, readable by ``schema.name`` through Spark's catalog."""
+        version = self._existing()
+        schema = StructType.fromJson(version.schema)
+        data = files.qualified(self.spark, f"{self.path}/data")
+        if len(version.paths) == 1:
+            publish_folder(self.spark, name, f"{data}/{version.paths[0]}", schema)
+            return
+        rows = files.parquet_relation(data, version.paths)
+        if not version.paths:
+            rows = f"(SELECT inline(CAST(array() AS array<{schema.simpleString()}>)))"
+        publish_view(
+            self.spark, name, (version.resolution or "SELECT * FROM {rows}").format(rows=rows)
+        )
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        self._commit(self._current(), [], rows, progress)
-
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        version = self._current()
-        self._commit(version, version.paths, rows, progress)
+        self._commit(self._current(), rows, self._write(rows), progress)
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """Replace the stored rows that meet ``condition`` by ``rows``."""
-        version = self._current()
-        kept, old = self._open(version, lambda stored: stored.where(condition))
-        if old is not None:
-            rows = old.where(~is_true(condition)).unionByName(rows)
-        self._commit(version, kept, rows, None)
-
-    def replace_keys(
-        self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, to_version: int | None = None
     ) -> None:
-        """Replace the stored rows that match a row of ``keys``, nulls being equal, by ``rows``."""
-        version = self._current()
-        if self._is_small(version):
-            kept, old = [], self._read(version, version.paths)
-        else:
-            kept, old = self._open(version, lambda stored: rows_with_keys(stored, keys))
-        if old is not None:
-            rows = rows_without_keys(old, keys).unionByName(rows)
-        self._commit(version, kept, rows, progress)
+        """Add rows to the table, or to what it was at an earlier version, undoing all since."""
+        version = self._accepting(rows)
+        base = version if to_version is None else self._load(to_version)
+        self._commit(version, rows, base.paths + self._write(rows), progress, base.resolution)
+
+    def replace_days(self, days: DayFilter, rows: DataFrame) -> None:
+        """Replace some days of a partitioned table by ``rows``, without reading any of it."""
+        version = self._accepting(rows)
+        kept = [path for path in version.paths if not days(_day_of(path))]
+        self._commit(version, rows, kept + self._write(rows), None)
 
     def merge(
         self,
         rows: DataFrame,
         keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame],
+        resolution: str,
         progress: Progress | None = None,
     ) -> None:
-        """Add ``rows``, letting ``resolve`` reduce the old and new rows of each key to what stays.
+        """Add ``rows``. The query ``resolution`` reduces ``{rows}`` of equal keys to what stays.
 
-        ``rows`` may be read twice, so store it first if it is costly to compute.
+        An ordered table is laid out so that a batch's keys lie in few files, and rewrites those.
+        It may read ``rows`` twice. Any other table only stores the batch and leaves resolving to
+        readers, so the query must also accept its own results. Batches are compacted in tiers: over
+        n merges a row is rewritten about log n times.
         """
-        version = self._current()
-        if not version.number:
-            self._commit(version, [], resolve(rows), progress)
-        elif self._is_small(version):
-            everything = self._read(version, version.paths).unionByName(rows)
-            self._commit(version, [], resolve(everything), progress)
-        else:
-            changed = reusable(rows.select(*keys).distinct())
-            kept, old = self._open(version, lambda stored: rows_with_keys(stored, changed))
-            old = rows.limit(0) if old is None else old
-            resolved = resolve(rows_with_keys(old, changed).unionByName(rows))
-            rewritten = rows_without_keys(old, changed).unionByName(resolved)
-            self._commit(version, kept, rewritten, progress)
+        version = self._accepting(rows)
+        if self._order and version.number:
+            kept, merged = self._merge_into_files(version, rows, keys, resolution)
+            self._commit(version, rows, kept + self._write(merged), progress)
+            return
+        paths = version.paths + self._write(self._resolve(rows, resolution))
+        if tier := self._full_tier(paths):
+            compacted = self._resolve(self._read(version, tier), resolution)
+            paths = paths[: -len(tier)] + self._write(compacted)
+        self._commit(version, rows, paths, progress, resolution if len(paths) > 1 else None)
 
     def unused_files(self) -> list[str]:
         """Data files of earlier versions and of failed runs. Ask only while no run is writing."""
         version = self._current()
         folders = files.list_names(self.spark, f"{self.path}/data")
-        unused = set(self._files(version, folders)) - set(self._files(version, version.paths))
+        unused = self._files(folders) - self._files(version.paths)
         return [f"{self.path}/data/{name}" for name in sorted(unused)]
 
-    def _is_small(self, version: _Version) -> bool:
-        """Whether rewriting the whole table is cheaper than finding the files to rewrite."""
-        return version.number > 0 and is_small(self._read(version, version.paths))
-
-    def _open(
-        self, version: _Version, select: Callable[[DataFrame], DataFrame]
-    ) -> tuple[list[str], DataFrame | None]:
-        """The paths without a selected row, and all rows of the other files, if there are any."""
-        if not version.number:
-            return [], None
-        stored = self._read(version, version.paths).selectExpr("*", "_metadata.file_path as _file")
-        touched = {_relative(uri) for (uri,) in select(stored).select("_file").distinct().collect()}
-        if not touched:
-            return version.paths, None
-        opened = sorted({name.partition("/")[0] for name in touched} & set(version.paths))
-        kept = {*version.paths, *self._files(version, opened)} - touched - set(opened)
-        return sorted(kept), self._read(version, sorted(touched))
+    def _full_tier(self, paths: list[str]) -> list[str]:
+        sizes = [files.size(self.spark, f"{self.path}/data/{path}") for path in paths]
+        full = (paths[i:] for i, size in enumerate(sizes[:-1]) if sum(sizes[i:]) >= _GROWTH * size)
+        return next(full, [])
+
+    def _merge_into_files(
+        self, version: _Version, rows: DataFrame, keys: Sequence[str], resolution: str
+    ) -> tuple[list[str], DataFrame]:
+        """The paths that hold none of the rows' keys, and the new content of all others."""
+        stored = self._read(version, version.paths)
+        if version.resolution or is_small(stored):
+            return [], self._resolve(stored.unionByName(rows), resolution)
+        changed = reusable(rows.select(*keys).distinct())
+        matches = rows_with_keys(stored.select(*keys, "_metadata.file_path"), changed)
+        touched = {_relative(uri) for (uri,) in matches.select("file_path").distinct().collect()}
+        opened = {name.partition("/")[0] for name in touched} & set(version.paths)
+        kept = (set(version.paths) - opened | self._files(sorted(opened))) - touched
+        old = self._read(version, sorted(touched))
+        resolved = self._resolve(rows_with_keys(old, changed).unionByName(rows), resolution)
+        return sorted(kept), rows_without_keys(old, changed).unionByName(resolved)
+
+    def _resolve(self, rows: DataFrame, resolution: str | None) -> DataFrame:
+        return rows.sparkSession.sql(resolution, rows=rows) if resolution else rows
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write a new folder, and return its path or those of its days."""
+        change = f"change=c{uuid.uuid4().hex}"
+        folder = f"{self.path}/data/{change}"
+        if not self._partition_by:
+            (rows.orderBy(*self._order) if self._order else rows).write.parquet(folder)
+            return [change]
+        # Spark moves a partition column out of the files. A copy keeps each file complete.
+        days = rows.withColumn(_DAY_FOLDER, F.col(self._partition_by))
+        grouped = days.hint("rebalance", _DAY_FOLDER).sortWithinPartitions(_DAY_FOLDER)
+        grouped.write.parquet(folder, partitionBy=_DAY_FOLDER)
+        return [f"{change}/{day}" for day in files.list_names(self.spark, folder)]
 
     def _commit(
-        self, base: _Version, kept: list[str], rows: DataFrame, progress: Progress | None
+        self,
+        base: _Version,
+        rows: DataFrame,
+        paths: list[str],
+        progress: Progress | None,
+        resolution: str | None = None,
     ) -> None:
-        if kept:
-            stored = StructType.fromJson(base.schema)
-            if dict(rows.dtypes) != {each.name: each.dataType.simpleString() for each in stored}:
-                raise ValueError(
-                    f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}"
-                )
-        folder = uuid.uuid4().hex
-        self._write(rows, f"{self.path}/data/{folder}")
-        version = _Version(
-            number=base.number + 1,
-            schema=base.schema if kept else rows.schema.jsonValue(),
-            paths=[*kept, folder],
-            progress={**base.progress, **(progress or {})},
-        )
+        progress = {**base.progress, **(progress or {})}
+        version = _Version(base.number + 1, rows.schema.jsonValue(), paths, progress, resolution)
         text = json.dumps(asdict(version))
         files.publish_text(self.spark, self._version_file(version.number), text)
         self._known = version
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if self._partition_by:
-            # Spark moves a partition column out of the files. A copy keeps each file complete.
-            label = f"{self._partition_by}_partition"
-            rows = rows.withColumn(label, F.col(self._partition_by)).hint("rebalance", label)
-            rows.sortWithinPartitions(label, *self._order).write.partitionBy(label).parquet(folder)
-        else:
-            (rows.orderBy(*self._order) if self._order else rows).write.parquet(folder)
-
     def _current(self) -> _Version:
         """The newest version. The folder is only listed if someone else has added one."""
         known = self._known.number
         if not known or files.exists(self.spark, self._version_file(known + 1)):
             names = files.list_names(self.spark, f"{self.path}/versions")
-            if names:
-                text = files.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
-                self._known = _Version(**json.loads(text))
+            self._known = self._load(int(names[-1].removesuffix(".json")) if names else 0)
         return self._known
 
+    def _load(self, number: int) -> _Version:
+        if not number:
+            return _Version()
+        return _Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+
+    def _existing(self) -> _Version:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return self._known
+
+    def _accepting(self, rows: DataFrame) -> _Version:
+        """The newest version, which must have the rows' columns."""
+        version = self._current()
+        stored = StructType.fromJson(version.schema) if version.number else rows.schema
+        if dict(rows.dtypes) != {each.name: each.dataType.simpleString() for each in stored}:
+            raise ValueError(
+                f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}"
+            )
+        return version
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
+    def _locations(self, paths: Sequence[str]) -> list[str]:
+        return [files.without_wildcards(f"{self.path}/data/{path}") for path in paths]
+
     def _read(self, version: _Version, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema) if version.schema else StructType()
-        locations = [f"{self.path}/data/{path}" for path in paths]
-        return self.spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
+        schema = StructType.fromJson(version.schema)
+        if not (self._partition_by and paths):
+            return self.spark.read.schema(schema).parquet(*self._locations(paths))
+        # Taken from the folders' names, the day lets a filter skip whole folders.
+        reader = self.spark.read.schema(StructType(list(schema)).add(_DAY_FOLDER, "date"))
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*self._locations(paths))
+        dated = rows.withColumn(self._partition_by, F.col(_DAY_FOLDER))
+        return dated.select(*map(quoted, schema.names))
 
-    def _files(self, version: _Version, paths: Sequence[str]) -> list[str]:
-        return [_relative(uri) for uri in self._read(version, paths).inputFiles()] if paths else []
+    def _files(self, paths: Sequence[str]) -> set[str]:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        uris = reader.load(self._locations(paths)).inputFiles() if paths else []
+        return set(map(_relative, uris))
 
 
 def _relative(uri: str) -> str:
     return unquote(uri).rpartition("/data/")[2]
+
+
+def _day_of(path: str) -> date | None:
+    """A partition's day. Null, and any year that Python cannot hold, is None."""
+    try:
+        return date.fromisoformat(path.rpartition("=")[2])
+    except ValueError:
+        return None

@@ -42,17 +42,13 @@ def keep_latest_taps(
     return table.read()
 
 
-def _newest_values(states: DataFrame) -> DataFrame:
-    """Combine partial states of visits, each field going to the latest event that set it."""
-    newest = [
-        aggregate
+def _newest_values() -> str:
+    """A query that combines partial states, each field going to the latest event that set it."""
+    newest = ", ".join(
+        f"max_by({field}, {field}_set_by) AS {field}, max({field}_set_by) AS {field}_set_by"
         for field in (*VISIT_FIELDS, "last_action")
-        for aggregate in (
-            F.max_by(field, f"{field}_set_by").alias(field),
-            F.max(f"{field}_set_by").alias(f"{field}_set_by"),
-        )
-    ]
-    return states.groupBy("visit_id").agg(*newest, F.max("last_event_at").alias("last_event_at"))
+    )
+    return f"SELECT visit_id, {newest}, max(last_event_at) last_event_at FROM {{rows}} GROUP BY 1"
 
 
 def keep_visit_states(
@@ -79,9 +75,9 @@ def keep_visit_states(
     )
 
     def merge(batch: DataFrame, progress: Progress) -> None:
-        table.merge(batch, ["visit_id"], _newest_values, progress)
+        table.merge(batch, ["visit_id"], _newest_values(), progress)
 
-    run_batches(partial_states, table, merge, reduce=_newest_values)
+    run_batches(partial_states, table, merge)
     return table.read().select("visit_id", *VISIT_FIELDS, "last_action", "last_event_at")
 
 
@@ -89,7 +85,7 @@ def keep_event_feed(
     spark: SparkSession, landing: str, target: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append visit changes, pushes and cancel taps to one feed that holds every event once."""
-    table = StoredTable(spark, target, order=["event_date"])
+    table = StoredTable(spark, target, partition_by="event_date")
     events, contacts, taps = (
         read_arrivals(spark, landing, name, files_per_batch)
         for name in ("visit_events", "contact_logs", "app_events")
@@ -106,7 +102,7 @@ def keep_event_feed(
     def append_unseen(batch: DataFrame, progress: Progress) -> None:
         if table.exists():
             # A repeat has the date of its original, so only these days of the feed are read.
-            batch = rows_without_keys(batch, on_days_of(batch, table.read(), "event_date"))
+            batch = rows_without_keys(batch, on_days_of(batch, table, "event_date"))
         table.append(batch, progress)
 
     run_batches(arrivals, table, append_unseen, reduce=lambda batch: batch.distinct())
@@ -116,8 +112,13 @@ def keep_event_feed(
 def keep_earned_bonuses(
     spark: SparkSession, landing: str, target: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Record once each bonus that was on offer when a helper accepted, whichever arrives first."""
-    earned, seen = StoredTable(spark, target), StoredTable(spark, f"{target}/seen")
+    """Record once each bonus that was on offer when a helper accepted, whichever arrives first.
+
+    Acceptances and offers wait for each other under the last day on which they can match, so a
+    batch reads back no further than its own earliest day.
+    """
+    earned = StoredTable(spark, target)
+    seen = StoredTable(spark, f"{target}/seen", partition_by="last_day")
     events = read_arrivals(spark, landing, "visit_events", files_per_batch)
     acceptances = read_changes(events.where(F.col("action") == ACCEPTED), "helper_id")
     offers = bonus_offers(read_arrivals(spark, landing, "visit_records", files_per_batch))
@@ -139,7 +140,10 @@ def keep_earned_bonuses(
         )
 
     def match(batch: DataFrame, progress: Progress) -> None:
-        stored = seen.read() if seen.exists() else batch.limit(0)
+        (earliest,) = batch.agg(F.min(day_of(F.coalesce("inserted_at", "offered_from")))).first()
+        stored = batch.limit(0)
+        if earliest and seen.exists():
+            stored = seen.read(lambda day: day is None or day >= earliest)
         known = rows_with_keys(stored, reusable(batch.select("visit_id").distinct()))
         fresh = reusable(rows_without_keys(batch, known.select("event_id", "bonus_id")))
         if not has_applied(earned, progress):
@@ -147,6 +151,9 @@ def keep_earned_bonuses(
             earned.append(new_matches(rows), progress)
         seen.append(fresh, progress)
 
-    arrivals = acceptances.unionByName(offers, allowMissingColumns=True)
+    arrivals = (
+        acceptances.unionByName(offers.where("offered_from <= offered_until"), True)
+        .withColumn("last_day", day_of(F.coalesce("inserted_at", "offered_until")))
+    )
     run_batches(arrivals, seen, match, reduce=lambda batch: batch.distinct())
     return earned.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.aggregates import is_true
@@ -13,6 +13,7 @@ from doorstep.operators.timeline import Timeline, previous
 from doorstep.plans.tracking.phase_summary import total_meters
 from doorstep.plans.tracking.tracks import step_meters
 from doorstep.scratch import reusable
+from doorstep.sinks.loads import upsert_latest
 from doorstep.sinks.stored_table import Progress, StoredTable
 from doorstep.streaming.runner import (
     FILES_PER_BATCH,
@@ -24,6 +25,35 @@ from doorstep.streaming.runner import (
 
 SESSION_GAP = timedelta(minutes=30)
 UPLOAD_ALLOWANCE = timedelta(hours=2)
+WINDOW_SECONDS = 300
+
+# Pieces that start within one gap's length share a session. Pooled first, even a flood of nodes
+# brings only 48 rows a day to its account's window.
+_JOIN_SESSIONS = f"""
+    WITH pooled AS (
+        SELECT account_id, min(session_start) AS first_at, max(session_end) AS last_at,
+            sum(node_count) AS nodes, sum(marker_nodes) AS markers
+        FROM {{rows}}
+        GROUP BY account_id,
+            (session_start - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {SESSION_GAP.seconds} SECONDS
+    ), marked AS (
+        SELECT *, first_at > INTERVAL {SESSION_GAP.seconds} SECONDS + max(last_at) OVER (
+            PARTITION BY account_id ORDER BY first_at
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS is_break
+        FROM pooled
+    ), numbered AS (
+        SELECT *, count_if(is_break) OVER (PARTITION BY account_id ORDER BY first_at) AS session
+        FROM marked
+    )
+    SELECT account_id, min(first_at) AS session_start, max(last_at) AS session_end,
+        sum(nodes) AS node_count, sum(markers) AS marker_nodes
+    FROM numbered GROUP BY account_id, session"""
+
+_ADD_UP_WINDOWS = """
+    SELECT visit_id, window_start, sum(node_count) AS node_count, sum(moving_nodes) AS moving_nodes,
+        sum(accuracy_sum) AS accuracy_sum, sum(accuracy_count) AS accuracy_count
+    FROM {rows} GROUP BY visit_id, window_start"""
 
 
 def _single_node_stretches(nodes: DataFrame) -> DataFrame:
@@ -40,17 +70,21 @@ def _single_node_stretches(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _join_stretches(stretches: DataFrame, keys: DataFrame) -> DataFrame:
-    """Join the stretches of track of each given key into one, adding the steps between them."""
+def _join_stretches(
+    stretches: DataFrame, keys: list[str], wanted: DataFrame | None = None
+) -> DataFrame:
+    """Join the stretches of each key, or each wanted key, adding the steps between them."""
     stretches = stretches.selectExpr("*", "first.inserted_at as first_at", "first.id as first_id")
-    track = Timeline(stretches, keys.columns, ["first_at", "first_id"])
+    track = Timeline(stretches, keys, ["first_at", "first_id"])
+    if wanted is not None:
+        stretches = track.join(stretches, wanted, "left_semi")
     seconds = seconds_between("before.inserted_at", "first.inserted_at")
     meters = step_meters("before.lon", "before.lat", "first.lon", "first.lat")
     longest, total = "max_seconds_between_nodes", "total_nodes_distance_meters"
     return (
-        track.scan(track.join(stretches, keys, "left_semi"), before=previous("last"))
+        track.scan(stretches, before=previous("last"))
         .withColumn("meters", meters)
-        .groupBy(*keys.columns)
+        .groupBy(*keys)
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
@@ -67,28 +101,31 @@ def keep_track_metrics(
 ) -> DataFrame:
     """Keep each visit's track metrics current, revising them when nodes arrive late.
 
-    A late node splits a step, so nodes are stored too. Each day of a visit has its own summary, and
-    a batch only redoes the days that it touches: a tracker that never stops is not read anew.
+    A late node splits a step, so nodes are stored too. The table has a row for each day of a visit,
+    and a batch only redoes those that it touches: a tracker that never stops is not read anew.
     """
-    metrics = StoredTable(spark, target)
-    nodes, days = StoredTable(spark, f"{target}/nodes"), StoredTable(spark, f"{target}/days")
+    days = StoredTable(spark, target)
+    nodes = StoredTable(spark, f"{target}/nodes", partition_by="day")
     arrivals = read_arrivals(spark, landing, "visit_path_nodes", files_per_batch).select(
         "visit_id", day_of("inserted_at").alias("day"), "inserted_at", "id", "lon", "lat", "type"
     )
 
-    def rebuild(table: StoredTable, parts: DataFrame, keys: DataFrame, progress: Progress) -> None:
-        keys = reusable(keys.distinct())
-        table.replace_keys(keys, _join_stretches(parts, keys), progress)
-
     def revise(batch: DataFrame, progress: Progress) -> None:
         if not has_applied(nodes, progress):
-            nodes.append(batch.sortWithinPartitions("day"), progress)
-        same_days = on_days_of(batch, nodes.read(), "day")
-        rebuild(days, _single_node_stretches(same_days), batch.select("visit_id", "day"), progress)
-        rebuild(metrics, days.read(), batch.select("visit_id"), progress)
+            nodes.append(batch, progress)
+        keys = ["visit_id", "day"]
+        same_days = _single_node_stretches(on_days_of(batch, nodes, "day"))
+        revised = _join_stretches(same_days, keys, reusable(batch.select(*keys).distinct()))
+        numbered = revised.withColumn("batch", F.lit(progress["batch"]).cast("long"))
+        upsert_latest(days, numbered, keys, "batch", progress)
+
+    run_batches(arrivals, days, revise)
+    return read_track_metrics(spark, target)
 
-    run_batches(arrivals, metrics, revise)
-    return metrics.read().select(
+
+def read_track_metrics(spark: SparkSession, target: str) -> DataFrame:
+    """The table that ``keep_track_metrics`` keeps, with the days of each visit added up."""
+    return _join_stretches(StoredTable(spark, target).read(), ["visit_id"]).select(
         "visit_id",
         "nodes_count",
         F.col("first.inserted_at").alias("first_node_at"),
@@ -99,29 +136,6 @@ def keep_track_metrics(
     )
 
 
-def _pool_sessions(pieces: DataFrame, group: Column) -> DataFrame:
-    pooled = pieces.withColumn("group", group).groupBy("account_id", "group")
-    return pooled.agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("node_count").alias("node_count"),
-        F.sum("marker_nodes").alias("marker_nodes"),
-    ).drop("group")
-
-
-def _pool_by_slot(pieces: DataFrame) -> DataFrame:
-    """Nodes in one half hour share a session, so even a flood of them shrinks to 48 rows a day."""
-    slot = F.floor(epoch_seconds("session_start") / SESSION_GAP.total_seconds())
-    return _pool_sessions(pieces, slot)
-
-
-def _join_sessions(pieces: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("account_id").orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("is_break", F.col("session_start") > reached + SESSION_GAP)
-    return _pool_sessions(marked, F.count_if("is_break").over(in_order))
-
-
 def keep_tracking_sessions(
     spark: SparkSession, landing: str, target: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -137,25 +151,15 @@ def keep_tracking_sessions(
             "account_id",
             F.col("inserted_at").alias("session_start"),
             F.col("inserted_at").alias("session_end"),
-            F.lit(1).alias("node_count"),
-            F.isnotnull("type").cast("int").alias("marker_nodes"),
+            F.lit(1).cast("long").alias("node_count"),
+            F.isnotnull("type").cast("long").alias("marker_nodes"),
         )
     )
 
     def merge(batch: DataFrame, progress: Progress) -> None:
-        spans = batch.groupBy(F.col("account_id").alias("account")).agg(
-            (F.min("session_start") - SESSION_GAP).alias("earliest"),
-            (F.max("session_end") + SESSION_GAP).alias("latest"),
-        )
-        in_reach = F.expr(
-            "account_id = account and session_end >= earliest and session_start <= latest"
-        )
-        stored = table.read() if table.exists() else batch.limit(0)
-        nearby = reusable(stored.join(spans, in_reach, "left_semi"))
-        keys = nearby.select("account_id", "session_start")
-        table.replace_keys(keys, _join_sessions(nearby.unionByName(batch)), progress)
+        table.merge(batch, ["account_id"], _JOIN_SESSIONS, progress)
 
-    run_batches(pieces, table, merge, reduce=_pool_by_slot)
+    run_batches(pieces, table, merge)
     return table.read()
 
 
@@ -168,28 +172,24 @@ def keep_track_windows(
 ) -> DataFrame:
     """Count each visit's nodes per five minutes, setting aside those uploaded too late to matter.
 
-    Files must land in upload order. A node that is on time is then never more than the allowance
-    behind the newest one seen, so the watermark frees old windows without dropping a node.
+    Each batch adds its own counts to the table, so files may land in any order, however late.
     """
     table = StoredTable(spark, target)
     nodes = read_arrivals(spark, landing, "visit_path_nodes", files_per_batch)
-    recorded = F.col("inserted_at")
-    on_time = F.col("updated_at").between(recorded, recorded + UPLOAD_ALLOWANCE)
-    windows = (
-        nodes.where(on_time)
-        .withColumn("instant", F.timestamp_seconds(epoch_seconds(recorded)))
-        .withWatermark("instant", f"{UPLOAD_ALLOWANCE.total_seconds():.0f} seconds")
-        .groupBy("visit_id", F.window("instant", "5 minutes").alias("window_start"))
-        .agg(
-            F.count("*").alias("node_count"),
-            F.count_if("is_moving").alias("moving_nodes"),
-            F.avg("accuracy").alias("mean_accuracy"),
-        )
-        .withColumn("window_start", without_zone("window_start.start"))
+    recorded, second = F.col("inserted_at"), epoch_seconds("inserted_at")
+    on_time = is_true(F.col("updated_at").between(recorded, recorded + UPLOAD_ALLOWANCE))
+    window_start = without_zone(F.timestamp_seconds(second - F.pmod(second, WINDOW_SECONDS)))
+    counts = nodes.where(on_time).select(
+        "visit_id",
+        window_start.alias("window_start"),
+        F.lit(1).cast("long").alias("node_count"),
+        is_true("is_moving").cast("long").alias("moving_nodes"),
+        F.col("accuracy").alias("accuracy_sum"),
+        F.isnotnull("accuracy").cast("long").alias("accuracy_count"),
     )
 
-    def update(batch: DataFrame, progress: Progress) -> None:
-        table.replace_keys(batch.select("visit_id", "window_start"), batch, progress)
+    def add_up(batch: DataFrame, progress: Progress) -> None:
+        table.merge(batch, ["visit_id", "window_start"], _ADD_UP_WINDOWS, progress)
 
     setting_aside = (
         nodes.where(~on_time)
@@ -197,10 +197,10 @@ def keep_track_windows(
         .start(off_time_folder, "parquet", checkpointLocation=f"{table.path}/off_time_checkpoint")
     )
     try:
-        counting = run_batches(windows, table, update, output_mode="update")
+        run_batches(counts, table, add_up)
     finally:
         setting_aside.awaitTermination()
-    operators = [state for batch in counting.recentProgress for state in batch.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in operators):
-        raise RuntimeError(f"files landed out of upload order, so {target} must be rebuilt")
-    return table.read()
+    mean_accuracy = F.try_divide("accuracy_sum", "accuracy_count").alias("mean_accuracy")
+    return table.read().select(
+        "visit_id", "window_start", "node_count", "moving_nodes", mean_accuracy
+    )

@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.scratch import materialize, short_lived_scratch
 from doorstep.sinks.stored_table import Progress, StoredTable
@@ -25,10 +23,10 @@ def has_applied(table: StoredTable, progress: Progress) -> bool:
     return table.exists() and table.progress()["batch"] >= progress["batch"]
 
 
-def on_days_of(batch: DataFrame, stored: DataFrame, day: str) -> DataFrame:
-    """Stored rows that are undated or of a batch's days. Literal days let the scan skip files."""
-    days = batch.agg(F.collect_set(day)).first()[0]
-    return stored.where(F.col(day).isin(days) | F.isnull(day))
+def on_days_of(batch: DataFrame, table: StoredTable, day: str) -> DataFrame:
+    """The partitions of a table for the days that occur in a batch, a null day included."""
+    days = {value for (value,) in batch.select(day).distinct().collect()}
+    return table.read(days.__contains__)
 
 
 def run_batches(
@@ -37,8 +35,7 @@ def run_batches(
     apply: Callable[[DataFrame, Progress], None],
     *,
     reduce: Callable[[DataFrame], DataFrame] | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
+) -> None:
     """Pass each waiting batch through ``reduce`` and on to ``apply``, then stop.
 
     ``apply`` must end by changing ``table`` with the progress that it is given. Spark may deliver a
@@ -48,15 +45,12 @@ def run_batches(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         progress = {"batch": batch_id}
-        with short_lived_scratch():
-            # Even a repeated batch is read, because that is when a stateful stream saves its state.
-            rows = materialize(reduce(batch) if reduce else batch, table.spark)
-            if not has_applied(table, progress):
-                apply(rows, progress)
+        if not has_applied(table, progress):
+            with short_lived_scratch():
+                apply(materialize(reduce(batch) if reduce else batch, table.spark), progress)
 
     query = (
         stream.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{table.path}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -65,4 +59,3 @@ def run_batches(
     if not table.exists():
         # Nothing has arrived yet. An empty batch gives readers an empty table.
         apply_once(table.spark.createDataFrame([], stream.schema), -1)
-    return query

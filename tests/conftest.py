@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from doorstep.scratch import SLICE_ROWS_SETTING
 from doorstep.session import build_session, setting
+from doorstep.sinks.publishing import create_schema
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -26,6 +29,14 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture
+def schema(spark, tmp_path_factory):
+    """A new schema in the catalog."""
+    name = f"test_{uuid.uuid4().hex}"
+    create_schema(spark, name, str(tmp_path_factory.mktemp("schema")))
+    return name
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Treat every table as large, and any key with more than a few rows as hot."""

@@ -1,3 +1,4 @@
+from datetime import date
 from itertools import permutations
 from pathlib import Path
 
@@ -5,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep import files
-from doorstep.scratch import materialize, scratch_path, short_lived_scratch
+from doorstep.scratch import materialize, materialize_steps, scratch_path, short_lived_scratch
+from doorstep.session import setting
 from doorstep.sinks.loads import upsert_latest
 from doorstep.sinks.stored_table import StoredTable
 
@@ -68,20 +70,22 @@ def test_a_version_is_never_overwritten(spark, tmp_path):
     assert files.read_text(spark, path) == "first"
 
 
-def test_upserts_do_not_depend_on_order_or_repetition(spark, tmp_path, either_slicing):
+@pytest.mark.parametrize("order", [[], ["version"]])
+def test_upserts_do_not_depend_on_order_or_repetition(spark, tmp_path, either_slicing, order):
     batches = [
         [("a", 1, "old"), ("b", None, "only"), (None, 1, "x"), ("tie", 1, None)],
         [("a", 2, None), ("a", None, "undated"), (None, 2, "y"), ("tie", 1, "z")],
     ]
     for number, (first, second) in enumerate(permutations(batches)):
-        table = StoredTable(spark, str(tmp_path / str(number)))
+        table = StoredTable(spark, str(tmp_path / str(number)), order)
         for batch in (first, second, first):
             upsert(table, batch)
         winners = [("a", 2, None), ("b", None, "only"), ("tie", 1, "z"), (None, 2, "y")]
         assert contents(table) == winners
 
 
-def test_a_large_table_rewrites_only_the_files_that_hold_changed_keys(table, tiny_slices):
+def test_an_ordered_table_rewrites_only_the_files_that_hold_changed_keys(table, tiny_slices):
+    table = StoredTable(table.spark, table.path, order=["version"])
     upsert(table, [("settled", 1, "x")])
     settled = set(table.read().inputFiles())
     upsert(table, [("live", 1, "x"), ("beside", 1, "x")])
@@ -92,6 +96,75 @@ def test_a_large_table_rewrites_only_the_files_that_hold_changed_keys(table, tin
     assert contents(table) == [("beside", 1, "x"), ("live", 2, "y"), ("settled", 1, "x")]
 
 
+def test_small_merges_leave_a_backfill_untouched_and_are_compacted(spark, table):
+    backfill = spark.range(100_000).selectExpr(
+        "string(id) key", "0 version", "md5(string(id)) value"
+    )
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        upsert_latest(table, backfill, ["key"], "version")
+    backfilled = set(table.read().inputFiles())
+    for version in range(1, 11):
+        upsert(table, [(str(key), version, "new") for key in range(version, 100_000, 1000)] * 2)
+
+    current = StoredTable(spark, table.path).read()
+    assert len(backfilled) == 8 and backfilled < set(current.inputFiles())
+    assert len(current.inputFiles()) <= len(backfilled) + 4
+    counts = dict(current.groupBy("version").count().collect())
+    assert counts == {0: 99_000} | dict.fromkeys(range(1, 11), 100)
+
+
+def test_a_dated_table_reads_only_the_days_asked_for(spark, table, capsys):
+    table = StoredTable(spark, table.path, partition_by="day")
+    days = [date(2022, 3, 1), date(2022, 3, 2), None]
+    for batch in (1, 2):
+        table.append(spark.createDataFrame([(day, batch) for day in days], "day date, batch int"))
+    for day in days:
+        chosen = table.read({day}.__contains__)
+        assert len(chosen.inputFiles()) == 2 and set(chosen.collect()) == {(day, 1), (day, 2)}
+    table.read().where("day = '2022-03-02'").explain()
+    assert "PartitionFilters: [isnotnull(stored_day" in capsys.readouterr().out
+
+
+def test_a_published_table_can_be_read_by_name_in_every_state(spark, table, schema):
+    def published(table):
+        table.publish(f"{schema}.values")
+        return sorted(spark.newSession().table(f"{schema}.values").collect())
+
+    upsert(table, [("a", 1, "x"), ("b", 1, "x")])
+    assert published(table) == [("a", 1, "x"), ("b", 1, "x")]
+    upsert(table, [("a", 2, "y")])
+    assert published(table) == [("a", 2, "y"), ("b", 1, "x")]
+    for rows in (spark.range(1), spark.range(2), spark.sql("SELECT 'other' AS shape")):
+        table.replace(rows)
+        assert published(table) == rows.collect()
+
+    dated = StoredTable(spark, f"{table.path}-dated", partition_by="day")
+    for count in (2, 1, 0):
+        rows = spark.range(count).selectExpr("date_from_unix_date(id) AS day", "id")
+        dated.replace(rows)
+        assert published(dated) == rows.collect()
+
+
+def test_a_managed_table_is_never_replaced(spark, table, schema):
+    spark.range(3).write.saveAsTable(f"{schema}.theirs")
+    table.replace(spark.range(1))
+    with pytest.raises(FileExistsError, match="managed"):
+        table.publish(f"{schema}.theirs")
+    assert spark.table(f"{schema}.theirs").count() == 3
+
+
+def test_steps_leave_only_their_outcome(spark):
+    written = []
+
+    def steps():
+        step = materialize(spark.range(3))
+        written.extend(step.inputFiles())
+        return step.agg(F.sum("id"))
+
+    assert materialize_steps(spark, steps).collect() == [(3,)]
+    assert written and not any(files.exists(spark, path) for path in written)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -76,9 +76,10 @@ def count_windows(spark, folder):
     return nodes.keep_track_windows(spark, *paths, files_per_batch=1)
 
 
-def test_every_node_is_counted_in_a_window_or_set_aside(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("direction", [1, -1], ids=["in upload order", "in reverse"])
+def test_every_node_is_counted_or_set_aside(spark, awkward_dir, tmp_path, monkeypatch, direction):
     rows = sorted(read_rows(awkward_dir, "visit_path_nodes"), key=lambda node: node["updated_at"])
-    land(tmp_path, "visit_path_nodes", rows, [0, 1, 2])
+    land(tmp_path, "visit_path_nodes", rows[::direction], [0, 1, 2])
     stop_after_first_commit(monkeypatch, partial(count_windows, spark, tmp_path))
     windows = count_windows(spark, tmp_path)
 
@@ -89,11 +90,16 @@ def test_every_node_is_counted_in_a_window_or_set_aside(spark, awkward_dir, tmp_
     assert sorted(row.id for row in set_aside) == sorted(off_time)
 
 
-def test_files_out_of_upload_order_are_reported(spark, awkward_dir, tmp_path):
-    rows = sorted(read_rows(awkward_dir, "visit_path_nodes"), key=lambda node: node["updated_at"])
-    land(tmp_path, "visit_path_nodes", rows[::-1], [0, 1, 2])
-    with pytest.raises(RuntimeError, match="out of upload order"):
-        count_windows(spark, tmp_path)
+def test_a_batch_of_nodes_reads_no_other_day(spark, tmp_path):
+    rows = [{"id": n, "visit_id": "v", "inserted_at": datetime(2022, 3, 1 + n)} for n in range(3)]
+    run = partial(nodes.keep_track_metrics, spark, str(tmp_path), str(tmp_path / "target"))
+    land(tmp_path, "visit_path_nodes", rows, [0, 1])
+    run()
+    stored = list((tmp_path / "target" / "nodes").rglob("*.parquet"))
+    for path in stored:
+        path.write_bytes(b"spoiled by the test, so that reading it would fail")
+    land(tmp_path, "visit_path_nodes", rows, [2])
+    assert stored and run().select("nodes_count", "max_seconds_between_nodes").first() == (3, 86400)
 
 
 def test_a_late_node_joins_two_sessions(spark, tmp_path):
