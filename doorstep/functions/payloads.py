@@ -39,11 +39,6 @@ def json_object(text: ColumnOrName, *path: str) -> Column:
     return let(F.from_json(sealed, f"array<{schema}>", _STRICT_JSON), first_if_sealed)
 
 
-def json_elements(text: ColumnOrName) -> Column:
-    """The elements of a JSON array, each as text; null unless it is a valid array."""
-    return F.from_json(as_column(text), "array<string>", _STRICT_JSON)
-
-
 def json_text(text: ColumnOrName, *path: str) -> Column:
     """The text at a path of keys; null if it is absent or the document is invalid."""
     return json_object(text, *path[:-1])[path[-1]]

@@ -25,7 +25,9 @@ def _profiled_columns(name: str, table: DataFrame) -> DataFrame:
     return table.select(F.lit(name).alias("table_name"), *values)
 
 
-def profile_coordinate_tables(spark: SparkSession, location: str, output: str) -> DataFrame:
+def profile_coordinate_tables(
+    spark: SparkSession, location: str, output: str, replace: bool = False
+) -> DataFrame:
     """Report the located rows of every table with a coordinate-like column, and write it as CSV.
 
     ``location`` is a catalog database or a folder of Parquet tables. All are read in one job.
@@ -48,5 +50,5 @@ def profile_coordinate_tables(spark: SparkSession, location: str, output: str) -
             F.avg("longitude").alias("avg_longitude"),
         )
     )
-    write_csv(report.orderBy("table_name"), output)
+    write_csv(report.orderBy("table_name"), output, "replace" if replace else "error")
     return report

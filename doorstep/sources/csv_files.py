@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-import csv
+import uuid
+from fnmatch import fnmatch
 from functools import reduce
-from urllib.parse import unquote
+from itertools import chain, count
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from doorstep import files
+from doorstep.functions import quoted
+from doorstep.sources.file_scanners import csv_header
+from doorstep.task_files import deal_files
 
 # RFC 4180 with a header. Spark's defaults would trim spaces and give backslashes a meaning.
 _FORMAT = {
@@ -21,22 +26,52 @@ _FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_WRITTEN_FILE = "part-*-c[0-9][0-9][0-9].csv"
+_QUOTED_FIELD = r'(?<![^,\r\n])(?:"[^"]*+")++'
 
 
-def write_csv(rows: DataFrame, folder: str, *, append: bool = False) -> None:
-    """Write CSV files with headers into a new folder, or add them to an existing one."""
-    rows.write.options(**_FORMAT).csv(folder, mode="append" if append else "errorifexists")
+def write_csv(
+    rows: DataFrame, folder: str, mode: Literal["error", "append", "replace"] = "error"
+) -> None:
+    """Write CSV files with headers into a new folder, or beside or in place of earlier ones.
+
+    Replacing deletes nothing. Once the new files are complete, those that Spark wrote before move
+    to ``_replaced/``, which readers skip. Any other file stays where it is.
+    """
+    if len(rows.columns) == 1:
+        # A lone null would be a blank line, which is no record. An empty text is written in quotes.
+        rows = rows.select(F.col(quoted(rows.columns[0])).cast("string")).fillna("")
+    writer, spark = rows.write.options(**_FORMAT), rows.sparkSession
+    if mode != "replace":
+        writer.csv(folder, mode=mode)
+        return
+
+    drafts = files.OwnFolder(spark, folder, prefix="_draft")
+    writer.csv(f"{drafts.path}/new")
+    archive = f"{folder}/_replaced/{uuid.uuid4().hex}"
+    for source, target in ((folder, archive), (f"{drafts.path}/new", folder)):
+        for name in files.list_names(spark, source):
+            if fnmatch(name, _WRITTEN_FILE):
+                files.move(spark, f"{source}/{name}", target)
+    drafts.remove()
+
+
+def read_csv_output(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """What ``write_csv`` wrote, under the schema of its rows. Empty texts come back as nulls."""
+    reader = spark.read.options(**_FORMAT, multiLine=True, pathGlobFilter=_WRITTEN_FILE)
+    return reader.schema(schema).csv(files.without_wildcards(folder))
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of a folder's ``*.csv`` files, with columns matched by header name.
+    """All rows of a folder's ``*.csv`` files, with columns matched by header name in any case.
 
-    Values stay text. Empty values, and columns that a row's file lacks, are null. Files that share
-    a header are scanned together, so the plan grows with the layouts and not with the files.
+    Values stay text. Empty values, and columns that a row or its file lacks, are null. A row with
+    more fields than its header fails the read. Files that share a header are scanned together, so
+    the plan grows with the layouts and not with the files.
     """
     layouts = [
-        _read(spark, _column_names(header), [files.without_wildcards(unquote(uri)) for uri in uris])
-        for header, uris in _files_by_header(spark, folder)
+        _read_layout(spark, _column_names(header), paths)
+        for header, paths in _files_by_header(spark, folder)
     ]
     if not layouts:
         raise FileNotFoundError(f"no *.csv file with a header in {folder}")
@@ -44,40 +79,44 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combine_csv_files(
-    spark: SparkSession, folder: str, output: str, drop_repeats: bool = False
+    spark: SparkSession, folder: str, output: str, drop_repeats: bool = False, replace: bool = False
 ) -> DataFrame:
     """Combine the CSV files of a folder into one CSV output that has all their columns."""
     rows = read_csv_folder(spark, folder)
-    write_csv(rows.distinct() if drop_repeats else rows, output)
-    return _read(spark, rows.columns, [output])
-
-
-def _read(spark: SparkSession, columns: list[str], paths: list[str]) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    return spark.read.options(**_FORMAT, multiLine=True).schema(schema).csv(paths)
-
-
-def _files_by_header(spark: SparkSession, folder: str) -> list[tuple[str, list[str]]]:
-    """Each distinct first line with the files that have it. Executors do the reading."""
-    lines = spark.read.text(folder, pathGlobFilter="*.csv")
-    return (
-        lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line").alias("header"))
-        .groupBy("header")
-        .agg(F.sort_array(F.collect_list("file_path")).alias("uris"))
-        .orderBy("header")
-        .collect()
+    write_csv(rows.distinct() if drop_repeats else rows, output, "replace" if replace else "error")
+    return read_csv_output(spark, output, rows.schema)
+
+
+def _read_layout(spark: SparkSession, columns: list[str], paths: list[str]) -> DataFrame:
+    # Spark would drop surplus fields. It does report the text of any row of an unexpected length.
+    misfit = f"misfit_{uuid.uuid4().hex}"
+    schema = StructType([StructField(name, StringType()) for name in (*columns, misfit)])
+    reader = spark.read.options(**_FORMAT, multiLine=True, columnNameOfCorruptRecord=misfit)
+    rows = reader.schema(schema).csv([files.without_wildcards(path) for path in paths])
+
+    commas = F.regexp_count(F.regexp_replace(misfit, _QUOTED_FIELD, ""), F.lit(","))
+    complaint = F.format_string(
+        "the row of %s that begins with '%s' has more fields than the header",
+        "_metadata.file_path",
+        quoted(columns[0]),
     )
+    fits = F.when(commas >= len(columns), F.raise_error(complaint)).otherwise(True)
+    return rows.where(fits).drop(misfit)
+
+
+def _files_by_header(spark: SparkSession, folder: str) -> list[tuple[list[str], list[str]]]:
+    """Each distinct header with the files that have it. Executors read only first records."""
+    header = F.udf(csv_header, "array<string>", useArrow=False)("path").alias("header")
+    layouts = deal_files(spark, folder, "*.csv").groupBy(header).agg(F.collect_list("path"))
+    return sorted((header, sorted(paths)) for header, paths in layouts.collect() if header)
 
 
-def _column_names(header: str) -> list[str]:
+def _column_names(header: list[str]) -> list[str]:
     """A header's names, with blank ones named by position and repeated ones numbered."""
-    try:
-        names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")], strict=True))
-    except csv.Error as error:
-        raise ValueError(f"a CSV header must be one well-formed line: {header!r}") from error
-    names = [name or f"unnamed_{index}" for index, name in enumerate(names)]
-    repeats = [names[:index].count(name) for index, name in enumerate(names)]
-    return [f"{name}.{repeat}" if repeat else name for name, repeat in zip(names, repeats)]
+    names: dict[str, str] = {}
+    for index, given in enumerate(header):
+        stem = given or f"unnamed_{index}"
+        choices = chain([stem], (f"{stem}.{repeat}" for repeat in count(1)))
+        name = next(choice for choice in choices if choice.lower() not in names)
+        names[name.lower()] = name
+    return list(names.values())

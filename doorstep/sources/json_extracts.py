@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import chain, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from doorstep.functions.payloads import convert, json_elements
+from doorstep.functions.payloads import convert
 from doorstep.functions.times import timestamp
-from doorstep.scratch import materialize
+from doorstep.scratch import materialize, release
 from doorstep.sinks.loads import stamp
 from doorstep.sinks.stored_table import StoredTable
+from doorstep.sources.file_scanners import json_array_elements
+from doorstep.task_files import deal_files
+
+_ELEMENTS_PER_BATCH = 1000
 
 # The kinds of JSON value that each family of Spark types accepts. Other types are read from text.
 _ACCEPTED_KINDS = {
@@ -30,19 +37,22 @@ def read_json_extract(spark: SparkSession, folder: str, schema: str) -> DataFram
 
     ``problems`` names the fields whose values are not of their declared type; missing keys and
     JSON nulls are fine. Elements are judged one by one, whereas Spark's JSON reader would mark a
-    whole array as corrupt. A file that is no JSON array gives a single row with its whole text.
-    An array cannot be split, so files are read in parallel but each must fit into a task's memory.
+    whole array as corrupt. A file that is no JSON array gives a single row without text. Files are
+    read in parallel, and each as a stream, so they may be of any size.
     """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            texts = json_array_elements(path)
+            while some := list(islice(texts, _ELEMENTS_PER_BATCH)):
+                yield pa.record_batch(
+                    {"file": [path] * len(some), "text": pa.array(some, "string")}
+                )
+
     fields = T.StructType.fromDDL(schema).fields
     elements = (
-        spark.read.text(folder, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file"), "value")
-        .withColumn("elements", json_elements("value"))
-        .select(
-            "file",
-            F.col("elements").isNull().alias("unreadable"),
-            F.explode(F.coalesce("elements", F.array("value"))).alias("text"),
-        )
+        deal_files(spark, folder)
+        .mapInArrow(split, "file string, text string")
         .withColumn("entries", F.try_parse_json("text").try_cast("map<string,variant>"))
         .withColumn("record", F.struct(*[_typed(each).alias(each.name) for each in fields]))
     )
@@ -53,7 +63,7 @@ def read_json_extract(spark: SparkSession, folder: str, schema: str) -> DataFram
         return F.when(given & F.col("record")[name].isNull(), name)
 
     problems = (
-        F.when(F.col("unreadable"), F.array(F.lit("not a JSON array")))
+        F.when(F.isnull("text"), F.array(F.lit("not a JSON array")))
         .when(F.col("entries").isNull(), F.array(F.lit("not a JSON object")))
         .otherwise(F.array_compact(F.array(*[mistyped(each.name) for each in fields])))
     )
@@ -72,16 +82,21 @@ def ingest_json_extract(
     """Load a JSON extract into a table, setting aside the objects that break its schema.
 
     Rows are stamped and get upper-case names. They are appended to the table, or replace it; it is
-    created if missing. Every object ends up either in the table or in the quarantine folder.
+    created if missing. The quarantine is a stored table that follows the same rule, so every object
+    that was read is in exactly one of the two. Retrying a run that failed repeats no reject.
     """
     elements = materialize(read_json_extract(spark, folder, schema))
     is_valid = F.size("problems") == 0
     rejected = elements.where(~is_valid).drop("record").withColumn("run_time", timestamp(run_time))
-    rejected.write.json(quarantine, mode="append")
+    loaded = stamp(elements.where(is_valid).select("record.*"), run_time)
 
-    table = StoredTable(spark, target)
+    table, rejects = StoredTable(spark, target), StoredTable(spark, quarantine)
+    # The table records which state of the quarantine belongs to it. Any later one is a failed
+    # run's.
+    rejects.append(rejected, to_version=0 if replace else table.progress().get(quarantine, 0))
     store = table.replace if replace else table.append
-    store(stamp(elements.where(is_valid).select("record.*"), run_time))
+    store(loaded, {quarantine: rejects.version()})
+    release(elements)
     return table.read()
 
 

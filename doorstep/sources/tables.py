@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -66,6 +67,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_relation(spark: SparkSession, data_dir: str, name: str) -> str:
+    """SQL by which a view reads a table's files, from any session and working folder."""
+    return files.parquet_relation(files.qualified(spark, table_path(data_dir, name)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table under its declared schema, which saves Spark from inferring one."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -88,10 +94,22 @@ def check_schema(spark: SparkSession, data_dir: str, name: str, needed: Collecti
         raise SchemaError(f"table {name}: " + "; ".join(problems))
 
 
-def query_sources(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
-    """Run a Spark SQL query in which the source tables go by their names."""
+def query_sources(
+    spark: SparkSession, data_dir: str, sql: str, values: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Run a Spark SQL query in which the source tables go by their names.
+
+    A placeholder such as ``:cutoff`` stands for its entry in ``values``, which is never read as
+    SQL.
+    """
     for entry in files.list_names(spark, data_dir):
         name = entry.removesuffix(".parquet")
         if name in SCHEMAS:
             read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return spark.sql(sql)
+    try:
+        return spark.sql(sql, args=dict(values or {}))
+    except AnalysisException as error:
+        if error.getCondition() != "UNBOUND_SQL_PARAMETER":
+            raise
+        name = error.getMessageParameters()["name"]
+        raise ValueError(f"the placeholder :{name} has no value") from error

@@ -1,8 +1,12 @@
 import json
+import tracemalloc
 from datetime import datetime
 
 import pytest
 
+from doorstep import files
+from doorstep.sinks.stored_table import StoredTable
+from doorstep.sources import file_scanners
 from doorstep.sources.csv_files import combine_csv_files, read_csv_folder, write_csv
 from doorstep.sources.json_extracts import ingest_json_extract
 from tests.support import assert_same_rows
@@ -43,13 +47,50 @@ def test_blank_and_repeated_header_names_keep_their_columns(spark, tmp_path):
     assert rows.collect() == [("0", "Ann", "Lee"), ("1", "Bo", None)]
 
 
+def test_header_names_may_differ_only_in_case_or_span_lines(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('id,ID,id.1,"two\nlines"\n1,2,3,4\n')
+    rows = read_csv_folder(spark, str(tmp_path))
+    assert rows.first().asDict() == {"id": "1", "ID.1": "2", "id.1.1": "3", "two\nlines": "4"}
+
+
+def test_an_empty_value_in_a_single_column_stays_a_row(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('name\na\n""\n" "\nb\n')
+    combined = combine_csv_files(spark, str(tmp_path), str(tmp_path / "_all"))
+    assert combined.collect() == [("a",), (None,), (" ",), ("b",)]
+
+
+@pytest.mark.parametrize(
+    "row", ["1,a,EXTRA", '1,"a,b",,EXTRA', f'1,"{"x" * 50_000}",EXTRA'], ids=len
+)
+def test_a_field_beyond_the_header_is_an_error(spark, tmp_path, row):
+    (tmp_path / "export.csv").write_text('id,n\n"short, but ""with"", commas"\n')
+    assert read_csv_folder(spark, str(tmp_path)).count() == 1
+    (tmp_path / "export.csv").write_text(f"id,n\n0,fine\n{row}\n")
+    with pytest.raises(Exception, match="export.csv that begins with '1' has more fields"):
+        read_csv_folder(spark, str(tmp_path)).count()
+
+
+def test_a_csv_output_is_replaced_on_request_and_nothing_is_deleted(spark, tmp_path):
+    source, output = tmp_path / "export.csv", tmp_path / "_all"
+    source.write_text("id\n1\n")
+    combine_csv_files(spark, str(tmp_path), str(output))
+    (output / "notes.csv").write_text("someone else's")
+    source.write_text("name\nAnn\n")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        combine_csv_files(spark, str(tmp_path), str(output))
+    replaced = combine_csv_files(spark, str(tmp_path), str(output), replace=True)
+    assert replaced.collect() == [("Ann",)]
+    assert {path.read_text() for path in output.glob("*.csv")} == {"name\nAnn\n", "someone else's"}
+    assert [path.read_text() for path in output.glob("_replaced/*/*.csv")] == ["id\n1\n"]
+
+
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("id\n")
     with pytest.raises(FileNotFoundError):
         read_csv_folder(spark, str(tmp_path))
 
 
-def test_json_objects_are_loaded_or_set_aside_one_by_one(spark, tmp_path):
+def test_json_objects_are_loaded_or_set_aside_one_by_one(spark, tmp_path, monkeypatch):
     good = [
         {"id": " é ", "at": "2022-03-13T02:30:00.000001Z", "miles": 0.1, "done": True, "extra": 1},
         {"id": "", "at": None, "miles": 3, "stops": 2},
@@ -74,8 +115,42 @@ def test_json_objects_are_loaded_or_set_aside_one_by_one(spark, tmp_path):
         ("", None, 3.0, None, 2, RUN_TIME),
         (None, None, 1e-300, None, None, RUN_TIME),
     ]
-    problems = sorted(row.problems[0] for row in spark.read.json(quarantine).collect())
+    rejects = StoredTable(spark, quarantine)
+    problems = sorted(row.problems[0] for row in rejects.read().collect())
     misshapen = ["not a JSON array", "not a JSON object", "not a JSON object"]
     assert problems == ["at", "done", "id", "miles", *misshapen, "stops"]
-    assert load().count() == 6
-    assert load(replace=True).count() == 3
+
+    def fail_on_the_table(spark, path, text, publish=files.publish_text):
+        if path.startswith(target):
+            raise OSError("stopped by the test")
+        publish(spark, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(files, "publish_text", fail_on_the_table)
+        load()
+    assert (load().count(), rejects.read().count()) == (6, 16)
+    assert (load(replace=True).count(), rejects.read().count()) == (3, 8)
+
+
+@pytest.mark.parametrize("characters", [1, 7, 1000])
+def test_an_array_is_split_alike_wherever_reads_end(tmp_path, monkeypatch, characters):
+    def split(text):
+        (tmp_path / "array.json").write_text(text)
+        return list(file_scanners.json_array_elements(f"file:{tmp_path}/array.json"))
+
+    monkeypatch.setattr(file_scanners, "_READ_CHARACTERS", characters)
+    elements = ["1" * 40 + ".5e-3", "null", '"é\\"], ' + "x" * 50 + '\\u00e9"', '{"a": [{}, []]}']
+    assert split(f" [\n{' , '.join(elements)}]\n") == elements
+    assert split("[ ]") == []
+    # Broken arrays, made up for the test.
+    for text in ["{}", "[1", "[1,]", "[,1]", "[1 2]", "[1] 2", '["open]', " "]:
+        assert split(text) == [None]
+
+
+def test_a_large_array_is_never_held_whole(tmp_path):
+    (tmp_path / "large.json").write_text(json.dumps([{"note": "x" * 1000}] * 20_000))
+    tracemalloc.start()
+    count = sum(1 for _ in file_scanners.json_array_elements(f"file:{tmp_path}/large.json"))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 20_000 and peak_bytes < 1_000_000
