@@ -1,10 +1,14 @@
-"""Filtering one frame by the rows of another, with nulls equal to each other."""
+"""Joins in which nulls are equal to each other, and a join that spreads popular keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorstep.session import shuffle_partitions
+
+_SALTS_PER_TASK = 8
+
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all of its columns."""
@@ -16,6 +20,17 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter(rows, keys, "left_anti")
 
 
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Inner join that spreads the rows of a key over all tasks, by the hash of another column.
+
+    A key is looked up once for each salt that asks for it, so only popular ones are copied widely.
+    """
+    salt = F.pmod(F.hash(spread_by), _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(per_key, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def _filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     theirs = {name: f"_key_{name}" for name in keys.columns}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]

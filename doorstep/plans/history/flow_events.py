@@ -55,11 +55,11 @@ def visit_history(
     log = event_log.all_events(events, contacts, app_events, tap_names)
     log = log.withColumn("untimed", F.isnull("inserted_at"))
     history = Timeline(log, ["visit_id"], ["untimed", "inserted_at", "event_id", *_TIE_BREAKS])
+    recent = history.join(log, event_log.visits_booked_after(visits, booked_after), "left_semi")
     rows = history.distinct(
-        extract_fields(log, CHANGE_FIELDS),
+        extract_fields(recent, CHANGE_FIELDS),
         enrich=lambda changes: flows.with_account_roles(changes, accounts, lookups),
     )
-    rows = history.join(rows, event_log.visits_booked_after(visits, booked_after))
 
     rows = history.scan(
         rows,

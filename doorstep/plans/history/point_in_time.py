@@ -27,8 +27,14 @@ def with_vehicle(
         "valid_from",
         F.coalesce("valid_to", timestamp(run_time)).alias("valid_to"),
     )
-    matched = interval_join(events, versions, [helper], "inserted_at", "valid_from", "valid_to")
-    return matched.fillna("none", ["vehicle_at_event"])
+    # Events without a helper match nothing. A second key keeps them from meeting in one task.
+    events, versions = (
+        rows.withColumn("_spread", F.when(F.isnull(helper), F.hash(time)).otherwise(0))
+        for rows, time in ((events, "inserted_at"), (versions, "valid_from"))
+    )
+    keys = [helper, "_spread"]
+    matched = interval_join(events, versions, keys, "inserted_at", "valid_from", "valid_to")
+    return matched.drop("_spread").fillna("none", ["vehicle_at_event"])
 
 
 def with_bonus(events: DataFrame, offers: DataFrame, how: str = "left") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.times import timestamp
+from doorstep.operators.joins import salted_join
 from doorstep.operators.timeline import Timeline, row_number
 from doorstep.plans.learning.fitting import TRAINING_CUTOFF
 from doorstep.plans.members.connections import PAIR
@@ -71,20 +72,21 @@ def helper_recommendations(
     vote = F.ceil(_FULL_VOTE * F.log("reach") / F.col("reach")) + 1
     pairs = materialize(met.join(helpers, "helper_id").withColumn("vote", vote))
     circles = _member_circles(pairs, helpers)
+    entry = F.struct("circle", "place").alias("entry")
 
     # The best unmet helpers lie within the first (wanted + met) places of the two rankings.
     places = (
         pairs.groupBy("member_id")
         .count()
         .join(circles, "member_id")
-        .withColumn("list", F.explode(F.array("circle", F.lit(None))))
-        .withColumn("wanted", F.explode(F.sequence(F.lit(1), F.col("count") + suggestions)))
-        .select("member_id", "list", "wanted")
+        .withColumn("circle", F.explode(F.array("circle", F.lit(None))))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + suggestions)))
+        .select("member_id", entry)
     )
-    listed = F.col("list").eqNullSafe(F.col("circle")) & (F.col("wanted") == F.col("place"))
+    rankings = _rankings(pairs, helpers, circles).select(entry, "helper_id", "score")
     best_first = Window.partitionBy("member_id").orderBy(F.desc("score"), "helper_id")
     return (
-        places.join(_rankings(pairs, helpers, circles), listed)
+        salted_join(places, rankings, "entry", spread_by="member_id")
         .join(pairs.select(*PAIR), PAIR, "left_anti")
         .groupBy(*PAIR)
         .agg(F.max("score").alias("score"))

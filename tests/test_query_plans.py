@@ -4,9 +4,14 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep.jobs import REPORTS
+from doorstep.operators.joins import salted_join
+from doorstep.plans.history.flow_events import HISTORY_SOURCES, visit_history
+from doorstep.plans.history.point_in_time import with_vehicle
 from doorstep.plans.history.states import visit_schedule_ranks, visit_state_timeline
+from doorstep.plans.rules import EXTRACT_TIME
 from doorstep.plans.tracking.report import REPORT_SOURCES, tracking_report
 from doorstep.plans.tracking.tracks import track_steps
 from doorstep.session import setting
@@ -48,3 +53,23 @@ def test_the_tracking_report_scans_nodes_once_and_pushes_its_days_down(spark, pl
     (node_scan,) = [line for line in plan.splitlines() if "visit_path_nodes" in line]
     assert "accuracy" not in node_scan
     assert "GreaterThanOrEqual(scheduled_for,2022-03-01T00:00)" in plan
+
+
+def test_the_history_drops_old_visits_before_it_parses_payloads(spark, plan_of):
+    sources = read_tables(spark, sample_dir("sf0.001"), *HISTORY_SOURCES)
+    plan = plan_of(visit_history(*sources, run_time=EXTRACT_TIME))
+    assert plan.rindex("concat([, data_after_change") < plan.index("LeftSemi")
+
+
+def test_popular_and_missing_keys_are_spread_over_all_tasks(spark, plan_of):
+    moment = "timestamp_ntz '2022-03-01' + id * interval 1 second AS inserted_at"
+    rows = spark.range(8000).selectExpr("id", "id div 7990 AS key", moment)
+    rows = rows.withColumn("helper_id", F.when(F.col("key") > 0, "someone"))
+    (snapshots,) = read_tables(spark, sample_dir("sf0.001"), "helper_snapshots")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        for joined in (
+            salted_join(rows, spark.range(2).toDF("key"), "key", spread_by="id"),
+            with_vehicle(rows, snapshots, "helper_id", EXTRACT_TIME),
+        ):
+            sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 8000 and len(sizes) == 8 and max(sizes) < 2000
