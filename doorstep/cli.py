@@ -5,10 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, time
 
 from doorstep.jobs import JOBS
+from doorstep.plans.tracking.load_audit import LoadSchedule
 from doorstep.session import build_session
 from doorstep.sinks.loads import DayRange
 from doorstep.sources.csv_files import write_csv
@@ -24,6 +25,20 @@ def day_range_or_fill_date(text: str) -> DayRange | date:
     return date.fromisoformat(text) if text.count("-") == 2 else day_range(text)
 
 
+def load_schedule(text: str) -> LoadSchedule:
+    """'nightly,2,04:21' for a load of two days whose last daily run is at 04:21."""
+    name, window_days, last_run = text.split(",")
+    return LoadSchedule(name, int(window_days), time.fromisoformat(last_run))
+
+
+def named_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+# In code these default to a trial run, in a scratch folder and as of the source extract's time.
+_NEVER_DEFAULTED = {"target", "warehouse", "quarantine", "output", "run_time", "run_date"}
+
 # How to read each type of parameter. Those of other types keep their defaults.
 _OPTIONS = {
     str: {},
@@ -37,6 +52,8 @@ _OPTIONS = {
     datetime | None: {"type": datetime.fromisoformat},
     DayRange: {"type": day_range, "metavar": "DAYS|START:END"},
     DayRange | int | date: {"type": day_range_or_fill_date, "metavar": "DAYS|START:END|DATE"},
+    Sequence[LoadSchedule]: {"type": load_schedule, "nargs": "+", "metavar": "NAME,DAYS,HH:MM"},
+    Mapping[str, object] | None: {"type": named_value, "nargs": "+", "metavar": "NAME=VALUE"},
 }
 
 
@@ -49,7 +66,7 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
     types = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         if types[name] in _OPTIONS:
-            required = parameter.default is inspect.Parameter.empty
+            required = parameter.default is inspect.Parameter.empty or name in _NEVER_DEFAULTED
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
                 required=required,

@@ -19,6 +19,7 @@ from doorstep.plans.tickets import fields, workload
 from doorstep.plans.tracking import (
     activity,
     fleet,
+    load_audit,
     loads,
     milestones,
     phase_summary,
@@ -28,7 +29,7 @@ from doorstep.plans.tracking import (
     tracks,
 )
 from doorstep.plans.visits import consistency, trends
-from doorstep.plans.warehouse import audit, models, profiles, snapshots, staging
+from doorstep.plans.warehouse import audit, exports, models, overview, profiles, snapshots, staging
 from doorstep.sources import csv_files, json_extracts, tables
 from doorstep.streaming import events, nodes
 
@@ -54,6 +55,7 @@ REPORTS = (
     fleet.approx_gap_percentiles,
     fleet.approx_active_accounts,
     fleet.runaway_trackers,
+    load_audit.load_window_audit,
     places.track_stops,
     places.track_simplification,
     places.visit_place_clusters,
@@ -93,6 +95,8 @@ REPORTS = (
 
 BUILDS = (
     models.warehouse_models_build,
+    overview.published_daily_overview,
+    exports.sql_report_export,
     flow_events.visit_flow_events,
     status.member_status_daily,
     connections.pair_connection_metrics,
@@ -136,6 +140,8 @@ UTILITIES = (
     profiles.profile_coordinate_tables,
     staging.stage_source,
     tables.query_sources,
+    exports.export_report,
+    overview.daily_overview,
 )
 
 JOBS = (*REPORTS, *BUILDS, *SCHEDULED_LOADS, *STREAMS, *PREDICTIONS, *UTILITIES)

@@ -45,6 +45,11 @@ def _parse_if_relevant(payload: str, fields: Sequence[PayloadField]) -> Column:
 
 def lower_case_except(rows: DataFrame, exceptions: Collection[str] = ()) -> DataFrame:
     """All columns under lower-case names, in their order, without those listed in any case."""
+    return rows.selectExpr(*lower_case_projection(rows.columns, exceptions))
+
+
+def lower_case_projection(columns: Sequence[str], exceptions: Collection[str]) -> list[str]:
+    """The SQL expressions of ``lower_case_except``."""
     excluded = {name.lower() for name in exceptions}
-    kept = [name for name in rows.columns if name.lower() not in excluded]
-    return rows.select(*[F.col(quoted(name)).alias(name.lower()) for name in kept])
+    kept = [name for name in columns if name.lower() not in excluded]
+    return [f"{quoted(name)} AS {quoted(name.lower())}" for name in kept]

@@ -2,25 +2,78 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.text import count_label
-from doorstep.functions.times import month_of, timestamp
+from doorstep.functions.times import month_of
 from doorstep.operators.components import connected_components
-from doorstep.operators.intervals import interval_join
 from doorstep.operators.slices import KeySlices
-from doorstep.operators.timeline import Timeline, following, row_number
-from doorstep.plans.rules import done_in_person, is_done
+from doorstep.plans.rules import DONE_STATES, done_in_person, is_done
 from doorstep.scratch import reusable
-from doorstep.sources.tables import read_tables
+from doorstep.sinks.publishing import publish_view
+from doorstep.sources.tables import read_tables, table_relation
 
 PAIR = ["member_id", "helper_id"]
 
-# The end given to the span of a member's latest visit.
-_OPEN_END = date(9999, 9, 9)
+# A published view is SQL text, so it cannot sample for hot keys. Instead its windows run per day,
+# and one row per day carries what they need from other days. A pair's connections come from one
+# row.
+_CONNECTION_METRICS = """
+    WITH done AS (
+        SELECT id, member_id, helper_id, completed_at, date(completed_at) AS day FROM {visits}
+        WHERE state IN {done_states} AND NOT is_virtual AND member_id IS NOT NULL
+    ), pair_days AS (
+        SELECT member_id, helper_id, day, count(*) AS visits,
+            min(completed_at) AS first_at, max(completed_at) AS last_at
+        FROM done GROUP BY ALL
+    ), carries AS (
+        SELECT member_id, helper_id, day,
+            (sum(visits) OVER of_pair) - visits AS earlier_visits,
+            lead(first_at) OVER of_pair AS pair_resumes_at,
+            min(first_at) OVER (PARTITION BY member_id ORDER BY day DESC
+                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS member_resumes_at
+        FROM pair_days WHERE day IS NOT NULL
+        WINDOW of_pair AS (PARTITION BY member_id, helper_id ORDER BY day)
+    ), within_days AS (
+        SELECT *, row_number() OVER of_pair AS place,
+            lead(completed_at) OVER of_pair AS pair_next_at
+        FROM (
+            SELECT *, lead(completed_at) OVER (
+                PARTITION BY member_id, day ORDER BY completed_at, id) AS member_next_at
+            FROM done WHERE day IS NOT NULL
+        )
+        WINDOW of_pair AS (PARTITION BY member_id, day, helper_id ORDER BY completed_at, id)
+    ), connections AS (
+        SELECT id AS member_id, inline(array_compact(favorite_helpers)) FROM {members}
+    ), at_connecting AS (
+        SELECT member_id, helper_id, valid_from,
+            earlier_visits + place AS visits_completed_at_connect,
+            coalesce(pair_next_at, pair_resumes_at) AS first_completed_at_after_connection
+        FROM within_days
+        JOIN (SELECT DISTINCT member_id, helper_id, valid_from FROM connections)
+            USING (member_id, helper_id)
+        JOIN carries USING (member_id, helper_id, day)
+        WHERE valid_from BETWEEN completed_at
+            AND coalesce(member_next_at, member_resumes_at, TIMESTAMP_NTZ '9999-09-09')
+    ), totals AS (
+        SELECT member_id, helper_id, sum(visits) AS visits,
+            max(last_at) AS latest_visit_completed_at
+        FROM pair_days GROUP BY ALL
+    )
+    SELECT member_id, helper_id, valid_from, valid_to, zeroifnull(visits) AS completed_visits,
+        if(visits >= 3, '≥3', string(zeroifnull(visits))) AS completed_visits_grouping,
+        latest_visit_completed_at, first_completed_at_after_connection, visits_completed_at_connect,
+        connection_rank
+    FROM (
+        SELECT *, bigint(dense_rank() OVER (
+            PARTITION BY member_id, helper_id ORDER BY valid_from NULLS LAST)) AS connection_rank
+        FROM connections
+    )
+    LEFT JOIN totals USING (member_id, helper_id)
+    LEFT JOIN at_connecting USING (member_id, helper_id, valid_from)"""
 
 
 def connections_of(members: DataFrame) -> DataFrame:
@@ -29,59 +82,23 @@ def connections_of(members: DataFrame) -> DataFrame:
     return members.select(F.col("id").alias("member_id"), entries)
 
 
-def _visit_spans(visits: DataFrame) -> DataFrame:
-    """The time for which each visit was its member's latest, and its place among its pair's."""
-    visits = visits.dropna(subset=["member_id", "completed_at"])
-    order = ["completed_at", "visit_id"]
-    spans = Timeline(visits, ["member_id"], order).scan(visits, next_at=following("completed_at"))
-    spans = Timeline(visits, PAIR, order).scan(
-        spans,
-        first_completed_at_after_connection=following("completed_at"),
-        visits_completed_at_connect=row_number(),
-    )
-    return spans.select(
-        *PAIR,
-        "completed_at",
-        F.coalesce("next_at", timestamp(_OPEN_END)).alias("latest_until"),
-        "first_completed_at_after_connection",
-        "visits_completed_at_connect",
-    )
-
-
-def connection_metrics(members: DataFrame, visits: DataFrame) -> DataFrame:
+def connection_metrics_sql(members: str, visits: str) -> str:
     """Each connection with its pair's completed visits, overall and at the moment of connecting.
 
     The figures at connecting are given if the member's latest visit then was with that helper.
     """
-    visits = done_in_person(visits)
-    # A pair's connections all come from one member row, so this window is as small as that row.
-    by_start = Window.partitionBy(*PAIR).orderBy(F.asc_nulls_last("valid_from"))
-    ranked = connections_of(members).withColumn("connection_rank", F.dense_rank().over(by_start))
-    totals = visits.groupBy(*PAIR).agg(
-        F.count("*").alias("completed_visits"),
-        F.max("completed_at").alias("latest_visit_completed_at"),
-    )
-    counted = ranked.join(totals, PAIR, "left").fillna(0, ["completed_visits"])
-    spans = reusable(_visit_spans(visits))
-    return interval_join(counted, spans, PAIR, "valid_from", "completed_at", "latest_until").select(
-        *PAIR,
-        "valid_from",
-        "valid_to",
-        "completed_visits",
-        count_label("completed_visits").alias("completed_visits_grouping"),
-        "latest_visit_completed_at",
-        "first_completed_at_after_connection",
-        "visits_completed_at_connect",
-        F.col("connection_rank").cast("long"),
-    )
+    return _CONNECTION_METRICS.format(members=members, visits=visits, done_states=DONE_STATES)
 
 
 def pair_connection_metrics(
     spark: SparkSession, data_dir: str, view: str = "pair_connection_metrics"
 ) -> DataFrame:
-    """Publish a view of each preferred connection with the visits that its pair has completed."""
-    members, visits = read_tables(spark, data_dir, "members", "visits")
-    connection_metrics(members, visits).createOrReplaceTempView(view)
+    """Publish a view of each preferred connection with the visits that its pair has completed.
+
+    A ``view`` of the form ``schema.name`` outlasts the session.
+    """
+    sources = [table_relation(spark, data_dir, name) for name in ("members", "visits")]
+    publish_view(spark, view, connection_metrics_sql(*sources))
     return spark.table(view)
 
 

@@ -5,30 +5,24 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doorstep.plans.rules import CALENDAR_START
 
 CALENDAR_DAYS = 10_000
 
 
+def date_dimension_sql(start: date = CALENDAR_START, days: int = CALENDAR_DAYS) -> str:
+    """One row per day with the periods it belongs to. Weeks are ISO weeks and start on Monday."""
+    return f"""
+        SELECT date, trunc(date, 'week') AS week_date, trunc(date, 'month') AS month_date,
+            trunc(date, 'quarter') AS quarter_date, trunc(date, 'year') AS year_date,
+            day(date) AS day_of_month, dayname(date) AS day_of_week,
+            weekofyear(date) AS week_of_year, month(date) AS month, monthname(date) AS month_name,
+            quarter(date) AS quarter, year(date) AS year
+        FROM (SELECT date_add(DATE '{start}', int(id)) AS date FROM range(0, {days:d}, 1, 1))"""
+
+
 def date_dimension(
     spark: SparkSession, start: date = CALENDAR_START, days: int = CALENDAR_DAYS
 ) -> DataFrame:
-    """One row per day with the periods it belongs to. Weeks are ISO weeks and start on Monday."""
-    dates = spark.range(days, numPartitions=1).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("date")
-    )
-    periods = ("week", "month", "quarter", "year")
-    return dates.withColumns(
-        {f"{period}_date": F.trunc("date", period) for period in periods}
-        | {
-            "day_of_month": F.day("date"),
-            "day_of_week": F.dayname("date"),
-            "week_of_year": F.weekofyear("date"),
-            "month": F.month("date"),
-            "month_name": F.monthname("date"),
-            "quarter": F.quarter("date"),
-            "year": F.year("date"),
-        }
-    )
+    return spark.sql(date_dimension_sql(start, days))

@@ -13,21 +13,25 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.times import as_utc
 from doorstep.plans.history.flow_events import HISTORY_ORDER, HISTORY_SOURCES, visit_history
-from doorstep.plans.members.connections import connection_metrics
+from doorstep.plans.members.connections import connection_metrics_sql
 from doorstep.plans.members.status import daily_status
 from doorstep.plans.rules import EXTRACT_TIME
 from doorstep.plans.tickets.fields import wide_tickets
-from doorstep.plans.warehouse.dates import date_dimension
-from doorstep.scratch import scratch_path
+from doorstep.plans.warehouse.dates import date_dimension_sql
+from doorstep.scratch import scratch_path, short_lived_scratch
+from doorstep.sinks.publishing import publish_view
 from doorstep.sinks.stored_table import StoredTable
-from doorstep.sources.tables import SCHEMAS, read_table
+from doorstep.sources.tables import SCHEMAS, read_table, table_relation
 
 
 @dataclass(frozen=True)
 class Model:
-    """How to compute a model, how to keep it, and the SQL aggregate that checks the result."""
+    """How to compute a model, how to keep it, and the SQL aggregate that checks the result.
 
-    query: Callable[[Build], DataFrame]
+    A table's query gives a DataFrame. A view's gives SQL text, which is what a catalog can keep.
+    """
+
+    query: Callable[[Build], DataFrame | str]
     materialization: Literal["table", "view"]
     control: str = "count(*)"
     order: Sequence[str] = ()
@@ -36,12 +40,20 @@ class Model:
 class Build:
     """One run. Asking it for a model builds that model first, once, and publishes it by name."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse: str, run_time: datetime):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        warehouse: str,
+        run_time: datetime,
+        schema: str | None = None,
+    ):
         self.spark = spark
         self.run_time = as_utc(run_time)
         self.built: dict[str, DataFrame] = {}
         self._data_dir = data_dir
         self._warehouse = warehouse
+        self._prefix = f"{schema}." if schema else ""
 
     def table(self, name: str) -> DataFrame:
         if name in SCHEMAS:
@@ -53,29 +65,36 @@ class Build:
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
 
+    def relation(self, name: str) -> str:
+        """A source or a model, as a view's SQL refers to it."""
+        if name in SCHEMAS:
+            return table_relation(self.spark, self._data_dir, name)
+        self.table(name)
+        return self._prefix + name
+
     def _build(self, name: str, model: Model) -> DataFrame:
-        rows = model.query(self)
-        if model.materialization == "table":
+        if model.materialization == "view":
+            publish_view(self.spark, self._prefix + name, model.query(self))
+        else:
             stored = StoredTable(self.spark, f"{self._warehouse}/{name}", model.order)
-            stored.replace(rows)
-            rows = stored.read()
-        rows.createOrReplaceTempView(name)
-        return self.spark.table(name)
+            with short_lived_scratch():
+                stored.replace(model.query(self))
+            stored.publish(self._prefix + name)
+        return self.spark.table(self._prefix + name)
 
 
 def _member_status(build: Build) -> DataFrame:
-    first_day, last_day = build.table("date_dimension").agg(F.min("date"), F.max("date")).first()
+    (first_day,) = build.table("date_dimension").agg(F.min("date")).first()
     # A run at midnight closes the day that has just ended.
     run_date = (build.run_time - timedelta(microseconds=1)).date()
-    log, members = build.tables("member_status_log", "members")
-    return daily_status(log, members, first_day, min(last_day, run_date))
+    return daily_status(*build.tables("member_status_log", "members"), first_day, run_date)
 
 
 MODELS = {
-    "date_dimension": Model(lambda build: date_dimension(build.spark), "view"),
+    "date_dimension": Model(lambda build: date_dimension_sql(), "view"),
     "member_status_daily": Model(_member_status, "table"),
     "pair_connection_metrics": Model(
-        lambda build: connection_metrics(*build.tables("members", "visits")),
+        lambda build: connection_metrics_sql(build.relation("members"), build.relation("visits")),
         "view",
         control="count(distinct member_id)",
     ),
@@ -98,15 +117,18 @@ def warehouse_models_build(
     warehouse: str | None = None,
     run_time: datetime = EXTRACT_TIME,
     models: Sequence[str] = tuple(MODELS),
+    schema: str | None = None,
 ) -> DataFrame:
     """Build all models, or the chosen ones and what they need, and report a count for each.
 
     Tables are stored under ``warehouse``. Each is replaced in one step, so a failed run leaves the
-    previous build readable.
+    previous build readable. Models are published in the catalog's ``schema``, or without one under
+    names that only this session knows.
     """
     if not models or not set(models) <= set(MODELS):
         raise ValueError(f"choose models from {', '.join(MODELS)}, not {list(models)}")
-    build = Build(spark, data_dir, warehouse or scratch_path(spark, "warehouse"), run_time)
+    warehouse = warehouse or scratch_path(spark, "warehouse")
+    build = Build(spark, data_dir, warehouse, run_time, schema)
     build.tables(*models)
     counts = [
         rows.select(

@@ -6,19 +6,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.operators.columns import lower_case_except
-from doorstep.sources.tables import table_path
+from doorstep.operators.columns import lower_case_except, lower_case_projection
+from doorstep.sinks.publishing import publish_view
+from doorstep.sources.tables import table_relation
 
 
 def publish_source_model(source: DataFrame, name: str, exceptions: Sequence[str] = ()) -> DataFrame:
-    """Publish a view with the source's columns in lower case, leaving out the exceptions."""
+    """Give the session a view with the source's columns in lower case, without the exceptions."""
     lower_case_except(source, exceptions).createOrReplaceTempView(name)
     return source.sparkSession.table(name)
 
 
 def stage_source(
-    spark: SparkSession, data_dir: str, table: str, exceptions: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    exceptions: Sequence[str] = (),
+    schema: str | None = None,
 ) -> DataFrame:
-    """Publish any table of the data folder as the view ``src_<table>``, without some columns."""
-    source = spark.read.parquet(table_path(data_dir, table))
-    return publish_source_model(source, f"src_{table}", exceptions)
+    """Publish any table of the data folder as the view ``src_<table>``, without some columns.
+
+    In a ``schema`` of the catalog, the view outlasts the session.
+    """
+    name = f"{schema}.src_{table}" if schema else f"src_{table}"
+    source = table_relation(spark, data_dir, table)
+    columns = lower_case_projection(spark.sql(f"SELECT * FROM {source}").columns, exceptions)
+    publish_view(spark, name, f"SELECT {', '.join(columns)} FROM {source}")
+    return spark.table(name)

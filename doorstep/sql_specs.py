@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_SHARED = Path(__file__).parent / "plans" / "sql"
+_PLANS = Path(__file__).parent / "plans"
 
 
 def has_sql_spec(job: Callable) -> bool:
@@ -40,4 +40,4 @@ def _compose(path: Path) -> str:
 
 def _find(name: str, user: Path) -> Path:
     beside = user.with_name(f"{name}.sql")
-    return beside if beside.exists() else _SHARED / f"{name}.sql"
+    return beside if beside.exists() else next(_PLANS.rglob(f"sql/{name}.sql"))

@@ -1,9 +1,10 @@
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 import pytest
 
 from doorstep import cli
 from doorstep.jobs import JOBS
+from doorstep.plans.tracking.load_audit import LoadSchedule
 from doorstep.sinks.loads import DayRange
 
 
@@ -27,6 +28,19 @@ def test_options_take_the_types_of_their_parameters():
         parse(backfill + "5:2")
 
 
+def test_schedules_and_placeholder_values_can_be_listed():
+    audit = parse("load_window_audit --data-dir d --run-time 2022-05-01 --loads nightly,2,04:21")
+    assert audit.loads == [LoadSchedule("nightly", 2, time(4, 21))]
+    export = parse("export_report --data-dir d --sql-file f --output o --values a=1 b=x=y")
+    assert dict(export.values) == {"a": "1", "b": "x=y"}
+
+
+@pytest.mark.parametrize("given", ["--target t", "--run-time 2022-05-01"])
+def test_a_build_must_be_told_its_target_and_time(given):
+    with pytest.raises(SystemExit):
+        parse(f"visit_flow_events --data-dir d {given}")
+
+
 def test_a_result_is_saved_where_asked(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     output, sql = str(tmp_path / "out"), "select count(*) as members from members"

@@ -1,21 +1,25 @@
 import json
+import shutil
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from doorstep.plans.members.connections import pair_connection_metrics
 from doorstep.plans.warehouse import models
 from doorstep.plans.warehouse.audit import source_quality_audit
 from doorstep.plans.warehouse.dates import date_dimension
+from doorstep.plans.warehouse.exports import export_report
 from doorstep.plans.warehouse.models import Model, warehouse_models_build
 from doorstep.plans.warehouse.profiles import profile_coordinate_tables
 from doorstep.plans.warehouse.staging import stage_source
 from doorstep.sinks.stored_table import StoredTable
 from doorstep.sources.csv_files import read_csv_folder
 from doorstep.sources.tables import SchemaError
-from tests.support import write_tables
+from tests.support import assert_same_rows, write_tables
 
 
 def test_the_date_dimension_matches_the_calendar(spark):
@@ -54,11 +58,56 @@ def test_a_failed_build_leaves_the_previous_table(spark, awkward_dir, tmp_path,
     assert build().control_count == count
 
 
-def test_a_source_model_can_be_read_by_name(spark, tmp_path):
+def test_another_session_reads_the_latest_build_by_name(spark, awkward_dir, tmp_path, schema):
+    empty = write_tables(tmp_path / "empty")
+    warehouse_models_build(spark, empty, str(tmp_path), models=["tickets_wide"], schema=schema)
+    report = warehouse_models_build(spark, awkward_dir, str(tmp_path), schema=schema).collect()
+    reader = spark.newSession()
+    kinds = {"table": "EXTERNAL", "view": "VIEW"}
+    for name, materialization, count in report:
+        assert reader.catalog.getTable(f"{schema}.{name}").tableType == kinds[materialization]
+        control = reader.table(f"{schema}.{name}").selectExpr(models.MODELS[name].control)
+        assert control.first()[0] == count > 0
+
+
+def test_a_view_follows_its_sources_at_any_size(spark, awkward_dir, tmp_path, schema, tiny_slices):
+    pair_connection_metrics(spark, write_tables(tmp_path), f"{schema}.pairs")
+    for name in ("members", "visits"):
+        shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path)
+    later = spark.newSession().table(f"{schema}.pairs")
+    assert_same_rows(later, pair_connection_metrics(spark, awkward_dir))
+
+
+def test_statuses_go_on_after_the_calendar_ends(spark, tmp_path):
+    change = {
+        "id": 1, "member_id": "m", "new_status": "active", "inserted_at": datetime(2037, 5, 17)
+    }
+    data_dir = write_tables(tmp_path, member_status_log=[change])
+    warehouse_models_build(spark, data_dir, None, datetime(2037, 5, 21), ["member_status_daily"])
+    days = [row.date.day for row in spark.table("member_status_daily").collect()]
+    assert sorted(days) == [17, 18, 19, 20]
+
+
+def test_a_source_model_can_be_read_by_name(spark, tmp_path, schema):
     source = spark.createDataFrame([(1, "x")] * 2, ["ID", "PHONE"])
     source.write.parquet(str(tmp_path / "calls.parquet"))
     stage_source(spark, str(tmp_path), "calls", ["phone"])
     assert [row.asDict() for row in spark.sql("from src_calls").collect()] == [{"id": 1}] * 2
+    stage_source(spark, str(tmp_path), "calls", schema=schema)
+    assert spark.newSession().table(f"{schema}.src_calls").columns == ["id", "phone"]
+
+
+def test_an_export_binds_its_placeholders_and_replaces_the_last(spark, awkward_dir, tmp_path):
+    (tmp_path / "report.sql").write_text("SELECT :label AS label, count(*) AS n FROM members;\n")
+    export = partial(
+        export_report, spark, awkward_dir, str(tmp_path / "report.sql"), str(tmp_path / "csv")
+    )
+    export({"label": "first"})
+    label = " it's, \"the\"\nsecond "
+    assert export({"label": label}).collect() == [(label, 15)]
+    with pytest.raises(ValueError, match="placeholder :label has no value"):
+        export()
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 1
 
 
 def test_the_audit_sets_aside_what_it_counts(spark, awkward_dir, tmp_path):
