@@ -141,7 +141,8 @@ def test_paths_lead_through_objects_only(spark):
     expected = dict.fromkeys(['{"a":"{\\"b\\":1}"}', '{"a":[{"b":1}]}', '{"a":{"b":1}} x', "{}"])
     expected |= {'{"a":{"b":1},"c":"x"}': "1", '{"a":{"b":{"c":2}}}': '{"c":2}'}
     texts = [(text,) for text in expected]
-    assert evaluate(spark, texts, "text string", json_text("text", "a", "b")) == [*expected.values()]
+    found = evaluate(spark, texts, "text string", json_text("text", "a", "b"))
+    assert found == list(expected.values())
 
 
 def test_a_bad_value_spoils_only_its_own_field(spark):
