@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions import let
-from doorstep.llm.frames import unused_name, with_fields
+from doorstep.llm.frames import unused_name
 from doorstep.llm.positional_index import PositionalIndex, count_words, doc_key, words_of
 from doorstep.scratch import materialize, materialize_steps, scratch_path
 
@@ -19,7 +19,7 @@ def mark_contamination(
     slop: int = 0,
     index: PositionalIndex | None = None,
 ) -> DataFrame:
-    """Add to documents (``doc_id``, ``text``) how much of a benchmark (``item_id``, ``text``) they hold.
+    """Add to each document how much of a benchmark (``item_id``, ``text``) its ``text`` holds.
 
     Every run of ``window`` words of an item is searched for, and a shorter item as a whole. With
     ``slop``, its words may stand that far from their places. Without an ``index`` of the documents,
@@ -29,9 +29,10 @@ def mark_contamination(
     - ``item_ids``: the distinct items that occur, ascending.
     - ``contaminated``: whether some words, and at least ``min_hit_percent`` of them, are hit.
 
-    Null and empty texts have no words, and long ones are searched whole. Every row of ``docs`` gives
-    one row, judged by its own text even if its id is null or repeated. A repeated item counts once.
-    An item without id hits words but is not listed. Columns named like added ones are replaced.
+    Null and empty texts have no words, and long ones are searched whole. Every row of ``docs``
+    gives one row, judged by its own text even if its id is null or repeated. A repeated item counts
+    once. An item without id hits words but is not listed. Columns named like added ones are
+    replaced.
     """
     spark = docs.sparkSession
 
@@ -44,17 +45,14 @@ def mark_contamination(
         F.col("doc_key").alias(key), F.struct("n_hit", "item_ids").alias(found)
     )
     n_hit = F.zeroifnull(F.col(found)["n_hit"])
-
-    def verdict(n_words: Column) -> Column:
-        return F.struct(
-            n_words.alias("n_words"),
-            n_hit.alias("n_hit"),
-            F.coalesce(F.col(found)["item_ids"], F.array()).alias("item_ids"),
-            ((n_hit > 0) & (100 * n_hit >= min_hit_percent * n_words)).alias("contaminated"),
-        )
-
-    joined = docs.join(hits, doc_key() == F.col(key), "left")
-    return with_fields(joined, let(count_words("text"), verdict)).drop(key, found)
+    verdict = {
+        "n_hit": n_hit,
+        "item_ids": F.coalesce(F.col(found)["item_ids"], F.array()),
+        "contaminated": (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words")),
+    }
+    # Measured before the join, texts are only shuffled for a caller who wants them back.
+    measured = docs.withColumns({key: doc_key(), "n_words": count_words("text")})
+    return measured.join(hits, key, "left").withColumns(verdict).drop(key, found)
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:

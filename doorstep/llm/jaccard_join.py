@@ -34,12 +34,12 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each document's ``doc_id``, its ``n_shingles`` and the ``component_id`` of its group.
 
-    Two documents link if the Jaccard similarity of their sets of ``width``-word shingles is at least
-    ``threshold``. A group is all that links connect, and is named by its smallest ``doc_id``.
+    Two documents link if the Jaccard similarity of their sets of ``width``-word shingles is at
+    least ``threshold``. A group is all that links connect, and is named by its smallest ``doc_id``.
 
     A null, empty or blank text has no shingles and is a group of its own. Long texts are compared
-    whole. Every row gives one row, by its own text. A null id links like any other, but names only a
-    group that has no other. Other columns are ignored. ``tuning`` goes to ``SizeAwareJoin``.
+    whole. Every row gives one row, by its own text. A null id links like any other, but names only
+    a group that has no other. Other columns are ignored. ``tuning`` goes to ``SizeAwareJoin``.
     """
     groups = _text_groups(docs, width, threshold, tuning)
     component_id = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -218,9 +218,13 @@ class SizeAwareJoin:
     def _pairs_with_leaders(self) -> DataFrame:
         """Pair sets with the leaders of their lists: the anchors with the fewest rarer shingles."""
         entries = self._entries(self._matchable)
-        fields = [F.col(name).alias(f"other_{name}") for name in ("size", "set_id", "room", "scans")]
+        fields = [
+            F.col(name).alias(f"other_{name}") for name in ("size", "set_id", "room", "scans")
+        ]
         best = F.min(F.struct(F.col("size") - F.col("room"), *fields)).alias("leader")
-        leaders = materialize(entries.where("anchor").groupBy("key").agg(best).select("key", "leader.*"))
+        leaders = materialize(
+            entries.where("anchor").groupBy("key").agg(best).select("key", "leader.*")
+        )
         joined = entries.join(leaders, "key")
         return joined.where(self._may_link() & (F.col("set_id") != F.col("other_set_id")))
 

@@ -43,7 +43,9 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     for name, inner in schema.get("properties", {}).items():
         found.append(violations(_fields(value)[name], inner, f"{path}.{name}"))
     if "items" in schema:
-        each = F.transform(_items(value), lambda item: violations(item, schema["items"], f"{path}[]"))
+        each = F.transform(
+            _items(value), lambda item: violations(item, schema["items"], f"{path}[]")
+        )
         found.append(F.coalesce(F.array_distinct(F.flatten(each)), F.array()))
     return F.concat(*found)
 

@@ -27,7 +27,7 @@ _START = -1
 
 @dataclass(frozen=True)
 class _Lattice:
-    """Edges grouped by the byte that they end on, for drawing one piece after the other backwards."""
+    """Edges grouped by the byte that they end on, for drawing pieces from last to first."""
 
     first_edge: np.ndarray
     """For each byte, its first edge."""
@@ -160,7 +160,7 @@ def _log_weights(scores: np.ndarray) -> np.ndarray:
 
 
 def _reversed_trie(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The children of each node of a trie of the pieces read backwards, and the piece at each node."""
+    """A trie of the pieces read backwards: each node's children, and its piece."""
     children, piece_at = [0] * (_ROOT + _FANOUT), [-1, -1]
     for spelling, piece in pieces.items():
         node = _ROOT

@@ -16,6 +16,9 @@ from doorstep.functions import quoted
 from doorstep.llm.arrays import binaries, chunk_ranges, flat_bytes, lists, offsets_of
 from doorstep.llm.piece_lattice import PieceModel
 
+# A lattice takes about 80 times the memory of its text.
+_LATTICE_BYTES = 1 << 20
+
 
 def sample_pieces(
     docs: DataFrame, model: PieceModel, key: str = "doc_id", seed: int = 0, alpha: float = 0.5
@@ -23,9 +26,9 @@ def sample_pieces(
     """Add ``piece_ids``: a segmentation of ``text`` drawn from all that the vocabulary allows.
 
     With an ``alpha`` of 0 all segmentations are equally likely; as it grows, the best one takes
-    over. The draw depends only on the text, the row's ``key`` and ``seed``, never on partitioning or
-    retries, so pass the epoch as the seed. Rows with equal keys and texts get equal pieces, and a
-    null key is a key like any other.
+    over. The draw depends only on the text, the row's ``key`` and ``seed``, never on partitioning
+    or retries, so pass the epoch as the seed. Rows with equal keys and texts get equal pieces, and
+    a null key is a key like any other.
 
     A null text gives null and an empty one no pieces. Any other is encoded whole, after the leading
     space that SentencePiece adds. A column already named ``piece_ids`` is replaced.
@@ -34,7 +37,7 @@ def sample_pieces(
     @F.arrow_udf("array<int>")
     def sample(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, seeds in batches:
-            for start, end in chunk_ranges(texts):
+            for start, end in chunk_ranges(texts, _LATTICE_BYTES):
                 ids, offsets = model.sample(texts[start:end], seeds[start:end].to_numpy(), alpha)
                 yield lists(ids, offsets, texts[start:end].is_null())
 

@@ -63,8 +63,9 @@ class PositionalIndex:
 
         A phrase occurs at ``start`` if its first word stands there and each other word stands at
         most ``slop`` places from where the exact phrase would have it. The lists of its ``rarest``
-        terms are shifted by their offsets and intersected. What is left is checked against the text,
-        so the long lists of common words are never shuffled. ``rarest`` does not affect the result.
+        terms are shifted by their offsets and intersected. What is left is checked against the
+        text, so the long lists of common words are never shuffled. ``rarest`` does not affect the
+        result.
 
         Returns ``phrase_id``, ``doc_key``, ``doc_id``, ``start`` (in words, from 0) and ``length``.
         Overlapping occurrences all count, and repeated rows of a document count once. A phrase

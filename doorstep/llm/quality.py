@@ -5,6 +5,7 @@ Everything is one expression over a document's own text, so nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,8 +61,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     The added columns are ``clean_text``, ``lost_chars``, the removed lines by rule
     (``n_navigation_lines``, ``n_boilerplate_lines``, ``n_punctuation_lines``), and of the original:
-    ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``. A document is
-    ``base_failed`` if it is too short or too repetitive, and ``kept`` if it is not and lost little.
+    ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``. A document
+    is ``base_failed`` if it is too short or too repetitive, and ``kept`` if it is not and lost
+    little.
 
     Each row is judged alone, whole, and whatever its other columns hold; a value exactly at a limit
     passes. A null text is empty, and so too short. Columns named like added ones are replaced.
@@ -158,7 +160,7 @@ def _repeated_words(words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [words[start + offset] for offset in range(_REPEAT_WINDOW)]
 
-    def with_twin(values: Column, key) -> Column:
+    def with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
         def has_twin(ordered: Column, value: Column, index: Column) -> Column:
             before, after = (key(F.get(ordered, index + step)) for step in (-1, 1))
             return (key(value) == before) | (key(value) == after)

@@ -1,4 +1,4 @@
-"""Each operator applied to a folder of corpus tables, and reduced to a report that is easy to audit."""
+"""Each operator applied to a folder of corpus tables, as a report that is easy to audit."""
 
 from __future__ import annotations
 
@@ -38,7 +38,9 @@ def token_length_histogram(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """How many documents have each length in tokens, and what cutting at that length would keep."""
-    return length_histogram(_texts(spark, data_dir), vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
+    return length_histogram(
+        _texts(spark, data_dir), vocabulary_path(BYTE_VOCABULARY, tokenizer_dir)
+    )
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,17 +23,18 @@ KEY_ALPHABETS = (
 CODE_WORDS = """
     abstract access account action adapter address admin analytics api application array async
     attribute auth backup balance batch binary block body box browser buffer build button cache
-    callback change check child class click client column command component config connection content
-    context controller copy count create current custom data debug default delete description dialog
-    directory display document download driver dynamic element empty enable engine error event
-    exception execute export factory field file filter find format function get global graph group
-    handler hash header helper history http image import index input instance interface item java
-    job json key layout length level library limit link list load local manager map max member
-    message method model module name network next node null number object offset option output
-    package page parse path payment plugin policy process product project property provider proxy
-    public query queue read request resource response result schema search security server service
-    session set size source start status stream string style system table task test text thread time
-    type update url user utils validate value version view widget window worker write zone
+    callback change check child class click client column command component config connection
+    content context controller copy count create current custom data debug default delete
+    description dialog directory display document download driver dynamic element empty enable
+    engine error event exception execute export factory field file filter find format function get
+    global graph group handler hash header helper history http image import index input instance
+    interface item java job json key layout length level library limit link list load local manager
+    map max member message method model module name network next node null number object offset
+    option output package page parse path payment plugin policy process product project property
+    provider proxy public query queue read request resource response result schema search security
+    server service session set size source start status stream string style system table task test
+    text thread time type update url user utils validate value version view widget window worker
+    write zone
 """.split()
 _WORDS_PER_NAME = 4
 _NAMES_PER_DOCUMENT = 10
@@ -43,7 +44,7 @@ def labelled_samples(docs: DataFrame, per_source: int = 20_000, seed: int = 0) -
     """Rows of a ``sample`` and whether it ``is_random``, at most ``per_source`` from each source.
 
     Random samples are drawn from the usual key alphabets. Ordinary ones are identifiers, made from
-    programming words and from the words of the documents with the least hashes, so that the model
+    programming words and from the words of documents chosen by hash, so that the model
     knows the corpus's languages. The samples depend on the texts, not on their order or layout.
     """
     draws = docs.sparkSession.range(per_source).select(F.xxhash64(F.lit(seed), "id").alias("draw"))
@@ -51,14 +52,18 @@ def labelled_samples(docs: DataFrame, per_source: int = 20_000, seed: int = 0) -
 
     alphabet = _pick(F.lit(list(KEY_ALPHABETS)), draw, "alphabet")
     places = F.sequence(F.lit(1), 20 + _below(F.lit(45), draw, "length"))
-    key = F.transform(places, lambda i: alphabet.substr(_below(F.length(alphabet), draw, i) + 1, F.lit(1)))
+    picks = F.transform(places, lambda place: 1 + _below(F.length(alphabet), draw, place))
+    key = F.transform(picks, lambda pick: alphabet.substr(pick, F.lit(1)))
     keys = draws.select(F.array_join(key, "").alias("sample"), F.lit(True).alias("is_random"))
 
     words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]+\b"), 0)
+    wanted = max(per_source // _NAMES_PER_DOCUMENT, 1)
     chosen = (
         docs.select("text", F.xxhash64(F.lit(seed), "text").alias("draw"))
+        .where(draw % max(docs.count() // wanted, 1) == 0)
+        .distinct()
         .orderBy(draw)
-        .limit(per_source // _NAMES_PER_DOCUMENT)
+        .limit(wanted)
     )
     rounds = F.sequence(F.lit(1), F.lit(_NAMES_PER_DOCUMENT))
     from_corpus = chosen.select(words.alias("words"), draw).select(
@@ -78,7 +83,9 @@ def _identifier(words: Column, draw: Column) -> Column:
     styles = [(phrase, joint) for joint in ("", "_", "-", "/")]
     styles += [(titled, ""), (titled, ""), (titled, "_"), (F.upper(phrase), "_")]
     names = F.array(*[F.replace(cased, F.lit(" "), F.lit(joint)) for cased, joint in styles])
-    number = F.concat(_pick(F.lit(["", "_", "-", "/"]), draw, "joint"), _below(F.lit(2100), draw, "n"))
+    number = F.concat(
+        _pick(F.lit(["", "_", "-", "/"]), draw, "joint"), _below(F.lit(2100), draw, "n")
+    )
     suffix = F.when(_below(F.lit(8), draw, "numbered") == 0, number).otherwise("")
     return F.concat(_pick(names, draw, "style"), suffix)
 

@@ -49,8 +49,8 @@ class RandomnessModel:
 def train_model(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
     """Fit both chains to rows of a ``sample`` string and whether it ``is_random``.
 
-    Spark counts the steps; only the 2 × 67² counters reach the caller. Rows with a null are skipped.
-    Without samples the chains are equal, and every token scores 0.
+    Spark counts the steps; only the 2 × 67² counters reach the caller. Rows with a null are
+    skipped. Without samples the chains are equal, and every token scores 0.
     """
     steps = samples.select("is_random", F.explode(_steps(F.col("sample"))).alias("step"))
     counts = Counter({row[:2]: row[2] for row in steps.groupBy(*steps.columns).count().collect()})
@@ -78,8 +78,8 @@ def find_secrets(
     - ``hex``: 32 or more lower-case hexadecimal digits.
     - ``random``: a token of ``min_length`` or more that scores at least ``min_log_ratio``.
 
-    Each row is scanned alone and whole, so repeated rows give repeated results. Null and empty texts
-    have no spans. A column already named ``secrets`` is replaced.
+    Each row is scanned alone and whole, so repeated rows give repeated results. Null and empty
+    texts have no spans. A column already named ``secrets`` is replaced.
     """
     text = or_empty("text")
     assigned = _spans(text, _ASSIGNMENT)
@@ -92,7 +92,9 @@ def find_secrets(
     ]
 
     def ranked(rank: int) -> Column:
-        return F.transform(found[rank], lambda span: F.array(span["start"], F.lit(rank), span["end"]))
+        return F.transform(
+            found[rank], lambda span: F.array(span["start"], F.lit(rank), span["end"])
+        )
 
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span[1]]
@@ -133,7 +135,8 @@ def _steps(token: Column) -> Column:
 def _spans(text: Column, pattern: str) -> Column:
     """The ``start``, ``end`` and ``value`` of a pattern's only group in each of its matches.
 
-    Spark reports no positions. They are the running lengths of the matches and the gaps before them.
+    Spark reports no positions. They are the running lengths of the matches and the gaps before
+    them.
     """
 
     def span(value: Column, end: Column) -> Column:

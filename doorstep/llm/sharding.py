@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions import quoted
-from doorstep.llm.frames import constant, shuffle_partitions, with_sums_before
+from doorstep.llm.frames import constant, with_sums_before
+from doorstep.session import shuffle_partitions
 
 
 @dataclass(frozen=True)

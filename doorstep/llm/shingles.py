@@ -1,8 +1,8 @@
 """Shingle sets of texts, ordered by how many texts of the corpus share each shingle.
 
-Texts are handled in blocks. A block counts its own shingles and sends the counts, packed, to buckets
-of the hash space. A bucket adds them up and tells each block which of its shingles are shared. So a
-shingle costs one entry per block, however many documents have it.
+Texts are handled in blocks. A block counts its own shingles and sends the counts, packed, to
+buckets of the hash space. A bucket adds them up and tells each block which of its shingles are
+shared. So a shingle costs one entry per block, however many documents have it.
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ def ordered_sets(
     """
     n_texts, n_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
     n_blocks = n_bytes // block_bytes + 1
-    # A frequency is kept under 32 bits of the hash beyond those that choose its bucket. Two shingles
-    # that agree in all of them look more frequent, which changes the order but not the result.
+    # A frequency is kept under 32 bits of the hash beyond those that choose its bucket. Two
+    # shingles that agree in all of them look more frequent, which changes the order but not the
+    # result.
     dropped_bits = 32 - (n_blocks // 2).bit_length()
     block = F.expr(f"set_id div {math.ceil(max(n_texts, 1) / n_blocks)}").alias("block")
 
@@ -67,8 +68,8 @@ def ordered_sets(
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of each text's distinct shingles, ascending, and the texts' offsets.
 
-    Words lie between ASCII white space, with A to Z in lower case. A shingle is ``width`` words in a
-    row, or all words of a text that has fewer.
+    Words lie between ASCII white space, with A to Z in lower case. A shingle is ``width`` words in
+    a row, or all words of a text that has fewer.
     """
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = split.flatten().cast(pa.binary())

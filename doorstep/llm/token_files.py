@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 from doorstep import files
 from doorstep.llm.arrays import CHUNK_BYTES, binaries, chunks, flat_bytes, offsets_of
 from doorstep.llm.encoding import ship_encoder
-from doorstep.llm.frames import shuffle_partitions, with_sums_before
+from doorstep.llm.frames import with_sums_before
 from doorstep.llm.rans import CorruptData, FrequencyTable, quantize
-from doorstep.llm.storage import create_file, new_folder, open_file
 from doorstep.scratch import materialize, short_lived_scratch
+from doorstep.session import shuffle_partitions
+from doorstep.task_files import create_file, open_file
 
 _MAGIC = b"TOK1"
 # Magic, CRC-32 of the frequency table, CRC-32 of the ids, documents, lanes.
@@ -50,12 +51,12 @@ def write_token_files(
 ) -> None:
     """Encode each ``text``, append ``end_id``, and store the ids by ``doc_id`` in a new folder.
 
-    Null and empty texts are just the end id. A document longer than ``block_tokens`` makes its block
-    longer. Null ids come first. Rows with equal ids are all stored, in an order that their tokens
-    decide. Other columns are ignored. An empty table gives a folder that reads as empty.
+    Null and empty texts are just the end id. A document longer than ``block_tokens`` makes its
+    block longer. Null ids come first. Rows with equal ids are all stored, in an order that their
+    tokens decide. Other columns are ignored. An empty table gives a folder that reads as empty.
     """
     spark = docs.sparkSession
-    folder = new_folder(spark, path)
+    folder = files.vacant(spark, path)
     new_encoder = ship_encoder(spark, tokenizer_path)
     n_ids = max(new_encoder().n_ids, end_id + 1)
     id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
@@ -70,12 +71,16 @@ def write_token_files(
 
     with short_lived_scratch():
         texts = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
-        encoded = materialize(texts.mapInArrow(tokenize, "doc_id long, ids binary"), compression="zstd")
+        encoded = materialize(
+            texts.mapInArrow(tokenize, "doc_id long, ids binary"), compression="zstd"
+        )
         frequencies = quantize(_count_ids(encoded, id_type, n_ids))
         table = pa.table({"token_id": np.arange(n_ids), "frequency": frequencies})
         spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/frequencies")
         blocks = materialize(_write_blocks(encoded, id_type, frequencies, folder, block_tokens))
-        index = with_sums_before(blocks, [], F.col("part"), [F.col("offset")], start=F.col("n_tokens"))
+        index = with_sums_before(
+            blocks, [], F.col("part"), [F.col("offset")], start=F.col("n_tokens")
+        )
         index.write.parquet(f"{folder}/index")
 
 

@@ -33,11 +33,11 @@ _BEFORE_CALLS, _UNORDERED = -1, 2**31 - 1
 def format_tool_chats(
     messages: DataFrame, tools: Mapping[str, Mapping], part_messages: int = 1024
 ) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``problems``, ``json``.
+    """One row per ``conv_id`` and ``part``: ``n_messages``, ``n_calls``, ``problems``, ``json``.
 
-    ``json`` holds the ``link_tool_calls`` messages in order, with sorted keys and no white space, and
-    ``problems`` the distinct problems of any of them. A conversation of more than ``part_messages``
-    continues in further parts, numbered from 0, so no task has to hold all of it.
+    ``json`` holds the ``link_tool_calls`` messages in order, with sorted keys and no white space,
+    and ``problems`` the distinct problems of any of them. A conversation of more than
+    ``part_messages`` continues in further parts, numbered from 0, so no task has to hold all of it.
     """
     linked = link_tool_calls(messages, tools)
     part = F.floor(F.col("position") / part_messages).alias("part")
@@ -51,21 +51,21 @@ def format_tool_chats(
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row per message: ``conv_id``, ``position`` from 0, ``is_call``, ``problems`` and ``json``.
+    """One row per message: ``conv_id``, ``position`` from 0, ``is_call``, ``problems``, ``json``.
 
     Messages go by turn, and a result moves to the turn of its call. Within a turn, calls come level
     by level, each level followed by its results, so that a call follows the results it depends on.
     ``tools`` maps each tool's name to the JSON Schema of its arguments.
 
-    No message is dropped for a fault. A call's problems are ``unknown_tool``, ``malformed_arguments``,
-    the schema's violations, ``missing_result``, ``duplicate_call_id``, ``unknown_dependency``,
-    ``later_dependency`` and ``cyclic_dependency``, which also marks calls that wait for a cycle. A
-    result's are ``orphan_result`` and ``duplicate_result``.
+    No message is dropped for a fault. A call's problems are ``unknown_tool``,
+    ``malformed_arguments``, the schema's violations, ``missing_result``, ``duplicate_call_id``,
+    ``unknown_dependency``, ``later_dependency`` and ``cyclic_dependency``, which also marks calls
+    that wait for a cycle. A result's are ``orphan_result`` and ``duplicate_result``.
 
     Repeated rows count once. Ties go by call id, then by a hash of the content. A null turn is the
-    earliest, null conversation ids are one conversation, and a null call id links with nothing. A null
-    text is empty, a null role is left out, and null arguments are ``{}``. Texts are never cut. Absent
-    tool columns are null, and other columns are ignored.
+    earliest, null conversation ids are one conversation, and a null call id links with nothing. A
+    null text is empty, a null role is left out, and null arguments are ``{}``. Texts are never cut.
+    Absent tool columns are null, and other columns are ignored.
     """
     described = materialize_steps(messages.sparkSession, lambda: _describe(messages, tools))
     numbered = Timeline(described, ["conv_id"], _ORDER).scan(described, number=row_number())
@@ -79,7 +79,9 @@ def _describe(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     has_id = uses_tool & F.isnotnull("call_id")
     links = materialize(_links(rows.where(has_id))).hint("shuffle_hash")
     linked = rows.where(has_id).join(links, "call")
-    level = F.coalesce("level", F.when(F.col("is_call") & F.isnull("call_id"), 0), F.lit(_UNORDERED))
+    level = F.coalesce(
+        "level", F.when(F.col("is_call") & F.isnull("call_id"), 0), F.lit(_UNORDERED)
+    )
     return (
         linked.unionByName(rows.where(~has_id), allowMissingColumns=True)
         .select(
@@ -174,7 +176,9 @@ def _levels(edges: DataFrame) -> DataFrame:
 
 def _problems(tools: Mapping[str, Mapping]) -> Column:
     def those(**conditions: Column) -> Column:
-        return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+        return F.array_compact(
+            F.array(*[F.when(holds, name) for name, holds in conditions.items()])
+        )
 
     of_arguments = F.when(F.isnull("parsed"), F.array(F.lit("malformed_arguments")))
     for name, schema in tools.items():

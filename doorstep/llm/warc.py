@@ -6,8 +6,8 @@ import hashlib
 import io
 import string
 import uuid
-from collections.abc import Iterator
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterator
+from datetime import datetime
 from itertools import chain
 from urllib.parse import quote
 
@@ -19,9 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorstep import files
+from doorstep.functions.times import as_utc
 from doorstep.llm.arrays import CHUNK_BYTES, chunks
-from doorstep.llm.frames import or_empty, shuffle_partitions
-from doorstep.llm.storage import create_file, new_folder, open_file
+from doorstep.llm.frames import or_empty
 from doorstep.llm.warc_format import (
     MAX_RECORD_BYTES,
     Record,
@@ -34,6 +34,8 @@ from doorstep.llm.warc_format import (
     sha1_label,
     write_records,
 )
+from doorstep.session import shuffle_partitions
+from doorstep.task_files import create_file, deal_files, open_file
 
 RECORD_SCHEMA = """
     archive string, offset long, stored_bytes long, record_type string, record_id string,
@@ -71,8 +73,8 @@ def read_archives(
         for group in _groups(rows, lambda row: 1000 + len(row.get("payload") or b""), CHUNK_BYTES):
             yield pa.RecordBatch.from_pylist(list(group), schema)
 
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst")
-    return listing.load(files.without_wildcards(path)).select("path").mapInArrow(read, RECORD_SCHEMA)
+    archives = deal_files(spark, files.without_wildcards(path), "*.warc.zst")
+    return archives.mapInArrow(read, RECORD_SCHEMA)
 
 
 def write_archives(
@@ -92,8 +94,8 @@ def write_archives(
     Null html is an empty payload, and a null or empty url is ``about:blank``. A null id is below
     all others and has no header. A repeated row repeats its record. Other columns are ignored.
     """
-    folder = new_folder(pages.sparkSession, path)
-    date = f"{captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at:%Y-%m-%dT%H:%M:%SZ}"
+    folder = files.vacant(pages.sparkSession, path)
+    date = f"{as_utc(captured_at):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(chunk.to_pylist() for chunk in chunks(batches, "payload"))
@@ -104,8 +106,9 @@ def write_archives(
                 count = write_records(stream, group)
             yield pa.record_batch({"archive": [name], "n_records": [count]})
 
+    linked = _with_originals(pages, min_revisit_bytes)
     # In a fixed order, a retried task writes the same files again.
-    ordered = _with_originals(pages, min_revisit_bytes).sortWithinPartitions("page_id", "digest", "url")
+    ordered = linked.sortWithinPartitions("page_id", "digest", "url")
     ordered.mapInArrow(write, "archive string, n_records long").write.parquet(f"{folder}/_manifest")
 
 
@@ -191,7 +194,7 @@ def _payload(headers: dict[str, str], block: bytes) -> tuple[bytes | None, int |
     return block, len(block), digest
 
 
-def _groups(items: Iterator, measure, limit: int) -> Iterator[Iterator]:
+def _groups(items: Iterator, measure: Callable[..., int], limit: int) -> Iterator[Iterator]:
     """Cut a stream into groups that each end on reaching a size. Read each before the next."""
 
     def group(first) -> Iterator:

@@ -51,7 +51,7 @@ def format_head(first_line: str, headers: Mapping[str, object]) -> bytes:
 
 
 def parse_head(message: bytes) -> tuple[str, dict[str, str], bytes]:
-    """The first line, the headers and the rest. Values of a repeated header are joined by commas."""
+    """The first line, the headers and the rest. A repeated header's values are joined."""
     head, blank_line, rest = message.partition(_BLANK_LINE)
     if not blank_line:
         raise WarcError("the headers do not end")
@@ -101,7 +101,7 @@ def sha1_hex(label: str | None) -> str | None:
 
 
 def write_records(stream: BinaryIO, records: Iterable[bytes]) -> int:
-    """Write a dictionary trained on the first records, and then all of them. Returns their number."""
+    """Write a dictionary trained on the first records, then all of them. Returns their number."""
     records, first, sampled = iter(records), [], 0
     while sampled < _TRAINING_BYTES and (record := next(records, None)):
         first.append(record)
@@ -129,7 +129,9 @@ def read_records(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) ->
         record = Record(stream.tell() - len(head))
         try:
             if skippable := _SKIPPABLE.fullmatch(head):
-                content = _read_exactly(stream, *struct.unpack("<I", skippable[1]), max_record_bytes)
+                content = _read_exactly(
+                    stream, *struct.unpack("<I", skippable[1]), max_record_bytes
+                )
                 if record.offset == 0 and head.startswith(DICTIONARY_MAGIC):
                     decompressor = zstandard.ZstdDecompressor(_load_dictionary(content))
                 continue

@@ -62,7 +62,9 @@ def test_links_and_groups_match_brute_force(spark, width, threshold, tuning):
     rows = families(width)
     docs = documents(spark, rows)
     pairs = similar_pairs(docs, width, threshold, **tuning).collect()
-    assert bag(sorted(pair[:2]) for pair in pairs) == bag(links_by_brute_force(rows, width, threshold))
+    assert bag(sorted(pair[:2]) for pair in pairs) == bag(
+        links_by_brute_force(rows, width, threshold)
+    )
     found = near_duplicate_groups(docs, width, threshold, **tuning)
     assert bag(found) == bag(groups_by_brute_force(rows, width, threshold))
 

@@ -54,7 +54,9 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(model, library,
 @given(st.lists(st.text(min_size=1), min_size=1))
 @settings(deadline=None, database=None)
 def test_the_library_decodes_any_sample_to_its_text(model, library, texts):
-    ids, offsets = model.sample(pa.array([f" {text}" for text in texts]), np.arange(len(texts)), 0.1)
+    ids, offsets = model.sample(
+        pa.array([f" {text}" for text in texts]), np.arange(len(texts)), 0.1
+    )
     assert [library.decode(ids[start:end].tolist()) for start, end in pairwise(offsets)] == texts
 
 
@@ -69,7 +71,9 @@ def test_odd_rows_round_trip(spark, model):
 
 def test_a_draw_depends_on_key_and_seed_but_not_on_partitioning(spark, model):
     def drawn(docs, seed=0):
-        return {(row.doc_id, *row.piece_ids) for row in sample_pieces(docs, model, seed=seed).collect()}
+        return {
+            (row.doc_id, *row.piece_ids) for row in sample_pieces(docs, model, seed=seed).collect()
+        }
 
     docs = documents(spark, [(n % 20, prose(100, 0)) for n in range(40)])
     first = drawn(docs.coalesce(1))

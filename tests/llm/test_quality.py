@@ -81,7 +81,9 @@ def test_the_report_has_the_stated_figures_and_agrees_with_the_labels(spark):
     report = quality_report(spark, data_dir).toArrow()
     assert_same_rows(report.select(["doc_id", *FIGURES]), run_statement("text_figures", data_dir))
     kept = {row["doc_id"]: row["kept"] for row in report.to_pylist() if not row["base_failed"]}
-    outcomes = Counter((row["quality"], kept.get(row["doc_id"])) for row in read_rows(data_dir, "labels"))
+    outcomes = Counter(
+        (row["quality"], kept.get(row["doc_id"])) for row in read_rows(data_dir, "labels")
+    )
     assert outcomes[1, False] <= 0.005 * outcomes[1, True]
     assert outcomes[0, True] <= 0.005 * outcomes[0, False]
 

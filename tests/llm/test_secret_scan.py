@@ -28,7 +28,9 @@ SAMPLES = "sample string, is_random boolean"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_model(labelled_samples(read_corpus_table(spark, sample_dir("sf0.01"), "documents")))
+    return train_model(
+        labelled_samples(read_corpus_table(spark, sample_dir("sf0.01"), "documents"))
+    )
 
 
 def spans_by_brute_force(text):
@@ -55,7 +57,8 @@ def test_known_shapes_match_brute_force(spark, model):
     texts += ["é token=abcdefgh " * 30_000, "a" * 300_000, "AKIA" + "X" * 12]
     docs = with_clashes(documents(spark, [(None, text) for text in texts * 2]), "secrets start a.b")
     for row in find_secrets(docs, model).collect():
-        assert [span for span in row.secrets if span.kind != "random"] == spans_by_brute_force(row.text)
+        shaped = [span for span in row.secrets if span.kind != "random"]
+        assert shaped == spans_by_brute_force(row.text)
 
 
 def test_held_out_keys_are_found(spark, model):
@@ -82,7 +85,9 @@ def test_the_model_learns_from_the_labels_it_is_given(spark):
     samples = [("ababab", True), ("aabbaa", False), (None, True), ("zz", None), ("", False)]
     model = train_model(frame(spark, samples, SAMPLES))
     tokens = frame(spark, [("ababab",), ("aaabbb",), ("é",)], "token string")
-    random_like, ordinary, foreign = (row[0] for row in tokens.select(model.score(F.col("token"))).collect())
+    random_like, ordinary, foreign = (
+        row[0] for row in tokens.select(model.score(F.col("token"))).collect()
+    )
     assert random_like > foreign == 0 > ordinary
 
 
@@ -97,7 +102,8 @@ def test_overlapping_spans_are_masked_once(spark, model):
         f"{key} " * 20_000: "[SECRET] " * 20_000,
     }
     scanned = find_secrets(documents(spark, enumerate(expected)), model)
-    assert dict(scanned.select("text", redact(F.col("text"), F.col("secrets"))).collect()) == expected
+    redacted = scanned.select("text", redact(F.col("text"), F.col("secrets")))
+    assert dict(redacted.collect()) == expected
 
 
 def test_empty_tables_train_and_scan(spark):

@@ -12,7 +12,9 @@ from tests.llm.support import ODD_TEXTS, bag, documents, with_clashes
 from tests.support import read_rows, sample_dir
 
 KEYS = 40_000
-EAST = Branch("east", (Branch("a", (Shard(0), Shard(1, 3))), Branch("b", (Shard(2, 2), Shard(3, 0)))))
+EAST = Branch(
+    "east", (Branch("a", (Shard(0), Shard(1, 3))), Branch("b", (Shard(2, 2), Shard(3, 0))))
+)
 WEST = Branch("west", (Branch("a", (Shard(4), Shard(5))), Shard(6, 2)))
 TREE = Branch("root", (EAST, WEST))
 
@@ -32,7 +34,9 @@ def assert_gapless(rows):
 def test_shards_fill_in_proportion_to_their_weights(spark):
     counts = dict(spark.range(KEYS).groupBy(shard_of(F.col("id"), TREE)).count().collect())
     weights = {0: 1, 1: 3, 2: 2, 4: 1, 5: 1, 6: 2}
-    assert counts == pytest.approx({n: KEYS * weight / 10 for n, weight in weights.items()}, rel=0.05)
+    assert counts == pytest.approx(
+        {n: KEYS * weight / 10 for n, weight in weights.items()}, rel=0.05
+    )
 
 
 def test_a_shard_in_a_new_region_takes_its_share_and_moves_nothing_else(spark):
@@ -66,12 +70,15 @@ def test_odd_rows_get_the_same_gapless_slots_under_any_partitioning(spark, tmp_p
     with setting(spark, "spark.sql.shuffle.partitions", 3):
         again = assign_shards(docs.repartition(5), "doc_id", TREE, tie_breakers=["text"])
         write_shards(again, str(tmp_path / "shards"))
-    assert bag(spark.read.parquet(str(tmp_path / "shards")).to(placed.schema.toNullable())) == bag(found)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert bag(written.to(placed.schema.toNullable())) == bag(found)
 
 
 def test_the_report_describes_every_sample_document(spark):
     found = shard_placement(spark, sample_dir("sf0.01")).collect()
-    texts = {row["doc_id"]: row["text"].encode() for row in read_rows(sample_dir("sf0.01"), "documents")}
+    texts = {
+        row["doc_id"]: row["text"].encode() for row in read_rows(sample_dir("sf0.01"), "documents")
+    }
     expected = [(n, len(text) + 1, zlib.crc32(text), "key") for n, text in texts.items()]
     assert bag(row[:4] for row in found) == bag(expected)
     assert {row.shard for row in found} == set(range(8))

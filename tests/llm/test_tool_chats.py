@@ -39,18 +39,22 @@ def outline(spark, rows):
     found = {}
     for row in link_tool_calls(frame(spark, rows, MESSAGES), TOOLS).orderBy("position").collect():
         message, listed = json.loads(row.json), found.setdefault(row.conv_id, [])
-        label = f"!{message.get('tool_call_id')}" if message.get("role") == "tool" else message["content"]
-        label = f"?{message['tool_call'].get('id')}" if row.is_call else label
+        label = message["content"]
+        if row.is_call:
+            label = f"?{message['tool_call'].get('id')}"
+        elif message.get("role") == "tool":
+            label = f"!{message.get('tool_call_id')}"
         assert row.position == len(listed)
         listed.append(" ".join([label, *row.problems]))
     return found
 
 
 def test_a_conversation_is_serialised_canonically(spark):
+    logged = '{ "nights": 2.0, "guests": [{"name": "\\u00c9", "age": 3}], "city": "Oslo" }'
     rows = [
         result(1, 9, "a", 'Room "12"\n'),
         (1, 2, "assistant", "Booked."),
-        call(1, 1, "a", tool="book", arguments='{ "nights": 2.0, "guests": [{"name": "\\u00c9", "age": 3}], "city": "Oslo" }'),
+        call(1, 1, "a", tool="book", arguments=logged),
         (1, 0, "user", "Two nights 😀"),
     ]
     messages = with_clashes(frame(spark, rows * 2, MESSAGES), "json level call position a.b")
@@ -76,7 +80,8 @@ def test_every_call_follows_the_results_that_it_depends_on(spark, either_slicing
     found = outline(spark, draw.sample(rows, len(rows)))
     for (conv_id, name), needed in needs.items():
         place = found[conv_id].index
-        assert max([-1, *[place(f"!{other}") for other in needed]]) < place(f"?{name}") < place(f"!{name}")
+        assert all(place(f"!{other}") < place(f"?{name}") for other in needed)
+        assert place(f"?{name}") < place(f"!{name}")
 
 
 def test_faults_are_named_and_nothing_is_dropped(spark):
@@ -85,13 +90,18 @@ def test_faults_are_named_and_nothing_is_dropped(spark):
     rows += [result(conv_id, 5, name) for conv_id, _, _, _, name, *_ in rows]
     rows += [call(3, 0, "a", tool="other"), call(3, 1, "b", arguments="{} junk"), result(3, 2, "c")]
     rows += [call(4, 0, "a"), call(4, 1, "a"), result(4, 2, "a"), result(4, 3, "a")]
-    rows += [call(5, 0, None, tool="book"), result(5, 0, None), (5, 0, None, "tie"), (5, None, "user", "first")]
+    rows += [call(5, 0, None, tool="book"), result(5, 0, None)]
+    rows += [(5, 0, None, "tie"), (5, None, "user", "first")]
     rows += [call(None, None, "a"), result(None, None, "a")]
     cyclic = [f"?{name} cyclic_dependency" for name in "abc"]
     assert outline(spark, rows) == {
         1: ["?d", "!d", *cyclic, "!a", "!b", "!c"],
         2: ["?a later_dependency", "!a", "?b unknown_dependency", "!b"],
-        3: ["?a unknown_tool missing_result", "?b missing_result malformed_arguments", "!c orphan_result"],
+        3: [
+            "?a unknown_tool missing_result",
+            "?b missing_result malformed_arguments",
+            "!c orphan_result",
+        ],
         4: ["?a duplicate_call_id", *["!a duplicate_result"] * 2, "?a duplicate_call_id"],
         5: ["first", "tie", "?None missing_result $.city: required", "!None orphan_result"],
         None: ["?a", "!a"],
@@ -103,14 +113,17 @@ def test_arguments_are_held_to_their_schema(spark):
         '{"city":"Oslo","nights":30.0,"room":2,"guests":[{"name":null},7]}': [],
         '{"city":"Oslo","nights":null}': [],
         '{"City":"Oslo"}': ["$.city: required", "$: additionalProperties"],
-        '{"city":null,"nights":"0","guests":"[1,2,3]"}': ["$.city: type", "$.nights: type", "$.guests: type"],
+        '{"city":null,"nights":"0","guests":"[1,2,3]"}': [
+            "$.city: type", "$.nights: type", "$.guests: type"
+        ],
         '{"city":"o","room":"2"}': ["$.city: pattern", "$.city: minLength", "$.room: enum"],
         '{"city":"Oslo","nights":0.5}': ["$.nights: type", "$.nights: minimum"],
         '{"city":"Oslo","guests":[{},{},{}]}': ["$.guests: maxItems", "$.guests[].name: required"],
         "[]": ["$: type"],
     }
     texts = frame(spark, zip(expected), "text string")
-    assert dict(texts.select("text", violations(F.parse_json("text"), BOOKING)).collect()) == expected
+    checked = texts.select("text", violations(F.parse_json("text"), BOOKING))
+    assert dict(checked.collect()) == expected
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.parse_json("text"), {"properties": {"a": {"oneOf": []}}})
 

@@ -56,7 +56,9 @@ DAMAGED = {
     "version": frame_of(record(b"").replace(b"1.0", b"9.9")),
     "no colon": frame_of(record(b"").replace(b"Note:", b"Note")),
     "blank line": frame_of(record(b"abcd")[:-2]),
-    "digest": frame_of(record(b"").replace(b"Note", b"WARC-Block-Digest: sha1:" + b"A" * 32 + b"\r\nN")),
+    "digest": frame_of(
+        record(b"").replace(b"Note", b"WARC-Block-Digest: sha1:" + b"A" * 32 + b"\r\nN")
+    ),
     "checksum": frame_of(record(b"x"))[:-1] + b"?",
     "larger than": frame_of(record(b"x" * 5000)),
     "Unknown frame": b"no frame at all" * 5000,
@@ -71,7 +73,9 @@ def test_a_damaged_frame_is_reported_and_the_next_is_read(fault):
 
 
 def test_a_cut_off_file_fails_or_gives_an_error_row(spark, tmp_path):
-    (tmp_path / "a.warc.zst").write_bytes(frame_of(record(b"whole")) + frame_of(record(b"cut"))[:-9])
+    (tmp_path / "a.warc.zst").write_bytes(
+        frame_of(record(b"whole")) + frame_of(record(b"cut"))[:-9]
+    )
     lenient = read_archives(spark, str(tmp_path), strict=False).select("payload", "error")
     assert lenient.collect() == [(b"whole", None), (None, "the frame is cut off")]
     with pytest.raises(PythonException, match="a.warc.zst at byte"):
@@ -95,8 +99,9 @@ def test_odd_pages_round_trip_and_copies_become_revisits(spark, tmp_path):
         return (*facts, "revisit", None) if is_revisit else (*facts, "response", payload)
 
     records = read_archives(spark, str(folder))
-    columns = "bigint(headers['page-id'])", "payload_bytes", "payload_digest", "record_type", "payload"
-    assert bag(records.selectExpr(*columns)) == bag(expected(n, html) for n, _, html in pages)
+    columns = "payload_bytes", "payload_digest", "record_type", "payload"
+    found = records.selectExpr("bigint(headers['page-id'])", *columns)
+    assert bag(found) == bag(expected(n, html) for n, _, html in pages)
     copies = records.where("payload_bytes = 1000").collect()
     (original,) = {row.record_id for row in copies if row.record_type == "response"}
     assert {row.headers.get("warc-refers-to") for row in copies} == {None, original}
