@@ -1,12 +1,13 @@
-"""Encoding texts with a ``tokenizers`` vocabulary, each distinct word only once per task."""
+"""Encoding texts with a ``tokenizers`` vocabulary, remembering the ids of frequent words."""
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import string
+from array import array
 from collections.abc import Callable
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from doorstep.llm.arrays import binaries, cut_texts, flat_bytes, offsets_of
+from doorstep.llm.arrays import cut_texts, flat_bytes
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 4096
+# Latin and Cyrillic letters that no normaliser combines with their neighbours.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įĲ-žЀ-џ]+")
 
 # The split pattern of word-level BPE vocabularies in the style of CLIP.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -45,69 +47,97 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def ship_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], TextEncoder]:
-    """Broadcast a vocabulary file. Tasks call the result to get an encoder of their own."""
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    return lambda: TextEncoder(definition.value)
+    """Broadcast a vocabulary file. Tasks call the result to get their process's encoder."""
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    shipped = spark.sparkContext.broadcast({"definition": definition})
+
+    def own_encoder() -> TextEncoder:
+        # A worker keeps a broadcast value from task to task, and with it the words learnt so far.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = TextEncoder(shipped.value["definition"])
+        return shipped.value["encoder"]
+
+    return own_encoder
 
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     Where the tokenizer is known to treat words independently, texts are cut into words and only
-    words not seen before go to the library. Any other tokenizer is given whole texts.
+    words not seen before go to the library: plain ones straight to its model, which is four times
+    as fast as its whole pipeline. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.n_ids = max(tokenizer.get_vocab().values()) + 1
         self._cuts = _safe_cuts(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = _WordIds(tokenizer, _spellings(tokenizer) if self._cuts.any() else {})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset in them. Nulls are empty."""
         data, offsets = flat_bytes(texts)
         words, boundaries = cut_texts(data, offsets, self._cuts)
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
         ids, word_offsets = flat_bytes(encoded.take(words.indices))
-        return ids.view("<u4"), word_offsets[np.searchsorted(boundaries, offsets)] // 4
-
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        encoded = list(map(self._known.get, words))
-        missing = (index for index, ids in enumerate(encoded) if ids is None)
-        while indexes := list(islice(missing, _WORDS_PER_CALL)):
-            for index, ids in zip(indexes, self._tokenize([words[i].decode() for i in indexes])):
-                encoded[index] = ids
-                if len(self._known) < _REMEMBERED_WORDS and len(words[index]) <= _LONGEST_REMEMBERED:
-                    self._known[words[index]] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), "<u4")
-        packed = binaries(flat, offsets_of(np.fromiter(map(len, ids), np.int64)))
-        return packed.to_numpy(zero_copy_only=False).tolist()
+        return ids.view(np.uint32), word_offsets[np.searchsorted(boundaries, offsets)] // 4
+
+
+class _WordIds(dict):
+    """The packed ids of any word. It keeps the first that it meets, as frequent ones come early."""
+
+    def __init__(self, tokenizer: Tokenizer, spellings: dict[int, str]):
+        super().__init__()
+        self._tokenizer, self._model, self._spellings = tokenizer, tokenizer.model, spellings
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._spellings and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        packed = array("I", ids).tobytes()
+        if len(word) <= _LONGEST_REMEMBERED and len(self) < _REMEMBERED_WORDS:
+            self[word] = packed
+        return packed
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each character of a plain word has become by the time it reaches the model."""
+
+    def prepared(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    codes = (code for code in range(0x500) if _PLAIN_WORD.fullmatch(chr(code) + "a"))
+    return {code: prepared(chr(code)) for code in codes}
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:
     """The byte pairs between which a text can be cut without changing its ids."""
     cuts = np.zeros((256, 256), bool)
     steps = [*_steps(definition["normalizer"]), *_steps(definition["pre_tokenizer"])]
-    added = definition["added_tokens"]
     if (
         any(_is_one_of(step, _SPLITTING_STEPS) for step in steps)
         and all(_is_one_of(step, _SPLITTING_STEPS + _NEUTRAL_STEPS) for step in steps)
-        and not any(token["single_word"] or set(token["content"]) & set(" \n.,") for token in added)
+        and all(map(_stands_apart, definition["added_tokens"]))
     ):
         cuts[ord("!") : ord("~") + 1, list(b" \n")] = True
         cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
     return cuts
 
 
+def _stands_apart(token: dict) -> bool:
+    """Whether an added token can neither span a cut, hide in a plain word nor depend on context."""
+    has_context = token["single_word"] or token["lstrip"] or token["rstrip"]
+    return not (has_context or token["content"].isalpha() or set(token["content"]) & set(" \n.,"))
+
+
 def _steps(step: dict | None) -> list[dict]:
     if step is None:
         return []

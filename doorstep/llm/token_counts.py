@@ -32,10 +32,10 @@ def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Null and empty texts have length 0, and long ones are encoded whole. Repeated rows all count.
     Other columns are ignored. An empty table gives no rows.
     """
-    new_encoder = ship_encoder(docs.sparkSession, tokenizer_path)
+    own_encoder = ship_encoder(docs.sparkSession, tokenizer_path)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = new_encoder()
+        encoder = own_encoder()
         for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
             _, offsets = encoder.encode(chunk["text"])
             yield pa.record_batch({"length": np.diff(offsets)})

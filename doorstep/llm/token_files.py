@@ -57,12 +57,12 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = files.vacant(spark, path)
-    new_encoder = ship_encoder(spark, tokenizer_path)
-    n_ids = max(new_encoder().n_ids, end_id + 1)
+    own_encoder = ship_encoder(spark, tokenizer_path)
+    n_ids = max(own_encoder().n_ids, end_id + 1)
     id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = new_encoder()
+        encoder = own_encoder()
         for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
             ids, offsets = encoder.encode(chunk["text"])
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)

@@ -44,15 +44,21 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, changes):
     definition = json.dumps(json.loads(Path(vocabulary_path(name)).read_text()) | changes)
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
 
+    def ids_of(text):
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text()))
     @settings(max_examples=200, deadline=None, database=None)
     def agree(texts):
         texts = [*texts, *ODD_TEXTS]
         ids, offsets = encoder.encode(pa.array(texts))
-        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        expected = [ids_of(text or "") for text in texts]
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
     agree()
+    for code in range(0x500):
+        text = f"{chr(code)} a{chr(code)}B"
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
 def test_the_histogram_answers_as_the_lengths_themselves_do(spark):
