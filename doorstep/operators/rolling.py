@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorstep.functions import constant
 from doorstep.operators.timeline import Timeline, key_sum, row_number
-from doorstep.scratch import is_small, slice_rows
+from doorstep.scratch import materialize
 
 # Each block repeats one window of the block before it, which adds about 1% to the rows.
 _WINDOWS_PER_BLOCK = 100
@@ -48,7 +50,7 @@ def rolling_means(
         return F.zeroifnull(result) if skip_zeros else result
 
     return (
-        _numbered(rows, keys, order, block_rows)
+        (_numbered_by_key(rows, keys, order) if keys else _numbered(rows, order))
         .withColumn("_block", F.explode(F.sequence(home_block, last_block)))
         .repartition(*keys, "_block")
         .withColumns({name: mean(measure) for name, measure in measures.items()})
@@ -58,15 +60,20 @@ def rolling_means(
     )
 
 
-def _numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int
-) -> DataFrame:
-    if keys:
-        timeline = Timeline(rows, keys, order)
-    else:
-        # One key for all rows. A literal would turn the slice lookups into nested loops.
-        rows = rows.withColumn("_all", F.hash(*order) % 1)
-        limit = slice_rows(rows.sparkSession)
-        timeline = Timeline(rows, ["_all"], order, block_rows if is_small(rows) else limit)
-    numbered = timeline.scan(rows, _number=row_number(), _total=key_sum(F.lit(1)))
-    return numbered.drop("_all", timeline.column)
+def _numbered_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    timeline = Timeline(rows, keys, order)
+    return timeline.scan(rows, _number=row_number(), _total=key_sum(F.lit(1))).drop(timeline.column)
+
+
+def _numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number sorted ranges of the rows, store them, and add the sizes of the ranges before each."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(ranged.withColumn("_number", F.monotonically_increasing_id()))
+    # Such an id holds its partition above 33 bits of position.
+    part, position = F.shiftright("_number", 33), F.col("_number") % 2**33
+    sizes = dict(stored.groupBy(part).count().collect())
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    firsts = constant(list(accumulate(in_order, initial=1)), "array<long>")
+    return stored.withColumns(
+        {"_number": firsts[part] + position, "_total": F.lit(sum(sizes.values()))}
+    )

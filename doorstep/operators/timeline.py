@@ -66,14 +66,14 @@ class Timeline(KeySlices):
     def distinct(
         self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """Drop repeated deliveries, given that rows of equal key and order are copies.
+        """Keep one of the rows of equal key and order, which are taken to be repeated deliveries.
 
         ``enrich`` may add columns by joins on other keys. It is placed so that later scans neither
         repeat those joins nor need another shuffle because of them.
         """
         if self.is_split:
             # Copies share a slice, so a flood of them must be collapsed before it is shuffled.
-            return materialize(self.label(enrich(rows.distinct())))
+            return materialize(self.label(enrich(rows.dropDuplicates(self.keys + self.order))))
         marked = self.scan(enrich(rows), _previous=previous(self.position))
         return marked.where(~F.col("_previous").eqNullSafe(self.position)).drop("_previous")
 
