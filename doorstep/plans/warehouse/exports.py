@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.functions.times import timestamp
+from doorstep.functions.times import as_utc
 from doorstep.plans.rules import EXTRACT_TIME
 from doorstep.scratch import scratch_path
 from doorstep.sources.csv_files import read_csv_output, write_csv
@@ -46,6 +46,6 @@ def sql_report_export(
     """
     output = output or scratch_path(spark, "service_statement")
     for cutoff in (run_time - timedelta(unsettled_days), run_time):
-        values = {"cutoff": timestamp(cutoff)}
+        values = {"cutoff": as_utc(cutoff).isoformat()}
         statement = export_report(spark, data_dir, str(SERVICE_STATEMENT), output, values)
     return statement
