@@ -79,16 +79,16 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
     result.add_argument("--to-csv", metavar="FOLDER", help="save the result in a new folder")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="doorstep", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         _add_job(commands, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, to_parquet, to_csv = (options.pop(name) for name in ("job", "to_parquet", "to_csv"))
     result = job(build_session(f"doorstep {job.__name__}"), **options)
     if to_parquet:

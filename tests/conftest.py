@@ -21,7 +21,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("doorstep-tests", "local[*]", settings)
+    return build_session("doorstep-tests", "local[*,3]", settings)
 
 
 @pytest.fixture(scope="session")
