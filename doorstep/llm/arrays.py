@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -60,17 +60,23 @@ def lists(values: np.ndarray, offsets: np.ndarray, nulls: pa.Array | None = None
 
 
 def cut_texts(
-    data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
-) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts between all neighbouring bytes a, b for which ``cuts[a, b]`` holds.
+    data: np.ndarray, offsets: np.ndarray, cuts: Callable[[np.ndarray], np.ndarray], size: int
+) -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
+    """Cut texts wherever ``cuts``, given the numbers 256 a + b of neighbouring bytes, says so.
 
-    Returns the parts, dictionary-encoded so that equal ones are handled once, and their offsets.
+    Gives about ``size`` bytes of parts at a time, even of one long text, together with their
+    offsets. They are dictionary-encoded, so that equal ones can be handled once.
     """
     is_boundary = np.zeros(len(data) + 1, bool)
-    is_boundary[1:-1] = cuts.ravel().take((data[:-1].astype(np.uint16) << 8) | data[1:])
+    for start in range(0, len(data), size):
+        some = data[start : start + size + 1]
+        pairs = (some[:-1].astype(np.uint16) << 8) | some[1:]
+        is_boundary[start + 1 : start + len(some)] = cuts(pairs)
     is_boundary[offsets] = True
     boundaries = np.flatnonzero(is_boundary)
-    return binaries(data, boundaries).dictionary_encode(), boundaries
+    for first, last in pairwise(run_offsets(boundaries[:-1] // size)):
+        some = boundaries[first : last + 1]
+        yield binaries(data, some).dictionary_encode(), some
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from doorstep.llm.arrays import cut_texts, flat_bytes
 
+BATCH_BYTES = 4 << 20
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
 # Latin and Cyrillic letters that no normaliser combines with their neighbours.
@@ -81,11 +82,14 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset in them. Nulls are empty."""
         data, offsets = flat_bytes(texts)
-        words, boundaries = cut_texts(data, offsets, self._cuts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
-        ids, word_offsets = flat_bytes(encoded.take(words.indices))
-        return ids.view(np.uint32), word_offsets[np.searchsorted(boundaries, offsets)] // 4
+        ids, ids_before = [np.zeros(0, np.uint32)], np.zeros_like(offsets)
+        for words, boundaries in cut_texts(data, offsets, self._cuts.take, BATCH_BYTES):
+            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+            encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
+            packed, word_offsets = flat_bytes(encoded.take(words.indices))
+            ids.append(packed.view(np.uint32))
+            ids_before += word_offsets[np.searchsorted(boundaries[:-1], offsets)] // 4
+        return np.concatenate(ids), ids_before
 
 
 class _WordIds(dict):

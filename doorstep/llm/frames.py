@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +16,6 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def constant(value: object, schema: str) -> Column:
-    """A literal of nested lists and dicts. As JSON it reaches the JVM in a single call."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def total(numbers: Column) -> Column:
     """The sum of an array of integers, as a bigint."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)

@@ -23,6 +23,8 @@ _FANOUT = _ROOT = 16
 # The increment of SplitMix64, whose n-th number needs no earlier one.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _START = -1
+# A lattice takes about 80 times the memory of its text.
+_LATTICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -77,23 +79,31 @@ class PieceModel:
         text's seed and the position in the text.
         """
         data, offsets = flat_bytes(texts)
-        parts, boundaries = cut_texts(data, offsets, self._cuts)
-        distinct, distinct_offsets = flat_bytes(parts.dictionary)
-        lattice = self._filter_forward(distinct, distinct_offsets, alpha)
-
         streams = seeds.view(np.uint64) - offsets[:-1].view(np.uint64) * _GOLDEN
-        stream = np.repeat(streams, np.diff(np.searchsorted(boundaries, offsets)))
-        place, node = boundaries[1:] - 1, distinct_offsets[1:].take(parts.indices.to_numpy()) - 1
         chosen = np.full(len(data), -1, np.int32)
+        for parts, boundaries in cut_texts(data, offsets, self._cuts.take, _LATTICE_BYTES):
+            distinct, distinct_offsets = flat_bytes(parts.dictionary)
+            lattice = self._filter_forward(distinct, distinct_offsets, alpha)
+            place = boundaries[1:] - 1
+            node = distinct_offsets[1:].take(parts.indices.to_numpy()) - 1
+            stream = np.repeat(streams, np.diff(np.searchsorted(place, offsets)))
+            for ends, pieces in self._sample_backward(lattice, node, place, stream):
+                chosen[ends] = pieces
+        ends = np.flatnonzero(chosen >= 0)
+        return chosen.take(ends), np.searchsorted(ends, offsets)
+
+    def _sample_backward(
+        self, lattice: _Lattice, node: np.ndarray, place: np.ndarray, stream: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Walk from parts' last bytes to their starts. Each step gives its places and pieces."""
         while len(place):
             luck = (scramble(stream + place.view(np.uint64) * _GOLDEN) >> 11) * 2.0**-53
             edge = _draw_edges(lattice, node, luck)
-            chosen[place] = piece = lattice.piece.take(edge)
+            piece = lattice.piece.take(edge)
+            yield place, piece
             place, node = place - self._sizes.take(piece), lattice.source.take(edge)
             unfinished = np.flatnonzero(node != _START)
             place, node, stream = (each.take(unfinished) for each in (place, node, stream))
-        ends = np.flatnonzero(chosen >= 0)
-        return chosen.take(ends), np.searchsorted(ends, offsets)
 
     def _filter_forward(self, data: np.ndarray, offsets: np.ndarray, alpha: float) -> _Lattice:
         depth = np.arange(1, len(data) + 1) - np.repeat(offsets[:-1], np.diff(offsets))

@@ -44,7 +44,7 @@ def token_length_histogram(
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, at 85 % similarity of four-word shingles."""
+    """Each document's group of near duplicates, at a similarity of 0.85 over four-word shingles."""
     return near_duplicate_groups(_texts(spark, data_dir), width=4, threshold=0.85)
 
 
@@ -134,3 +134,16 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*shapes)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+JOBS = (
+    token_length_histogram,
+    near_duplicate_report,
+    quality_report,
+    contamination_report,
+    archived_pages,
+    stored_tokens,
+    shard_placement,
+    sampled_segmentations,
+    secret_report,
+)

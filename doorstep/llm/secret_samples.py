@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.frames import constant
+from doorstep.functions import constant
 
 # The alphabets in which keys are usually written.
 KEY_ALPHABETS = (
@@ -65,9 +65,9 @@ def labelled_samples(docs: DataFrame, per_source: int = 20_000, seed: int = 0) -
         .orderBy(draw)
         .limit(wanted)
     )
-    rounds = F.sequence(F.lit(1), F.lit(_NAMES_PER_DOCUMENT))
+    numbers = F.sequence(F.lit(1), F.lit(_NAMES_PER_DOCUMENT))
     from_corpus = chosen.select(words.alias("words"), draw).select(
-        "words", F.explode(F.transform(rounds, lambda n: F.xxhash64(draw, n))).alias("draw")
+        "words", F.explode(F.transform(numbers, lambda n: F.xxhash64(draw, n))).alias("draw")
     )
     from_code = draws.select(constant(CODE_WORDS, "array<string>").alias("words"), draw)
     name = _identifier(F.col("words"), draw).alias("sample")

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions import let
-from doorstep.llm.frames import constant, or_empty, running, with_fields
+from doorstep.functions import constant, let
+from doorstep.llm.frames import or_empty, running, with_fields
 
 # In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions import quoted
-from doorstep.llm.frames import constant, with_sums_before
+from doorstep.functions import constant, quoted
+from doorstep.llm.frames import with_sums_before
 from doorstep.session import shuffle_partitions
 
 

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.llm.arrays import CHUNK_BYTES, chunks
-from doorstep.llm.encoding import ship_encoder
+from doorstep.llm.arrays import chunks
+from doorstep.llm.encoding import BATCH_BYTES, ship_encoder
 from doorstep.llm.frames import with_sums_before
 from doorstep.scratch import materialize
 
@@ -36,7 +36,7 @@ def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = own_encoder()
-        for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
+        for chunk in chunks(batches, "text", BATCH_BYTES):
             _, offsets = encoder.encode(chunk["text"])
             yield pa.record_batch({"length": np.diff(offsets)})
 

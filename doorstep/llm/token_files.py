@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep import files
-from doorstep.llm.arrays import CHUNK_BYTES, binaries, chunks, flat_bytes, offsets_of
-from doorstep.llm.encoding import ship_encoder
+from doorstep.llm.arrays import binaries, chunks, flat_bytes, offsets_of
+from doorstep.llm.encoding import BATCH_BYTES, ship_encoder
 from doorstep.llm.frames import with_sums_before
 from doorstep.llm.rans import CorruptData, FrequencyTable, quantize
 from doorstep.scratch import materialize, short_lived_scratch
@@ -63,7 +63,7 @@ def write_token_files(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = own_encoder()
-        for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
+        for chunk in chunks(batches, "text", BATCH_BYTES):
             ids, offsets = encoder.encode(chunk["text"])
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
             packed = binaries(ended, offsets + np.arange(len(offsets)))
