@@ -148,7 +148,7 @@ class SizeAwareJoin:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._sets = materialize(ordered_sets(texts, width, self._threshold, block_bytes))
+        self._sets = ordered_sets(texts, width, self._threshold, block_bytes)
         self._matchable = self._sets.where(F.col("scan_cost") > 0)
         self.boundary = self._cheapest_boundary() if boundary is None else boundary
 

@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.llm.arrays import binaries, flat_bytes, lists, offsets_of, run_offsets, scramble
+from doorstep.scratch import materialize
+from doorstep.session import setting
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _TALLIES = "block long, bucket long, slots binary, counts binary"
 _SETS = (
     "set_id long, size long, n_unshared long, scan_cost long, "
@@ -32,7 +34,7 @@ _SETS = (
 def ordered_sets(
     texts: DataFrame, width: int, threshold: Fraction, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Describe the shingle sets of stored texts (``set_id``, ``text``, ``n_bytes``).
+    """Store the shingle sets of stored texts (``set_id``, ``text``, ``n_bytes``).
 
     Shingles are ordered rarest first. Two sets of Jaccard similarity ``threshold`` have their first
     two common shingles among the first ``size - ⌈threshold × size⌉ + 2`` of each. Of those,
@@ -62,7 +64,9 @@ def ordered_sets(
         return pa.table({"set_id": block_texts["set_id"], **columns})
 
     blocks = texts.select(block, "set_id", "text").groupBy("block")
-    return blocks.cogroup(totals.groupBy("block")).applyInArrow(describe, _SETS)
+    # Spark's default batches hold many blocks, and each is copied on both sides of the pipe.
+    with setting(texts.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", 2 * block_bytes):
+        return materialize(blocks.cogroup(totals.groupBy("block")).applyInArrow(describe, _SETS))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
