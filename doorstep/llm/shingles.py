@@ -43,6 +43,8 @@ def ordered_sets(
     one has neither prefix nor shingles. Set ids should run consecutively through the stored files.
     """
     n_texts, n_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
+    # One task holds a block, and another an entry from every block. Both grow as the square root.
+    block_bytes = max(block_bytes, math.isqrt(n_bytes))
     n_blocks = n_bytes // block_bytes + 1
     # A frequency is kept under 32 bits of the hash beyond those that choose its bucket. Two
     # shingles that agree in all of them look more frequent, which changes the order but not the
