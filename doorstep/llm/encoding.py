@@ -5,9 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
-import string
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +21,7 @@ _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
 # Latin and Cyrillic letters that no normaliser combines with their neighbours.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įĲ-žЀ-џ]+")
+_BLANKS, _MARKS = " \n", '.,;:!?"()#$%&*/-'
 
 # The split pattern of word-level BPE vocabularies in the style of CLIP.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -65,8 +65,8 @@ class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     Where the tokenizer is known to treat words independently, texts are cut into words and only
-    words not seen before go to the library: plain ones straight to its model, which is four times
-    as fast as its whole pipeline. Any other tokenizer is given whole texts.
+    words not seen before go to the library: plain ones straight to its model, which is several
+    times as fast as its whole pipeline. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -76,14 +76,15 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
-        self._cuts = _safe_cuts(json.loads(definition))
-        self._known = _WordIds(tokenizer, _spellings(tokenizer) if self._cuts.any() else {})
+        spellings = _spellings(tokenizer) if _is_word_by_word(json.loads(definition)) else {}
+        self._cuts = _between_words(spellings) if spellings else np.zeros_like
+        self._known = _WordIds(tokenizer, spellings)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset in them. Nulls are empty."""
         data, offsets = flat_bytes(texts)
         ids, ids_before = [np.zeros(0, np.uint32)], np.zeros_like(offsets)
-        for words, boundaries in cut_texts(data, offsets, self._cuts.take, BATCH_BYTES):
+        for words, boundaries in cut_texts(data, offsets, self._cuts, BATCH_BYTES):
             distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
             encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
             packed, word_offsets = flat_bytes(encoded.take(words.indices))
@@ -122,24 +123,33 @@ def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
     return {code: prepared(chr(code)) for code in codes}
 
 
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """The byte pairs between which a text can be cut without changing its ids."""
-    cuts = np.zeros((256, 256), bool)
+def _between_words(plain: Iterable[int]) -> Callable[[np.ndarray], np.ndarray]:
+    """Cuts from a visible character to a blank, a letter to a mark, and a line to a new word."""
+    blank, mark, word = 1, 2, 4
+    visible = slice(ord("!"), ord("~") + 1)
+    # For each pair of bytes: what its second byte begins, and what may be cut off behind it.
+    opens, allows = np.zeros((2, 256, 256), np.uint8)
+    opens[:, list(_BLANKS.encode())], opens[:, list(_MARKS.encode())] = blank, mark
+    allows[:, visible], allows[visible, ord("\n")] = blank, word
+    for letter in map(str.encode, filter(str.isalpha, map(chr, plain))):
+        opens[:, letter[0]], allows[(..., *letter)] = word, blank | mark
+    return lambda pairs: np.append(False, allows.take(pairs[:-1]) & opens.take(pairs[1:]))
+
+
+def _is_word_by_word(definition: dict) -> bool:
     steps = [*_steps(definition["normalizer"]), *_steps(definition["pre_tokenizer"])]
-    if (
+    return (
         any(_is_one_of(step, _SPLITTING_STEPS) for step in steps)
         and all(_is_one_of(step, _SPLITTING_STEPS + _NEUTRAL_STEPS) for step in steps)
         and all(map(_stands_apart, definition["added_tokens"]))
-    ):
-        cuts[ord("!") : ord("~") + 1, list(b" \n")] = True
-        cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
-    return cuts
+    )
 
 
 def _stands_apart(token: dict) -> bool:
     """Whether an added token can neither span a cut, hide in a plain word nor depend on context."""
     has_context = token["single_word"] or token["lstrip"] or token["rstrip"]
-    return not (has_context or token["content"].isalpha() or set(token["content"]) & set(" \n.,"))
+    can_be_cut = set(token["content"]) & set(_BLANKS + _MARKS)
+    return not (has_context or can_be_cut or token["content"].isalpha())
 
 
 def _steps(step: dict | None) -> list[dict]:

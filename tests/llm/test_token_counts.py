@@ -15,7 +15,7 @@ from doorstep.llm.token_counts import length_histogram, length_quantiles, trunca
 from tests.llm.support import ODD_TEXTS, bag, documents, prose, with_clashes
 from tests.support import read_rows, sample_dir
 
-FRAGMENTS = [*" \n\t.,'!aZ1é́Σ ", "'s", "  ", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'!-#aZ1é́Σ ", "'s", "  ", "word", "<|endoftext|>"]
 
 
 def lengths_of(texts):
@@ -57,7 +57,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, changes):
 
     agree()
     for code in range(0x500):
-        text = f"{chr(code)} a{chr(code)}B"
+        text = "_ a_B _  _.._,\n_\n".replace("_", chr(code))
         assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
