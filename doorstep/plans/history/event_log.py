@@ -13,6 +13,7 @@ from doorstep.functions import ColumnOrName, as_column
 from doorstep.functions.payloads import json_text
 from doorstep.functions.text import after_prefix
 from doorstep.functions.times import timestamp
+from doorstep.operators.slices import KeySlices
 from doorstep.plans.history.changes import AFTER, BEFORE, without_flag_payloads
 from doorstep.sources.tables import read_tables
 
@@ -136,5 +137,7 @@ def visit_event_union(
     visits, *sources = read_tables(
         spark, data_dir, "visits", "visit_events", "contact_logs", "app_events"
     )
-    log = all_events(*sources, tap_names).distinct()
-    return log.join(visits_booked_after(visits, booked_after), "visit_id")
+    log = all_events(*sources, tap_names)
+    slices = KeySlices(log, ["visit_id"], ["event_id"])
+    recent = slices.join(log.distinct(), visits_booked_after(visits, booked_after))
+    return recent.drop(slices.column)

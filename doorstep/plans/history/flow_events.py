@@ -14,7 +14,7 @@ from doorstep.plans.history import event_log, flows, states
 from doorstep.plans.history.changes import CHANGE_FIELDS
 from doorstep.plans.history.point_in_time import with_bonus, with_vehicle
 from doorstep.plans.rules import EXTRACT_TIME, bonus_offers
-from doorstep.scratch import scratch_path
+from doorstep.scratch import scratch_path, short_lived_scratch
 from doorstep.sinks.stored_table import StoredTable
 from doorstep.sources.tables import read_tables
 
@@ -58,7 +58,7 @@ def visit_history(
     recent = history.join(log, event_log.visits_booked_after(visits, booked_after), "left_semi")
     rows = history.distinct(
         extract_fields(recent, CHANGE_FIELDS),
-        enrich=lambda changes: flows.with_account_roles(changes, accounts, lookups),
+        enrich=lambda changes: flows.with_account_roles(changes, log, accounts, lookups),
     )
 
     rows = history.scan(
@@ -109,5 +109,7 @@ def visit_flow_events(
 ) -> DataFrame:
     """Write the visit history table, ordered by visit and time, in place of the previous build."""
     table = StoredTable(spark, target or scratch_path(spark, "visit_history"), HISTORY_ORDER)
-    table.replace(visit_history(*read_tables(spark, data_dir, *HISTORY_SOURCES), run_time=run_time))
+    sources = read_tables(spark, data_dir, *HISTORY_SOURCES)
+    with short_lived_scratch():
+        table.replace(visit_history(*sources, run_time=run_time))
     return table.read()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.aggregates import is_true
+from doorstep.operators.slices import KeySlices
 from doorstep.operators.timeline import Scan, Timeline, last_known, next_known, running_count
 from doorstep.plans.history.changes import replay
 from doorstep.plans.history.states import carried
@@ -23,11 +24,18 @@ _RESCHEDULES = ("rescheduled", "visit_reschedule_ivr")
 _ROLE_COLUMNS = ("bot", "is_admin", "account_helper_id")
 
 
-def with_account_roles(events: DataFrame, accounts: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Add the ``_ROLE_COLUMNS`` of each event's account."""
+def with_account_roles(
+    events: DataFrame, source: DataFrame, accounts: DataFrame, lookups: DataFrame
+) -> DataFrame:
+    """Add the ``_ROLE_COLUMNS`` of each event's account.
+
+    Bots and missing accounts are hot keys. They are found in the ``source`` of the events.
+    """
     bots = of_kind(lookups, "bot").selectExpr("id as account_id", "struct(name) as bot")
-    roles = account_roles(accounts)
-    return events.join(bots, "account_id", "left").join(roles, "account_id", "left")
+    actors = KeySlices(source, ["account_id"], ["inserted_at", "visit_id"])
+    for facts in (bots, account_roles(accounts)):
+        events = actors.join(events, facts, "left")
+    return events.drop(actors.column)
 
 
 def actor_scans() -> dict[str, Scan]:
@@ -105,7 +113,7 @@ def event_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     events, *roles = read_tables(spark, data_dir, "visit_events", "accounts", "lookups")
     history, changes = replay(events, "account_id", "helper_id_after")
     return (
-        with_account_roles(history.scan(changes, **actor_scans()), *roles)
+        with_account_roles(history.scan(changes, **actor_scans()), events, *roles)
         .withColumns(actor_columns())
         .select("event_id", "visit_id", "actor_id", "current_helper_id", "actor")
     )
@@ -116,8 +124,8 @@ def helper_flow_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     events, *roles = read_tables(spark, data_dir, "visit_events", "accounts", "lookups")
     # Roles only matter on the few events that move a visit, so only those are joined to accounts.
     is_move = is_true(F.col("action").isin(*_RESCHEDULES))
-    moves = with_account_roles(events.where(is_move), *roles)
-    events = moves.unionByName(events.where(~is_move), allowMissingColumns=True)
+    moves, others = events.where(is_move), events.where(~is_move)
+    events = with_account_roles(moves, moves, *roles).unionByName(others, allowMissingColumns=True)
 
     people = ("helper_id_after", "helper_id_before", "visit_partner_id_after", "account_id")
     history, changes = replay(events, "action", "state_after", *people, *_ROLE_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.payloads import json_object
+from doorstep.operators.slices import KeySlices
 from doorstep.plans.tracking.tracks import is_at_origin, is_located
 from doorstep.scratch import reusable, scratch_path
 from doorstep.sinks.stored_table import StoredTable
@@ -61,9 +62,10 @@ def _failing_rows(name: str, rows: DataFrame, visits: DataFrame) -> DataFrame:
     ]
     failed = F.concat_ws(" ", *map(F.when, failures, CHECKS))
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    unknown = reusable(unknown.withColumn("_unknown", F.lit(True)))
     return (
-        placed.join(reusable(repeated), "id", "left")
-        .join(reusable(unknown.withColumn("_unknown", F.lit(True))), "visit_id", "left")
+        KeySlices(rows, ["visit_id"], ["id"])
+        .join(placed.join(reusable(repeated), "id", "left"), unknown, "left")
         .withColumn("_failed", failed)
         .withColumn("check_name", F.explode(F.split(F.nullif("_failed", F.lit("")), " ")))
         .select(

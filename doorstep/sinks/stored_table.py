@@ -91,9 +91,8 @@ class StoredTable:
         rows = files.parquet_relation(data, version.paths)
         if not version.paths:
             rows = f"(SELECT inline(CAST(array() AS array<{schema.simpleString()}>)))"
-        publish_view(
-            self.spark, name, (version.resolution or "SELECT * FROM {rows}").format(rows=rows)
-        )
+        query = version.resolution or "SELECT * FROM {rows}"
+        publish_view(self.spark, name, query.format(rows=rows))
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         self._commit(self._current(), rows, self._write(rows), progress)
