@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.times import day_of
 from doorstep.operators.rolling import rolling_means
-from doorstep.plans.rules import is_done
+from doorstep.plans.rules import CALENDAR_START, is_done
 from doorstep.plans.warehouse.dates import date_dimension
 from doorstep.scratch import materialize, reusable
 from doorstep.sources.tables import read_table, read_tables
@@ -29,7 +29,8 @@ def visits_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     first, last = counts.agg(F.min("date"), F.max("date")).first()
-    calendar = date_dimension(spark, first, (last - first).days + 1 if first else 0)
+    days = (last - first).days + 1 if first else 0
+    calendar = date_dimension(spark, first or CALENDAR_START, days)
     return calendar.join(counts, "date", "left").fillna(0)
 
 
