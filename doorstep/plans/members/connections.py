@@ -30,12 +30,14 @@ _CONNECTION_METRICS = """
             min(completed_at) AS first_at, max(completed_at) AS last_at
         FROM done GROUP BY ALL
     ), carries AS (
-        SELECT member_id, helper_id, day,
+        SELECT member_id, helper_id, day, member_resumes_at,
             (sum(visits) OVER of_pair) - visits AS earlier_visits,
-            lead(first_at) OVER of_pair AS pair_resumes_at,
-            min(first_at) OVER (PARTITION BY member_id ORDER BY day DESC
+            lead(first_at) OVER of_pair AS pair_resumes_at
+        FROM (
+            SELECT *, min(first_at) OVER (PARTITION BY member_id ORDER BY day DESC
                 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS member_resumes_at
-        FROM pair_days WHERE day IS NOT NULL
+            FROM pair_days WHERE day IS NOT NULL
+        )
         WINDOW of_pair AS (PARTITION BY member_id, helper_id ORDER BY day)
     ), within_days AS (
         SELECT *, row_number() OVER of_pair AS place,
