@@ -13,11 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorstep.functions import let
 from doorstep.llm.frames import broadcast_if_few, or_empty
 from doorstep.scratch import materialize
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+_STRETCH_WORDS = 32
 _POSTINGS = "term bigint, doc_key bigint, position int"
 
 
@@ -107,21 +109,42 @@ class PositionalIndex:
         )
 
     def _verify(self, candidates: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
-        def is_in_place(word: Column, offset: Column) -> Column:
-            reach, place = F.when(offset == 0, 0).otherwise(slop), F.col("start") + offset
-            nearby = F.sequence(place - reach, place + reach)
-            return F.exists(nearby, lambda i: F.get("doc_words", i).eqNullSafe(word))
+        """Look up every word of every candidate in the stretch of text where it should stand."""
+        exact = F.col("start") + F.col("offset")
+        reach = F.when(F.col("offset") == 0, 0).otherwise(slop)
+        expected = (
+            candidates.join(phrases.select("phrase_id", "words"), "phrase_id")
+            .withColumn("length", F.size("words"))
+            .select("*", F.posexplode("words").alias("offset", "word"))
+            .withColumn("place", F.explode(F.sequence(exact - reach, exact + reach)))
+            .withColumn("first", F.col("place") - F.pmod("place", _STRETCH_WORDS))
+        )
+        match = ["phrase_id", "doc_key", "doc_id", "start", "length"]
+        return (
+            expected.join(self._stretches(candidates), ["doc_key", "first"])
+            .where(F.get("stretch", F.col("place") - F.col("first")) == F.col("word"))
+            .groupBy(*match)
+            .agg(F.count_distinct("offset").alias("n_found"))
+            .where(F.col("n_found") == F.col("length"))
+            .select(*match)
+        )
+
+    def _stretches(self, candidates: DataFrame) -> DataFrame:
+        """The candidates' documents in short stretches, so that no joined row holds a long text."""
+
+        def stretch(words: Column, first: Column) -> Column:
+            places = F.sequence(first, first + _STRETCH_WORDS - 1)
+            some = F.transform(places, lambda place: F.get(words, place))
+            return F.struct(first.alias("first"), some.alias("stretch"))
+
+        def cut(words: Column) -> Column:
+            firsts = F.sequence(F.lit(0), F.size(words), F.lit(_STRETCH_WORDS))
+            return F.transform(firsts, lambda first: stretch(words, first))
 
         suspects = broadcast_if_few(materialize(candidates.select("doc_key").distinct()))
-        texts = (
+        return (
             self.docs.select(doc_key().alias("doc_key"), "doc_id", "text")
             .join(suspects, "doc_key", "left_semi")
             .dropDuplicates(["doc_key"])
-            .select("doc_key", "doc_id", words_of("text").alias("doc_words"))
-        )
-        return (
-            candidates.join(phrases.select("phrase_id", "words"), "phrase_id")
-            .join(texts, "doc_key")
-            .where(F.forall(F.transform("words", is_in_place), lambda found: found))
-            .select("phrase_id", "doc_key", "doc_id", "start", F.size("words").alias("length"))
+            .select("doc_key", "doc_id", F.inline(let(words_of("text"), cut)))
         )

@@ -39,7 +39,7 @@ def test_odd_rows_match_brute_force(spark, monkeypatch, broadcast_rows):
     texts = [*ODD_TEXTS, passage.upper().replace(" ", "_, "), passage[:83], passage[:90]]
     texts += [f"{prose(size, 4)} {other}" for size in (247, 248, 100_000)]
     texts += [
-        prose(5, 3), "ha " * 12, "ha " * 20_000, f"{other} {other}", other[:40] + "x" + other[40:]
+        prose(5, 3), "ha " * 12, "ha " * 100_000, f"{other} {other}", other[:40] + "x" + other[40:]
     ]
     rows = [*enumerate(texts), (None, passage), (None, "clean"), (1, other), (1, other)]
     docs = with_clashes(documents(spark, rows), "n_hit hits hit_key doc_key term a.b")
