@@ -56,7 +56,7 @@ def labelled_samples(docs: DataFrame, per_source: int = 20_000, seed: int = 0) -
     key = F.transform(picks, lambda pick: alphabet.substr(pick, F.lit(1)))
     keys = draws.select(F.array_join(key, "").alias("sample"), F.lit(True).alias("is_random"))
 
-    words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]+\b"), 0)
+    words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]{1,39}\b"), 0)
     wanted = max(per_source // _NAMES_PER_DOCUMENT, 1)
     chosen = (
         docs.select("text", F.xxhash64(F.lit(seed), "text").alias("draw"))

@@ -106,6 +106,11 @@ def test_overlapping_spans_are_masked_once(spark, model):
     assert dict(redacted.collect()) == expected
 
 
+def test_an_endless_word_makes_no_sample(spark):
+    samples = labelled_samples(documents(spark, [(1, "short " + "x" * 100_000)]), per_source=10)
+    assert max(len(row.sample) for row in samples.collect()) < 100
+
+
 def test_empty_tables_train_and_scan(spark):
     assert set(train_model(frame(spark, [], SAMPLES)).log_ratios) == {0}
     docs = documents(spark, [])
