@@ -17,20 +17,41 @@ from doorstep.functions import let
 from doorstep.llm.frames import broadcast_if_few, or_empty
 from doorstep.scratch import materialize
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# Words lie between ASCII characters that are neither letters nor digits. Java looks characters up
+# in a table if a class lists them singly, whereas it tries ranges one after the other.
+_GAP = "[{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
 _STRETCH_WORDS = 32
-_POSTINGS = "term bigint, doc_key bigint, position int"
+_POSTINGS = "term int, doc_key bigint, position int"
+# Terms and positions ascend, so their differences are cheaper to store than a dictionary.
+_SEGMENT_FORMAT = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#term": "false",
+    "parquet.enable.dictionary#position": "false",
+}
 
 
 def words_of(column: str) -> Column:
     """A text's words, with A to Z in lower case. A null text has none."""
     folded = F.translate(or_empty(column), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    return F.array_remove(F.split(folded, _GAP), "")
 
 
 def count_words(column: str) -> Column:
-    return F.regexp_count(or_empty(column), F.lit(_WORD)).cast("long")
+    return F.size(_padded_words(column)).cast("long") - 2
+
+
+def _padded_words(column: str) -> Column:
+    """A text's words as they are written, between two empty strings."""
+    return F.split(F.concat(F.lit(" "), or_empty(column), F.lit(" ")), _GAP)
+
+
+def _term(word: Column) -> Column:
+    """The list that a word is on. Words that share one only add candidates, which are checked.
+
+    This collation folds letter by letter in any locale, and 31 bits sort in half the passes of 64.
+    """
+    folded = F.lower(F.collate(word, "UTF8_LCASE")).cast("binary")
+    return F.hash(folded).bitwiseAND(0x7FFFFFFF)
 
 
 def doc_key() -> Column:
@@ -49,10 +70,12 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """Write the postings of every word of every document to a new folder."""
         words = docs.select(doc_key().alias("doc_key"), "text").select(
-            "doc_key", F.posexplode(words_of("text")).alias("position", "word")
+            "doc_key", F.posexplode(_padded_words("text")).alias("place", "word")
+        )
+        postings = words.where(F.col("word") != "").select(
+            _term(F.col("word")).alias("term"), "doc_key", (F.col("place") - 1).alias("position")
         )
-        postings = words.select(F.xxhash64("word").alias("term"), "doc_key", "position")
-        postings.sortWithinPartitions("term").write.parquet(path, compression="zstd")
+        postings.sortWithinPartitions("term").write.options(**_SEGMENT_FORMAT).parquet(path)
         return cls.open(docs, path)
 
     @classmethod
@@ -81,7 +104,7 @@ class PositionalIndex:
         terms = phrases.select(
             "phrase_id",
             F.least(F.size("words"), F.lit(rarest)).alias("n_probes"),
-            F.posexplode(F.transform("words", lambda w: F.xxhash64(w))).alias("offset", "term"),
+            F.posexplode(F.transform("words", _term)).alias("offset", "term"),
         )
         vocabulary = broadcast_if_few(materialize(terms.select("term").distinct()))
         frequencies = self.postings.join(vocabulary, "term", "left_semi").groupBy("term").count()

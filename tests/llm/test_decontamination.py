@@ -2,8 +2,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from doorstep.llm import frames
+from doorstep.llm import frames, positional_index
 from doorstep.llm.decontamination import mark_contamination
 from doorstep.llm.positional_index import PositionalIndex
 from doorstep.llm.queries import contamination_report
@@ -53,6 +54,20 @@ def test_odd_rows_match_brute_force(spark, monkeypatch, broadcast_rows):
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize("lists", ["by hash", "by length"])
+def test_words_that_share_a_list_are_told_apart(spark, monkeypatch, lists):
+    if lists == "by length":
+        monkeypatch.setattr(positional_index, "_term", lambda word: F.length(word))
+    items = list(enumerate(["École kilo", "ΟΔΟΣ Α", "İz it", "a b"]))
+    texts = ["école kilo", "ÉCOLE KILO", "École \N{KELVIN SIGN}ilo", "ΟΔΟΣ.Α", "οδος α", "İZ IT"]
+    texts += [f"a{chr(code)}b" for code in range(256)]
+    marked = mark_contamination(documents(spark, enumerate(texts)), frame(spark, items, ITEMS))
+    assert {
+        row.text: (row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated)
+        for row in marked.collect()
+    } == {text: contamination_by_brute_force(text, items) for text in texts}
+
+
 @pytest.mark.parametrize(("slop", "rarest"), [(0, 1), (0, 9), (2, 2)])
 def test_phrase_and_proximity_search_match_brute_force(spark, tmp_path, slop, rarest):
     draw = random.Random(5)
