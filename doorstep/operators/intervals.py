@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions import ColumnOrName, as_column
 from doorstep.functions.times import exact_seconds_between, seconds_between
+from doorstep.operators.slices import KeySlices
 from doorstep.operators.timeline import Timeline, previous, running_count, running_sum
 from doorstep.scratch import materialize
 
@@ -29,6 +30,7 @@ def interval_join(
     *,
     how: Literal["left", "inner"] = "left",
     end_inclusive: bool = True,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Pair each point with every period of its key that holds its time.
 
@@ -36,13 +38,20 @@ def interval_join(
     from the keys, the two frames must have different column names.
 
     A plain join tests each point against all periods of its key. That is the cheapest plan for
-    ordinary keys, and adaptive execution splits it if a key has many points. Keys with many
-    periods are also cut into time bins, so that a point only meets the periods near it.
+    ordinary keys. A key with many points is cut into slices of time, and each slice gets the
+    periods that reach into it. The cuts come from a sample of the points, or of ``sample_from``, a
+    cheaper frame with about the same keys and times. Keys with many periods are also cut into time
+    bins, so that a point only meets the periods near it. No cut changes the result.
     """
     keys = list(keys)
     periods = periods.dropna(subset=keys).where(F.col(start) <= F.col(end))
     columns = [*points.columns, *[name for name in periods.columns if name not in keys]]
 
+    slices = KeySlices(points if sample_from is None else sample_from, keys, [time])
+    if slices.is_split:
+        points, periods = slices.label(points), _copies_by_slice(periods, slices, start, end)
+        keys.append(slices.column)
+
     grids = _bin_grids(periods, keys, start, end)
     if grids is not None:
         bins = F.explode(F.sequence(_bin_of(start), _bin_of(end)))
@@ -59,6 +68,19 @@ def interval_join(
     return points.join(periods.withColumnsRenamed(theirs), matches, how).select(*columns)
 
 
+def _copies_by_slice(periods: DataFrame, slices: KeySlices, start: str, end: str) -> DataFrame:
+    """Label a copy of each period for every slice from that of its start to that of its end.
+
+    A period holds all points of the slices in between, so the copies are few beside its matches.
+    """
+    (time,) = slices.order
+    ends = {"_first_slice": start, "_last_slice": end}
+    for name, moment in ends.items():
+        labelled = slices.label(periods.withColumn(time, F.col(moment)))
+        periods = labelled.withColumnRenamed(slices.column, name)
+    return periods.withColumn(slices.column, F.explode(F.sequence(*ends))).drop(time, *ends)
+
+
 def _bin_grids(periods: DataFrame, keys: list[str], start: str, end: str) -> DataFrame | None:
     """For each crowded key, bins as wide as its mean period, from its first start to its last.
 

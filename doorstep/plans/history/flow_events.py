@@ -77,7 +77,7 @@ def visit_history(
     rows = history.scan(
         rows, scheduled_rank=states.schedule_rank(), flows_begun=flows.flows_begun()
     )
-    rows = with_bonus(flows.with_flow_owners(history, rows), bonus_offers(records))
+    rows = with_bonus(flows.with_flow_owners(history, rows), bonus_offers(records), sample_from=log)
     return with_vehicle(rows, snapshots, "helper_id_of_flow", run_time).select(
         "visit_id",
         "event_id",

@@ -37,11 +37,15 @@ def with_vehicle(
     return matched.drop("_spread").fillna("none", ["vehicle_at_event"])
 
 
-def with_bonus(events: DataFrame, offers: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``bonus_id`` and ``priority_bonus_at_event``, in whole currency units."""
-    matched = interval_join(
-        events, offers, ["visit_id"], "inserted_at", "offered_from", "offered_until", how=how
-    )
+def with_bonus(
+    events: DataFrame, offers: DataFrame, how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Add ``bonus_id`` and ``priority_bonus_at_event``, in whole currency units.
+
+    Hot visits are found more cheaply if ``sample_from`` gives the events as they were logged.
+    """
+    times = ("inserted_at", "offered_from", "offered_until")
+    matched = interval_join(events, offers, ["visit_id"], *times, how=how, sample_from=sample_from)
     return matched.withColumn("priority_bonus_at_event", F.col("amount_in_cents") / 100)
 
 
@@ -59,7 +63,7 @@ def vehicle_at_event(
 def bonus_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priority bonuses that were on offer at the time of each visit event."""
     events, records = read_tables(spark, data_dir, "visit_events", "visit_records")
-    _, events = replay(events)
-    return with_bonus(events, bonus_offers(records)).select(
+    _, replayed = replay(events)
+    return with_bonus(replayed, bonus_offers(records), sample_from=events).select(
         "event_id", "bonus_id", "visit_id", "priority_bonus_at_event"
     )

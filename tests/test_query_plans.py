@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.jobs import REPORTS
+from doorstep.operators.intervals import interval_join
 from doorstep.operators.joins import salted_join
 from doorstep.plans.history.flow_events import HISTORY_SOURCES, visit_history
 from doorstep.plans.history.point_in_time import with_vehicle
@@ -14,6 +15,7 @@ from doorstep.plans.history.states import visit_schedule_ranks, visit_state_time
 from doorstep.plans.rules import EXTRACT_TIME
 from doorstep.plans.tracking.report import REPORT_SOURCES, tracking_report
 from doorstep.plans.tracking.tracks import track_steps
+from doorstep.scratch import SLICE_ROWS_SETTING
 from doorstep.session import setting
 from doorstep.sinks.loads import DayRange
 from doorstep.sources.tables import read_tables
@@ -73,3 +75,23 @@ def test_popular_and_missing_keys_are_spread_over_all_tasks(spark, plan_of):
         ):
             sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
             assert sum(sizes) == 8000 and len(sizes) == 8 and max(sizes) < 2000
+
+
+@pytest.mark.parametrize("period_length", [4000, 1])
+def test_an_interval_join_spreads_a_key_with_many_points(spark, plan_of, period_length):
+    def moment(seconds, name):
+        return f"timestamp_ntz '2022-03-01' + ({seconds}) * interval 1 second AS {name}"
+
+    points = spark.range(8000).selectExpr("id div 8000 AS key", moment("id", "time"))
+    periods = spark.range(0, 8000, period_length).selectExpr(
+        "id div 8000 AS key", moment("id", "a"), moment(f"id + {period_length}", "b")
+    )
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, SLICE_ROWS_SETTING, 100),
+    ):
+        joined = interval_join(
+            points, periods, ["key"], "time", "a", "b", how="inner", end_inclusive=False
+        )
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and len(sizes) == 8 and max(sizes) < 2400

@@ -40,7 +40,7 @@ def test_as_of_join_settles_equal_times_as_told(spark, options, at_five):
 
 @pytest.mark.parametrize("end_inclusive", [True, False])
 @pytest.mark.parametrize("period_count", [20, 600])
-def test_interval_join_matches_brute_force(spark, end_inclusive, period_count):
+def test_interval_join_matches_brute_force(spark, either_slicing, end_inclusive, period_count):
     draw = random.Random(period_count)
     keys = ["hot", "hot", "hot", "cold", None]
     moments = [None, *range(-5, 220)]
