@@ -118,7 +118,10 @@ def sampled_segmentations(
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets. The digest covers only those of a known shape."""
+    """Where each document holds secrets. The digest covers only those of a known shape.
+
+    An assignment is reported whole, from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -128,7 +131,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     docs, shapes = _texts(spark, data_dir), ("assign", "access", "hex")
-    return find_secrets(docs, train_model(labelled_samples(docs))).select(
+    return find_secrets(docs, train_model(labelled_samples(docs)), whole_assignments=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in shapes],
         F.sha2(listed(of_kinds(*shapes)), 256).alias("base_sha256"),

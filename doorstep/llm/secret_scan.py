@@ -67,13 +67,19 @@ def train_model(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_length: int = 20, min_log_ratio: float = 12.0
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_length: int = 20,
+    min_log_ratio: float = 12.0,
+    *,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the spans (``kind``, ``start``, ``end``) in ``text``, by start, then kind.
 
     Positions count code points from 0, and ends are exclusive. Spans of one kind never overlap.
 
     - ``assign``: a value of 8 or more characters given to a password, secret, token or API key.
+      With ``whole_assignments`` the span starts at that name instead of at the value.
     - ``access``: a cloud access key id.
     - ``hex``: 32 or more lower-case hexadecimal digits.
     - ``random``: a token of ``min_length`` or more that scores at least ``min_log_ratio``.
@@ -82,7 +88,7 @@ def find_secrets(
     texts have no spans. A column already named ``secrets`` is replaced.
     """
     text = or_empty("text")
-    assigned = _spans(text, _ASSIGNMENT)
+    assigned = _spans(text, _ASSIGNMENT, whole_match=whole_assignments)
     tokens = _spans(text, f"(?<!{_TOKEN_CHARACTER})({_TOKEN_CHARACTER}{{{min_length},}}={{0,2}})")
     found = [
         F.filter(assigned, lambda span: F.length(span["value"]) >= _SHORTEST_ASSIGNED),
@@ -132,22 +138,27 @@ def _steps(token: Column) -> Column:
     )
 
 
-def _spans(text: Column, pattern: str) -> Column:
+def _spans(text: Column, pattern: str, *, whole_match: bool = False) -> Column:
     """The ``start``, ``end`` and ``value`` of a pattern's only group in each of its matches.
 
     Spark reports no positions. They are the running lengths of the matches and the gaps before
-    them.
+    them. With ``whole_match``, ``start`` is that of the match.
     """
 
-    def span(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
-        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+    def sized(match: Column, value: Column) -> Column:
+        length = F.length(match if whole_match else value)
+        return F.struct(length.alias("length"), value.alias("value"))
+
+    def span(found: Column, end: Column) -> Column:
+        start = end - found["length"]
+        return F.struct(start.alias("start"), end.alias("end"), found["value"].alias("value"))
 
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         matches = F.regexp_extract_all(text, F.lit(pattern), 0)
         lengths = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = running(lengths, lambda before, length: before + length)
-        return F.when(F.size(values) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
+        spans = F.zip_with(F.zip_with(matches, values, sized), ends, span)
+        return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 1), located)

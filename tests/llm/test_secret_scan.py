@@ -33,9 +33,9 @@ def model(spark):
     )
 
 
-def spans_by_brute_force(text):
+def spans_by_brute_force(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in SHAPES
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -117,9 +117,27 @@ def test_empty_tables_train_and_scan(spark):
     assert find_secrets(docs, train_model(labelled_samples(docs, per_source=10))).isEmpty()
 
 
+def test_the_report_lists_assignments_from_their_name(spark, tmp_path):
+    expected = {
+        None: "",
+        "password=1234567": "",
+        "token=secret: abcdefgh": "",
+        "password=12345678": "assign:0:17",
+        "😀 Api_Key' : 'abcdefgh', é passwd=abcdefgh": "assign:2:22,assign:27:42",
+        f'token = "{"a" * 32}"': "assign:0:41,hex:9:41",
+        f"secret:AKIA{'X' * 12}": "assign:0:23,access:7:23",
+    }
+    documents(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_report(spark, str(tmp_path)).collect())
+    for row, listed in zip(rows, expected.values(), strict=True):
+        assert re.sub(r",random:\d+:\d+", "", row.spans) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [listed.count(k) for k, *_ in SHAPES]
+
+
 def test_the_report_matches_brute_force_on_the_sample(spark):
     def expected(row):
-        spans = spans_by_brute_force(row["text"])
+        spans = spans_by_brute_force(row["text"], whole_matches=True)
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         counts = [listed.count(kind) for kind, *_ in SHAPES]
         return row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
