@@ -113,8 +113,9 @@ def node_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     click_times = [f"{click}_at" for click in _CLICKS]
     by_click = phase_at("inserted_at", *click_times, through_complete=False)
     tracks = tracks_of(nodes)
+    # The join reuses the scan's order, so nodes are sorted once, and without the click times.
     return (
-        tracks.scan(tracks.join(nodes, clicked), **marker_times())
+        tracks.join(tracks.scan(nodes, **marker_times()), clicked)
         .select(
             F.col("id").alias("node_id"),
             "visit_id",

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.plans.rules import done_in_person
+from doorstep.plans.tracking.milestones import node_phases
 from doorstep.plans.tracking.phase_summary import track_step_stats
 from doorstep.plans.tracking.tracks import phased_steps, tracks_of
 from doorstep.session import setting
@@ -65,3 +66,16 @@ def test_steps_are_measured_in_small_tasks(spark, data_dir):
     assert_in_small_tasks(phased_steps(nodes, done_in_person(visits)))
     expected = run_sql(sql_spec(track_step_stats), data_dir)
     assert_same_rows(track_step_stats(spark, data_dir), expected)
+
+
+def test_nodes_are_placed_in_phases_in_small_tasks(spark, data_dir):
+    phases = node_phases(spark, data_dir)
+    assert_in_small_tasks(phases)
+    assert_same_rows(phases, run_sql(sql_spec(node_phases), data_dir))
+
+
+def test_placing_nodes_in_phases_shuffles_and_sorts_them_once(spark, data_dir, capsys):
+    node_phases(spark, data_dir).explain()
+    above_nodes, first_scan, *_ = capsys.readouterr().out.split("FileScan")
+    assert "type#" in first_scan.splitlines()[0]
+    assert (above_nodes.count("Exchange hashpartitioning"), above_nodes.count("- Sort ")) == (1, 1)
