contamination_report: write postings without sorting them

Symptom: Building the index spilled 857 MB to disk on 0.51 GB of documents, with up to 302 MB held in a task.
Evidence: All spill was in the stage that sorted each input split's postings by term, 133 million in all. Searches gather their lists by a join and never used that order.
Fix: Stream every posting straight to Parquet in 8 MB row groups, with a dictionary for terms. The search is unchanged, and indexes built earlier still open.
Effect: at 0.6 GB of input CPU 609 -> 478 s, shuffle 0.37 -> 0.37 GB, spill 1.30 -> 0.00 GB, read 2.37 -> 2.61 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 604 -> 118 MB; at 6 GB of input CPU 3297 -> 2180 s, shuffle 4.05 -> 4.05 GB, spill 15.62 -> 0.00 GB, read 23.95 -> 26.23 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 0.6 GB of input CPU 350 -> 297 s, shuffle 0.18 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.79 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 470 -> 86 MB.

@@ -1,8 +1,9 @@
 """A stored positional inverted index, with exact phrase and proximity search.
 
-The index is partitioned by document, as search engines do it: each task sorts the postings of its
-own documents by term and writes them as one segment. Building it shuffles nothing, and the list of
-a frequent term is spread over all segments.
+The index is partitioned by document, as search engines do it: each task writes the postings of its
+own documents as one segment, and the list of a frequent term is spread over all segments. A search
+gathers its lists by a join on the term, which needs no stored order. So building neither shuffles
+nor sorts, and a task holds one row group of postings however many documents it is given.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from doorstep.scratch import materialize
 _GAP = "[{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
 _STRETCH_WORDS = 32
 _POSTINGS = "term int, doc_key bigint, position int"
-# Terms and positions ascend, so their differences are cheaper to store than a dictionary.
+# Positions ascend, so their differences are cheaper to store than a dictionary. Terms need one,
+# and small row groups keep it within the megabyte beyond which Parquet gives it up.
 _SEGMENT_FORMAT = {
     "parquet.writer.version": "v2",
-    "parquet.enable.dictionary#term": "false",
     "parquet.enable.dictionary#position": "false",
+    "parquet.block.size": str(8 * 2**20),
 }
 
 
@@ -48,7 +50,7 @@ def _padded_words(column: str) -> Column:
 def _term(word: Column) -> Column:
     """The list that a word is on. Words that share one only add candidates, which are checked.
 
-    This collation folds letter by letter in any locale, and 31 bits sort in half the passes of 64.
+    This collation folds letter by letter in any locale.
     """
     folded = F.lower(F.collate(word, "UTF8_LCASE")).cast("binary")
     return F.hash(folded).bitwiseAND(0x7FFFFFFF)
@@ -75,7 +77,7 @@ class PositionalIndex:
         postings = words.where(F.col("word") != "").select(
             _term(F.col("word")).alias("term"), "doc_key", (F.col("place") - 1).alias("position")
         )
-        postings.sortWithinPartitions("term").write.options(**_SEGMENT_FORMAT).parquet(path)
+        postings.write.options(**_SEGMENT_FORMAT).parquet(path)
         return cls.open(docs, path)
 
     @classmethod

@@ -91,6 +91,29 @@ def test_phrase_and_proximity_search_match_brute_force(spark, tmp_path, slop, ra
     )
 
 
+def test_postings_are_written_without_being_held_in_a_task(spark, tmp_path, monkeypatch, capsys):
+    docs = documents(spark, [(1, prose(50, 1))])
+    writer = type(docs).write.fget
+    monkeypatch.setattr(type(docs), "write", property(lambda rows: rows.explain() or writer(rows)))
+    PositionalIndex.build(docs, str(tmp_path / "index"))
+    plan = capsys.readouterr().out
+    assert "Generate" in plan and not re.findall("Sort|Exchange|Aggregate|Window", plan)
+
+
+def test_every_word_of_odd_rows_is_stored_and_found_in_any_order(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), (None, "a b a b"), (1, "b a b"), (1, "b a b"), (1, "a b")]
+    docs = documents(spark, rows)
+    built = PositionalIndex.build(docs, str(tmp_path / "index"))
+    positions = ((at,) for _, text in rows for at in range(len(words_of(text))))
+    assert bag(built.postings.select("position")) == bag(positions)
+
+    built.postings.sortWithinPartitions("term").write.parquet(str(tmp_path / "sorted"))
+    asked = frame(spark, [(0, ["a", "b"])], "phrase_id long, words array<string>")
+    for index in (built, PositionalIndex.open(docs, str(tmp_path / "sorted"))):
+        found = index.search(asked).select("doc_id", "start")
+        assert bag(found) == bag([(None, 0), (None, 2), (1, 1), (1, 0)])
+
+
 def test_the_report_matches_its_statement(spark):
     expected = run_statement("contamination_report", sample_dir("sf0.001"))
     assert any(expected["contaminated"].to_pylist())
