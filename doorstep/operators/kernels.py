track_stops: shuffle each node once, with only its own columns

Symptom: Cost per node rose as soon as one visit was large enough to be cut into slices.
Evidence: Slicing added two scans of the table and a second shuffle, sort and walk of that visit. Every shuffle also carried derived coordinates: 89 MB for 1.8 million nodes.
Fix: Walk all nodes in one pass whose tasks scale with the table, deriving coordinates after the sort. Store only finished stops and the possible anchors at slice borders, and revisit just those anchors.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 469 -> 343 s, shuffle 1.01 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 0.93 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 235 -> 67 MB; at 6 GB of input CPU 1667 -> 1008 s, shuffle 6.07 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 5.67 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 337 -> 369 MB; with hot keys, at 1 GB of input CPU 544 -> 330 s, shuffle 1.33 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 0.94 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 302 -> 67 MB.

@@ -41,11 +41,12 @@ def on_whole_groups(step: Callable[[pa.Table], pa.Table]) -> Callable:
     return regrouped
 
 
-def cut_into_runs(points: pa.Table, reach: float, time: str) -> pa.Table:
-    """Reduce points to the first of each run, with its ``points`` count and ``until``.
+def cut_into_runs(points: pa.Table, reach: float) -> pa.Table:
+    """Reduce rows, each standing for some ``points`` ``until`` a time, to the first of each run.
 
-    A point whose ``place`` is out of ``reach`` of the anchor ``is_anchor`` of a new run. A
-    group begins under the anchor at the ``inherited_place`` of its first row, or under none.
+    A row whose ``place`` is out of ``reach`` of the anchor ``is_anchor`` of a new run, and a
+    group's last row may already be marked so. A group begins under the anchor at the
+    ``inherited_place`` of its first row, or under none.
     """
     starts = points["starts"].to_numpy()
     walk = _Walk(_places(points["place"]), starts, reach)
@@ -53,38 +54,51 @@ def cut_into_runs(points: pa.Table, reach: float, time: str) -> pa.Table:
     anchors = []
     for (first, end), origin in zip(pairwise(walk.borders), inherited):
         at = first if np.isnan(origin[0]) else walk.first_beyond(origin, first, end)
-        while at < end:
-            anchors.append(at)
-            at = walk.exit_of(at, end)
+        anchors += walk.anchors_from(at, end)
 
-    is_anchor = np.zeros(len(points), bool)
+    is_anchor = points["is_anchor"].to_numpy().copy()
     is_anchor[anchors] = True
     firsts = np.flatnonzero(is_anchor | starts)
-    lengths = np.diff(firsts, append=len(points))
-    return (
-        points.take(firsts)
-        .append_column("is_anchor", pa.array(is_anchor[firsts]))
-        .append_column("points", pa.array(lengths))
-        .append_column("until", points[time].take(firsts + lengths - 1))
-    )
+    return _fold(points, firsts, is_anchor[firsts])
 
 
-def map_entrances(points: pa.Table, reach: float) -> pa.Table:
-    """Reduce each group to the points at which a run from before it could end, in order.
+def map_entrances(points: pa.Table, reach: float, columns: Sequence[str]) -> pa.Table:
+    """Reduce each group to the points that could be anchors, and fold all others into those.
 
-    A row's ``anchor`` and ``anchor_place`` become those in force at the group's end, if one does.
+    A group that ``is_slice`` of a path begins in an unknown run. Its entrances, the points at which
+    that run could end, get an ``anchor``: the ``columns`` of the one then in force at its end. A
+    point after them ``is_anchor`` if it is one in any case, and ``is_closed`` if its whole run is
+    known too. In a whole path, all are.
     """
-    walk = _Walk(_places(points["place"]), points["starts"].to_numpy(), reach)
-    entrances, outcomes, last_anchor = [], [], {}
+    starts, is_slice = points["starts"].to_numpy(), points["is_slice"].to_numpy()
+    walk = _Walk(_places(points["place"]), starts, reach)
+    candidates, is_anchor, outcomes = [], ~is_slice, np.full(len(points), -1)
     for first, end in pairwise(walk.borders):
-        for entrance in (first + _entrances(walk.places[first:end], reach)).tolist():
+        if not is_slice[first]:
+            candidates += walk.anchors_from(first, end)
+            continue
+        entrances = (first + _entrances(walk.places[first:end], reach)).tolist()
+        last_anchor, meetings = {}, []
+        for entrance in entrances:
             chain = [entrance]
             while chain[-1] not in last_anchor and (at := walk.exit_of(chain[-1], end)) < end:
                 chain.append(at)
+            meetings.append(chain[-1] if chain[-1] in last_anchor else end)
             last_anchor |= dict.fromkeys(chain, last_anchor.get(chain[-1], chain[-1]))
-            entrances.append(entrance)
-            outcomes.append(last_anchor[entrance])
-    return _with_anchors(points, entrances, outcomes)
+            outcomes[entrance] = last_anchor[entrance]
+        candidates += sorted(last_anchor)
+        # If no earlier run can outlast the slice, it stops mattering after all chains have met.
+        if _share_no_ball(walk.places[entrances[-1]], walk.places[first], reach):
+            is_anchor[max(meetings[1:]) + 1 : end] = True
+
+    kept = np.array(candidates)
+    ends_slice = is_slice[kept] & np.roll(starts[kept], -1)
+    closing = pa.array(outcomes[kept], mask=outcomes[kept] < 0)
+    return (
+        _fold(points, kept, is_anchor[kept])
+        .append_column("is_closed", pa.array(is_anchor[kept] & ~ends_slice))
+        .append_column("anchor", points.select(columns).to_struct_array().take(closing))
+    )
 
 
 def compose_entrances(maps: pa.Table, reach: float) -> pa.Table:
@@ -115,6 +129,11 @@ class _Walk:
         following = np.arange(1, len(places) + 1)
         self._exits, self._is_open = self.advance(places, following, ends, _SHARED_STRIDES)
 
+    def anchors_from(self, at: int, end: int) -> Iterator[int]:
+        while at < end:
+            yield at
+            at = self.exit_of(at, end)
+
     def exit_of(self, anchor: int, end: int) -> int:
         at = int(self._exits[anchor])
         return self.first_beyond(self.places[anchor], at, end) if self._is_open[anchor] else at
@@ -154,7 +173,7 @@ def _entrances(places: np.ndarray, reach: float) -> np.ndarray:
     No ball holds two places that are over twice its radius apart. One that holds some places also
     holds their repeats, and all of the earth's surface that they enclose.
     """
-    is_far = _distance(places, places[0]) > 2 * reach + _SLACK_METERS
+    is_far = _share_no_ball(places, places[0], reach)
     near = places[: is_far.argmax()] if is_far.any() else places
     is_entrance = np.zeros(len(near), bool)
     is_entrance[np.unique(near, axis=0, return_index=True)[1]] = True
@@ -173,6 +192,21 @@ def _entrances(places: np.ndarray, reach: float) -> np.ndarray:
     return np.flatnonzero(np.append(is_entrance, is_far.any()))
 
 
+def _share_no_ball(a: np.ndarray, b: np.ndarray, reach: float) -> np.ndarray:
+    return _distance(a, b) > 2 * reach + _SLACK_METERS
+
+
+def _fold(rows: pa.Table, kept: np.ndarray, is_anchor: np.ndarray) -> pa.Table:
+    """Let each kept row stand for all ``points`` before the next one, ``until`` their last."""
+    folded = {
+        "points": np.add.reduceat(rows["points"].to_numpy(), kept),
+        "until": rows["until"].take(np.append(kept[1:], len(rows)) - 1),
+        "is_anchor": is_anchor,
+    }
+    columns = dict(zip(rows.column_names, rows.take(kept).columns))
+    return pa.table(columns | folded, schema=rows.schema)
+
+
 def _with_anchors(rows: pa.Table, kept: Sequence[int], anchors: Sequence[int]) -> pa.Table:
     sources = {"anchor": anchors, "anchor_place": anchors}
     columns = [rows[name].take(sources.get(name, kept)) for name in rows.column_names]

@@ -73,46 +73,59 @@ def _simplify_hot(timeline: Timeline, points: DataFrame, tolerance: float) -> Da
     return points.join(kept, ["path", "number"], "left_semi")
 
 
-def anchored_runs(timeline: Timeline, points: DataFrame, radius_meters: float) -> DataFrame:
+def anchored_runs(
+    timeline: Timeline, points: DataFrame, radius_meters: float, wanted: Column | None = None
+) -> DataFrame:
     """Cut paths into runs, each lasting until a point leaves the circle around its first point.
 
     Returns those first points, the anchors, each with its run's number of ``points`` and ``until``,
-    the first order column of its last point.
+    the first order column of its last point. ``wanted`` filters these rows before any are stored.
+
+    Every point is shuffled and walked once. Of a hot key, only the possible anchors of the runs
+    that depend on another slice are looked at again.
     """
-    reach, time = chord_meters(radius_meters), timeline.order[0]
-    anchor = F.struct(*points.columns)
-    rows = timeline.label(points).withColumn("place", _place("lon", "lat"))
-
-    def walk(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("inherited_place", _place("inherited.lon", "inherited.lat"))
-        added = f"is_anchor boolean, points long, until {rows.schema[time].dataType.simpleString()}"
-        cut = partial(kernels.cut_into_runs, reach=reach, time=time)
-        parts = _by_group(rows, timeline.groups, timeline.order, cut, added)
-        in_force = F.when(F.col("is_anchor"), anchor).otherwise(F.col("inherited"))
-        return parts.select(in_force.alias("anchor"), "points", "until")
-
-    runs = walk(rows.where(~timeline.is_hot).withColumn("inherited", F.when(F.lit(False), anchor)))
-    if timeline.is_split:
-        hot = rows.where(timeline.is_hot)
-        steps = partial(_inherited_anchors, timeline, hot.withColumn("anchor", anchor), reach)
-        parts = walk(timeline.attach(hot, materialize_steps(points.sparkSession, steps)))
-        runs = runs.union(parts.groupBy("anchor").agg(F.sum("points"), F.max("until")))
-    return runs.select("anchor.*", "points", "until")
+    reach, wanted = chord_meters(radius_meters), F.lit(True) if wanted is None else wanted
+    columns, place = [*points.columns, "points", "until"], _place("lon", "lat")
+    cut = partial(kernels.cut_into_runs, reach=reach)
+
+    def walk(step: Callable, added: str = "", **more: Column) -> DataFrame:
+        alone = {"points": F.lit(1).cast("long"), "until": F.col(timeline.order[0])}
+        derived = alone | {"place": place, "is_anchor": F.lit(False)} | more
+        groups, order = timeline.groups, timeline.order
+        return _by_group(points, groups, order, step, added, derived, timeline.spread)
+
+    if not timeline.is_split:
+        return walk(cut, inherited_place=F.when(F.lit(False), place)).select(columns).where(wanted)
+
+    entrances = partial(kernels.map_entrances, reach=reach, columns=points.columns)
+    added = f"is_closed boolean, anchor struct<{points.schema.toDDL()}>"
+    candidates = walk(entrances, added, is_slice=timeline.is_hot).drop("place", "is_slice")
+    candidates = materialize(candidates.where(~F.col("is_closed") | wanted))
+
+    unsure = candidates.where(~F.col("is_closed"))
+    steps = partial(_inherited_anchors, timeline, unsure.where(F.isnotnull("anchor")), reach)
+    unsure = timeline.attach(unsure.drop("anchor"), materialize_steps(points.sparkSession, steps))
+    places = {"place": place, "inherited_place": _place("inherited.lon", "inherited.lat")}
+    in_force = F.when(F.col("is_anchor"), F.struct(*points.columns)).otherwise(F.col("inherited"))
+    at_borders = (
+        _by_group(unsure, timeline.groups, timeline.order, cut, derived=places)
+        .groupBy(in_force.alias("anchor"))
+        .agg(F.sum("points").alias("points"), F.max("until").alias("until"))
+        .select("anchor.*", "points", "until")
+    )
+    return candidates.where("is_closed").select(columns).union(at_borders.where(wanted))
 
 
-def _inherited_anchors(timeline: Timeline, hot: DataFrame, reach: float) -> DataFrame:
+def _inherited_anchors(timeline: Timeline, entrances: DataFrame, reach: float) -> DataFrame:
     """The anchor in force at the start of each slice, in a logarithmic number of passes.
 
-    A slice is reduced to a map from the few points at which an earlier run could end to the anchor
+    A slice's entrances map the few points at which an earlier run could end to the anchor
     with which the slice would then close. Each pass composes every map with the one before it,
     which doubles the slices that it covers, until all reach back to their path's first point.
     """
     column, order = timeline.column, timeline.order
-    rows = hot.select(
-        *timeline.groups, *order, "place", "anchor", F.col("place").alias("anchor_place")
-    )
-    entrances = partial(kernels.map_entrances, reach=reach)
-    maps = materialize(_by_group(rows, timeline.groups, order, entrances))
+    places = {"place": _place("lon", "lat"), "anchor_place": _place("anchor.lon", "anchor.lat")}
+    maps = entrances.withColumns(places).select(*timeline.groups, *order, "anchor", *places)
 
     compose = partial(kernels.compose_entrances, reach=reach)
     for power in range(timeline.most_cuts.bit_length()):
@@ -120,7 +133,8 @@ def _inherited_anchors(timeline: Timeline, hot: DataFrame, reach: float) -> Data
         pairs = maps.withColumn("is_earlier", F.lit(False)).union(timeline.in_slices(handed_on))
         composed = _by_group(pairs, timeline.groups, order, compose).drop("is_earlier")
         maps, superseded = materialize(composed), maps
-        release(superseded)
+        if power:
+            release(superseded)
 
     closing = maps.groupBy(*timeline.groups).agg(
         F.min_by("anchor", timeline.position).alias("inherited")
@@ -133,11 +147,21 @@ def _place(lon: str, lat: str) -> Column:
 
 
 def _by_group(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], step: Callable, added: str = ""
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    step: Callable,
+    added: str = "",
+    derived: dict[str, Column] | None = None,
+    spread: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Apply a kernel to whole, sorted groups. ``added`` declares the columns that it appends."""
+    """Apply a kernel to whole, sorted groups. ``added`` declares the columns that it appends.
+
+    ``derived`` columns are computed after the shuffle and sort, to keep those narrow. ``spread``
+    may deal out the groups, if the session's shuffle partitions could be too few.
+    """
     is_first = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) == 1
-    marked = rows.repartition(*groups).withColumn("starts", is_first)
-    schema = StructType([*marked.schema, *StructType.fromDDL(f"struct<{added}>")])
-    ordered = marked.sortWithinPartitions(*groups, *order)
+    marked = (spread(rows) if spread else rows.repartition(*groups)).withColumn("starts", is_first)
+    ordered = marked.sortWithinPartitions(*groups, *order).withColumns(derived or {})
+    schema = StructType([*ordered.schema, *StructType.fromDDL(f"struct<{added}>")])
     return ordered.mapInArrow(kernels.on_whole_groups(step), schema).drop("starts")

@@ -27,10 +27,11 @@ def track_stops(
     A track is cut into runs, each lasting until a node leaves the circle around its first one.
     """
     nodes = _located_nodes(spark, data_dir)
-    runs = anchored_runs(tracks_of(nodes), nodes, radius_meters)
+    is_stop = minutes_between("inserted_at", "until") >= min_minutes
+    stops = anchored_runs(tracks_of(nodes), nodes, radius_meters, wanted=is_stop)
     # Stops cannot overlap, so a visit has at most 144 a day however many nodes it has.
     by_arrival = Window.partitionBy("visit_id").orderBy("inserted_at", "id")
-    return runs.where(minutes_between("inserted_at", "until") >= min_minutes).select(
+    return stops.select(
         "visit_id",
         F.row_number().over(by_arrival).cast("long").alias("stop_number"),
         F.col("id").alias("anchor_node_id"),

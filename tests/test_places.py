@@ -10,6 +10,7 @@ import pytest
 
 from doorstep.operators import paths
 from doorstep.plans.tracking.places import track_simplification, track_stops, visit_place_clusters
+from doorstep.plans.tracking.tracks import tracks_of
 from doorstep.scratch import SLICE_ROWS_SETTING, materialize
 from doorstep.session import setting
 from tests.support import groups_linked_by, read_rows, sample_dir, write_tables
@@ -93,6 +94,52 @@ def test_stops_of_hot_tracks_take_a_logarithmic_number_of_passes(spark, tmp_path
     assert len(passes) == 1 + math.ceil(math.log2(3000 / 60))
 
 
+def test_hot_tracks_are_walked_once_and_only_stops_are_stored(spark, tmp_path, monkeypatch):
+    steps = []
+    monkeypatch.setattr(paths, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    # A tracker made up for the test: it drives for 80 minutes and parks for 20, again and again.
+    nodes = [node(n, "stuck", 0.01 * (n - max(0, n % 100 - 80)), 50.0) for n in range(2000)]
+    data_dir = write_tables(tmp_path, visit_path_nodes=nodes)
+    with setting(spark, SLICE_ROWS_SETTING, 500):
+        stops = track_stops(spark, data_dir)
+    readers = [rows for rows in (*steps, stops) if "visit_path_nodes" in str(rows.inputFiles())]
+    assert len(readers) == 1 and readers[0].count() < 50
+    assert sorted(stops.collect()) == sorted(expected_stops(data_dir))
+
+
+def test_places_in_space_are_computed_after_the_nodes_are_sorted(spark, awkward_dir, capsys):
+    track_stops(spark, awkward_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("COS(") < plan.rindex("- Sort ") < plan.rindex("Exchange")
+
+
+def test_slicing_changes_no_run_however_short(spark):
+    rows = [tuple(fix.values()) for fix in wandering_tracks(1500)]
+    schema = "id long not null, visit_id string, inserted_at timestamp_ntz, lon double, lat double"
+    points = spark.createDataFrame(rows, schema)
+    whole = sorted(paths.anchored_runs(tracks_of(points), points, 25).collect())
+    with setting(spark, SLICE_ROWS_SETTING, 150):
+        assert sorted(paths.anchored_runs(tracks_of(points), points, 25).collect()) == whole
+    assert sum(run.points for run in whole) == len(rows)
+
+
+def test_stops_among_null_and_repeated_nodes(spark, tmp_path, either_slicing):
+    def parked(visit):
+        return [node(n, visit, 10.0 + n // 30, 50.0) for n in range(60)]
+
+    def stop(visit, number, first, count):
+        times = [START + timedelta(minutes=minute) for minute in (first, first + 29)]
+        return visit, number, first, 10.0 + first // 30, 50.0, *times, count
+
+    odd = [node(99, "undated", 10.0, 50.0, inserted_at=None), node(7, "twice", None, 50.0)]
+    nodes = parked(None) + 2 * parked("twice") + parked("undated") + odd
+    found = track_stops(spark, write_tables(tmp_path, visit_path_nodes=nodes)).collect()
+    expected = [(None, 1, 0, 30), (None, 2, 30, 30), ("twice", 1, 0, 60), ("twice", 2, 30, 60)]
+    expected += [("undated", 1, 30, 30)]
+    assert Counter(map(tuple, found)) == Counter(stop(*each) for each in expected)
+    assert track_stops(spark, write_tables(tmp_path / "empty")).isEmpty()
+
+
 def test_slicing_does_not_change_a_simplified_track(spark, tmp_path):
     nodes = wandering_tracks(2000)
     nodes[7000]["type"] = "start"
