@@ -80,6 +80,14 @@ class StoredTable:
         paths = [path for path in version.paths if days is None or days(_day_of(path))]
         return self._resolve(self._read(version, paths), version.resolution)
 
+    def read_changed_days(self, is_new: str) -> DataFrame:
+        """The days to which the latest change added rows. The column ``is_new`` marks its own."""
+        version = self._existing()
+        added = set(version.paths) - set(self._load(version.number - 1).paths)
+        change = next(iter(added), "").partition("/")[0]
+        rows = self.read(set(map(_day_of, added)).__contains__)
+        return rows.withColumn(is_new, F.col("_metadata.file_path").contains(change))
+
     def publish(self, name: str) -> None:
         """Make the table, as it is now, readable by ``schema.name`` through Spark's catalog."""
         version = self._existing()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.aggregates import is_true
 from doorstep.functions.times import day_of, epoch_seconds, seconds_between, without_zone
-from doorstep.operators.timeline import Timeline, previous
+from doorstep.operators.timeline import CountedTimeline, Timeline, previous
 from doorstep.plans.tracking.phase_summary import total_meters
 from doorstep.plans.tracking.tracks import step_meters
 from doorstep.scratch import reusable
@@ -71,12 +71,19 @@ def _single_node_stretches(nodes: DataFrame) -> DataFrame:
 
 
 def _join_stretches(
-    stretches: DataFrame, keys: list[str], wanted: DataFrame | None = None
+    stretches: DataFrame, keys: list[str], counts: DataFrame | None = None
 ) -> DataFrame:
-    """Join the stretches of each key, or each wanted key, adding the steps between them."""
+    """Join the stretches of each key, adding the steps between them.
+
+    ``counts`` may give every key's ``count`` of stretches, and whether it ``is_wanted``.
+    """
     stretches = stretches.selectExpr("*", "first.inserted_at as first_at", "first.id as first_id")
-    track = Timeline(stretches, keys, ["first_at", "first_id"])
-    if wanted is not None:
+    order = ["first_at", "first_id"]
+    if counts is None:
+        track = Timeline(stretches, keys, order)
+    else:
+        track = CountedTimeline(stretches, keys, order, counts)
+        wanted = reusable(counts.where("is_wanted").select(*keys))
         stretches = track.join(stretches, wanted, "left_semi")
     seconds = seconds_between("before.inserted_at", "first.inserted_at")
     meters = step_meters("before.lon", "before.lat", "first.lon", "first.lat")
@@ -103,23 +110,31 @@ def keep_track_metrics(
 
     A late node splits a step, so nodes are stored too. The table has a row for each day of a visit,
     and a batch only redoes those that it touches: a tracker that never stops is not read anew.
+    One count of the stored nodes on a batch's days tells which to redo, and in how many tasks.
     """
     days = StoredTable(spark, target)
     nodes = StoredTable(spark, f"{target}/nodes", partition_by="day")
     arrivals = read_arrivals(spark, landing, "visit_path_nodes", files_per_batch).select(
         "visit_id", day_of("inserted_at").alias("day"), "inserted_at", "id", "lon", "lat", "type"
     )
+    keys = ["visit_id", "day"]
 
-    def revise(batch: DataFrame, progress: Progress) -> None:
+    def store(batch: DataFrame, progress: Progress) -> DataFrame:
         if not has_applied(nodes, progress):
             nodes.append(batch, progress)
-        keys = ["visit_id", "day"]
-        same_days = _single_node_stretches(on_days_of(batch, nodes, "day"))
-        revised = _join_stretches(same_days, keys, reusable(batch.select(*keys).distinct()))
+        return nodes.read_changed_days("is_new")
+
+    def count(stored: DataFrame) -> DataFrame:
+        is_wanted = F.max("is_new").alias("is_wanted")
+        return stored.groupBy(*keys).agg(F.count("*").alias("count"), is_wanted)
+
+    def revise(counts: DataFrame, progress: Progress) -> None:
+        same_days = _single_node_stretches(on_days_of(counts, nodes, "day"))
+        revised = _join_stretches(same_days, keys, counts)
         numbered = revised.withColumn("batch", F.lit(progress["batch"]).cast("long"))
         upsert_latest(days, numbered, keys, "batch", progress)
 
-    run_batches(arrivals, days, revise)
+    run_batches(arrivals, days, revise, store=store, reduce=count)
     return read_track_metrics(spark, target)
 
 

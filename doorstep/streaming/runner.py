@@ -34,19 +34,24 @@ def run_batches(
     table: StoredTable,
     apply: Callable[[DataFrame, Progress], None],
     *,
+    store: Callable[[DataFrame, Progress], DataFrame] | None = None,
     reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Pass each waiting batch through ``reduce`` and on to ``apply``, then stop.
+    """Pass each waiting batch through ``store`` and ``reduce`` and on to ``apply``, then stop.
 
     ``apply`` must end by changing ``table`` with the progress that it is given. Spark may deliver a
     batch again after a failure, and that record is how the second delivery is recognised. The
     stream's checkpoint is kept inside the table's folder, because the two only make sense together.
+
+    ``store`` is for jobs that keep the arrivals themselves, and so need no scratch copy of them. It
+    must recognise a second delivery too, and returns the stored rows to go on with.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         progress = {"batch": batch_id}
         if not has_applied(table, progress):
             with short_lived_scratch():
+                batch = store(batch, progress) if store else batch
                 apply(materialize(reduce(batch) if reduce else batch, table.spark), progress)
 
     query = (

@@ -8,7 +8,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from doorstep import files
+from doorstep import files, scratch
+from doorstep.session import setting
+from doorstep.sinks.stored_table import StoredTable
 from doorstep.sql_specs import sql_spec
 from doorstep.streaming import events, nodes
 from tests.support import assert_same_rows, read_rows, run_sql, write_rows
@@ -102,6 +104,50 @@ def test_a_batch_of_nodes_reads_no_other_day(spark, tmp_path):
     assert stored and run().select("nodes_count", "max_seconds_between_nodes").first() == (3, 86400)
 
 
+def fix(number, visit):
+    at = datetime(2022, 3, 1) + timedelta(seconds=number)
+    return {"id": number, "visit_id": visit, "inserted_at": at}
+
+
+def test_a_batch_of_nodes_is_counted_instead_of_copied_and_sampled(spark, tmp_path, monkeypatch):
+    store, sizes = scratch._store, []
+
+    def store_and_count(*arguments):
+        stored = store(*arguments)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", store_and_count)
+    land(tmp_path, "visit_path_nodes", [fix(n, f"v{n // 50}") for n in range(3000)], [0, 1, 2])
+    with setting(spark, scratch.SLICE_ROWS_SETTING, 100):
+        metrics = nodes.keep_track_metrics(spark, str(tmp_path), str(tmp_path / "target"))
+    assert sizes[0] == max(sizes) == 60
+    assert [row.nodes_count for row in metrics.collect()] == [50] * 60
+
+
+def test_only_the_visits_of_a_batch_are_redone_even_after_a_stop(spark, tmp_path, monkeypatch):
+    rows, target = [fix(0, "a"), fix(1, "b"), fix(2, "a")], str(tmp_path / "the target")
+    run = partial(nodes.keep_track_metrics, spark, str(tmp_path), target)
+    land(tmp_path, "visit_path_nodes", rows, [0, 1])
+    run()
+    land(tmp_path, "visit_path_nodes", rows, [2])
+    stop_after_first_commit(monkeypatch, run)
+    run()
+    stored = StoredTable(spark, target).read().select("visit_id", "nodes_count", "batch")
+    assert sorted(stored.collect()) == [("a", 2, 1), ("b", 1, 0)]
+
+
+@pytest.mark.usefixtures("either_slicing")
+def test_track_metrics_count_repeats_and_skip_nodes_without_visit_or_time(spark, tmp_path):
+    rows = [fix(n, visit) for n in range(30) for visit in ("v", "v", None)]
+    rows += [{"id": 99, "visit_id": "v"}]
+    land(tmp_path, "visit_path_nodes", rows, [0, 1, 2])
+    write_rows(tmp_path / "visit_path_nodes" / "empty.parquet", "visit_path_nodes", [])
+    metrics = nodes.keep_track_metrics(spark, str(tmp_path), str(tmp_path / "target"), 3)
+    first, last = rows[0]["inserted_at"], rows[-2]["inserted_at"]
+    assert metrics.collect() == [("v", 60, first, last, 1.0, None, False)]
+
+
 def test_a_late_node_joins_two_sessions(spark, tmp_path):
     times = [datetime(2022, 3, 1, 9), datetime(2022, 3, 1, 10), datetime(2022, 3, 1, 9, 30)]
     rows = [{"id": n, "account_id": "a", "inserted_at": at} for n, at in enumerate(times)]

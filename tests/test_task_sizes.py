@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from doorstep.operators.timeline import CountedTimeline
 from doorstep.plans.rules import done_in_person
 from doorstep.plans.tracking.milestones import node_phases
 from doorstep.plans.tracking.phase_summary import track_step_stats
@@ -61,6 +62,13 @@ def test_nodes_meet_their_visits_in_small_tasks(spark, data_dir):
     assert_in_small_tasks(tracks_of(nodes).join(nodes, done_in_person(visits), "left_semi"))
 
 
+def test_counted_nodes_are_spread_over_small_tasks(spark, data_dir):
+    (nodes,) = read_tables(spark, data_dir, "visit_path_nodes")
+    counts = nodes.groupBy("visit_id").count()
+    tracks = CountedTimeline(nodes, ["visit_id"], ["inserted_at", "id"], counts)
+    assert_in_small_tasks(tracks.spread(nodes))
+
+
 def test_steps_are_measured_in_small_tasks(spark, data_dir):
     visits, nodes = read_tables(spark, data_dir, "visits", "visit_path_nodes")
     assert_in_small_tasks(phased_steps(nodes, done_in_person(visits)))
